@@ -69,8 +69,8 @@ def times(value: Column, copies: Column) -> Column:
 
     A plain product would be cut to six, so whole and fractional parts are multiplied apart.
     """
-    fraction = value % 1
-    whole = (value - fraction).cast("decimal(27,0)")
+    whole = value.cast("decimal(25,0)")
+    fraction = exact_sum(value, -whole).cast("decimal(12,12)")
     product = exact_sum(whole * copies, fraction * copies)
     return F.when(copies == 1, value.cast(AMOUNT)).otherwise(product)
 

@@ -11,28 +11,32 @@ from collections.abc import Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from tallyhouse.functions.objects import STRICT_JSON
-from tallyhouse.model import ANY_JSON, INTEGER, NUMBER, TEXT, record
+from tallyhouse.model import ANY_JSON, NUMBER, TEXT, record
 
 
 def parse_sealed(text: Column, schema: StructType) -> Column:
-    """Parses the text followed by its own checksum; pass the result to `unseal`.
+    """Parses the text in a list between two copies of its checksum; pass the result to `unseal`.
 
-    The parser reaches the checksum only if the text is exactly one complete value.
+    That list has three elements only if the text is exactly one complete value, and a text cannot
+    imitate the seals without containing its own checksum.
     """
-    sealed = F.concat(
-        F.lit('{"values":['), text, F.lit('],"seal":'), F.crc32(text).cast("string"), F.lit("}")
-    )
-    envelope = record(values=ArrayType(schema), seal=INTEGER, damaged=TEXT)
+    seal = F.concat(F.lit('{"_seal":"'), _checksum(text), F.lit('"}'))
+    comma = F.lit(",")
+    sealed = F.concat(F.lit('{"values":['), seal, comma, text, comma, seal, F.lit("]}"))
+    element = StructType([*schema, StructField("_seal", TEXT)])
+    envelope = record(values=ArrayType(element), damaged=TEXT)
     return F.from_json(sealed, envelope, {**STRICT_JSON, "columnNameOfCorruptRecord": "damaged"})
 
 
 def unseal(parsed: Column, text: Column) -> Column:
     """The object from `parse_sealed`, or null unless the text was one well-formed object."""
-    whole = (parsed["seal"] == F.crc32(text)) & (F.size(parsed["values"]) == 1)
-    return F.when(whole & parsed["damaged"].isNull(), F.get(parsed["values"], 0))
+    seals = parsed["values"]["_seal"]
+    intact = (F.get(seals, 0) == _checksum(text)) & (F.get(seals, 0) == F.get(seals, 2))
+    whole = parsed["damaged"].isNull() & (F.size(seals) == 3) & intact
+    return F.when(whole, F.get(parsed["values"], 1))
 
 
 def mistyped(column: str, schema: StructType) -> Column:
@@ -41,19 +45,27 @@ def mistyped(column: str, schema: StructType) -> Column:
     Settling this takes a second, slower parse, which only texts that look suspect go through:
     those where such a key precedes the wrong kind of value, or where an escape could hide a key.
     """
-    strings = "|".join(sorted(set(_keys_of(schema, TEXT))))
-    numbers = "|".join(sorted(set(_keys_of(schema, NUMBER)))) or "(?!)"
     text = F.col(column)
-    suspect = (
-        text.rlike(rf'"(?:(?:{strings})"\s*+:\s*+[^"n]|(?:{numbers})"\s*+:\s*+")')
-        | text.contains(r"\u006")
-        | text.contains(r"\u007")
-    )
+    escaped_letter = text.contains(r"\u006") | text.contains(r"\u007")
+    suspect = escaped_letter | text.rlike(_suspect_pattern(schema))
     probed = f"array(from_json({column}, '{_probe_type(schema).simpleString()}'))"
     proof = F.expr(_mistyped_sql(probed, ArrayType(schema)))
     return F.coalesce(F.when(suspect, proof), F.lit(False))
 
 
+def _checksum(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
+def _suspect_pattern(schema: StructType) -> str:
+    wrong_start = {TEXT: '[^"n]', NUMBER: '"'}
+    cases = {(key, wrong_start[leaf]) for leaf in wrong_start for key in _keys_of(schema, leaf)}
+    # Most quotes begin none of the keys; the look-ahead dismisses them by their first letter.
+    initials = "".join(sorted({key[0] for key, _ in cases}))
+    alternatives = "|".join(rf'{key}"\s*+:\s*+{start}' for key, start in sorted(cases))
+    return f'"(?=[{initials}])(?:{alternatives})'
+
+
 def _keys_of(declared: DataType, leaf: DataType) -> Iterator[str]:
     if isinstance(declared, ArrayType):
         yield from _keys_of(declared.elementType, leaf)

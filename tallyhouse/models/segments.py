@@ -38,7 +38,8 @@ def demand_segments(
         .where(F.col("n_lines") >= min_lines)
     )
     active = items.select(F.posexplode(F.map_keys("lines")).alias("index", "quarter"))
-    n_items, quarters = active.agg(F.count_if(F.col("index") == 0), F.collect_set("quarter")).first()
+    item_count = F.count_if(F.col("index") == 0)
+    n_items, quarters = active.agg(item_count, F.collect_set("quarter")).first()
     if n_items == 0:
         return items.select("item_id", "n_lines", F.lit(0).alias("segment"))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.model import UPDATE_ORDER
 from tallyhouse.operators.joins import match, stack
+from tallyhouse.operators.sizing import key_set
 
 
 def latest(
@@ -31,7 +32,7 @@ def supersede(
     version: Sequence[str] = UPDATE_ORDER,
 ) -> DataFrame:
     """Each key's latest update, deletions included, and all `rows` of keys without one."""
-    untouched = match(rows, updates.select(*key).distinct(), key, "anti")
+    untouched = match(rows, key_set(updates, *key), key, "anti")
     return stack([untouched, latest(updates, key, version)])
 
 

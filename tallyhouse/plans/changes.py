@@ -9,7 +9,7 @@ from tallyhouse.functions.amounts import sum_or_zero
 from tallyhouse.model import ITEM, UPDATE_ORDER, account_key
 from tallyhouse.operators.aggregate import METRIC_KEY
 from tallyhouse.operators.flatten import FlatTables
-from tallyhouse.operators.joins import match, stack
+from tallyhouse.operators.joins import stack
 from tallyhouse.operators.ordering import range_slices
 from tallyhouse.operators.versions import as_first_versions
 from tallyhouse.plans.items import monthly_units
@@ -36,22 +36,18 @@ class DocumentTable(VersionedTable):
 
 def refresh_metric(metric: Rollup, updates: DataFrame) -> DataFrame:
     """Applies updates to a stored metric, and lists the records that must be pushed again."""
-    before = metric.summary.read()
     metric.apply(updates)
-    sides = {"old": before, "new": metric.summary.read()}
-    rows = stack(
-        values.withColumnRenamed("value", f"{side}_value").withColumn(side, F.lit(True))
-        for side, values in sides.items()
-    )
-    paired = rows.groupBy(*metric.summary.key).agg(
-        *[F.max(name).alias(name) for name in ("old", "new", "old_value", "new_value")]
-    )
     change = (
-        F.when(F.col("old").isNull(), "inserted")
-        .when(F.col("new").isNull(), "removed")
-        .when(~F.col("old_value").eqNullSafe(F.col("new_value")), "changed")
+        F.when(~F.col("existed"), "inserted")
+        .when(~F.col("exists"), "removed")
+        .when(~F.col("old").eqNullSafe(F.col("new")), "changed")
+    )
+    changes = metric.summary.last_change("value").select(
+        *metric.summary.key,
+        change.alias("change"),
+        F.col("old").alias("old_value"),
+        F.col("new").alias("new_value"),
     )
-    changes = paired.select(*metric.summary.key, change.alias("change"), "old_value", "new_value")
     return changes.where(F.col("change").isNotNull())
 
 
@@ -63,33 +59,31 @@ def upsert_dashboard(feed: DataFrame, path: str) -> DataFrame:
     """
     key = [*account_key(feed), *METRIC_KEY]
     store = KeyedTable(feed.sparkSession, path, key)
-    before = store.read() if store.exists() else None
-    run = store.next_commit()
-    store.upsert(feed.where(F.col("value").isNotNull()).withColumn("run", F.lit(run)))
-
-    after = store.read()
-    old = (after.limit(0) if before is None else before).select(*key, F.col("value").alias("old_value"))
+    store.upsert(feed.where(F.col("value").isNotNull()))
     state = (
-        F.when(F.col("run") != run, "stale")
-        .when(F.col("old_value").isNull(), "inserted")
-        .when(F.col("old_value") != F.col("value"), "changed")
+        F.when(~F.col("written"), "stale")
+        .when(~F.col("existed"), "inserted")
+        .when(F.col("old") != F.col("new"), "changed")
         .otherwise("unchanged")
     )
-    return match(after, old, key, "left").select(*key, "value", "old_value", state.alias("state"))
+    return store.last_change("value").select(
+        *key, F.col("new").alias("value"), F.col("old").alias("old_value"), state.alias("state")
+    )
 
 
 def category_restatement(tables: FlatTables, new_items: DataFrame) -> DataFrame:
     """The months and categories whose units sold differ once the catalog is `new_items`."""
     catalogs = {"old": tables.read(ITEM), "new": new_items}
     copies = (
-        stack(items.select("id", "category", F.lit(1).alias(side)) for side, items in catalogs.items())
+        stack(items.withColumn(side, F.lit(1)) for side, items in catalogs.items())
         .groupBy("id", "category")
         .agg(*[F.count(side).alias(side) for side in catalogs])
     )
+    units = [sum_or_zero(F.col("units") * F.col(side)).alias(f"{side}_units") for side in catalogs]
     return (
         monthly_units(tables)
         .join(copies, "id")
         .groupBy("month", "category")
-        .agg(*[sum_or_zero(F.col("units") * F.col(side)).alias(f"{side}_units") for side in catalogs])
+        .agg(*units)
         .where(F.col("old_units") != F.col("new_units"))
     )

@@ -9,21 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import round_metric
-from tallyhouse.model import (
-    BUILD,
-    ITEM,
-    NUMBER,
-    SALES_ORDER,
-    SHIPMENT,
-    WORK_ORDER,
-    Entity,
-    account_key,
-)
+from tallyhouse.model import BUILD, ITEM, SALES_ORDER, SHIPMENT, WORK_ORDER, Entity, account_key
 from tallyhouse.operators.aggregate import METRIC_KEY
 from tallyhouse.operators.catalog import in_categories, join_category, per_copy
 from tallyhouse.operators.flatten import FlatTables
 from tallyhouse.operators.joins import stack
-from tallyhouse.plans.metrics import LISTED_CATEGORIES
+from tallyhouse.plans.metrics import LISTED_CATEGORIES, open_work_orders
 from tallyhouse.storage.tables import Table
 
 _TOTAL = "Total"
@@ -89,21 +80,28 @@ def write_feed(
 
 
 def _daily_cells(tables: FlatTables) -> DataFrame:
-    """Each day's sums at two grains: per department, and per item as named on the line."""
-    open_count = F.col("is_open").cast(NUMBER)
-    facts = {
-        SALES_ORDER: tables.dated(SALES_ORDER, "department", "id", "name", "quantity", "amount"),
-        BUILD: tables.dated(BUILD, "id", "quantity"),
-        SHIPMENT: tables.dated(SHIPMENT, "id", "quantity"),
-        WORK_ORDER: tables.dated(WORK_ORDER, "is_open").withColumn("quantity", open_count),
-    }
-    lines = stack(rows.withColumn("entity", F.lit(entity.name)) for entity, rows in facts.items())
-    day = [*account_key(lines), "entity", "date"]
-    grains = [[*day, "department"], [*day, "id", "name"]]
-    return lines.groupingSets(grains, *day, "department", "id", "name").agg(
-        (F.grouping("id") == 0).alias("per_item"),
-        F.sum("quantity").alias("quantity"),
-        F.sum("amount").alias("amount"),
+    """Each day's sums at two grains: per department, and per item as named on the line.
+
+    Entities are summed before they are stacked, so that no line drags along columns it lacks.
+    """
+
+    def cells(entity: Entity, measures: list[str], header: list[str], item: list[str]) -> DataFrame:
+        lines = tables.dated(entity, *header, *item, *measures)
+        day = [*account_key(lines), "date"]
+        return lines.groupingSets([day + header, day + item], *day, *header, *item).agg(
+            F.lit(entity.name).alias("entity"),
+            (F.grouping("id") == 0).alias("per_item"),
+            *[F.sum(name).alias(name) for name in measures],
+        )
+
+    open_counts = open_work_orders(tables).withColumnRenamed("value", "quantity")
+    return stack(
+        [
+            cells(SALES_ORDER, ["quantity", "amount"], ["department"], ["id", "name"]),
+            cells(BUILD, ["quantity"], [], ["id"]),
+            cells(SHIPMENT, ["quantity"], [], ["id"]),
+            open_counts.withColumns({"entity": F.lit(WORK_ORDER.name), "per_item": F.lit(False)}),
+        ]
     )
 
 
@@ -136,7 +134,8 @@ def _published(measure: str) -> Column:
     """The metric and rounded value under which a sum is published, or null if it is not."""
 
     def reading(metric: Metric) -> Column:
-        wanted = (F.col("entity") == metric.entity.name) & F.col("dimension").isin(*metric.dimensions)
+        wanted = F.col("entity") == metric.entity.name
+        wanted &= F.col("dimension").isin(*metric.dimensions)
         value = round_metric(measure, metric.scale)
         return F.when(wanted, F.struct(F.lit(metric.name).alias("metric"), value.alias("value")))
 

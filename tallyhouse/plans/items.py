@@ -24,6 +24,7 @@ from tallyhouse.storage.workspace import checkpoint
 
 # An item is in the first class for which the better items hold less than this share of all value.
 ABC_SHARES = {"A": Decimal("0.80"), "B": Decimal("0.95")}
+_SIDES = {BUILD: "built", SHIPMENT: "shipped"}
 
 
 def rolling_units(tables: FlatTables, spans: Sequence[int] = (7, 28)) -> DataFrame:
@@ -43,7 +44,8 @@ def rolling_units(tables: FlatTables, spans: Sequence[int] = (7, 28)) -> DataFra
 def monthly_units(tables: FlatTables) -> DataFrame:
     """Units ordered per `month` and item `id`."""
     lines = tables.dated(SALES_ORDER, "id", "quantity")
-    return lines.groupBy(month_of("date").alias("month"), "id").agg(F.sum("quantity").alias("units"))
+    month = month_of("date").alias("month")
+    return lines.groupBy(month, "id").agg(F.sum("quantity").alias("units"))
 
 
 def top_items_by_month(tables: FlatTables, places: int = 10) -> DataFrame:
@@ -103,7 +105,7 @@ def build_to_ship_days(tables: FlatTables) -> DataFrame:
 
     def mark(side: str) -> Column:
         day = F.when(F.col(side) > 0, F.col("date"))
-        days = [F.when(F.lit(name == side), day).alias(f"{name}_on") for name in ("built", "shipped")]
+        days = [F.when(F.lit(name == side), day).alias(f"{name}_on") for name in _SIDES.values()]
         return F.struct(F.sum(side).over(_days_so_far()).alias("mark"), *days)
 
     marks = (
@@ -162,12 +164,11 @@ def _of_items(lines: DataFrame) -> DataFrame:
 
 
 def _daily_movements(tables: FlatTables, counted: Column) -> DataFrame:
-    sides = {BUILD: "built", SHIPMENT: "shipped"}
     lines = stack(
         tables.dated(entity, "id", "quantity").where(counted).withColumnRenamed("quantity", side)
-        for entity, side in sides.items()
+        for entity, side in _SIDES.items()
     )
-    sums = [sum_or_zero(side).alias(side) for side in sides.values()]
+    sums = [sum_or_zero(side).alias(side) for side in _SIDES.values()]
     return _of_items(lines).groupBy("item_id", "date").agg(*sums)
 
 

@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tallyhouse.functions.amounts import or_zero
+from tallyhouse.functions.amounts import or_zero, sum_or_zero
 from tallyhouse.functions.strict_json import parse_sealed, unseal
 from tallyhouse.model import ACCOUNT, ANY_JSON, CHAIN, ENTITIES, Entity, record
+from tallyhouse.operators.joins import stack
 from tallyhouse.session import run_together
+from tallyhouse.sources.chains import check_page_chain
 from tallyhouse.sources.pages import (
     HEADER,
     check_pages,
@@ -60,6 +62,31 @@ def label_pages(pages: DataFrame, folder: str, strict: bool = False) -> DataFram
     )
 
 
+def account_status(headers: DataFrame) -> DataFrame:
+    """Whether each account's pull can be trusted, from the headers of its last fetches.
+
+    `status` is rejected if a page is unsound, so that a sync would publish nothing; broken if
+    it would publish from chains that do not join up; and otherwise complete.
+    """
+    counts = (
+        stack([headers, check_page_chain(headers)])
+        .groupBy(ACCOUNT)
+        .agg(
+            F.count("label").alias("n_pages"),
+            F.count_if(~is_sound()).alias("n_unsound"),
+            F.count("problem").alias("n_chain_problems"),
+            sum_or_zero(F.when(is_sound(), F.col("n_documents"))).alias("n_documents"),
+            F.max("fetched_at").alias("last_fetched_at"),
+        )
+    )
+    status = (
+        F.when(F.col("n_unsound") > 0, "rejected")
+        .when(F.col("n_chain_problems") > 0, "broken")
+        .otherwise("complete")
+    )
+    return counts.withColumn("status", status)
+
+
 def document_index(pages: DataFrame) -> DataFrame:
     """Every document on a sound last fetch, with the page and chain position it came from."""
     outlines = F.coalesce(*[_outlines(entity) for entity in ENTITIES])

@@ -51,14 +51,15 @@ class PageStore:
         """
         fresh = pages.join(self._unloaded(pages), "page_id")
         with staged(without_sound_bodies(parse_pages(fresh))) as parsed:
-            n_pages, *replaced = parsed.agg(F.count("*"), F.min("replaces"), F.max("replaces")).first()
+            extent = parsed.agg(F.count("*"), F.min("replaces"), F.max("replaces"))
+            n_pages, *replaced = extent.first()
             if n_pages or not self.log.live():
                 self._commit(self._additions(parsed, *replaced), full=False)
         self.compact()
         return n_pages
 
     def load_in_slices(self, pages: DataFrame, slices: int, stop_after: int | None = None) -> int:
-        """Loads what is missing in up to `slices` commits, so a stop loses one slice's work at most.
+        """Loads what is missing in up to `slices` commits, so a stop loses one slice at most.
 
         Slices are ranges of page ids, which lets each scan skip the files of the others.
         """
@@ -86,7 +87,7 @@ class PageStore:
         """The sound pages, flat rows and units held for each account and entity."""
         pages = self.ledger().where(is_sound()).select(ACCOUNT, "entity", F.lit(1).alias("n_pages"))
         rows = [
-            self._current(entity.table).withColumns({"entity": F.lit(entity.name), "n_rows": F.lit(1)})
+            self._current(entity.table).withColumn("entity", F.lit(entity.name))
             for entity in ENTITIES
         ]
         return (
@@ -94,7 +95,7 @@ class PageStore:
             .groupBy(ACCOUNT, "entity")
             .agg(
                 sum_or_zero("n_pages").alias("n_pages"),
-                sum_or_zero("n_rows").alias("n_rows"),
+                F.count_if(F.col("n_pages").isNull()).alias("n_rows"),
                 F.sum("quantity").alias("quantity"),
             )
         )
@@ -126,8 +127,7 @@ class PageStore:
         self, parsed: DataFrame, first_replaced: int | None, last_replaced: int | None
     ) -> dict[str, DataFrame]:
         parts = {
-            entity.table: flatten(page_documents(parsed, entity), entity, *entity.columns, "page_id")
-            for entity in ENTITIES
+            e.table: flatten(page_documents(parsed, e), e, *e.columns, "page_id") for e in ENTITIES
         }
         changes = [_unit_changes(parts[entity.table], entity, 1) for entity in LINE_ENTITIES]
         if first_replaced is not None:
@@ -135,7 +135,8 @@ class PageStore:
             # The range lets Parquet skip the files of older history.
             nearby = F.col("page_id").between(first_replaced, last_replaced)
             for entity in LINE_ENTITIES:
-                withdrawn = self._stored(entity.table).where(nearby).join(replaced, "page_id", "semi")
+                candidates = self._stored(entity.table).where(nearby)
+                withdrawn = candidates.join(replaced, "page_id", "semi")
                 changes.append(_unit_changes(withdrawn, entity, -1))
         parts["unit_changes"] = _net(stack(changes))
         parts["quarantine"] = unsound_pages(parsed)
@@ -157,7 +158,7 @@ class PageStore:
 
     def _commit(self, parts: Mapping[str, DataFrame], full: bool) -> None:
         with self.log.commit(full) as commit:
-            writes = [partial(rows.write.parquet, f"{commit}/{name}") for name, rows in parts.items()]
+            writes = [partial(parts[name].write.parquet, f"{commit}/{name}") for name in parts]
             run_together(self._spark, writes)
         self._schemas = {name: rows.schema for name, rows in parts.items()}
 

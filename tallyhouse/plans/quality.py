@@ -16,8 +16,10 @@ from tallyhouse.model import ITEM, LINE_ENTITIES, SALES_ORDER, Entity
 from tallyhouse.operators.catalog import catalog_copies
 from tallyhouse.operators.flatten import FlatTables
 from tallyhouse.operators.joins import match, stack
+from tallyhouse.operators.ordering import running_totals
 from tallyhouse.plans.feed import unit_metric
 from tallyhouse.storage.tables import Table
+from tallyhouse.storage.workspace import checkpoint
 
 
 def repeated_documents(documents: Mapping[Entity, DataFrame]) -> DataFrame:
@@ -91,26 +93,57 @@ def item_name_drift(tables: FlatTables) -> DataFrame:
 
     A drift is `cosmetic` if only case, outer spaces or the Unicode form differ.
     """
-    catalog = tables.read(ITEM, "id", "name").distinct()
-    named = tables.read(SALES_ORDER, "id", "name", "quantity").dropna(subset=["id", "name"])
-    used = named.groupBy("id", "name").agg(
-        F.count("*").alias("n_lines"), sum_or_zero("quantity").alias("quantity")
+    on_lines = tables.read(SALES_ORDER, "id", "name", "quantity").dropna(subset=["id", "name"])
+    in_catalog = tables.read(ITEM, "id", "name").withColumn("listed", F.lit(True))
+    listed = F.col("listed")
+    names = checkpoint(
+        stack([on_lines, in_catalog])
+        .groupBy("id", "name")
+        .agg(
+            F.count_if(listed.isNull()).alias("n_lines"),
+            sum_or_zero("quantity").alias("quantity"),
+            (F.count(listed) > 0).alias("listed"),
+        )
+        .withColumn("plain", _plain_name("name"))
+    )
+    catalog = names.where(listed)
+    drifted = match(names.where(~listed), catalog.select("id").distinct(), ["id"], "semi")
+    spellings = catalog.select("id", "plain", listed.alias("cosmetic")).distinct()
+    return match(drifted, spellings, ["id", "plain"], "left").select(
+        F.col("id").alias("item_id"),
+        F.col("name").alias("line_name"),
+        "n_lines",
+        "quantity",
+        F.col("cosmetic").isNotNull().alias("cosmetic"),
     )
-    strange = used.join(catalog, ["id", "name"], "anti")
-    drifted = match(strange, catalog.select("id").distinct(), ["id"], "semi")
 
-    plain = _plain_name("name")
-    spellings = catalog.select("id", plain.alias("plain"), F.lit(True).alias("cosmetic")).distinct()
+
+def price_outliers(tables: FlatTables, factor: int = 10) -> DataFrame:
+    """Order lines priced at least `factor` times above or below their item's median price.
+
+    One mistyped price can outweigh a whole day's backlog; `open_amount` shows by how much. The
+    median is exact, the lower of the middle two, and is found from counts of distinct prices.
+    """
+
+    def priced(*columns: str) -> DataFrame:
+        lines = tables.read(SALES_ORDER, "id", "unitprice", *columns)
+        return lines.dropna(subset=["id", "unitprice"])
+
+    prices = priced().groupBy("id", "unitprice").count()
+    ranked = checkpoint(running_totals(prices, ["unitprice"], {"rank": F.col("count")}, ["id"]))
+    totals = ranked.groupBy("id").agg(F.max("rank").alias("total"))
+    medians = (
+        match(ranked, totals, ["id"])
+        .where(2 * F.col("rank") >= F.col("total"))
+        .groupBy("id")
+        .agg(F.min("unitprice").alias("usual_price"))
+    )
+    price, usual = F.col("unitprice"), F.col("usual_price")
     return (
-        drifted.withColumn("plain", plain)
-        .join(spellings, ["id", "plain"], "left")
-        .select(
-            F.col("id").alias("item_id"),
-            F.col("name").alias("line_name"),
-            "n_lines",
-            "quantity",
-            F.col("cosmetic").isNotNull().alias("cosmetic"),
-        )
+        match(priced("document_id", "amount"), medians.where(usual > 0), ["id"])
+        .where((price >= factor * usual) | (factor * price <= usual))
+        .groupBy(F.col("document_id").alias("order_id"), F.col("id").alias("item_id"), price, usual)
+        .agg(F.count("*").alias("n_lines"), sum_or_zero("amount").alias("open_amount"))
     )
 
 

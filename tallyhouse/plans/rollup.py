@@ -15,10 +15,12 @@ from tallyhouse.model import CHAIN, FETCH_ORDER, REQUEST, UPDATE_ORDER
 from tallyhouse.operators.aggregate import daily_flag_count, daily_sum_by, rounded
 from tallyhouse.operators.joins import match
 from tallyhouse.operators.ordering import with_neighbours
+from tallyhouse.operators.sizing import key_set
 from tallyhouse.operators.versions import as_first_versions, latest
 from tallyhouse.sources.chains import chain_progress
 from tallyhouse.sources.pages import HEADER, parse_pages
 from tallyhouse.storage.tables import KeyedTable, VersionedTable
+from tallyhouse.storage.workspace import staged
 
 _VERSION_COLUMNS = ("id", *UPDATE_ORDER, "deleted")
 
@@ -48,11 +50,11 @@ class Rollup:
         Replaced facts are kept until the summary is committed, so a stopped call can be repeated.
         """
         key = self.facts.key
-        updated = self.facts.merge(self.digest(updates)).select(*key).distinct()
-        versions = match(self.facts.all_versions(), updated, key, "semi")
-        touched = versions.select(*self.scope).dropna().distinct()
-        affected = match(self.facts.read(), touched, self.scope, "semi")
-        self.summary.restate(touched, self.summarise(affected))
+        merged = self.facts.merge(self.digest(updates))
+        versions = match(self.facts.all_versions(), key_set(merged, *key), key, "semi")
+        with staged(versions.select(*self.scope).dropna().distinct()) as touched:
+            affected = match(self.facts.read(), touched, self.scope, "semi")
+            self.summary.restate(touched, self.summarise(affected))
         self.facts.compact()
 
 

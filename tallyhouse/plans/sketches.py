@@ -60,21 +60,23 @@ def backlog_quantiles(orders: DataFrame) -> DataFrame:
 
 
 def heavy_items(tables: FlatTables, share: float = 0.005) -> DataFrame:
-    """Every item on at least `share` of an entity's lines, and none on under four fifths of that."""
+    """Every item on at least `share` of an entity's lines, and none on under 80% of that."""
     cutoff = 0.9 * share
     tracked = max(TRACKED_ITEMS, math.ceil(50 / share))
     lines = stack(
         tables.read(entity, "id").withColumn("entity", F.lit(entity.name))
         for entity in LINE_ENTITIES
     ).where(F.col("id").isNotNull())
+    sketch = F.expr(f"approx_top_k_accumulate(id, {tracked})")
     # Sketches merge in two steps, so no task has to take in one from every input partition.
     bundles = (
         lines.withColumn("bundle", F.floor(F.spark_partition_id() / _MERGE_FAN_IN))
         .groupBy("entity", "bundle")
-        .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(id, {tracked})").alias("ids"))
+        .agg(F.count("*").alias("n"), sketch.alias("ids"))
     )
     merged = bundles.groupBy("entity").agg(
-        F.sum("n").alias("total_lines"), F.expr(f"approx_top_k_combine(ids, {tracked})").alias("ids")
+        F.sum("n").alias("total_lines"),
+        F.expr(f"approx_top_k_combine(ids, {tracked})").alias("ids"),
     )
     top = F.inline(F.expr(f"approx_top_k_estimate(ids, {math.ceil(2 / share)})"))
     return merged.select("entity", top.alias("item_id", "n_lines"), "total_lines").where(

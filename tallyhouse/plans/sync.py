@@ -95,7 +95,8 @@ def _reject(parsed: DataFrame, folder: str) -> DataFrame:
 
 
 def _warn(parsed: DataFrame, folder: str) -> DataFrame:
-    empty = parsed.where(F.col("label") == "empty").select(*REQUEST, F.lit("empty").alias("problem"))
+    empty = parsed.where(F.col("label") == "empty")
+    empty = empty.select(*REQUEST, F.col("label").alias("problem"))
     table = Table(parsed.sparkSession, f"{folder}/warnings")
     warnings = table.replace(stack([empty, check_page_chain(parsed)]))
     if counts := dict(sorted(warnings.groupBy("problem").count().collect())):

@@ -24,6 +24,8 @@ SHARD_BYTES = 8_000_000
 
 # A body is this much, plus each record and one byte for its comma.
 _ENVELOPE_BYTES = len(BODY_START) + len(BODY_END) - 1
+# A record is light if a body could hold this many like it.
+_MANY_PER_BODY = 8
 
 
 def body_fits(body: Column | str, max_bytes: int = MAX_BODY_BYTES) -> Column:
@@ -56,27 +58,28 @@ def chunk_by_size(
     """Adds `shard` and a `batch_id` such that every body fits; it is null for oversized records.
 
     Records are hashed into shards of about `shard_bytes`, so no account, day or metric can
-    overload a task. Within a shard they are laid end to end and cut at a stride that leaves room
-    for the heaviest one to overhang. Heavy records get shards of their own, so that a few of them
-    do not shorten the stride for all. The same records always give the same batches.
+    overload a task. A shard's records are laid end to end and cut at a stride that leaves room
+    for the heaviest to overhang. Records of which only a few fit a body are kept apart and go
+    that many at a time, so they cannot shorten the stride. The same records give the same batches.
 
     `records` is read once more to measure it, unless a single company's `total_bytes` is given.
     """
     room = max_bytes - _ENVELOPE_BYTES
     weight = F.col("n_bytes") + 1
-    class_limits = (room // 16, room // 2, room)
-    weight_class = sum((weight > limit).cast("int") for limit in class_limits)
-    counted = _with_shard_count(records, max(shard_bytes, 8 * max_bytes), total_bytes)
-    shard = F.pmod(F.xxhash64("record"), "_shards") * (len(class_limits) + 1) + weight_class
+    per_body = F.least(F.floor(max(room, 0) / weight), F.lit(_MANY_PER_BODY))
+    counted = _with_shard_count(records, max(shard_bytes, 16 * max_bytes), total_bytes)
+    shard = F.pmod(F.xxhash64("record"), "_shards") * (_MANY_PER_BODY + 1) + per_body
 
     key = [*account_key(records), "shard"]
     in_shard = Window.partitionBy(*key).orderBy("record")
     whole = in_shard.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     so_far = in_shard.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    light = per_body == _MANY_PER_BODY
+    step = F.when(light, weight).otherwise(1)
     laid_out = counted.withColumn("shard", shard).withColumns(
         {
-            "_offset": F.sum(weight).over(so_far) - weight,
-            "_stride": room - F.max(weight).over(whole) + 1,
+            "_offset": F.sum(step).over(so_far) - step,
+            "_stride": F.when(light, room - F.max(weight).over(whole) + 1).otherwise(per_body),
         }
     )
     batch_id = F.concat_ws("_", *key, F.expr("_offset div _stride"))

@@ -58,7 +58,9 @@ class Outbox:
         self._max_bytes = max_bytes
         self._bodies = Table(spark, f"{folder}/bodies", _BODIES)
 
-    def fill(self, feed: DataFrame, edition: int | None = None, wave_bytes: int = WAVE_BYTES) -> None:
+    def fill(
+        self, feed: DataFrame, edition: int | None = None, wave_bytes: int = WAVE_BYTES
+    ) -> None:
         """Replaces the bodies with those of `feed`, which is read twice and so best stored.
 
         Body ids begin with `edition`, by default the number of earlier fills, and so sort by it.
@@ -68,12 +70,13 @@ class Outbox:
         chunked = chunk_by_size(records, self._max_bytes, total_bytes=total_bytes)
         shard = [*account_key(feed), "shard"]
         edition = self._bodies.log.next_number() if edition is None else edition
+        n_waves = total_bytes // wave_bytes + 1
         bodies = wrap_batches(chunked, [*shard, "batch_id"]).select(
             F.concat(F.lit(f"{edition:010d}_"), "batch_id").alias("batch_id"),
             (F.col(ACCOUNT) if account_key(feed) else F.lit(None).cast("long")).alias(ACCOUNT),
             "body",
             "body_bytes",
-            F.pmod(F.xxhash64(*shard), F.lit(total_bytes // wave_bytes + 1)).cast("int").alias("wave"),
+            F.pmod(F.xxhash64(*shard), F.lit(n_waves)).cast("int").alias("wave"),
         )
         self._bodies.replace(bodies, partition_by=["wave"])
 
@@ -93,7 +96,8 @@ class Outbox:
 
         sent = 0
         for wave in sorted(largest):
-            tried = receipts.append(deliver_batches(pending.where(F.col("wave") == wave), send, lanes))
+            due = pending.where(F.col("wave") == wave)
+            tried = receipts.append(deliver_batches(due, send, lanes))
             refusal = F.min(F.concat("batch_id", F.lit(" was not accepted: "), "error"))
             n_tried, failure = tried.agg(F.count("*"), refusal).first()
             if failure:

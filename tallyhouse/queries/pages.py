@@ -66,14 +66,23 @@ def page_check(
 
 def page_chain_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing first, middle and last pages of every chain, and pages past its end."""
-    return chains.check_page_chain(checkpoint(page_headers(DataFolder(spark, data_dir).pages())))
+    return chains.check_page_chain(_headers(spark, data_dir))
+
+
+def account_pull_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each account's pull is complete, broken, or would be rejected by a sync."""
+    return page_audit.account_status(_headers(spark, data_dir))
 
 
 def carried_cursor_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived documents missed by a client that does not reset its cursor between passes."""
-    return chains.carried_cursor_loss(checkpoint(page_headers(DataFolder(spark, data_dir).pages())))
+    return chains.carried_cursor_loss(_headers(spark, data_dir))
 
 
 def page_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that the service really sends."""
     return page_audit.field_profile(DataFolder(spark, data_dir).pages())
+
+
+def _headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checkpoint(page_headers(DataFolder(spark, data_dir).pages()))

@@ -12,7 +12,7 @@ from tallyhouse.operators.aggregate import METRIC_KEY
 from tallyhouse.plans import sync
 from tallyhouse.plans.feed import metric_feed, write_feed
 from tallyhouse.plans.metrics import LISTED_CATEGORIES
-from tallyhouse.publish import batches, records
+from tallyhouse.publish import batches, changes, records
 from tallyhouse.publish.delivery import DeliveryError, Outbox, publish
 from tallyhouse.publish.senders import FolderSender, Push, Sender
 from tallyhouse.queries.common import as_doubles
@@ -71,6 +71,15 @@ def publish_resume(spark: SparkSession, data_dir: str, output_dir: str | None =
     return as_doubles(summary)
 
 
+def publish_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Brings a dashboard from the full pull's values up to date, and returns what that took."""
+    data, folder = DataFolder(spark, data_dir), output_dir or new_folder(spark, "publish")
+    dashboard = _new_dashboard(spark, folder)
+    changes.assume_published(metric_feed(data.flat()), folder)
+    changes.publish_changes(metric_feed(data.current_flat()), folder, dashboard)
+    return as_doubles(dashboard.received(spark).select(*METRIC_KEY, "value"))
+
+
 def encode_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each metric row with a value, as the JSON record that the dashboard takes."""
     return records.encode_records(metric_feed(DataFolder(spark, data_dir).flat()))
@@ -84,7 +93,7 @@ def payload_size(spark: SparkSession, data_dir: str) -> DataFrame:
 def chunk_by_count(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, length: int | None = None
 ) -> DataFrame:
-    """Cuts the ordered feed into equally long bodies, stores them, and tests each against the cap."""
+    """Cuts the ordered feed into stored bodies of equal length, and tests each against the cap."""
     folder = output_dir or new_folder(spark, "chunks")
     chunked = batches.chunk_by_count(encode_records(spark, data_dir), length)
     bodies = Table(spark, f"{folder}/bodies").replace(

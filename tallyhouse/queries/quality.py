@@ -41,6 +41,11 @@ def item_name_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(quality.item_name_drift(DataFolder(spark, data_dir).flat()))
 
 
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines priced far from their item's median, with what they add to the backlog."""
+    return as_doubles(quality.price_outliers(DataFolder(spark, data_dir).flat()))
+
+
 def totals_by_archive_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each daily unit total, split into active and archived documents."""
     return as_doubles(quality.totals_by_archive_state(DataFolder(spark, data_dir).flat()))

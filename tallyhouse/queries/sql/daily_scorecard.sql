@@ -4,7 +4,8 @@ WITH calendar AS (
 ),
 facts AS (
     SELECT entity, date, quantity, amount FROM dated_lines
-    UNION ALL SELECT entity, date, NULL, NULL FROM pulled_docs WHERE entity = 'workorder' AND is_open
+    UNION ALL
+    SELECT entity, date, NULL, NULL FROM pulled_docs WHERE entity = 'workorder' AND is_open
 )
 SELECT date,
        coalesce(sum(quantity) FILTER (entity = 'build'), 0)::TEXT::DOUBLE AS units_built,

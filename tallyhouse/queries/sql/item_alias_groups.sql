@@ -6,7 +6,8 @@ WITH RECURSIVE bearers AS (
 reach(id, other) AS (
     SELECT id, id FROM bearers
     UNION
-    SELECT r.id, b.id FROM reach r JOIN bearers a ON a.id = r.other JOIN bearers b ON b.name = a.name
+    SELECT r.id, b.id
+    FROM reach r JOIN bearers a ON a.id = r.other JOIN bearers b ON b.name = a.name
 )
 SELECT r.id AS item_id, min(other) AS group_id, count(DISTINCT other) AS n_ids,
        count(DISTINCT name) AS n_names

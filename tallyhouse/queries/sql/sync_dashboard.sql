@@ -14,7 +14,8 @@ feed AS (
     SELECT account_id, metric, date, NULL, NULL, round_even(sum(quantity), 2)::DECIMAL(38, 6)
     FROM l GROUP BY ALL
     UNION ALL
-    SELECT account_id, metric, date, 'Category', category, round_even(sum(quantity), 2)::DECIMAL(38, 6)
+    SELECT account_id, metric, date, 'Category', category,
+           round_even(sum(quantity), 2)::DECIMAL(38, 6)
     FROM matched GROUP BY ALL
     UNION ALL
     SELECT account_id, unnest(['Units_Sold', 'Sales_Orders_Amount']), date, dimension, member,

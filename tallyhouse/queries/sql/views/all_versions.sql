@@ -7,7 +7,8 @@ SELECT entity, id, archived, update_id, fetched_at, coalesce(deleted, false) AS
             ELSE 'Not set' END AS department,
        CASE WHEN TRY(len(json_keys(category))) > 0 THEN category ->> '$.name'
             ELSE 'Not Set' END AS category,
-       list_sum([(l.quantity::DECIMAL(19, 6) - l.shipped) * l.unitprice FOR l IN lines]) AS unshipped
+       list_sum([(l.quantity::DECIMAL(19, 6) - l.shipped) * l.unitprice FOR l IN lines])
+           AS unshipped
 FROM (
     SELECT 'salesorder' AS entity, * FROM salesorder_docs
     UNION ALL BY NAME SELECT 'shipment' AS entity, * FROM shipment_docs

@@ -1,7 +1,8 @@
 SELECT page_id, account_id, entity, archived, start + place - 1 AS position,
        (d ->> '$.id')::BIGINT AS id, d ->> '$.name' AS name,
        CASE WHEN entity <> 'item' THEN d ->> '$.date' END AS date_text,
-       CASE WHEN regexp_matches(date_text, '^[0-9]{4}-[0-9]{2}-[0-9]{2}') AND date_text NOT LIKE '0000%'
+       CASE WHEN regexp_matches(date_text, '^[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            AND date_text NOT LIKE '0000%'
             THEN TRY_CAST(left(date_text, 10) AS DATE) END AS date,
        CASE WHEN json_type(d, '$.department') = 'OBJECT' THEN d ->> '$.department.name'
             ELSE 'Not set' END AS department,

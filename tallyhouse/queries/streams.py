@@ -63,10 +63,11 @@ def stream_restated_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pushes changed units sold after every batch, and returns each series' last delivered value."""
+    """Pushes changed units sold after every batch, and returns each last delivered value."""
     replay = _FolderReplay(spark, data_dir)
     dashboard = FolderSender(f"{replay.output}/delivered")
-    replay.run(documents.publish_units_sold(replay.documents(SALES_ORDER), replay.output, dashboard))
+    orders = replay.documents(SALES_ORDER)
+    replay.run(documents.publish_units_sold(orders, replay.output, dashboard))
     series = dashboard.received(spark).groupBy("date", F.col("member").alias("department"))
     return as_doubles(series.agg(F.max_by("value", "batch_id").alias("value")))
 

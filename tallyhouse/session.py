@@ -32,8 +32,8 @@ SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with `SETTINGS`, overridden by `settings`. Leave `master` out under spark-submit."""
-    builder = SparkSession.builder.appName("tallyhouse").config(map={**SETTINGS, **(settings or {})})
+    """A session with `SETTINGS`, overridden by `settings`. Omit `master` under spark-submit."""
+    builder = SparkSession.builder.appName("tallyhouse").config(map=SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

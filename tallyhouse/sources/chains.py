@@ -31,7 +31,9 @@ PULL_ORDER = tuple((entity.name, state) for entity in ENTITIES for state in ARCH
 def expected_chains(accounts: DataFrame) -> DataFrame:
     """The ten chains of every account, numbered by `turn` in the order they are pulled."""
     chains = [
-        F.struct(F.lit(turn).alias("turn"), F.lit(name).alias("entity"), F.lit(state).alias("archived"))
+        F.struct(
+            F.lit(turn).alias("turn"), F.lit(name).alias("entity"), F.lit(state).alias("archived")
+        )
         for turn, (name, state) in enumerate(PULL_ORDER)
     ]
     return accounts.select(ACCOUNT).distinct().select(ACCOUNT, F.inline(F.array(*chains)))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tallyhouse.model import ARCHIVE_STATES, ENTITIES, Entity
 from tallyhouse.session import ship_task_code
 from tallyhouse.sources.pages import parse_pages
+from tallyhouse.sources.tables import with_fetch_identity
 from tallyhouse.storage.files import SessionFiles, TaskFiles
 
 PAGE_FILE = "page.json"
@@ -43,7 +44,17 @@ def scan_pages(
     entities: Sequence[Entity] = ENTITIES,
     states: Sequence[str] = ARCHIVE_STATES,
 ) -> DataFrame:
-    """One parsed page per landed file, with its request and `n_bytes`; see `parse_pages`.
+    """The landed files, each parsed with its entity's schema; see `parse_pages`."""
+    return parse_pages(read_landed_pages(spark, root, entities, states), entities)
+
+
+def read_landed_pages(
+    spark: SparkSession,
+    root: str,
+    entities: Sequence[Entity] = ENTITIES,
+    states: Sequence[str] = ARCHIVE_STATES,
+) -> DataFrame:
+    """One raw page per landed file, with its `n_bytes`, as input for the extract and sync jobs.
 
     Folders of other entities and archive states are never opened.
     """
@@ -73,7 +84,7 @@ def scan_pages(
         F.octet_length("content").cast("long").alias("n_bytes"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
     )
-    return parse_pages(pages, entities)
+    return with_fetch_identity(pages)
 
 
 def _write(root: str, rows: Iterator[Row]) -> None:

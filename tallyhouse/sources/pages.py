@@ -23,12 +23,15 @@ from tallyhouse.model import (
     Entity,
     record,
 )
+from tallyhouse.operators.sizing import spread_if_small
 from tallyhouse.operators.versions import latest
 
 log = logging.getLogger(__name__)
 
 HEADER = (*REQUEST, *FETCH_ORDER, "label", "count", "n_documents")
 CORRUPT_REASON = "the body is not one JSON object that fits the page schema"
+# Bodies compress tenfold, so even this little is worth a task of its own.
+_STORED_BYTES_PER_TASK = 300_000
 
 
 class UnsoundPageError(RuntimeError):
@@ -63,6 +66,7 @@ def parse_pages(pages: DataFrame, entities: Sequence[Entity] = ENTITIES) -> Data
     A sound page has its documents in the column named after its entity.
     """
     chosen = pages.where(F.col("entity").isin([entity.name for entity in entities]))
+    chosen = spread_if_small(chosen, REQUEST, _STORED_BYTES_PER_TASK)
     body = F.col("body")
 
     def parse(entity: Entity) -> Column:

@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import partial
 from itertools import count
 from typing import Any, NamedTuple, Protocol
 
@@ -51,6 +52,9 @@ class Request(NamedTuple):
     start: int
 
 
+Fetch = Callable[[Request], str | None]
+
+
 class PageSource(Protocol):
     """Where pages come from."""
 
@@ -68,22 +72,12 @@ class Pull:
     responses: DataFrame
     failures: DataFrame
 
-    def pages(self) -> DataFrame:
-        """The pull as input for the extract and sync jobs.
-
-        An unanswered request becomes a page without a body, so its account is not published.
-        """
-        unanswered = {
-            "page_id": F.coalesce("page_id", F.xxhash64(*REQUEST)),
-            "fetched_at": F.coalesce("fetched_at", F.lit("1970-01-01").cast("timestamp_ntz")),
-        }
-        return self.responses.withColumns(unanswered).drop("step", "outcome")
-
 
 def pull_pages(accounts: DataFrame, source: PageSource, folder: str) -> Pull:
     """Pulls every account, and lands each response under its request in `<folder>/responses`.
 
-    The request that stopped an account goes to `<folder>/failures` with the reason.
+    The request that stopped an account goes to `<folder>/failures` with the reason. `read_pages`
+    turns the responses into input for the extract and sync jobs.
     """
     spark = accounts.sparkSession
     made = source.responses(accounts).select(*RESPONSE_COLUMNS)
@@ -173,37 +167,37 @@ class LiveSource:
     pages on as they come. Credentials, retries and pacing belong to `fetch`.
     """
 
-    fetch: Callable[[Request], str | None]
+    fetch: Fetch
     lanes: int = 8
 
     def responses(self, accounts: DataFrame) -> DataFrame:
         ship_task_code()
         spread = accounts.select(ACCOUNT).distinct().repartition(self.lanes, ACCOUNT)
         page_id = F.when(F.col("body").isNotNull(), F.xxhash64(*REQUEST, "fetched_at"))
-        return spread.mapInArrow(self._walk_all, _LIVE_RESPONSE).withColumn("page_id", page_id)
-
-    def _walk_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = to_arrow_schema(_LIVE_RESPONSE)
-        for batch in batches:
-            for account_id in batch[ACCOUNT].to_pylist():
-                for response in self._walk(account_id):
-                    yield pa.RecordBatch.from_pylist([response], schema)
-
-    def _walk(self, account_id: int) -> Iterator[dict[str, Any]]:
-        steps = count(1)
-        for entity, state in PULL_ORDER:
-            for start in count(FIRST_START, PAGE_SIZE):
-                request = Request(account_id, entity, state, start)
-                body = self.fetch(request)
-                outcome = _outcome(body, _PAGE_SCHEMAS[entity])
-                now = datetime.now(timezone.utc).replace(tzinfo=None)
-                yield dict(
-                    request._asdict(), step=next(steps), outcome=outcome, fetched_at=now, body=body
-                )
-                if outcome == "failed":
-                    return
-                if outcome == "end":
-                    break
+        walked = spread.mapInArrow(partial(_walk_all, self.fetch), _LIVE_RESPONSE)
+        return walked.withColumn("page_id", page_id)
+
+
+def _walk_all(fetch: Fetch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = to_arrow_schema(_LIVE_RESPONSE)
+    for batch in batches:
+        for account_id in batch[ACCOUNT].to_pylist():
+            for step, response in enumerate(_walk(fetch, account_id), 1):
+                yield pa.RecordBatch.from_pylist([{**response, "step": step}], schema)
+
+
+def _walk(fetch: Fetch, account_id: int) -> Iterator[dict[str, Any]]:
+    for entity, state in PULL_ORDER:
+        for start in count(FIRST_START, PAGE_SIZE):
+            request = Request(account_id, entity, state, start)
+            body = fetch(request)
+            now = datetime.now(timezone.utc).replace(tzinfo=None)
+            outcome = _outcome(body, _PAGE_SCHEMAS[entity])
+            yield {**request._asdict(), "outcome": outcome, "fetched_at": now, "body": body}
+            if outcome == "failed":
+                return
+            if outcome == "end":
+                break
 
 
 def _outcome(body: str | None, schema: StructType) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType, TimestampNTZType
 
 from tallyhouse.model import (
@@ -10,6 +11,7 @@ from tallyhouse.model import (
     FLAG,
     INTEGER,
     ITEM,
+    REQUEST,
     SALES_ORDER,
     TEXT,
     WORK_ORDER,
@@ -18,6 +20,7 @@ from tallyhouse.model import (
 )
 from tallyhouse.operators.flatten import FlatTables
 from tallyhouse.operators.versions import apply_updates
+from tallyhouse.storage.tables import Table
 
 PAGES_SCHEMA = record(
     page_id=INTEGER,
@@ -47,6 +50,31 @@ def updates_schema(entity: Entity) -> StructType:
     )
 
 
+def read_pages(spark: SparkSession, path: str) -> DataFrame:
+    """Raw pages from plain Parquet, or from the `responses` table of a pull.
+
+    An unanswered request becomes a page without a body, so its account is not published.
+    """
+    pulled = Table(spark, path, PAGES_SCHEMA)
+    if not pulled.exists():
+        return spark.read.schema(PAGES_SCHEMA).parquet(path)
+    return with_fetch_identity(pulled.read())
+
+
+def with_fetch_identity(pages: DataFrame) -> DataFrame:
+    """Fills in `page_id` and `fetched_at` for pages that are the only fetch of their request."""
+    defaults = {
+        "page_id": F.xxhash64(*REQUEST),
+        "fetched_at": F.lit("1970-01-01").cast("timestamp_ntz"),
+    }
+    return pages.withColumns(
+        {
+            name: F.coalesce(name, default) if name in pages.columns else default
+            for name, default in defaults.items()
+        }
+    )
+
+
 class DataFolder:
     """A folder with `api_pages`, `<entity>_docs` and `<entity>_updates`, each as `.parquet`."""
 

@@ -106,6 +106,7 @@ class VersionedTable:
         self.key = tuple(key)
         self._version = tuple(version)
         self._table = Table(spark, path)
+        self.log = self._table.log
 
     def exists(self) -> bool:
         return self._table.exists()
@@ -131,7 +132,7 @@ class VersionedTable:
 
         Deletions are kept: a late, older version must still lose to them.
         """
-        if len(self._table.log.live()) > after:
+        if len(self.log.live()) > after:
             self._table.replace(self._winners())
 
     def _winners(self) -> DataFrame:
@@ -148,14 +149,11 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
         self.key = tuple(key)
         self._table = Table(spark, path)
+        self.log = self._table.log
 
     def exists(self) -> bool:
         return self._table.exists()
 
-    def next_commit(self) -> int:
-        """A number greater than that of any write so far."""
-        return self._table.log.next_number()
-
     def read(self) -> DataFrame:
         """The current rows."""
         stored = self._table.read()
@@ -163,31 +161,50 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Makes `rows` the table's content."""
-        self._table.replace(self._stamped(rows, present=True))
+        self._table.replace(self._numbered(_marked(rows, present=True)))
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Adds or overwrites the rows' keys, leaving all others, and returns the rows as stored."""
-        return self._commit(self._stamped(rows, present=True)).drop(*self._VERSION)
+        return self._commit(_marked(rows, present=True)).drop(*self._VERSION)
 
     def restate(self, scope: DataFrame, rows: DataFrame) -> None:
         """Makes `rows` the only rows within `scope`, which lists values of some key columns."""
-        whole_keys = set(scope.columns) == set(self.key)
-        if not whole_keys and not self.exists():
-            self.upsert(rows)
-            return
-        former = scope if whole_keys else match(self.read(), scope, scope.columns, "semi")
-        withdrawn = self._stamped(former.select(*self.key), present=False)
-        self._commit(stack([self._stamped(rows, present=True), withdrawn]))
-
-    def _stamped(self, rows: DataFrame, present: bool) -> DataFrame:
-        number = F.lit(self.next_commit()).cast("long")
-        return rows.withColumns({"_commit": number, "_present": F.lit(present)})
+        changes = [_marked(rows, present=True)]
+        if self.exists():
+            whole_keys = set(scope.columns) == set(self.key)
+            former = scope if whole_keys else match(self.read(), scope, scope.columns, "semi")
+            changes.append(_marked(former.select(*self.key), present=False))
+        self._commit(stack(changes))
+
+    def last_change(self, column: str) -> DataFrame:
+        """What the last write did to each key that has, or just had, a row.
+
+        Tells whether the key was `written`, whether it `existed` and `exists`, and the column's
+        `old` and `new` value.
+        """
+        in_last = F.col("_commit") == self.log.next_number() - 1
+        recency = 2 * F.col("_commit") + F.col("_present").cast("int")
+        recency_before = F.when(~in_last, recency)
+        keys = self._table.read().groupBy(*self.key)
+        return keys.agg(
+            F.max(in_last).alias("written"),
+            F.max_by("_present", recency_before).eqNullSafe(True).alias("existed"),
+            F.max_by("_present", recency).alias("exists"),
+            F.max_by(column, recency_before).alias("old"),
+            F.max_by(column, recency).alias("new"),
+        ).where(F.col("existed") | F.col("exists"))
 
     def _commit(self, changes: DataFrame) -> DataFrame:
-        stored = self._table.append(changes)
-        if len(self._table.log.live()) > COMPACT_AFTER_COMMITS:
+        if len(self.log.live()) > COMPACT_AFTER_COMMITS:
             self.replace(self.read())
-        return stored
+        return self._table.append(self._numbered(changes))
+
+    def _numbered(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_commit", F.lit(self.log.next_number()).cast("long"))
+
+
+def _marked(rows: DataFrame, present: bool) -> DataFrame:
+    return rows.withColumn("_present", F.lit(present))
 
 
 def _with_deleted(rows: DataFrame) -> DataFrame:

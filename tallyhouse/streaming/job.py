@@ -24,7 +24,7 @@ class StreamJob:
     result: Callable[[], DataFrame]
 
     def start(self, **trigger: Any) -> StreamingQuery:
-        """Starts or resumes the job. `trigger` takes the arguments of `DataStreamWriter.trigger`."""
+        """Starts or resumes the job, with the arguments of `DataStreamWriter.trigger` if any."""
         writer = (
             self.rows.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")

@@ -36,7 +36,7 @@ def assert_same_rows(actual, expected):
     )
 
 
-def assert_matches_sql(result, data_dir, sql):
-    columns, rows = duck(data_dir, sql)
-    assert result.columns == columns
-    assert_same_rows(result, rows)
+def executed_plan(result):
+    """The physical plan that a DataFrame ends up with once it has run."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

@@ -1,9 +1,23 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
+from typing import NamedTuple
 
 import pytest
 
+from tallyhouse.queries.catalog import all_queries
 from tallyhouse.session import build_session
+from tests.awkward import AwkwardCompany
+from tests.building import write_folder
+
+
+class Outcome(NamedTuple):
+    """A ready-made query's result, and the data folder it ran on."""
+
+    data_dir: str
+    columns: list[str]
+    rows: list
 
 
 @pytest.fixture(scope="session")
@@ -12,7 +26,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # Far from UTC, so that any dependence on the session time zone shows.
@@ -24,11 +38,54 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def folder(tmp_path) -> str:
+    return str(tmp_path / "out")
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes session settings until the test ends."""
+    before = {}
+
+    def change(values):
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture(scope="session")
-def samples() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def data_dirs(tmp_path_factory) -> dict[str, str]:
+    """Data folders by kind: a realistic sample, awkward rows, and no rows at all."""
+    return {
+        "sample": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
+        "awkward": write_folder(tmp_path_factory.mktemp("awkward"), **AwkwardCompany(1).tables()),
+        "empty": write_folder(tmp_path_factory.mktemp("empty")),
+    }
 
 
 @pytest.fixture
-def folder(tmp_path) -> str:
-    return str(tmp_path / "out")
+def outcome(request, started_queries, name, kind) -> Outcome:
+    """The result of query `name` on the data folder `kind`, both parameters of the test.
+
+    Small queries leave most cores idle, so those of the module's other tests start alongside.
+    """
+    for test in request.session.items:
+        if test.module is request.module and "outcome" in test.fixturenames:
+            started_queries(test.callspec.params["name"], test.callspec.params["kind"])
+    return started_queries(name, kind).result()
+
+
+@pytest.fixture(scope="module")
+def started_queries(spark, data_dirs):
+    def run(name, kind):
+        result = all_queries()[name](spark, data_dirs[kind])
+        return Outcome(data_dirs[kind], result.columns, result.collect())
+
+    pool = ThreadPoolExecutor(5)
+    yield cache(lambda name, kind: pool.submit(run, name, kind))
+    pool.shutdown(cancel_futures=True)
