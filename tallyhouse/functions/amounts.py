@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType
 
-AMOUNT = "decimal(38,12)"
-METRIC_VALUE = "decimal(38,6)"
-_ADDABLE_AMOUNT = "decimal(37,12)"
-_UNITS = "decimal(28,6)"
+AMOUNT = DecimalType(38, 12)
+METRIC_VALUE = DecimalType(38, 6)
+_UNITS = DecimalType(28, 6)
 
 
 def is_open(closed: Column | str) -> Column:
@@ -59,9 +59,10 @@ def total_units(lines: str) -> Column:
     )
 
 
-def exact_sum(a: Column, b: Column) -> Column:
-    """The sum of two amounts. A plain `+` would round away their last decimal place."""
-    return a.cast(_ADDABLE_AMOUNT) + b.cast(_ADDABLE_AMOUNT)
+def exact_sum(a: Column, b: Column, kind: DataType = AMOUNT) -> Column:
+    """Adds two values of type `kind`. A plain `+` rounds a place off decimals of 38 digits."""
+    roomy = DecimalType(37, kind.scale) if isinstance(kind, DecimalType) else kind
+    return a.cast(roomy) + b.cast(roomy)
 
 
 def times(value: Column, copies: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,3 +24,8 @@ def day_key(text: Column | str) -> Column:
 def month_of(day: Column | str) -> Column:
     """The first day of the day's month."""
     return F.trunc(day, "month")
+
+
+def day_literal(day: date | None) -> Column:
+    """A day as a constant. `lit` cannot take placeholder days such as 0001-01-01."""
+    return F.lit(day and day.isoformat()).cast("date")

@@ -7,7 +7,7 @@ the three gaps while staying in the JVM.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,30 +16,43 @@ from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 from tallyhouse.functions.objects import STRICT_JSON
 from tallyhouse.model import ANY_JSON, NUMBER, TEXT, record
 
+_SEALED = '{"values":[{"_seal":"%1$s"},%2$s,{"_seal":"%1$s"}]}'
 
-def parse_sealed(text: Column, schema: StructType) -> Column:
-    """Parses the text in a list between two copies of its checksum; pass the result to `unseal`.
 
-    That list has three elements only if the text is exactly one complete value, and a text cannot
-    imitate the seals without containing its own checksum.
+def parse_strictly(column: str, schema: StructType) -> Column:
+    """The column's text as a struct, or null unless it is one JSON object with the schema's types.
+
+    Absent fields are null, and further fields are allowed.
+    """
+    return F.when(~_mistyped(column, schema), parse_whole(F.col(column), schema))
+
+
+def parse_whole(text: Column, schema: StructType) -> Column:
+    """Like `from_json`, but null unless the text is exactly one object that parses without error.
+
+    The text is parsed in a list between two copies of its checksum. That list has three elements
+    only if the text is one complete value, and no text can imitate its own checksum.
     """
-    seal = F.concat(F.lit('{"_seal":"'), _checksum(text), F.lit('"}'))
-    comma = F.lit(",")
-    sealed = F.concat(F.lit('{"values":['), seal, comma, text, comma, seal, F.lit("]}"))
+    checksum = F.xxhash64(text).cast("string")
+    sealed = F.format_string(_SEALED, checksum, text)
     element = StructType([*schema, StructField("_seal", TEXT)])
     envelope = record(values=ArrayType(element), damaged=TEXT)
-    return F.from_json(sealed, envelope, {**STRICT_JSON, "columnNameOfCorruptRecord": "damaged"})
 
+    def unseal(parsed: Column) -> Column:
+        values = parsed["values"]
+        intact = F.array(checksum, F.get(values, 1)["_seal"], checksum) == values["_seal"]
+        return F.when(parsed["damaged"].isNull() & intact, F.get(values, 1))
 
-def unseal(parsed: Column, text: Column) -> Column:
-    """The object from `parse_sealed`, or null unless the text was one well-formed object."""
-    seals = parsed["values"]["_seal"]
-    intact = (F.get(seals, 0) == _checksum(text)) & (F.get(seals, 0) == F.get(seals, 2))
-    whole = parsed["damaged"].isNull() & (F.size(seals) == 3) & intact
-    return F.when(whole, F.get(parsed["values"], 1))
+    options = {**STRICT_JSON, "columnNameOfCorruptRecord": "damaged"}
+    return once(F.from_json(sealed, envelope, options), unseal)
 
 
-def mistyped(column: str, schema: StructType) -> Column:
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed a single time however often `use` refers to it."""
+    return F.get(F.transform(F.array(value), lambda each: use(each)), 0)
+
+
+def _mistyped(column: str, schema: StructType) -> Column:
     """True if a string field holds something else, or a number field holds a string.
 
     Settling this takes a second, slower parse, which only texts that look suspect go through:
@@ -49,12 +62,7 @@ def mistyped(column: str, schema: StructType) -> Column:
     escaped_letter = text.contains(r"\u006") | text.contains(r"\u007")
     suspect = escaped_letter | text.rlike(_suspect_pattern(schema))
     probed = f"array(from_json({column}, '{_probe_type(schema).simpleString()}'))"
-    proof = F.expr(_mistyped_sql(probed, ArrayType(schema)))
-    return F.coalesce(F.when(suspect, proof), F.lit(False))
-
-
-def _checksum(text: Column) -> Column:
-    return F.xxhash64(text).cast("string")
+    return F.when(suspect, F.expr(_mistyped_sql(probed, ArrayType(schema)))).eqNullSafe(True)
 
 
 def _suspect_pattern(schema: StructType) -> str:

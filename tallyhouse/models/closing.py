@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import clamp, is_open, or_zero
-from tallyhouse.model import SALES_ORDER
+from tallyhouse.functions.dates import day_key, day_literal
+from tallyhouse.functions.objects import department_name
 from tallyhouse.models.folds import fold_of, out_of_fold
-from tallyhouse.operators.flatten import flatten
 from tallyhouse.operators.joins import match
 from tallyhouse.operators.versions import latest
 from tallyhouse.storage.workspace import checkpoint
@@ -36,6 +36,8 @@ def close_scores(orders: DataFrame, updates: DataFrame) -> DataFrame:
         counts = scorecard.where(F.col("trait") == trait).select(
             "fold", F.col("band").alias(trait), F.struct("n", "k").alias(f"{trait}_counts")
         )
+        # Every trait but the department has a few dozen bands at most, by construction.
+        counts = counts if trait == "department" else F.broadcast(counts)
         examples = match(examples, counts, ["fold", trait], "left")
 
     overall = _rate(_OVERALL, F.lit(0.5), 2)
@@ -48,23 +50,31 @@ def close_scores(orders: DataFrame, updates: DataFrame) -> DataFrame:
 
 def _outcomes(orders: DataFrame, updates: DataFrame) -> DataFrame:
     """One row per open order: what the full pull says of it, and what became of it."""
-    header = ["date", "department", "archived", "closed"]
-    lines = flatten(orders, SALES_ORDER, "document_id", *header, "quantity", "shipped", outer=True)
-    quantity = F.greatest("quantity", F.lit(0)).cast("decimal(18,6)")
-    shipped_share = F.try_divide(F.sum(clamp(or_zero("shipped"), quantity)), F.sum(quantity))
-    still_open = (
-        lines.groupBy(F.col("document_id").alias("id"))
-        .agg(*[F.max(name).alias(name) for name in header], shipped_share.alias("shipped_share"))
-        .where(is_open("closed"))
+    open_rows = orders.where(is_open("closed")).select(
+        "id",
+        "archived",
+        _shipped_share().alias("shipped_share"),
+        day_key("date").alias("date"),
+        department_name("department").alias("department"),
     )
+    one_each = latest(open_rows, ["id"], open_rows.columns[1:])
+    still_open = one_each.join(orders.where("closed").select("id").distinct(), "id", "anti")
     closed = latest(updates).where(F.col("closed") & ~F.col("deleted"))
     return still_open.join(
         closed.select("id", F.lit(True).alias("closed_later")), "id", "left"
     ).fillna({"closed_later": False})
 
 
+def _shipped_share() -> Column:
+    """The share of an order's units that have shipped; null if it is for no units."""
+    ordered = F.transform("lines.quantity", lambda units: F.greatest(units, F.lit(0.0)))
+    shipped = F.zip_with("lines.shipped", ordered, lambda sent, units: clamp(or_zero(sent), units))
+    totals = [F.aggregate(units, F.lit(0.0), lambda a, b: a + b) for units in (shipped, ordered)]
+    return F.try_divide(*totals)
+
+
 def _with_traits(outcomes: DataFrame) -> DataFrame:
-    today = F.lit(outcomes.agg(F.max("date")).first()[0]).cast("date")
+    today = day_literal(outcomes.agg(F.max("date")).first()[0])
     months_old = F.datediff(today, "date") / 30
     bands = {
         _OVERALL: F.lit(""),

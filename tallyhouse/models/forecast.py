@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import or_zero
+from tallyhouse.functions.dates import day_literal
 from tallyhouse.operators.joins import match
 from tallyhouse.storage.workspace import checkpoint
 
@@ -16,7 +17,7 @@ def backtest(series: DataFrame, horizon_days: int = 28, history_weeks: int = 8)
     Returns each test day's `actual` beside its `forecast`.
     """
     series = checkpoint(series)
-    last_day = F.lit(series.agg(F.max("date")).first()[0]).cast("date")
+    last_day = day_literal(series.agg(F.max("date")).first()[0])
     predicted = forecast(series, F.date_sub(last_day, horizon_days), horizon_days, history_weeks)
     return match(predicted, series, ["category", "date"], "left").select(
         "category", "date", or_zero("value").alias("actual"), "forecast"

@@ -23,10 +23,11 @@ def demand_segments(
     An item's profile is the share of its lines in each calendar quarter, so steady, seasonal,
     rising and fading items come apart whatever their volume.
     """
+    quarter = 4 * F.year("date") + F.quarter("date")
     quarterly = (
         tables.dated(SALES_ORDER, "id")
         .where(F.col("id").isNotNull())
-        .groupBy(F.col("id").alias("item_id"), F.trunc("date", "quarter").alias("quarter"))
+        .groupBy(F.col("id").alias("item_id"), quarter.alias("quarter"))
         .count()
     )
     items = checkpoint(
@@ -44,7 +45,7 @@ def demand_segments(
         return items.select("item_id", "n_lines", F.lit(0).alias("segment"))
 
     shares = F.transform(
-        F.lit(sorted(quarters)), lambda quarter: or_zero(F.col("lines")[quarter]) / F.col("n_lines")
+        F.lit(sorted(quarters)), lambda each: or_zero(F.col("lines")[each]) / F.col("n_lines")
     )
     profiles = items.select("item_id", "n_lines", array_to_vector(shares).alias("profile"))
     # The first centres are drawn per partition. A layout that depends only on the items makes

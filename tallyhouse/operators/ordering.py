@@ -10,9 +10,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType
 
-from tallyhouse.functions.amounts import or_zero, sum_or_zero
+from tallyhouse.functions.amounts import exact_sum, or_zero, sum_or_zero
 from tallyhouse.operators.joins import match
 from tallyhouse.storage.workspace import checkpoint
 
@@ -60,9 +59,8 @@ def running_totals(
     so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     totals = {}
     for name, measure in measures.items():
-        kind = _with_spare_digit(subtotals.schema[name].dataType)
-        within = F.sum(measure).over(so_far)
-        totals[name] = or_zero(carried[name]).cast(kind) + or_zero(within).cast(kind)
+        within = or_zero(F.sum(measure).over(so_far))
+        totals[name] = exact_sum(or_zero(carried[name]), within, subtotals.schema[name].dataType)
     return match(sliced, carries, piece, "left").withColumns(totals).drop(_SLICE, *carried.values())
 
 
@@ -106,8 +104,3 @@ def range_slices(rows: DataFrame, column: str, slices: int) -> list[Column]:
 def _freeze_slices(ranges: DataFrame) -> DataFrame:
     """Range bounds are sampled anew by every job, so they are fixed before being read twice."""
     return checkpoint(ranges.withColumn(_SLICE, F.spark_partition_id()))
-
-
-def _with_spare_digit(kind: DataType) -> DataType:
-    """Adding two decimals of 38 digits would round away a decimal place."""
-    return DecimalType(37, kind.scale) if isinstance(kind, DecimalType) else kind

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +24,7 @@ def key_set(rows: DataFrame, *key: str) -> DataFrame:
     return keys
 
 
-def spread_if_small(rows: DataFrame, key: Sequence[str], bytes_per_task: int) -> DataFrame:
+def spread_if_small(rows: DataFrame, key: str, bytes_per_task: int) -> DataFrame:
     """Shares out rows that are costly to process but too small on disk for Spark to split.
 
     Input that fills every core by itself is left where it is.
@@ -34,7 +32,7 @@ def spread_if_small(rows: DataFrame, key: Sequence[str], bytes_per_task: int) ->
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = _estimated_bytes(rows)
     tasks = min(cores, size // bytes_per_task)
-    return rows.repartition(tasks, *key) if tasks > size // _SMALLEST_SPLIT_BYTES + 1 else rows
+    return rows.repartition(tasks, key) if tasks > size // _SMALLEST_SPLIT_BYTES + 1 else rows
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import clamp, is_open, or_zero, sum_or_zero, unshipped_value
-from tallyhouse.functions.dates import day_key, month_of
+from tallyhouse.functions.dates import day_key, day_literal, month_of
 from tallyhouse.functions.objects import department_name
 from tallyhouse.model import BUILD, ITEM, SALES_ORDER, SHIPMENT, UPDATE_ORDER
 from tallyhouse.operators.catalog import join_category, per_copy
@@ -113,9 +113,7 @@ def backlog_history(orders: DataFrame, updates: DataFrame) -> DataFrame:
     one does. Summing those changes avoids repeating every order for every day.
     """
     fetch_day = F.to_date("fetched_at")
-    first_day, last_day = (
-        F.lit(day).cast("date") for day in updates.agg(F.min(fetch_day), F.max(fetch_day)).first()
-    )
+    first_day, last_day = map(day_literal, updates.agg(F.min(fetch_day), F.max(fetch_day)).first())
     department = department_name("department").alias("department")
     amount = or_zero(unshipped_value("lines"))
 

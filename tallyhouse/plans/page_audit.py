@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tallyhouse.functions.amounts import or_zero, sum_or_zero
-from tallyhouse.functions.strict_json import parse_sealed, unseal
+from tallyhouse.functions.strict_json import parse_whole
 from tallyhouse.model import ACCOUNT, ANY_JSON, CHAIN, ENTITIES, Entity, record
 from tallyhouse.operators.joins import stack
 from tallyhouse.session import run_together
@@ -19,6 +19,7 @@ from tallyhouse.sources.pages import (
     last_fetches,
     last_page_ids,
     parse_pages,
+    spread_pages,
     unsound_pages,
     without_sound_bodies,
 )
@@ -103,11 +104,8 @@ def field_profile(pages: DataFrame) -> DataFrame:
     It looks at every fetch that is well-formed JSON, since the pages that do not fit the schema
     are the ones that show how the service has drifted.
     """
-    body = F.col("body")
-    sealed = F.explode(F.array(parse_sealed(body, record(data=ArrayType(ANY_JSON)))))
-    documents = pages.withColumn("sealed", sealed).select(
-        ACCOUNT, "entity", F.explode(unseal(F.col("sealed"), body)["data"]).alias("document")
-    )
+    page = parse_whole(F.col("body"), record(data=ArrayType(ANY_JSON)))
+    documents = spread_pages(pages).withColumn("document", F.explode(page["data"]))
     entries = F.explode(F.col("document").try_cast("map<string,variant>")).alias("field", "value")
     types = F.create_map(*[F.lit(text) for entry in _JSON_TYPES.items() for text in entry])
     json_type = F.coalesce(types[F.substring(F.to_json("value"), 1, 1)], F.lit("number"))

@@ -130,7 +130,7 @@ def _item_versions(items: DataFrame) -> DataFrame:
 
 
 def _validity_periods(versions: DataFrame) -> DataFrame:
-    minute = F.date_format("valid_from", "yyyy-MM-dd HH:mm")
+    minute = F.substring_index(F.col("valid_from").cast("string"), ":", 2)
     compared = with_neighbours(versions, ["id"], "valid_from", minute, F.col("state"))
     changes = compared.where(~F.col("state").eqNullSafe(F.col("previous")))
     periods = with_neighbours(changes, ["id"], "valid_from", minute, F.struct("valid_from"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ METRIC_PREFIX = "$"
 BODY_START = '{"data":['
 BODY_END = "]}"
 
+_METRIC_VALUE_PATTERN = rf'(\{{"{re.escape(METRIC_PREFIX)}[^"]*+":)(-?[0-9.]++)'
+
 
 def encode_records(feed: DataFrame) -> DataFrame:
     """Each metric row that has a value, as a compact JSON `record` of `n_bytes` in UTF-8.
@@ -46,15 +50,16 @@ def encode_records(feed: DataFrame) -> DataFrame:
 def decode_bodies(bodies: DataFrame) -> DataFrame:
     """The metric rows in each `body` of encoded records, followed by the body's other columns."""
     others = [name for name in bodies.columns if name != "body"]
-    # Variants keep every digit of a number, where strings would pass through a double.
-    parsed = F.from_json("body", "data array<map<string,variant>>", {"mode": "FAILFAST"})
+    # Values are put in quotes first, or the parser would pass their digits through a double.
+    quoted = F.regexp_replace("body", _METRIC_VALUE_PATTERN, '$1"$2"')
+    parsed = F.from_json(quoted, "data array<map<string,string>>", {"mode": "FAILFAST"})
     records = bodies.select(*others, F.explode(parsed["data"]).alias("record"))
     keys, values = F.map_keys("record"), F.map_values("record")
     return records.select(
         F.substr(keys[0], F.lit(len(METRIC_PREFIX) + 1)).alias("metric"),
-        values[1].cast("string").cast("date").alias("date"),
+        values[1].cast("date").alias("date"),
         F.get(keys, 2).alias("dimension"),
-        F.get(values, 2).cast("string").alias("member"),
+        F.get(values, 2).alias("member"),
         values[0].cast(METRIC_VALUE).alias("value"),
         *others,
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tallyhouse.functions.amounts import or_zero
-from tallyhouse.functions.strict_json import mistyped, parse_sealed, unseal
+from tallyhouse.functions.strict_json import once, parse_strictly
 from tallyhouse.model import (
     ANY_JSON,
     ARCHIVE_STATES,
@@ -58,6 +58,11 @@ def last_fetches(pages: DataFrame) -> DataFrame:
     return pages.join(last_page_ids(pages), "page_id", "semi")
 
 
+def spread_pages(pages: DataFrame) -> DataFrame:
+    """The pages, shared among the cores for parsing if Spark would give them to too few."""
+    return spread_if_small(pages, "page_id", _STORED_BYTES_PER_TASK)
+
+
 def parse_pages(pages: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
     """Reads each page of the given entities with its declared schema, in one pass.
 
@@ -65,29 +70,10 @@ def parse_pages(pages: DataFrame, entities: Sequence[Entity] = ENTITIES) -> Data
     Unless the page is corrupt it also gets its `status`, `count`, `message` and `n_documents`.
     A sound page has its documents in the column named after its entity.
     """
-    chosen = pages.where(F.col("entity").isin([entity.name for entity in entities]))
-    chosen = spread_if_small(chosen, REQUEST, _STORED_BYTES_PER_TASK)
-    body = F.col("body")
-
-    def parse(entity: Entity) -> Column:
-        schema = page_schema(entity)
-        well_typed = (F.col("entity") == entity.name) & ~mistyped("body", schema)
-        return F.when(well_typed, parse_sealed(body, schema)).alias(entity.name)
-
+    chosen = spread_pages(pages.where(F.col("entity").isin([e.name for e in entities])))
+    readings = [F.when(F.col("entity") == e.name, _reading(e, entities)) for e in entities]
     # Behind a generator, later filters use the parsed value instead of parsing again.
-    parsed = chosen.select("*", F.inline(F.array(F.struct(*map(parse, entities))))).withColumns(
-        {entity.name: unseal(F.col(entity.name), body) for entity in entities}
-    )
-    headed = parsed.withColumn("_header", F.coalesce(*map(_header, entities)))
-    label = (
-        F.when(F.col("_header").isNull(), "corrupt")
-        .when(~F.col("_header.status").eqNullSafe("ok"), "error")
-        .when(or_zero("_header.count") == 0, "empty")
-        .otherwise("ok")
-    )
-    return headed.select(
-        *pages.columns, label.alias("label"), "_header.*", *map(_documents, entities)
-    )
+    return chosen.select("*", F.inline(F.array(F.coalesce(*readings))))
 
 
 def is_sound() -> Column:
@@ -143,20 +129,32 @@ def describe_request(page: Row) -> str:
     )
 
 
-def _header(entity: Entity) -> Column:
-    page = F.col(entity.name)
-    n_documents = or_zero(F.array_size(page["data"])).cast("long").alias("n_documents")
-    stated = [page[name].alias(name) for name in ("status", "count", "message")]
-    return F.when(page.isNotNull(), F.struct(*stated, n_documents))
+def _reading(entity: Entity, entities: Sequence[Entity]) -> Column:
+    """The columns that `parse_pages` adds to a page of this entity, as one struct."""
+
+    def describe(page: Column) -> Column:
+        stated = {name: page[name] for name in ("status", "count", "message")}
+        accepted = stated["status"].eqNullSafe("ok")
+        label = (
+            F.when(page.isNull(), "corrupt")
+            .when(~accepted, "error")
+            .when(stated["count"] != 0, "ok")
+            .otherwise("empty")
+        )
+        n_documents = F.when(page.isNotNull(), or_zero(F.array_size(page["data"])).cast("long"))
+        documents = dict.fromkeys((other.name for other in entities), F.lit(None))
+        documents[entity.name] = F.when(accepted, _stored_form(page["data"], entity))
+        columns = {"label": label, **stated, "n_documents": n_documents, **documents}
+        return F.struct(*[column.alias(name) for name, column in columns.items()])
+
+    return once(parse_strictly("body", page_schema(entity)), describe)
 
 
-def _documents(entity: Entity) -> Column:
-    """A sound page's documents in their stored form, which has JSON text for variants."""
-    page = F.col(entity.name)
+def _stored_form(documents: Column, entity: Entity) -> Column:
+    """Parsed documents with JSON text in place of variants, as in the stored tables."""
     loose = [field.name for field in entity.document if field.dataType == ANY_JSON]
 
     def stored(document: Column) -> Column:
         return reduce(lambda d, name: d.withField(name, F.to_json(d[name])), loose, document)
 
-    documents = F.transform(page["data"], stored) if loose else page["data"]
-    return F.when(page["status"] == "ok", documents).alias(entity.name)
+    return F.transform(documents, stored) if loose else documents

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.amounts import exact_sum, sum_or_zero, total_units
+from tallyhouse.functions.amounts import sum_or_zero, total_units
 from tallyhouse.functions.dates import day_key
 from tallyhouse.functions.objects import fingerprint
 from tallyhouse.model import BUILD, SALES_ORDER, SHIPMENT, Entity, account_key
 from tallyhouse.operators.aggregate import METRIC_KEY, daily_sum_by, metric_rows, rounded
 from tallyhouse.operators.flatten import flatten
-from tallyhouse.operators.joins import match, stack
+from tallyhouse.operators.joins import stack
 from tallyhouse.plans.feed import unit_metric
 from tallyhouse.plans.metrics import category_units
 from tallyhouse.publish.delivery import Outbox
@@ -19,51 +19,44 @@ from tallyhouse.publish.records import MAX_BODY_BYTES
 from tallyhouse.publish.senders import Sender
 from tallyhouse.storage.tables import KeyedTable
 from tallyhouse.streaming.job import StreamJob
+from tallyhouse.streaming.totals import StoredTotals, first_seen
 
 
 def units_shipped_by_category(shipments: DataFrame, items: DataFrame, folder: str) -> StreamJob:
     """Keeps units shipped per day and category current, against the flat catalog `items`.
 
-    Each batch is summed per item before it meets the catalog, which a stream-static join could
-    not do. Stored rows remember the last batch added to them, so a repeated batch adds nothing.
+    Each batch is summed per item before it meets the catalog. A stream-static join would come
+    first, and send all lines of the best seller to one task.
     """
-    key = ["date", "category"]
-    totals = KeyedTable(shipments.sparkSession, f"{folder}/units_shipped_by_category", key)
+    path = f"{folder}/units_shipped_by_category"
+    totals = StoredTotals(shipments.sparkSession, path, ["date", "category"])
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        sums = category_units(flatten(batch, SHIPMENT, "date", "id", "quantity"), items)
-        if totals.exists():
-            stored = totals.read().withColumnRenamed("value", "stored")
-            value = F.coalesce(exact_sum(F.col("stored"), F.col("value")), "stored", "value")
-            sums = (
-                match(sums, stored, key, "left")
-                .where(~F.col("batch_id").eqNullSafe(batch_id))
-                .select(*key, value.alias("value"))
-            )
-        totals.upsert(sums.withColumn("batch_id", F.lit(batch_id).cast("long")))
+        lines = flatten(batch, SHIPMENT, "date", "id", "quantity")
+        totals.add(category_units(lines, items), batch_id)
 
-    return StreamJob(shipments, folder, add, lambda: rounded(totals.read().drop("batch_id")))
+    return StreamJob(shipments, folder, add, lambda: rounded(totals.read()))
 
 
 def daily_units(builds: DataFrame, shipments: DataFrame, folder: str) -> StreamJob:
     """Documents and units built and shipped per day, counting a redelivered document once.
 
-    The state holds one 32-byte fingerprint per document, as a repeat may come at any time.
+    The state holds a fingerprint of every document, as a repeat may come at any time.
     """
-    documents = stack([_digest(builds, BUILD), _digest(shipments, SHIPMENT)])
+    totals = StoredTotals(builds.sparkSession, f"{folder}/daily_units", ["date"])
     built = F.col("entity") == BUILD.name
-    days = (
-        documents.dropDuplicates(["entity", "content"])
-        .groupBy("date")
-        .agg(
+
+    def add(documents: DataFrame, batch_id: int) -> None:
+        days = documents.groupBy("date").agg(
             F.count_if(built).alias("n_builds"),
             F.count_if(~built).alias("n_shipments"),
             sum_or_zero(F.when(built, F.col("units"))).alias("units_built"),
             sum_or_zero(F.when(~built, F.col("units"))).alias("units_shipped"),
         )
-    )
-    table = KeyedTable(builds.sparkSession, f"{folder}/daily_units", ["date"])
-    return StreamJob(days, folder, lambda changed, _: table.upsert(changed), table.read)
+        totals.add(days, batch_id)
+
+    digests = stack([_digest(builds, BUILD), _digest(shipments, SHIPMENT)])
+    return StreamJob(first_seen(digests), folder, add, totals.read)
 
 
 def publish_units_sold(

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_key
 from tallyhouse.plans.rollup import Rollup, daily_backlog, daily_open_work_orders
-from tallyhouse.storage.tables import KeyedTable
 from tallyhouse.streaming.job import StreamJob
+from tallyhouse.streaming.totals import StoredTotals, first_seen
 
 
 def open_sales_amount(orders: DataFrame, updates: DataFrame, folder: str) -> StreamJob:
@@ -28,21 +28,22 @@ def open_work_orders(work_orders: DataFrame, updates: DataFrame, folder: str) ->
 
 def restated_days(updates: DataFrame, folder: str, backdated_after_days: int = 7) -> StreamJob:
     """Per day of fetching, how far back the incoming changes reach. Repeats count once."""
-    fetch_date = F.to_date("fetched_at")
-    lag = F.when(~F.col("deleted"), F.datediff(fetch_date, day_key("date")))
-    reach = (
-        updates.select("update_id", "deleted", fetch_date.alias("fetch_date"), lag.alias("lag"))
-        .dropDuplicates(["update_id"])
-        .groupBy("fetch_date")
-        .agg(
+    path = f"{folder}/restated_days"
+    totals = StoredTotals(updates.sparkSession, path, ["fetch_date"], maxima=["max_lag_days"])
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        days = batch.groupBy("fetch_date").agg(
             F.count("*").alias("n_updates"),
             F.count_if("deleted").alias("n_deleted"),
             F.count_if(F.col("lag") > backdated_after_days).alias("n_backdated"),
             F.max("lag").alias("max_lag_days"),
         )
-    )
-    table = KeyedTable(updates.sparkSession, f"{folder}/restated_days", ["fetch_date"])
-    return StreamJob(reach, folder, lambda days, _: table.upsert(days), table.read)
+        totals.add(days, batch_id)
+
+    fetch_date = F.to_date("fetched_at")
+    lag = F.when(~F.col("deleted"), F.datediff(fetch_date, day_key("date")))
+    lags = updates.select("update_id", "deleted", fetch_date.alias("fetch_date"), lag.alias("lag"))
+    return StreamJob(first_seen(lags), folder, add, totals.read)
 
 
 def _follow(metric: Rollup, pull: DataFrame, updates: DataFrame, folder: str) -> StreamJob:

@@ -21,6 +21,7 @@ NAMES = [
     "bell\x07\x1f\x7f",
     "smile \U0001f600\u2028",
     "null",
+    '$1"},{"$Units_Sold":5,{',
     "long " * 900,
     "medium " * 300,
 ]
