@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,13 +12,15 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.amounts import or_zero
 from tallyhouse.model import SALES_ORDER
 from tallyhouse.operators.flatten import FlatTables
+from tallyhouse.session import run_together
 from tallyhouse.storage.workspace import checkpoint
 
 _ITEMS_PER_PARTITION = 250_000
+_MIN_PARTITIONS = 4
 
 
 def demand_segments(
-    tables: FlatTables, segments: int = 5, min_lines: int = 20, seed: int = 1
+    tables: FlatTables, segments: int = 5, min_lines: int = 20, restarts: int = 3
 ) -> DataFrame:
     """Clusters the items with at least `min_lines` order lines by k-means.
 
@@ -50,6 +54,18 @@ def demand_segments(
     profiles = items.select("item_id", "n_lines", array_to_vector(shares).alias("profile"))
     # The first centres are drawn per partition. A layout that depends only on the items makes
     # the segments independent of the cluster's size and the order of the input.
-    laid_out = profiles.repartition(n_items // _ITEMS_PER_PARTITION + 1, "item_id")
-    kmeans = KMeans(k=segments, seed=seed, featuresCol="profile", predictionCol="segment")
-    return kmeans.fit(laid_out.sortWithinPartitions("item_id")).transform(profiles).drop("profile")
+    partitions = max(_MIN_PARTITIONS, n_items // _ITEMS_PER_PARTITION)
+    fixed = checkpoint(profiles.repartition(partitions, "item_id").sortWithinPartitions("item_id"))
+    return _best_model(fixed, segments, restarts).transform(fixed).drop("profile")
+
+
+def _best_model(profiles: DataFrame, segments: int, restarts: int) -> KMeansModel:
+    """The tightest of several fits, as a single one can settle on a poor local optimum."""
+    starts = [
+        KMeans(k=segments, seed=seed, featuresCol="profile", predictionCol="segment")
+        for seed in range(restarts)
+    ]
+    models = run_together(profiles.sparkSession, [partial(start.fit, profiles) for start in starts])
+    # Fits that found the same segments differ only by the order of a floating-point sum.
+    good_enough = min(model.summary.trainingCost for model in models) * (1 + 1e-9) + 1e-12
+    return next(model for model in models if model.summary.trainingCost <= good_enough)

@@ -12,6 +12,9 @@ from tallyhouse.functions.amounts import round_metric
 from tallyhouse.model import account_key
 
 METRIC_KEY = ("metric", "date", "dimension", "member")
+# Decimal places of the published values: of the two "open" metrics, and of all others.
+OPEN_SCALE = 6
+USUAL_SCALE = 2
 
 
 def filter_closed(sales: DataFrame) -> DataFrame:
@@ -40,13 +43,13 @@ def daily_flag_count(rows: DataFrame, flag: str) -> DataFrame:
     return daily_sum(rows, F.col(flag).cast("long"))
 
 
-def rounded(sums: DataFrame, scale: int = 2) -> DataFrame:
+def rounded(sums: DataFrame, scale: int = USUAL_SCALE) -> DataFrame:
     """Daily sums with their `value` rounded for publication."""
     return sums.withColumn("value", round_metric("value", scale))
 
 
 def metric_rows(
-    sums: DataFrame, metric: str, dimension: str | None = None, scale: int = 2
+    sums: DataFrame, metric: str, dimension: str | None = None, scale: int = USUAL_SCALE
 ) -> DataFrame:
     """Daily sums as rows of the metric feed.
 

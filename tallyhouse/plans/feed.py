@@ -1,49 +1,37 @@
-"""All published series as one feed, from a single scan of each table and a single join."""
+"""All published series as one feed.
+
+Each table is summed along two paths: one for totals and departments, which the catalog must not
+touch, and one per item that joins it. Either path scans only its own columns and serves all its
+series at once; that is faster than one wide scan with grouping sets.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import round_metric
-from tallyhouse.model import BUILD, ITEM, SALES_ORDER, SHIPMENT, WORK_ORDER, Entity, account_key
-from tallyhouse.operators.aggregate import METRIC_KEY
+from tallyhouse.model import BUILD, ITEM, SALES_ORDER, SHIPMENT, account_key
+from tallyhouse.operators.aggregate import METRIC_KEY, OPEN_SCALE, USUAL_SCALE, metric_rows
 from tallyhouse.operators.catalog import in_categories, join_category, per_copy
 from tallyhouse.operators.flatten import FlatTables
 from tallyhouse.operators.joins import stack
-from tallyhouse.plans.metrics import LISTED_CATEGORIES, open_work_orders
+from tallyhouse.plans import metrics
+from tallyhouse.plans.metrics import LISTED_CATEGORIES
 from tallyhouse.storage.tables import Table
 
-_TOTAL = "Total"
-
-
-class Metric(NamedTuple):
-    """A published metric: what it sums, how it is broken down, and its decimal places."""
-
-    name: str
-    entity: Entity
-    measure: str
-    dimensions: tuple[str, ...]
-    scale: int
-
-
-# The names, breakdowns and rounding that the dashboard's charts are built on.
-METRICS = (
-    Metric("Open_Sales_Orders_Amount", SALES_ORDER, "amount", (_TOTAL,), 6),
-    Metric("Open_Work_Orders", WORK_ORDER, "quantity", (_TOTAL,), 6),
-    Metric("Sales_Orders_Amount", SALES_ORDER, "amount", ("Department", "Item"), 2),
-    Metric("Units_Built", BUILD, "quantity", (_TOTAL, "Category"), 2),
-    Metric("Units_Shipped", SHIPMENT, "quantity", (_TOTAL, "Category"), 2),
-    Metric("Units_Sold", SALES_ORDER, "quantity", (_TOTAL, "Category", "Department", "Item"), 2),
-)
-
+# The metric and dimension names that the dashboard's charts are built on.
+OPEN_AMOUNT = "Open_Sales_Orders_Amount"
+OPEN_WORK_ORDERS = "Open_Work_Orders"
+SALES_AMOUNT = "Sales_Orders_Amount"
+UNITS = {BUILD: "Units_Built", SHIPMENT: "Units_Shipped", SALES_ORDER: "Units_Sold"}
+CATEGORY = "Category"
+DEPARTMENT = "Department"
+ITEM_NAME = "Item"
 
-def unit_metric(entity: Entity) -> str:
-    """The name of the metric that counts this entity's units."""
-    return next(m.name for m in METRICS if m.entity == entity and m.measure == "quantity")
+_SALES_MEASURES = ("quantity", "amount")
 
 
 def metric_feed(tables: FlatTables, categories: Sequence[str] = LISTED_CATEGORIES) -> DataFrame:
@@ -52,22 +40,16 @@ def metric_feed(tables: FlatTables, categories: Sequence[str] = LISTED_CATEGORIE
     Totals have a null dimension. They share their metric's name with its breakdowns, so filter
     on `dimension` before adding values up.
     """
-    cells = _daily_cells(tables)
-    accounts = account_key(cells)
-    with_category = join_category(cells, tables.read(ITEM), "left")
-    shares = with_category.select(
-        *accounts, "entity", "date", "quantity", "amount", F.inline(_memberships(categories))
-    )
-    sums = (
-        shares.where(F.col("copies").isNotNull())
-        .groupBy(*accounts, "entity", "date", "dimension", "member")
-        .agg(*[F.sum(per_copy(name)).alias(name) for name in ("quantity", "amount")])
-    )
-    named = sums.select("*", F.inline(F.array(_published("quantity"), _published("amount"))))
-    return (
-        named.where(F.col("metric").isNotNull())
-        .withColumn("dimension", F.nullif("dimension", F.lit(_TOTAL)))
-        .select(*accounts, *METRIC_KEY, "value")
+    sales = stack([_sales_by_department(tables), _sales_by_catalog(tables, categories)])
+    return stack(
+        [
+            _sales_rows(sales),
+            metric_rows(metrics.open_work_orders(tables), OPEN_WORK_ORDERS, scale=OPEN_SCALE),
+            metric_rows(metrics.units_built(tables), UNITS[BUILD]),
+            metric_rows(metrics.units_built_by_category(tables), UNITS[BUILD], CATEGORY),
+            metric_rows(metrics.units_shipped(tables), UNITS[SHIPMENT]),
+            metric_rows(metrics.units_shipped_by_category(tables), UNITS[SHIPMENT], CATEGORY),
+        ]
     )
 
 
@@ -79,64 +61,46 @@ def write_feed(
     return Table(feed.sparkSession, path).replace(feed)
 
 
-def _daily_cells(tables: FlatTables) -> DataFrame:
-    """Each day's sums at two grains: per department, and per item as named on the line.
-
-    Entities are summed before they are stacked, so that no line drags along columns it lacks.
-    """
-
-    def cells(entity: Entity, measures: list[str], header: list[str], item: list[str]) -> DataFrame:
-        lines = tables.dated(entity, *header, *item, *measures)
-        day = [*account_key(lines), "date"]
-        return lines.groupingSets([day + header, day + item], *day, *header, *item).agg(
-            F.lit(entity.name).alias("entity"),
-            (F.grouping("id") == 0).alias("per_item"),
-            *[F.sum(name).alias(name) for name in measures],
-        )
-
-    open_counts = open_work_orders(tables).withColumnRenamed("value", "quantity")
-    return stack(
-        [
-            cells(SALES_ORDER, ["quantity", "amount"], ["department"], ["id", "name"]),
-            cells(BUILD, ["quantity"], [], ["id"]),
-            cells(SHIPMENT, ["quantity"], [], ["id"]),
-            open_counts.withColumns({"entity": F.lit(WORK_ORDER.name), "per_item": F.lit(False)}),
-        ]
+def _sales_by_department(tables: FlatTables) -> DataFrame:
+    """Units and amount per day and department, and from those sums per day."""
+    lines = tables.dated(SALES_ORDER, "department", *_SALES_MEASURES)
+    day = [*account_key(lines), "date"]
+    sums = [F.sum(name).alias(name) for name in _SALES_MEASURES]
+    return (
+        lines.groupBy(*day, F.col("department").alias("member"))
+        .agg(*sums)
+        .groupingSets([[*day, "member"], day], *day, "member")
+        .agg(F.when(F.grouping("member") == 0, DEPARTMENT).alias("dimension"), *sums)
     )
 
 
-def _memberships(categories: Sequence[str]) -> Column:
-    """The two series a cell adds to, and how many times; `copies` is null where it does not.
-
-    Totals come from the department cells, which the catalog join can neither drop nor multiply.
-    """
-
-    def share(dimension: str, member: Column, copies: Column) -> Column:
-        return F.struct(
-            F.lit(dimension).alias("dimension"),
-            member.cast("string").alias("member"),
-            copies.cast("long").alias("copies"),
-        )
-
-    sale = F.col("entity") == SALES_ORDER.name
-    item_shares = F.array(
-        share("Category", F.col("category"), F.col("copies")),
-        share("Item", F.col("name"), F.when(sale & in_categories(categories), F.col("copies"))),
+def _sales_by_catalog(tables: FlatTables, categories: Sequence[str]) -> DataFrame:
+    """Units and amount per day and category, and for listed categories also per item name."""
+    lines = tables.dated(SALES_ORDER, "id", "name", *_SALES_MEASURES)
+    day = [*account_key(lines), "date"]
+    per_item = lines.groupBy(*day, "id", "name").agg(
+        *[F.sum(name).alias(name) for name in _SALES_MEASURES]
     )
-    department_shares = F.array(
-        share(_TOTAL, F.lit(None), F.lit(1)),
-        share("Department", F.col("department"), F.when(sale, 1)),
+    dimensions = F.when(in_categories(categories), F.lit([CATEGORY, ITEM_NAME]))
+    member = F.when(F.col("dimension") == CATEGORY, F.col("category")).otherwise(F.col("name"))
+    return (
+        join_category(per_item, tables.read(ITEM))
+        .withColumn("dimension", F.explode(dimensions.otherwise(F.lit([CATEGORY]))))
+        .groupBy(*day, "dimension", member.alias("member"))
+        .agg(*[F.sum(per_copy(name)).alias(name) for name in _SALES_MEASURES])
     )
-    return F.when(F.col("per_item"), item_shares).otherwise(department_shares)
 
 
-def _published(measure: str) -> Column:
-    """The metric and rounded value under which a sum is published, or null if it is not."""
+def _sales_rows(sums: DataFrame) -> DataFrame:
+    """The sums as metric rows. Amounts have no series by category, and their total its own name."""
 
-    def reading(metric: Metric) -> Column:
-        wanted = F.col("entity") == metric.entity.name
-        wanted &= F.col("dimension").isin(*metric.dimensions)
-        value = round_metric(measure, metric.scale)
-        return F.when(wanted, F.struct(F.lit(metric.name).alias("metric"), value.alias("value")))
+    def reading(metric: str, measure: str, scale: int = USUAL_SCALE) -> Column:
+        return F.struct(F.lit(metric).alias("metric"), round_metric(measure, scale).alias("value"))
 
-    return F.coalesce(*[reading(metric) for metric in METRICS if metric.measure == measure])
+    units, dimension = reading(UNITS[SALES_ORDER], "quantity"), F.col("dimension")
+    readings = (
+        F.when(dimension.isNull(), F.array(units, reading(OPEN_AMOUNT, "amount", OPEN_SCALE)))
+        .when(dimension == CATEGORY, F.array(units))
+        .otherwise(F.array(units, reading(SALES_AMOUNT, "amount")))
+    )
+    return sums.select("*", F.inline(readings)).select(*account_key(sums), *METRIC_KEY, "value")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.model import BUILD, ITEM, SALES_ORDER, SHIPMENT, WORK_ORDER, Entity
 from tallyhouse.operators.aggregate import (
+    OPEN_SCALE,
     daily_flag_count,
     daily_sum,
     daily_sum_by,
@@ -31,7 +32,7 @@ LISTED_CATEGORIES = ("ASSEMBLY", "PODS")
 def open_sales_amount(tables: FlatTables) -> DataFrame:
     """Value still to ship, per order day."""
     sales = tables.read(SALES_ORDER, "date", "amount", "closed")
-    return rounded(daily_sum_unless(sales, "amount", F.col("closed")), scale=6)
+    return rounded(daily_sum_unless(sales, "amount", F.col("closed")), OPEN_SCALE)
 
 
 def open_work_orders(tables: FlatTables) -> DataFrame:

@@ -19,7 +19,7 @@ from tallyhouse.operators.flatten import FlatTables, flatten
 from tallyhouse.operators.joins import stack
 from tallyhouse.operators.ordering import range_slices
 from tallyhouse.operators.versions import latest
-from tallyhouse.plans.feed import unit_metric
+from tallyhouse.plans.feed import UNITS
 from tallyhouse.session import run_together
 from tallyhouse.sources.pages import (
     HEADER,
@@ -171,7 +171,7 @@ def _unit_changes(lines: DataFrame, entity: Entity, sign: int) -> DataFrame:
     quantity = F.col("quantity")
     return lines.where(F.col("date").isNotNull()).select(
         ACCOUNT,
-        F.lit(unit_metric(entity)).alias("metric"),
+        F.lit(UNITS[entity]).alias("metric"),
         "date",
         (quantity if sign > 0 else -quantity).alias("quantity"),
         F.lit(sign).alias("n_lines"),

@@ -17,7 +17,7 @@ from tallyhouse.operators.catalog import catalog_copies
 from tallyhouse.operators.flatten import FlatTables
 from tallyhouse.operators.joins import match, stack
 from tallyhouse.operators.ordering import running_totals
-from tallyhouse.plans.feed import unit_metric
+from tallyhouse.plans.feed import UNITS
 from tallyhouse.storage.tables import Table
 from tallyhouse.storage.workspace import checkpoint
 
@@ -183,7 +183,7 @@ def breakdown_reconciliation(tables: FlatTables) -> DataFrame:
 
 def _unit_lines(tables: FlatTables, column: str) -> DataFrame:
     return stack(
-        tables.dated(entity, column, "quantity").withColumn("metric", F.lit(unit_metric(entity)))
+        tables.dated(entity, column, "quantity").withColumn("metric", F.lit(UNITS[entity]))
         for entity in LINE_ENTITIES
     )
 

@@ -12,7 +12,13 @@ from tallyhouse.functions.amounts import open_flag, order_backlog
 from tallyhouse.functions.dates import day_key
 from tallyhouse.functions.objects import category_name, department_name
 from tallyhouse.model import CHAIN, FETCH_ORDER, REQUEST, UPDATE_ORDER
-from tallyhouse.operators.aggregate import daily_flag_count, daily_sum_by, rounded
+from tallyhouse.operators.aggregate import (
+    OPEN_SCALE,
+    USUAL_SCALE,
+    daily_flag_count,
+    daily_sum_by,
+    rounded,
+)
 from tallyhouse.operators.joins import match
 from tallyhouse.operators.ordering import with_neighbours
 from tallyhouse.operators.sizing import key_set
@@ -60,7 +66,7 @@ class Rollup:
 
 def daily_backlog(spark: SparkSession, folder: str, by_department: bool = False) -> Rollup:
     """`open_sales_amount`, or else `sales_amount_by_department`, following order updates."""
-    by = ["department"] if by_department else []
+    by, scale = (["department"], USUAL_SCALE) if by_department else ([], OPEN_SCALE)
 
     def digest(orders: DataFrame) -> DataFrame:
         # An order without lines belongs to no day.
@@ -77,7 +83,7 @@ def daily_backlog(spark: SparkSession, folder: str, by_department: bool = False)
         KeyedTable(spark, f"{folder}/backlog", ["date", *by]),
         ["date"],
         digest,
-        lambda orders: rounded(daily_sum_by(orders, "amount", *by), 2 if by_department else 6),
+        lambda orders: rounded(daily_sum_by(orders, "amount", *by), scale),
     )
 
 

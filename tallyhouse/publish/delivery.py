@@ -76,7 +76,8 @@ class Outbox:
             (F.col(ACCOUNT) if account_key(feed) else F.lit(None).cast("long")).alias(ACCOUNT),
             "body",
             "body_bytes",
-            F.pmod(F.xxhash64(*shard), F.lit(n_waves)).cast("int").alias("wave"),
+            # A task's bodies share a wave, so it writes one file rather than one for each wave.
+            (F.spark_partition_id() % n_waves).alias("wave"),
         )
         self._bodies.replace(bodies, partition_by=["wave"])
 
@@ -110,11 +111,12 @@ class Outbox:
         return Table(self._spark, f"{self._folder}/receipts/{fill}", _RECEIPTS)
 
     def _checked_size(self, records: DataFrame) -> int:
-        about = F.struct("n_bytes", "metric", "date", *account_key(records))
-        oversized = F.when(is_oversized(self._max_bytes), F.to_json(about))
-        total_bytes, example = records.agg(sum_or_zero("n_bytes"), F.min(oversized)).first()
-        if example:
-            raise RecordTooLargeError(f"No body of {self._max_bytes} bytes can hold {example}")
+        any_oversized = F.bool_or(is_oversized(self._max_bytes))
+        total_bytes, oversized = records.agg(sum_or_zero("n_bytes"), any_oversized).first()
+        if oversized:
+            example = records.where(is_oversized(self._max_bytes)).drop("member", "record").first()
+            about = ", ".join(f"{name}={value}" for name, value in example.asDict().items())
+            raise RecordTooLargeError(f"No body of {self._max_bytes} bytes can hold: {about}")
         return total_bytes
 
 

@@ -8,9 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.model import SALES_ORDER
 from tallyhouse.operators.aggregate import METRIC_KEY
 from tallyhouse.plans import sync
-from tallyhouse.plans.feed import metric_feed, write_feed
+from tallyhouse.plans.feed import UNITS, metric_feed, write_feed
 from tallyhouse.plans.metrics import LISTED_CATEGORIES
 from tallyhouse.publish import batches, changes, records
 from tallyhouse.publish.delivery import DeliveryError, Outbox, publish
@@ -140,7 +141,7 @@ def _new_dashboard(spark: SparkSession, folder: str) -> FolderSender:
 
 def _refusing_latest_sales(feed: DataFrame, send: Sender) -> Sender:
     """A sender that refuses just the body with the latest total of units sold."""
-    totals = feed.where((F.col("metric") == "Units_Sold") & F.col("dimension").isNull())
+    totals = feed.where((F.col("metric") == UNITS[SALES_ORDER]) & F.col("dimension").isNull())
     refused = records.encode_records(totals).agg(F.max_by("record", "date")).first()[0]
 
     def choosy(push: Push) -> bool | None:

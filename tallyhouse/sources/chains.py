@@ -24,7 +24,7 @@ from tallyhouse.operators.joins import match, stack
 from tallyhouse.operators.ordering import with_neighbours
 from tallyhouse.sources.pages import is_sound
 
-PAGES_PER_BLOCK = 10_000
+PAGES_PER_BLOCK = 1000
 PULL_ORDER = tuple((entity.name, state) for entity in ENTITIES for state in ARCHIVE_STATES)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType, TimestampNTZType
@@ -102,11 +104,11 @@ class DataFolder:
 
     def flat(self) -> FlatTables:
         """The flat tables of the full pull."""
-        return FlatTables(self.documents, nested=True)
+        return FlatTables(cache(self.documents), nested=True)
 
     def current_flat(self) -> FlatTables:
         """The flat tables with all updates applied."""
-        return FlatTables(self.current_documents, nested=True)
+        return FlatTables(cache(self.current_documents), nested=True)
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return self._spark.read.schema(schema).parquet(f"{self._path}/{name}.parquet")

@@ -12,7 +12,7 @@ from tallyhouse.model import BUILD, SALES_ORDER, SHIPMENT, Entity, account_key
 from tallyhouse.operators.aggregate import METRIC_KEY, daily_sum_by, metric_rows, rounded
 from tallyhouse.operators.flatten import flatten
 from tallyhouse.operators.joins import stack
-from tallyhouse.plans.feed import unit_metric
+from tallyhouse.plans.feed import DEPARTMENT, UNITS
 from tallyhouse.plans.metrics import category_units
 from tallyhouse.publish.delivery import Outbox
 from tallyhouse.publish.records import MAX_BODY_BYTES
@@ -70,7 +70,7 @@ def publish_units_sold(
     spark = orders.sparkSession
     lines = flatten(orders, SALES_ORDER, "date", "department", "quantity")
     sums = daily_sum_by(lines, "quantity", "department")
-    feed = metric_rows(sums, unit_metric(SALES_ORDER), "Department")
+    feed = metric_rows(sums, UNITS[SALES_ORDER], DEPARTMENT)
     table = KeyedTable(spark, f"{folder}/feed", [*account_key(feed), *METRIC_KEY])
     outbox = Outbox(spark, f"{folder}/outbox", max_bytes)
 

@@ -2,6 +2,7 @@
 
 import json
 import math
+import os
 import random
 from collections import Counter, defaultdict
 from decimal import Decimal
@@ -151,7 +152,23 @@ def test_a_restart_sends_each_remaining_body_once(spark, folder, tmp_path, lanes
     assert sorted(log.read_text().split()) == all_ids
 
 
-def test_no_wave_starts_after_a_failure(spark, folder, tmp_path):
+def test_a_worker_that_dies_midway_loses_and_doubles_nothing(spark, folder, tmp_path):
+    dashboard, died = FolderSender(f"{folder}/delivered"), tmp_path / "died"
+
+    def send_and_die_once(push):
+        dashboard(push)
+        if "part 25" in push.body and not died.exists():
+            died.touch()
+            os._exit(1)
+
+    feed = feed_of(spark, [f"part {n}" for n in range(40)])
+    publish(feed, folder, send_and_die_once, max_bytes=200)
+    assert died.exists() and Outbox(spark, folder).pending().isEmpty()
+    assert_same_rows(dashboard.received(spark).select(*METRIC_KEY, "value"), feed)
+
+
+def test_no_wave_starts_after_a_failure(spark, folder, tmp_path, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     feed = feed_of(spark, [f"<{n}>" for n in range(30)])
     outbox = Outbox(spark, folder)
     outbox.fill(feed.withColumn("account_id", F.col("value").cast("long")), wave_bytes=800)
