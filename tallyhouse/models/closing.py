@@ -58,7 +58,7 @@ def _outcomes(orders: DataFrame, updates: DataFrame) -> DataFrame:
         department_name("department").alias("department"),
     )
     one_each = latest(open_rows, ["id"], open_rows.columns[1:])
-    still_open = one_each.join(orders.where("closed").select("id").distinct(), "id", "anti")
+    still_open = match(one_each, orders.where("closed").select("id").distinct(), ["id"], "anti")
     closed = latest(updates).where(F.col("closed") & ~F.col("deleted"))
     return still_open.join(
         closed.select("id", F.lit(True).alias("closed_later")), "id", "left"

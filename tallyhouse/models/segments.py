@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import or_zero
 from tallyhouse.model import SALES_ORDER
-from tallyhouse.operators.flatten import FlatTables
+from tallyhouse.operators.flatten import FlatTables, single_company
 from tallyhouse.session import run_together
 from tallyhouse.storage.workspace import checkpoint
 
@@ -19,6 +19,7 @@ _ITEMS_PER_PARTITION = 250_000
 _MIN_PARTITIONS = 4
 
 
+@single_company
 def demand_segments(
     tables: FlatTables, segments: int = 5, min_lines: int = 20, restarts: int = 3
 ) -> DataFrame:

@@ -7,6 +7,9 @@ wanted columns and unnest only the fields behind them, which lets the Parquet sc
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import wraps
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +17,16 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.amounts import open_amount, open_flag
 from tallyhouse.functions.dates import day_key
 from tallyhouse.functions.objects import category_name, department_name
-from tallyhouse.model import BUILD, ITEM, SALES_ORDER, SHIPMENT, WORK_ORDER, Entity, account_key
+from tallyhouse.model import (
+    ACCOUNT,
+    BUILD,
+    ITEM,
+    SALES_ORDER,
+    SHIPMENT,
+    WORK_ORDER,
+    Entity,
+    account_key,
+)
 
 _LINE_FIELDS = {
     "id": "item.id",
@@ -78,18 +90,21 @@ def flatten_work_orders(documents: DataFrame) -> DataFrame:
     return flatten(documents, WORK_ORDER)
 
 
+@dataclass(frozen=True)
 class FlatTables:
-    """The five flat tables, whether stored or flattened from documents on demand."""
+    """The five flat tables, whether stored or flattened from documents on demand.
 
-    def __init__(self, load: Callable[[Entity], DataFrame], nested: bool):
-        """`load` gives an entity's documents if `nested`, and otherwise its flat table."""
-        self._load = load
-        self._nested = nested
+    `load` gives an entity's documents if `nested`, and otherwise its flat table.
+    """
+
+    load: Callable[[Entity], DataFrame]
+    nested: bool = False
+    many_accounts: bool = False
 
     def read(self, entity: Entity, *columns: str) -> DataFrame:
         """The chosen columns, by default the entity's usual ones, after the account if any."""
-        rows = self._load(entity)
-        if self._nested:
+        rows = self.load(entity)
+        if self.nested:
             return flatten(rows, entity, *columns)
         return rows.select(*account_key(rows), *(columns or entity.columns))
 
@@ -97,6 +112,23 @@ class FlatTables:
         """`date` and the chosen columns, for the rows that have a valid day."""
         return self.read(entity, "date", *columns).where(F.col("date").isNotNull())
 
+    def of_account(self, account_id: int) -> FlatTables:
+        """One account's part of the tables, as those of a single company."""
+        own = F.col(ACCOUNT) == account_id
+        return FlatTables(lambda entity: self.load(entity).where(own).drop(ACCOUNT), self.nested)
+
+
+def single_company(report: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Makes a report refuse the tables of many accounts, whose ids it would mix up."""
+
+    @wraps(report)
+    def checked(tables: FlatTables, *args: Any, **kwargs: Any) -> DataFrame:
+        if tables.many_accounts:
+            raise ValueError(f"{report.__name__} covers one company; pass tables.of_account(id)")
+        return report(tables, *args, **kwargs)
+
+    return checked
+
 
 def _unnest(documents: DataFrame, lines: str, names: Sequence[str], outer: bool) -> DataFrame:
     header = [name for name in names if name not in _LINE_FIELDS]

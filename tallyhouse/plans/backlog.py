@@ -10,7 +10,7 @@ from tallyhouse.functions.dates import day_key, day_literal, month_of
 from tallyhouse.functions.objects import department_name
 from tallyhouse.model import BUILD, ITEM, SALES_ORDER, SHIPMENT, UPDATE_ORDER
 from tallyhouse.operators.catalog import join_category, per_copy
-from tallyhouse.operators.flatten import FlatTables
+from tallyhouse.operators.flatten import FlatTables, single_company
 from tallyhouse.operators.joins import match, stack
 from tallyhouse.operators.ordering import running_totals
 from tallyhouse.operators.versions import latest
@@ -32,6 +32,7 @@ def backlog_aging(orders: DataFrame) -> DataFrame:
     )
 
 
+@single_company
 def fill_rate_by_department(tables: FlatTables) -> DataFrame:
     """The shipped share of what was ordered, per order month and department.
 
@@ -53,6 +54,7 @@ def fill_rate_by_department(tables: FlatTables) -> DataFrame:
     )
 
 
+@single_company
 def backlog_allocation(tables: FlatTables) -> DataFrame:
     """Gives each item's built but unshipped units to its open orders, oldest first.
 
@@ -85,6 +87,7 @@ def backlog_allocation(tables: FlatTables) -> DataFrame:
     )
 
 
+@single_company
 def department_category_totals(tables: FlatTables) -> DataFrame:
     """Units ordered and backlog per month, by department and category with all subtotals."""
     lines = tables.dated(SALES_ORDER, "department", "id", "quantity", "amount")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.amounts import sum_or_zero
 from tallyhouse.model import ITEM, UPDATE_ORDER, account_key
 from tallyhouse.operators.aggregate import METRIC_KEY
-from tallyhouse.operators.flatten import FlatTables
+from tallyhouse.operators.flatten import FlatTables, single_company
 from tallyhouse.operators.joins import stack
 from tallyhouse.operators.ordering import range_slices
 from tallyhouse.operators.versions import as_first_versions
@@ -71,6 +71,7 @@ def upsert_dashboard(feed: DataFrame, path: str) -> DataFrame:
     )
 
 
+@single_company
 def category_restatement(tables: FlatTables, new_items: DataFrame) -> DataFrame:
     """The months and categories whose units sold differ once the catalog is `new_items`."""
     catalogs = {"old": tables.read(ITEM), "new": new_items}

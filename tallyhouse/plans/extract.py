@@ -44,4 +44,8 @@ def extract(pages: DataFrame, entity: Entity, folder: str, strict: bool = False)
 
 def stored_flat_tables(spark: SparkSession, folder: str) -> FlatTables:
     """The flat tables that the extract or sync jobs wrote to `folder`."""
-    return FlatTables(lambda entity: Table(spark, f"{folder}/{entity.table}").read(), nested=False)
+
+    def load(entity: Entity) -> DataFrame:
+        return Table(spark, f"{folder}/{entity.table}").read()
+
+    return FlatTables(load, many_accounts=True)

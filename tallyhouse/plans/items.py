@@ -17,7 +17,7 @@ from tallyhouse.functions.dates import month_of
 from tallyhouse.model import BUILD, ITEM, SALES_ORDER, SHIPMENT
 from tallyhouse.operators.catalog import join_category
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.flatten import FlatTables
+from tallyhouse.operators.flatten import FlatTables, single_company
 from tallyhouse.operators.joins import match, stack
 from tallyhouse.operators.ordering import running_totals
 from tallyhouse.storage.workspace import checkpoint
@@ -27,6 +27,7 @@ ABC_SHARES = {"A": Decimal("0.80"), "B": Decimal("0.95")}
 _SIDES = {BUILD: "built", SHIPMENT: "shipped"}
 
 
+@single_company
 def rolling_units(tables: FlatTables, spans: Sequence[int] = (7, 28)) -> DataFrame:
     """Units ordered per item and day, with sums over the trailing `spans` of calendar days."""
     daily = (
@@ -41,6 +42,7 @@ def rolling_units(tables: FlatTables, spans: Sequence[int] = (7, 28)) -> DataFra
     return daily.withColumn("_day", F.unix_date("date")).withColumns(trailing).drop("_day")
 
 
+@single_company
 def monthly_units(tables: FlatTables) -> DataFrame:
     """Units ordered per `month` and item `id`."""
     lines = tables.dated(SALES_ORDER, "id", "quantity")
@@ -48,6 +50,7 @@ def monthly_units(tables: FlatTables) -> DataFrame:
     return lines.groupBy(month, "id").agg(F.sum("quantity").alias("units"))
 
 
+@single_company
 def top_items_by_month(tables: FlatTables, places: int = 10) -> DataFrame:
     """The best-selling items of each category and month, with their share of its units."""
     group = ["month", "category"]
@@ -66,6 +69,7 @@ def top_items_by_month(tables: FlatTables, places: int = 10) -> DataFrame:
     )
 
 
+@single_company
 def abc_classes(tables: FlatTables) -> DataFrame:
     """All items by falling ordered value, classed A, B or C by the share of the better ones."""
     values = checkpoint(
@@ -89,12 +93,14 @@ def abc_classes(tables: FlatTables) -> DataFrame:
     )
 
 
+@single_company
 def stock_balance(tables: FlatTables) -> DataFrame:
     """Units built and shipped per item and day, and the running balance from 0."""
     balance = F.sum(F.col("built") - F.col("shipped")).over(_days_so_far())
     return _daily_movements(tables, F.lit(True)).withColumn("balance", balance)
 
 
+@single_company
 def build_to_ship_days(tables: FlatTables) -> DataFrame:
     """How long each item's units wait between build and shipment, first in, first out.
 
@@ -133,6 +139,7 @@ def build_to_ship_days(tables: FlatTables) -> DataFrame:
     )
 
 
+@single_company
 def alias_groups(tables: FlatTables) -> DataFrame:
     """Groups the item ids that are linked by a shared name, directly or through any chain.
 

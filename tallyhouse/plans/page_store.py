@@ -6,15 +6,16 @@ therefore either wholly loaded or not at all, and offering it again changes noth
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.amounts import METRIC_VALUE, round_metric, sum_or_zero
+from tallyhouse.functions.amounts import METRIC_VALUE, sum_or_zero
 from tallyhouse.model import ACCOUNT, ENTITIES, FETCH_ORDER, LINE_ENTITIES, REQUEST, Entity
+from tallyhouse.operators.aggregate import rounded
 from tallyhouse.operators.flatten import FlatTables, flatten
 from tallyhouse.operators.joins import stack
 from tallyhouse.operators.ordering import range_slices
@@ -29,7 +30,8 @@ from tallyhouse.sources.pages import (
     unsound_pages,
     without_sound_bodies,
 )
-from tallyhouse.storage.tables import COMPACT_AFTER_COMMITS, CommitLog
+from tallyhouse.storage.files import write_parquet
+from tallyhouse.storage.tables import CommitLog
 from tallyhouse.storage.workspace import staged
 
 _UNIT_KEY = (ACCOUNT, "metric", "date")
@@ -54,8 +56,8 @@ class PageStore:
             extent = parsed.agg(F.count("*"), F.min("replaces"), F.max("replaces"))
             n_pages, *replaced = extent.first()
             if n_pages or not self.log.live():
-                self._commit(self._additions(parsed, *replaced), full=False)
-        self.compact()
+                self._commit(self._additions(parsed, *replaced))
+        self._compact()
         return n_pages
 
     def load_in_slices(self, pages: DataFrame, slices: int, stop_after: int | None = None) -> int:
@@ -68,7 +70,7 @@ class PageStore:
 
     def tables(self) -> FlatTables:
         """The current flat tables."""
-        return FlatTables(lambda entity: self._current(entity.table), nested=False)
+        return FlatTables(lambda entity: self._current(entity.table), many_accounts=True)
 
     def ledger(self) -> DataFrame:
         """The header of each request's loaded page."""
@@ -80,8 +82,9 @@ class PageStore:
 
     def daily_units(self) -> DataFrame:
         """Units built, shipped and sold per account and day."""
-        value = F.when(F.col("n_quantities") > 0, round_metric("quantity", 2))
-        return self._unit_totals().select(*_UNIT_KEY, value.alias("value"))
+        totals = _net(self._stored("unit_changes")).where(F.col("n_lines") > 0)
+        value = F.when(F.col("n_quantities") > 0, F.col("quantity"))
+        return rounded(totals.select(*_UNIT_KEY, value.alias("value")))
 
     def contents(self) -> DataFrame:
         """The sound pages, flat rows and units held for each account and entity."""
@@ -100,14 +103,14 @@ class PageStore:
             )
         )
 
-    def compact(self, after: int = COMPACT_AFTER_COMMITS) -> None:
-        """Rewrites the store without withdrawn rows once it has more than `after` commits."""
-        if len(self.log.live()) > after:
-            parts = {entity.table: self._current(entity.table) for entity in ENTITIES}
-            parts["ledger"] = self.ledger().withColumn("replaces", F.lit(None).cast("long"))
-            parts["quarantine"] = self.quarantine()
-            parts["unit_changes"] = self._unit_totals()
-            self._commit(parts, full=True)
+    def _compact(self) -> None:
+        """Merges commits when due. The ledger stays whole, as it withdraws older commits' rows."""
+        if commits := self.log.to_compact():
+            names = ["quarantine", *(entity.table for entity in ENTITIES)]
+            parts = {name: self._current(name, commits) for name in names}
+            parts["ledger"] = self._stored("ledger", commits)
+            parts["unit_changes"] = _net(self._stored("unit_changes", commits))
+            self._commit(parts, commits)
 
     def _unloaded(self, pages: DataFrame) -> DataFrame:
         """The `page_id` of each fetch to load, and that of the loaded page it `replaces`."""
@@ -143,22 +146,18 @@ class PageStore:
         parts["ledger"] = parsed.select(*HEADER, "replaces")
         return parts
 
-    def _unit_totals(self) -> DataFrame:
-        return _net(self._stored("unit_changes")).where(F.col("n_lines") > 0)
-
-    def _current(self, name: str) -> DataFrame:
+    def _current(self, name: str, commits: Sequence[str] = ()) -> DataFrame:
         withdrawn = self._stored("ledger").select(F.col("replaces").alias("page_id")).dropna()
-        return self._stored(name).join(withdrawn, "page_id", "anti")
+        return self._stored(name, commits).join(withdrawn, "page_id", "anti")
 
-    def _stored(self, name: str) -> DataFrame:
-        reader = self._spark.read
-        if name in self._schemas:
-            reader = reader.schema(self._schemas[name])
-        return reader.parquet(*[f"{commit}/{name}" for commit in self.log.live()])
+    def _stored(self, name: str, commits: Sequence[str] = ()) -> DataFrame:
+        schema = self._schemas.get(name)
+        reader = self._spark.read.schema(schema) if schema else self._spark.read
+        return reader.parquet(*[f"{commit}/{name}" for commit in commits or self.log.live()])
 
-    def _commit(self, parts: Mapping[str, DataFrame], full: bool) -> None:
-        with self.log.commit(full) as commit:
-            writes = [partial(parts[name].write.parquet, f"{commit}/{name}") for name in parts]
+    def _commit(self, parts: Mapping[str, DataFrame], replacing: Sequence[str] = ()) -> None:
+        with self.log.commit(replacing) as commit:
+            writes = [partial(write_parquet, parts[name], f"{commit}/{name}") for name in parts]
             run_together(self._spark, writes)
         self._schemas = {name: rows.schema for name, rows in parts.items()}
 

@@ -14,7 +14,7 @@ from tallyhouse.functions.dates import day_key
 from tallyhouse.functions.objects import fingerprint
 from tallyhouse.model import ITEM, LINE_ENTITIES, SALES_ORDER, Entity
 from tallyhouse.operators.catalog import catalog_copies
-from tallyhouse.operators.flatten import FlatTables
+from tallyhouse.operators.flatten import FlatTables, single_company
 from tallyhouse.operators.joins import match, stack
 from tallyhouse.operators.ordering import running_totals
 from tallyhouse.plans.feed import UNITS
@@ -72,6 +72,7 @@ def screen_documents(documents: DataFrame, entity: Entity, path: str) -> Screene
     )
 
 
+@single_company
 def unknown_items(tables: FlatTables) -> DataFrame:
     """The item ids on lines that the catalog lacks; lines without an id form one null group."""
     lines = stack(
@@ -88,6 +89,7 @@ def unknown_items(tables: FlatTables) -> DataFrame:
     return used.join(known, "id", "anti").select(*used.columns).withColumnRenamed("id", "item_id")
 
 
+@single_company
 def item_name_drift(tables: FlatTables) -> DataFrame:
     """Names on order lines that the item's catalog rows do not have.
 
@@ -118,6 +120,7 @@ def item_name_drift(tables: FlatTables) -> DataFrame:
     )
 
 
+@single_company
 def price_outliers(tables: FlatTables, factor: int = 10) -> DataFrame:
     """Order lines priced at least `factor` times above or below their item's median price.
 
@@ -147,6 +150,7 @@ def price_outliers(tables: FlatTables, factor: int = 10) -> DataFrame:
     )
 
 
+@single_company
 def totals_by_archive_state(tables: FlatTables) -> DataFrame:
     """How much of each daily unit total comes from active and from archived documents."""
 
@@ -161,6 +165,7 @@ def totals_by_archive_state(tables: FlatTables) -> DataFrame:
     )
 
 
+@single_company
 def breakdown_reconciliation(tables: FlatTables) -> DataFrame:
     """Why a day's categories miss its total: by_category = total - unmatched + multiplied."""
     per_item = (

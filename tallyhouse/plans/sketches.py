@@ -11,7 +11,7 @@ from tallyhouse.functions.amounts import is_open, unshipped_value
 from tallyhouse.functions.dates import month_of
 from tallyhouse.functions.objects import department_name
 from tallyhouse.model import LINE_ENTITIES, SALES_ORDER
-from tallyhouse.operators.flatten import FlatTables
+from tallyhouse.operators.flatten import FlatTables, single_company
 from tallyhouse.operators.joins import stack
 
 # 2**14 registers give a standard error of 0.8%.
@@ -24,6 +24,7 @@ TRACKED_ITEMS = 10_000
 _MERGE_FAN_IN = 512
 
 
+@single_company
 def distinct_items(tables: FlatTables) -> DataFrame:
     """About how many different items each department sells, per month and (null) over all time."""
     monthly = (
@@ -59,6 +60,7 @@ def backlog_quantiles(orders: DataFrame) -> DataFrame:
     )
 
 
+@single_company
 def heavy_items(tables: FlatTables, share: float = 0.005) -> DataFrame:
     """Every item on at least `share` of an entity's lines, and none on under 80% of that."""
     cutoff = 0.9 * share

@@ -83,7 +83,7 @@ def _write_flat_tables(parsed: DataFrame, folder: str) -> FlatTables:
         return Table(spark, f"{folder}/{entity.table}").replace(rows)
 
     written = run_together(spark, [partial(write, entity) for entity in ENTITIES])
-    return FlatTables(dict(zip(ENTITIES, written)).__getitem__, nested=False)
+    return FlatTables(dict(zip(ENTITIES, written)).__getitem__, many_accounts=True)
 
 
 def _reject(parsed: DataFrame, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import or_zero, sum_or_zero
 from tallyhouse.model import BUILD, SALES_ORDER, SHIPMENT, WORK_ORDER, Entity, account_key
-from tallyhouse.operators.flatten import FlatTables, flatten
+from tallyhouse.operators.flatten import FlatTables, flatten, single_company
 from tallyhouse.operators.joins import stack
 from tallyhouse.storage.workspace import checkpoint
 
@@ -60,6 +60,7 @@ def daily_scorecard(documents: Mapping[Entity, DataFrame]) -> DataFrame:
     )
 
 
+@single_company
 def department_anomalies(tables: FlatTables, threshold: int = 5, min_days: int = 8) -> DataFrame:
     """The days on which a department's units are far from its median for that weekday.
 

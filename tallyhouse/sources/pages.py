@@ -113,7 +113,7 @@ def check_pages(parsed: DataFrame, strict: bool = True) -> None:
     findings = parsed.where(F.col("label") != "ok").groupBy("label")
     failures = []
     for label, n_pages, page in sorted(findings.agg(F.count("*"), example).collect()):
-        text = f"{n_pages} {label} page(s), such as {describe_request(page)}"
+        text = f"{n_pages} {label} page(s), such as {_describe_request(page)}"
         if label != "empty":
             text += f": {CORRUPT_REASON if label == 'corrupt' else page.message}"
             failures.append(text)
@@ -122,11 +122,8 @@ def check_pages(parsed: DataFrame, strict: bool = True) -> None:
         raise UnsoundPageError("; ".join(failures))
 
 
-def describe_request(page: Row) -> str:
-    """A request in words, for messages."""
-    return (
-        f"account {page.account_id}, {page.entity}, archived={page.archived}, start={page.start}"
-    )
+def _describe_request(page: Row) -> str:
+    return f"account {page.account_id}, {page.entity}, archived={page.archived}, start={page.start}"
 
 
 def _reading(entity: Entity, entities: Sequence[Entity]) -> Column:

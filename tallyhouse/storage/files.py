@@ -1,16 +1,28 @@
-"""File operations outside Spark's readers and writers."""
+"""Writing Parquet, and the file operations that Spark's readers and writers do not offer."""
 
 from __future__ import annotations
 
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from urllib.parse import quote
 
 from pyarrow import fs as arrow_fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_BODY_ROW_GROUP_BYTES = 8 * 2**20
+
+
+def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Writes to a folder that must not exist yet.
+
+    JSON bodies compress so well that a row group of the usual size would unpack to gigabytes in
+    its reader, so tables with a `body` get small ones.
+    """
+    options = {"parquet.block.size": _BODY_ROW_GROUP_BYTES} if "body" in rows.columns else {}
+    rows.write.options(**options).parquet(folder, partitionBy=list(partition_by) or None)
 
 
 class SessionFiles:
@@ -31,6 +43,10 @@ class SessionFiles:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(path))
 
+    def size(self, folder: str) -> int:
+        """The bytes of all files under a folder."""
+        return self._system.getContentSummary(self._path(folder)).getLength()
+
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
 

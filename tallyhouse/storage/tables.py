@@ -8,8 +8,9 @@ what a retention job may remove. A table has one writer at a time.
 
 from __future__ import annotations
 
+import posixpath
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,44 +19,64 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.operators.joins import match, stack
 from tallyhouse.operators.versions import latest, not_deleted, supersede
-from tallyhouse.storage.files import SessionFiles
+from tallyhouse.storage.files import SessionFiles, write_parquet
 
-COMPACT_AFTER_COMMITS = 24
+MAX_LIVE_COMMITS = 24
 _MARKERS = "_commits"
 
 
 class CommitLog:
-    """The finished writes to a folder, each of which either replaces or adds to those before."""
+    """The finished writes to a folder.
+
+    A commit is named `<number>-<first>-<random>`, and stands in for the commits from `first` on.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._path = path
         self._files = SessionFiles(spark, path)
 
     def live(self) -> list[str]:
-        """The folders of the last full commit and of all later ones, oldest first."""
-        names = self._committed()
-        first = max((i for i, name in enumerate(names) if "-full-" in name), default=0)
-        return [f"{self._path}/{name}" for name in names[first:]]
+        """The folders that make up the present content, oldest first."""
+        folders: list[str] = []
+        for name in reversed(self._files.names(f"{self._path}/{_MARKERS}")):
+            if not folders or _number(name) < _first(folders[0]):
+                folders.insert(0, f"{self._path}/{name}")
+        return folders
 
     def unused(self) -> list[str]:
         """The folders of replaced commits and of writes that have not finished."""
         names = [name for name in self._files.names(self._path) if name != _MARKERS]
         return sorted({f"{self._path}/{name}" for name in names} - set(self.live()))
 
+    def to_compact(self) -> list[str]:
+        """The newest commits, which should become one, once there are over `MAX_LIVE_COMMITS`.
+
+        A commit that outweighs all later ones together is left alone, so small batches do not
+        make a large table be rewritten again and again.
+        """
+        live = self.live()
+        if len(live) <= MAX_LIVE_COMMITS:
+            return []
+        sizes = [self._files.size(folder) for folder in live]
+        light = (index for index, size in enumerate(sizes[:-1]) if size <= sum(sizes[index + 1 :]))
+        return live[next(light, -2) :]
+
     def next_number(self) -> int:
-        names = self._committed()
-        return int(names[-1].split("-")[0]) + 1 if names else 0
+        live = self.live()
+        return _number(live[-1]) + 1 if live else 0
 
     @contextmanager
-    def commit(self, full: bool) -> Iterator[str]:
-        """Gives a new folder to write to, and commits it if the block ends without an error."""
-        name = f"{self.next_number():010d}-{'full' if full else 'added'}-{uuid.uuid4().hex[:12]}"
+    def commit(self, replacing: Sequence[str] = ()) -> Iterator[str]:
+        """Gives a new folder to write to, and commits it if the block ends without an error.
+
+        It takes the place of `replacing`, which is all live folders or the newest few.
+        """
+        number = self.next_number()
+        first = _first(replacing[0]) if replacing else number
+        name = f"{number:010d}-{first:010d}-{uuid.uuid4().hex[:12]}"
         yield f"{self._path}/{name}"
         self._files.touch(f"{self._path}/{_MARKERS}/{name}")
 
-    def _committed(self) -> list[str]:
-        return self._files.names(f"{self._path}/{_MARKERS}")
-
 
 class Table:
     """A table that is replaced or appended to as a whole."""
@@ -78,15 +99,22 @@ class Table:
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Makes `rows` the table's content, and returns them as stored."""
-        return self._write(rows, True, partition_by)
+        return self._write(rows, self.log.live(), partition_by)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Adds `rows`, and returns them as stored."""
-        return self._write(rows, False, ())
-
-    def _write(self, rows: DataFrame, full: bool, partition_by: Sequence[str]) -> DataFrame:
-        with self.log.commit(full) as folder:
-            rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+        return self._write(rows)
+
+    def compact(self, reduce: Callable[[DataFrame], DataFrame]) -> None:
+        """If there are too many commits, replaces the newest with what `reduce` keeps of them."""
+        if folders := self.log.to_compact():
+            self._write(reduce(self._read(folders)), folders)
+
+    def _write(
+        self, rows: DataFrame, replacing: Sequence[str] = (), partition_by: Sequence[str] = ()
+    ) -> DataFrame:
+        with self.log.commit(replacing) as folder:
+            write_parquet(rows, folder, partition_by)
         self._schema = rows.schema
         return self._read([folder])
 
@@ -121,22 +149,20 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return not_deleted(self._winners())
+        return not_deleted(self._winners(self.all_versions()))
 
     def all_versions(self) -> DataFrame:
         """Every stored row, including those replaced since the last compaction."""
         return self._table.read()
 
-    def compact(self, after: int = COMPACT_AFTER_COMMITS) -> None:
-        """Drops replaced rows once there are more than `after` commits, to keep reads short.
+    def compact(self) -> None:
+        """Merges commits and drops their replaced rows when due, to keep reads short.
 
         Deletions are kept: a late, older version must still lose to them.
         """
-        if len(self.log.live()) > after:
-            self._table.replace(self._winners())
+        self._table.compact(self._winners)
 
-    def _winners(self) -> DataFrame:
-        stored = self.all_versions()
+    def _winners(self, stored: DataFrame) -> DataFrame:
         versioned = F.col(self._version[0]).isNotNull()
         return supersede(stored.where(~versioned), stored.where(versioned), self.key, self._version)
 
@@ -156,8 +182,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        stored = self._table.read()
-        return latest(stored, self.key, self._VERSION).where("_present").drop(*self._VERSION)
+        return self._winners(self._table.read()).where("_present").drop(*self._VERSION)
 
     def replace(self, rows: DataFrame) -> None:
         """Makes `rows` the table's content."""
@@ -195,14 +220,24 @@ class KeyedTable:
         ).where(F.col("existed") | F.col("exists"))
 
     def _commit(self, changes: DataFrame) -> DataFrame:
-        if len(self.log.live()) > COMPACT_AFTER_COMMITS:
-            self.replace(self.read())
+        self._table.compact(self._winners)
         return self._table.append(self._numbered(changes))
 
+    def _winners(self, stored: DataFrame) -> DataFrame:
+        return latest(stored, self.key, self._VERSION)
+
     def _numbered(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("_commit", F.lit(self.log.next_number()).cast("long"))
 
 
+def _number(commit: str) -> int:
+    return int(posixpath.basename(commit).split("-")[0])
+
+
+def _first(commit: str) -> int:
+    return int(posixpath.basename(commit).split("-")[1])
+
+
 def _marked(rows: DataFrame, present: bool) -> DataFrame:
     return rows.withColumn("_present", F.lit(present))
 

@@ -10,7 +10,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.storage.files import SessionFiles
+from tallyhouse.storage.files import SessionFiles, write_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -40,18 +40,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def saved(rows: DataFrame, folder: str) -> DataFrame:
-    """Writes the rows to a new Parquet folder and reads them from there."""
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Computes the rows once for the jobs in the block, each of which reads only its columns."""
     root = shared_folder(rows.sparkSession)
     with SessionFiles(rows.sparkSession, root).temporary_folder(root) as folder:
-        yield saved(rows, folder)
+        write_parquet(rows, folder)
+        yield rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @cache

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -23,11 +28,28 @@ class StreamJob:
     on_batch: Callable[[DataFrame, int], Any]
     result: Callable[[], DataFrame]
 
-    def start(self, **trigger: Any) -> StreamingQuery:
-        """Starts or resumes the job, with the arguments of `DataStreamWriter.trigger` if any."""
+    def start(self, partitions: int | None = None, **trigger: Any) -> StreamingQuery:
+        """Starts or resumes the job, with the arguments of `DataStreamWriter.trigger` if any.
+
+        A job keeps the shuffle `partitions` of its first start, by default the session's, and
+        commits a state file for each of them in every batch.
+        """
         writer = (
             self.rows.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self.on_batch)
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with _shuffle_partitions(self.rows.sparkSession, partitions):
+            return (writer.trigger(**trigger) if trigger else writer).start()
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Overrides the setting for the moment in which a starting stream copies the session."""
+    with _STARTING:
+        usual = spark.conf.get(_PARTITIONS)
+        spark.conf.set(_PARTITIONS, partitions or usual)
+        try:
+            yield
+        finally:
+            spark.conf.set(_PARTITIONS, usual)

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.storage.files import SessionFiles
+from tallyhouse.storage.files import SessionFiles, write_parquet
 from tallyhouse.streaming.job import StreamJob
 
+_BYTES_PER_PARTITION = 256 * 2**20
+
 
 def read_inbox(
     spark: SparkSession, folder: str, schema: StructType, max_bytes_per_batch: int | None = None
@@ -36,7 +38,7 @@ class Replay:
         """The stream on which `run` will deliver `rows`, dealt out by a hash of `split_by`."""
         instalment = F.pmod(F.xxhash64(*split_by), F.lit(self._instalments))
         dealt = rows.withColumn("instalment", instalment)
-        dealt.write.parquet(f"{self._folder}/waiting/{name}", partitionBy="instalment")
+        write_parquet(dealt, f"{self._folder}/waiting/{name}", ["instalment"])
         self._tables[name] = rows
         self._files.make_folder(f"{self._folder}/inbox/{name}")
         return read_inbox(self._spark, f"{self._folder}/inbox/{name}", rows.schema)
@@ -44,8 +46,10 @@ class Replay:
     def run(self, job: StreamJob) -> DataFrame:
         """Runs the job through all instalments, restarting it before the last; gives its result."""
         *first, last = range(self._instalments)
+        size = self._files.size(f"{self._folder}/waiting")
+        partitions = max(self._spark.sparkContext.defaultParallelism, size // _BYTES_PER_PARTITION)
         for instalments in (first, [last]):
-            query = job.start()
+            query = job.start(partitions)
             try:
                 for instalment in instalments:
                     self._deliver(f"instalment={instalment}")
@@ -61,4 +65,4 @@ class Replay:
             if instalment in self._files.names(waiting):
                 self._files.move(f"{waiting}/{instalment}", arrived)
             else:
-                rows.limit(0).write.parquet(arrived)
+                write_parquet(rows.limit(0), arrived)

@@ -25,6 +25,11 @@ def order_page(page_id, on, quantity, **request):
     return page(page_id, body([document(1, on, [line(1, quantity)])]), **request)
 
 
+@pytest.fixture
+def eager_compaction(monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LIVE_COMMITS", 1)
+
+
 def test_work_goes_to_the_shared_folder_and_staging_is_removed(spark):
     root = spark.conf.get("spark.checkpoint.dir")
     assert root in new_folder(spark, "trial")
@@ -55,8 +60,7 @@ def test_a_stopped_write_leaves_the_earlier_table(spark, folder):
     assert len(table.log.unused()) == 2
 
 
-def test_keyed_table_through_upserts_restatements_and_compaction(spark, folder, monkeypatch):
-    monkeypatch.setattr(tables, "COMPACT_AFTER_COMMITS", 1)
+def test_keyed_table_through_upserts_restatements_and_compaction(spark, folder, eager_compaction):
     schema = "day int, member string, value int"
     table = KeyedTable(spark, folder, ["day", "member"])
     table.replace(frame(spark, schema, [(1, None, 1), (2, None, 2), (2, "a", 3), (3, "a", 4)]))
@@ -74,13 +78,25 @@ def test_keyed_table_through_upserts_restatements_and_compaction(spark, folder,
     )
 
 
-def test_a_late_version_neither_overwrites_nor_revives(spark, folder):
+def test_small_batches_are_compacted_without_rewriting_the_bulk(spark, folder, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LIVE_COMMITS", 3)
+    table = KeyedTable(spark, folder, ["id"])
+    table.replace(spark.range(50_000))
+    bulk = table.log.live()[0]
+    for gone in range(6):
+        table.restate(spark.range(gone, gone + 1), spark.range(0))
+    assert table.log.live()[0] == bulk and len(table.log.live()) <= 4
+    assert tuple(table.read().agg(F.min("id"), F.count("*")).first()) == (6, 49_994)
+
+
+def test_a_late_version_neither_overwrites_nor_revives(spark, folder, eager_compaction):
     table = DocumentTable(spark, folder)
     table.load_pull(frame(spark, "item_docs", [item(n, "pulled") for n in (1, 2, 3, 3)]))
     newer = frame(spark, "item_updates", [update(1, 9, item(1, "new")), deletion(2, 9, 2)])
     late = frame(spark, "item_updates", [update(n + 2, 1, item(n, "late")) for n in (1, 2)])
     table.merge(newer)
-    table.compact(after=1)
+    table.compact()
+    assert len(table.log.live()) == 1
     for batch in (late, newer):
         table.merge(batch)
         assert_same_rows(table.read().select("id", "name"), [(1, "new"), *[(3, "pulled")] * 2])
@@ -141,13 +157,13 @@ def test_a_stopped_load_is_finished_without_loading_anything_twice(spark, folder
     assert_same_rows(restarted.contents(), [(1, "salesorder", 4, 4, 1111)])
 
 
-def test_a_later_fetch_withdraws_rows_even_if_unsound(spark, folder):
+def test_a_later_fetch_withdraws_rows_even_if_unsound(spark, folder, eager_compaction):
     store = PageStore(spark, folder)
     first = [order_page(1, 1, 5), order_page(2, 2, 6, start=201), order_page(3, 2, None, start=401)]
     store.load(frame(spark, "api_pages", first))
     again = [order_page(4, 3, 7, minutes=9), page(5, "cut off", start=201, minutes=9)]
     store.load(frame(spark, "api_pages", again))
-    store.compact(after=1)
+    assert len(store.log.live()) == 1
     assert store.load(frame(spark, "api_pages", [order_page(6, 1, 8, minutes=1)])) == 0
 
     assert_same_rows(store.daily_units().select("date", "value"), [(day(2), None), (day(3), 7)])
@@ -155,6 +171,17 @@ def test_a_later_fetch_withdraws_rows_even_if_unsound(spark, folder):
     assert_same_rows(store.quarantine().select("body"), [("cut off",)])
 
 
+def test_pages_stay_withdrawn_when_only_later_commits_are_compacted(spark, folder, monkeypatch):
+    store = PageStore(spark, folder)
+    for version in (1, 2, 3):
+        if version == 3:
+            monkeypatch.setattr(store.log, "to_compact", lambda: store.log.live()[1:])
+        store.load(frame(spark, "api_pages", [order_page(version, version, version)]))
+    assert len(store.log.live()) == 2
+    assert_same_rows(store.contents(), [(1, "salesorder", 1, 1, 3)])
+    assert_same_rows(store.daily_units(), [(1, "Units_Sold", day(3), 3)])
+
+
 def test_every_document_is_either_clean_or_in_quarantine(spark, data_dirs, folder):
     orders = DataFolder(spark, data_dirs["awkward"]).documents(SALES_ORDER)
     screened = screen_documents(orders, SALES_ORDER, folder)

@@ -67,6 +67,15 @@ def test_replay_delivers_every_row_once_in_three_batches(spark, folder):
     assert sorted(sum(batches.values(), [])) == list(range(60))
 
 
+def test_state_is_sized_without_changing_the_session(spark, tmp_path, folder):
+    inbox = Inbox(spark, tmp_path, "salesorder_updates")
+    inbox.add(deletion(1, 0, 1))
+    query = updates.restated_days(inbox.stream, folder).start(partitions=2, availableNow=True)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_a_repeated_batch_of_shipments_adds_nothing(spark, tmp_path, folder):
     inbox = Inbox(spark, tmp_path, "shipment_docs")
     items = frame(spark, "id long, category string", [(1, None), (1, None), (2, "PODS")])

@@ -10,6 +10,7 @@ from tallyhouse.operators.flatten import FlatTables
 from tallyhouse.operators.joins import stack
 from tallyhouse.plans import metrics
 from tallyhouse.plans.extract import stored_flat_tables
+from tallyhouse.plans.quality import unknown_items
 from tallyhouse.plans.sql import query_tables
 from tallyhouse.plans.sync import sync_dashboard
 from tallyhouse.publish.delivery import DeliveryError, Outbox
@@ -165,6 +166,10 @@ def test_sync_rejects_warns_and_is_replaced_by_a_rerun(spark, folder, caplog):
     )
     assert "1 account(s) rejected" in caplog.text and "missing_head" in caplog.text
 
+    with pytest.raises(ValueError, match="one company"):
+        unknown_items(report.tables)
+    assert_same_rows(unknown_items(report.tables.of_account(3)).select("n_lines"), [(1,)] * 3)
+
     dashboard = FolderSender(f"{folder}/second")
     rerun = sync_dashboard(pages.where("account_id = 3"), folder, dashboard, ["PODS"])
     items = rerun.feed.where("dimension = 'Item'").select("member").distinct()
