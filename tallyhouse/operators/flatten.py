@@ -135,6 +135,9 @@ def _unnest(documents: DataFrame, lines: str, names: Sequence[str], outer: bool)
     fields = [name for name in names if name in _LINE_FIELDS] or ["quantity"]
     lists = [F.col(f"{lines}.{_LINE_FIELDS[name]}").alias(name) for name in fields]
     per_document = documents.select(*map(_header_column, header), *lists)
+    if "date" in header:
+        # Behind a generator, a filter on the day uses the parsed value instead of parsing again.
+        per_document = per_document.withColumn("date", F.explode(F.array("date")))
     inline = F.inline_outer if outer else F.inline
     return per_document.select(*header, inline(F.arrays_zip(*fields)))
 

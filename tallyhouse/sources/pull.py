@@ -20,6 +20,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType, TimestampNTZType
 from tallyhouse.functions.amounts import or_zero
 from tallyhouse.model import (
     ACCOUNT,
+    ANY_JSON,
     CHAIN,
     ENTITIES,
     FETCH_ORDER,
@@ -201,21 +202,29 @@ def _walk(fetch: Fetch, account_id: int) -> Iterator[dict[str, Any]]:
 
 
 def _outcome(body: str | None, schema: StructType) -> str:
+    """Judges a body as `parse_pages` does, for the task that must decide on its next request."""
     try:
-        # NaN and Infinity are not JSON, and `int` refuses them.
-        page = json.loads(body or "", parse_constant=int)
+        # Objects stay tuples of pairs, to keep repeated keys. `int` refuses NaN and Infinity.
+        pairs = json.loads(body or "", object_pairs_hook=tuple, parse_constant=int)
     except ValueError:
         return "failed"
-    if not (page and _fits(page, schema) and page.get("status") == "ok"):
+    page = dict(pairs) if pairs and _fits(pairs, schema) else {}
+    if page.get("status") != "ok":
         return "failed"
     return "more" if page.get("count") == PAGE_SIZE else "end"
 
 
-def _fits(value: Any, declared: DataType) -> bool:
-    if value is None:
+def _fits(value: Any, declared: DataType, overridden: bool = False) -> bool:
+    """Whether a value has its declared type. Only text that a repeated key overrides is exempt."""
+    if value is None or declared == ANY_JSON or (overridden and declared == TEXT):
         return True
     if isinstance(declared, StructType):
-        return type(value) is dict and all(_fits(value.get(f.name), f.dataType) for f in declared)
+        return type(value) is tuple and all(
+            _fits(each, declared[key].dataType, overridden or each is not dict(value)[key])
+            for key, each in value
+            if key in declared.names
+        )
     if isinstance(declared, ArrayType):
-        return type(value) is list and all(_fits(each, declared.elementType) for each in value)
-    return declared not in _PYTHON_TYPES or type(value) in _PYTHON_TYPES[declared]
+        element = declared.elementType
+        return type(value) is list and all(_fits(each, element, overridden) for each in value)
+    return type(value) in _PYTHON_TYPES[declared]

@@ -1,6 +1,8 @@
 """Parsing, checking, landing and pulling pages. All bodies are made up, many damaged on purpose."""
 
 import json
+import random
+import re
 from decimal import Decimal
 from pathlib import Path
 
@@ -16,6 +18,7 @@ from tallyhouse.sources.chains import PULL_ORDER, chain_progress, check_page_cha
 from tallyhouse.sources.landing import land_pages, scan_pages
 from tallyhouse.sources.pages import (
     UnsoundPageError,
+    is_sound,
     last_fetches,
     page_documents,
     page_headers,
@@ -111,13 +114,26 @@ def test_pages_are_labelled_strictly(spark):
     assert_same_rows(parse_pages(pages).select("body", "label"), CASES)
 
 
-def test_a_live_pull_judges_pages_as_the_parser_does(spark):
-    texts, empty = [text for text, _ in CASES], body()
+def mutations(text, n):
+    """Copies of a body with one or two of its JSON tokens swapped for others."""
+    chance = random.Random(11)
+    tokens = re.findall(r'"[^"]*"|[\w.+-]+|\S', text)
+    pool = [*tokens, "", " ", "null", "[]", "{}", '""', "-0", "01", "1.", "2e1", "/**/", "\\", "\0"]
+    for _ in range(n):
+        changed = list(tokens)
+        for _ in range(chance.randint(1, 2)):
+            changed[chance.randrange(len(changed))] = chance.choice(pool)
+        yield "".join(changed)
+
+
+def test_the_live_pulls_python_check_agrees_with_the_parser(spark):
+    texts, empty = [*(text for text, _ in CASES), *mutations(GOOD, 3000)], body()
     source = LiveSource(lambda r: texts[r.account_id] if r.entity == "salesorder" else empty)
     responses = source.responses(spark.range(len(texts)).toDF("account_id"))
-    judged = responses.where("entity = 'salesorder' AND archived = 'no'").select("body", "outcome")
-    outcomes = {"ok": "end", "empty": "end", "error": "failed", "corrupt": "failed"}
-    assert_same_rows(judged, [(text, outcomes[label]) for text, label in CASES])
+    judged = parse_pages(responses.where("archived = 'no'"), [SALES_ORDER])
+    verdicts = judged.select("body", "outcome", is_sound().alias("sound")).collect()
+    assert len(verdicts) == len(texts) and sum(row.sound for row in verdicts) > 100
+    assert [row for row in verdicts if row.sound == (row.outcome == "failed")] == []
 
 
 def test_a_string_that_looks_like_an_object_is_no_department(spark):
