@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.model import ENTITIES
+from tallyhouse.model import ARCHIVE_STATES, ENTITIES
 from tallyhouse.plans.extract import extract, stored_flat_tables
 from tallyhouse.plans.metrics import LISTED_CATEGORIES
 from tallyhouse.plans.page_store import PageStore
@@ -19,8 +19,9 @@ from tallyhouse.plans.sync import sync_dashboard
 from tallyhouse.publish.delivery import Outbox
 from tallyhouse.publish.records import MAX_BODY_BYTES
 from tallyhouse.publish.senders import FolderSender, Sender
-from tallyhouse.queries.catalog import all_queries
+from tallyhouse.queries.registry import all_queries
 from tallyhouse.session import build_session
+from tallyhouse.sources.pages import union_archived
 from tallyhouse.sources.pull import LiveSource, pull_pages
 from tallyhouse.sources.tables import DataFolder, read_pages
 from tallyhouse.storage.files import SessionFiles
@@ -65,6 +66,7 @@ def _resume(options: argparse.Namespace) -> None:
 def _extract(options: argparse.Namespace) -> None:
     """Turn one entity's raw pages into its flat table."""
     pages = read_pages(_session(), options.pages)
+    pages = union_archived(pages, options.archived)
     flat = extract(pages, _ENTITIES[options.entity], options.output, options.strict)
     print(f"Wrote {flat.count()} rows")
 
@@ -141,6 +143,9 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--lanes", type=int, help="most pushes under way at once")
     sync.add_argument("--category", action="append", help="gets a series per item; repeatable")
     extract_one.add_argument("--entity", required=True, choices=_ENTITIES)
+    extract_one.add_argument(
+        "--archived", nargs="+", choices=ARCHIVE_STATES, default=ARCHIVE_STATES
+    )
     extract_one.add_argument("--strict", action="store_true", help="fail on an unsound page")
     load.add_argument("--slices", type=int, default=1, help="commits to split the load into")
     query.add_argument("name", choices=all_queries(), metavar="NAME")

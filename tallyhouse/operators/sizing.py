@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_KEYS = 2_000_000
-# Spark broadcasts inputs up to this size unasked, and does not split files finer than that.
+# Spark's defaults: the largest input it broadcasts unasked, and its smallest file split.
 _AUTO_BROADCAST_BYTES = 10 * 2**20
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 

@@ -41,7 +41,10 @@ def open_work_orders(tables: FlatTables) -> DataFrame:
 
 
 def closed_sales_amount(tables: FlatTables, measure: str = "ordered_amount") -> DataFrame:
-    """Ordered value of closed orders per day. Their `amount`, the value to ship, is always 0."""
+    """Ordered value of closed orders per day; their `amount`, the value to ship, is always 0.
+
+    The stored sales table has no prices, so this needs tables flattened from documents.
+    """
     sales = tables.read(SALES_ORDER, "date", measure, "closed")
     return rounded(daily_sum(filter_closed(sales), measure))
 

@@ -27,6 +27,7 @@ from tallyhouse.sources.pages import (
     is_sound,
     page_documents,
     parse_pages,
+    pick_pages,
     unsound_pages,
     without_sound_bodies,
 )
@@ -51,7 +52,7 @@ class PageStore:
 
         A newer fetch withdraws the earlier one's rows, even if it is unsound itself.
         """
-        fresh = pages.join(self._unloaded(pages), "page_id")
+        fresh = pick_pages(pages, self._unloaded(pages))
         with staged(without_sound_bodies(parse_pages(fresh))) as parsed:
             extent = parsed.agg(F.count("*"), F.min("replaces"), F.max("replaces"))
             n_pages, *replaced = extent.first()

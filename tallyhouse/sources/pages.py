@@ -54,8 +54,17 @@ def last_page_ids(pages: DataFrame) -> DataFrame:
 
 
 def last_fetches(pages: DataFrame) -> DataFrame:
-    """Only the last fetch of each request. The join key is unique, so it cannot be skewed."""
-    return pages.join(last_page_ids(pages), "page_id", "semi")
+    """Only the last fetch of each request."""
+    return pick_pages(pages, last_page_ids(pages))
+
+
+def pick_pages(pages: DataFrame, picked: DataFrame) -> DataFrame:
+    """The pages that have a row in `picked`, with that row's columns.
+
+    A hash join on the unique page id spares sorting the bodies, and deals a large account's heavy
+    pages, which tend to be stored side by side, out evenly for parsing.
+    """
+    return pages.join(picked.hint("shuffle_hash"), "page_id")
 
 
 def spread_pages(pages: DataFrame) -> DataFrame:

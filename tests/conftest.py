@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import pytest
 
-from tallyhouse.queries.catalog import all_queries
+from tallyhouse.queries.registry import all_queries
 from tallyhouse.session import build_session
 from tests.awkward import AwkwardCompany
 from tests.building import write_folder

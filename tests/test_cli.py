@@ -9,6 +9,7 @@ import pytest
 from tallyhouse.cli import main
 from tallyhouse.publish.delivery import DeliveryError
 from tests.building import body, document, line
+from tests.comparing import duck_rows
 
 
 @pytest.fixture
@@ -37,7 +38,11 @@ def test_pull_sync_resume_and_sql(spark, run, folder, monkeypatch):
 def test_extract_load_and_query(spark, run, data_dirs, folder):
     data_dir = data_dirs["awkward"]
     pages = f"{data_dir}/api_pages.parquet"
-    assert "Wrote" in run("extract", pages, folder, "--entity", "item")
+    [(n_archived,)] = duck_rows(
+        data_dir, "SELECT count(*) FROM page_docs WHERE entity = 'item' AND archived = 'yes'"
+    )
+    written = run("extract", pages, folder, "--entity", "item", "--archived", "yes")
+    assert written == f"Wrote {n_archived} rows\n"
     assert "Loaded 0" not in run("load", pages, f"{folder}/store")
     assert "Loaded 0" in run("load", pages, f"{folder}/store")
     assert "units_built: Units built per day." in run("list")

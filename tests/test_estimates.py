@@ -6,6 +6,7 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.model import SALES_ORDER
 from tallyhouse.models.categories import suggest_categories
@@ -13,6 +14,7 @@ from tallyhouse.models.closing import close_scores
 from tallyhouse.models.forecast import backtest
 from tallyhouse.models.segments import demand_segments
 from tallyhouse.operators.flatten import FlatTables
+from tallyhouse.plans.sketches import heavy_items
 from tallyhouse.queries.statements import statement
 from tallyhouse.sources.tables import DataFolder
 from tests.building import day, document, frame, line, update
@@ -72,6 +74,15 @@ def test_heavy_items_are_all_found_and_light_ones_left_out(outcome):
     assert not found
 
 
+def test_borderline_items_are_told_apart_among_more_items_than_the_sketch_tracks(spark):
+    line_number = F.col("id") % 10_000
+    item_id = F.when(line_number < 50, -1).when(line_number < 89, -2).otherwise(F.col("id"))
+    lines = spark.range(400_000).select(item_id.alias("id"))
+    found = heavy_items(FlatTables(lambda _: lines)).collect()
+    assert [(row.item_id, row.total_lines) for row in found] == [(-1, 400_000)] * 3
+    assert all(row.n_lines == pytest.approx(2000, abs=400) for row in found)
+
+
 @on_both_folders("units_sold_forecast")
 def test_forecast_beats_repeating_the_last_week(outcome, kind):
     rows = duck(outcome.data_dir, statement("units_sold_by_category"))[1]

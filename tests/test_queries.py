@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallyhouse.queries.catalog import all_queries
+from tallyhouse.queries.registry import all_queries
 from tallyhouse.queries.statements import statement, statement_names
 from tests.comparing import assert_same_rows, duck
 
