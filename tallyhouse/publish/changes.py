@@ -26,16 +26,20 @@ def publish_changes(
 
     The dashboard cannot delete, so a record that has left the feed is sent as 0. After a failed
     call the dashboard may show either feed, so the next call compares with both.
+
+    It takes one company's feed. In a feed of many, an account that is absent only because its
+    pull was rejected would have all its values set to 0.
     """
+    if account_key(feed):
+        raise ValueError("publish_changes covers one company; pass a feed without account_id")
     shown = Table(feed.sparkSession, f"{folder}/shown")
     if not shown.exists():
         assume_published(feed.limit(0), folder)
     edition = shown.log.next_number()
     current = shown.append(_as_edition(feed, edition))
 
-    key = [*account_key(feed), *METRIC_KEY]
     in_all = F.count("*") == len(shown.log.live())
-    compared = shown.read().groupBy(*key).agg(
+    compared = shown.read().groupBy(*METRIC_KEY).agg(
         or_zero(F.max(F.when(F.col("edition") == edition, F.col("value")))).alias("value"),
         (in_all & (F.min("value") == F.max("value"))).alias("settled"),
     )

@@ -196,6 +196,12 @@ def test_changes_are_sent_even_when_a_failed_push_is_undone(spark, folder):
     assert push("fourth", {"a": 1, "b": 2, "d": 4}) == {}
 
 
+def test_changes_are_refused_for_a_feed_of_many_accounts(spark, folder):
+    feed = feed_of(spark, ["a"]).withColumn("account_id", F.lit(1))
+    with pytest.raises(ValueError, match="one company"):
+        publish_changes(feed, folder, FolderSender(folder))
+
+
 def test_oversized_records_are_quarantined_and_the_rest_stored(spark, data_dirs, folder):
     rows = publishing.chunk_by_size(spark, data_dirs["awkward"], folder, max_bytes=1000).collect()
     quarantined = Table(spark, f"{folder}/quarantine").read().select(*METRIC_KEY).collect()
