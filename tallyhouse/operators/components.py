@@ -3,13 +3,20 @@
 The method is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
 analysis", ICDE 2020). Each pass merges every node into its neighbour of lowest random rank, which
 removes a constant share of the nodes, so even a long chain needs only logarithmically many.
+Passes repeat until no link is left.
+
+Like a partial aggregate, each task first rewires the links it holds into stars. That drops cycles
+and repeats before the shuffle, and lets one pass merge whole paths.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import ExitStack
+from functools import partial
+from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,63 +25,73 @@ from tallyhouse.operators.joins import match
 from tallyhouse.session import ship_task_code
 from tallyhouse.storage.workspace import checkpoint, staged
 
-# A remainder of this many links is a few megabytes, and not worth further shuffles.
-SMALL_REMAINDER = 200_000
+# With Spark's default batch size, a task rewires a million links at a time.
+_BATCHES_AT_ONCE = 100
 
 
-def connected_components(links: DataFrame, small_remainder: int = SMALL_REMAINDER) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """For links between ids `a` and `b`, gives each linked `id` its `component`.
 
-    A component is named after one of its ids, though not any particular one.
+    A component is named after one of its ids, though not any particular one. Links with a null
+    end or from an id to itself are ignored.
     """
+    ship_task_code()
     with ExitStack() as stages:
         merges = []
-        links = stages.enter_context(staged(_simple(links)))
-        while links.count() > small_remainder:
-            merges.append(stages.enter_context(staged(_merge_targets(links, seed=len(merges)))))
-            links = stages.enter_context(staged(_contract(links, merges[-1])))
+        stars = stages.enter_context(staged(_stars(links, seed=0)))
+        while not merges or not stars.isEmpty():
+            targets = stars.groupBy("id").agg(F.min_by("centre", "rank").alias("component"))
+            merges.append(stages.enter_context(staged(targets)))
+            stars = stages.enter_context(staged(_stars(_contract(stars, merges[-1]), len(merges))))
 
-        ship_task_code()
-        components = links.coalesce(1).mapInArrow(_finish, "id long, component long")
+        components = merges.pop()
         for merged in reversed(merges):
             components = _rename(merged, "component", components)
         return checkpoint(components)
 
 
-def _simple(links: DataFrame) -> DataFrame:
-    ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return ordered.where(F.col("a") != F.col("b")).distinct()
+def lowest_reachable(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For nodes numbered from 0 and one task's links, the lowest node that each can reach."""
+    lowest = np.arange(n_nodes)
+    while len(a):
+        np.minimum.at(lowest, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(further := lowest[lowest], lowest):
+            lowest = further
+        apart = lowest[a] != lowest[b]
+        a, b = lowest[a[apart]], lowest[b[apart]]
+    return lowest
 
 
-def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
-    rank = {end: F.xxhash64(F.lit(seed), end) for end in ("a", "b")}
-    lower_end = F.when(rank["a"] <= rank["b"], F.col("a")).otherwise(F.col("b"))
-    offers = links.select(F.explode(F.array("a", "b")).alias("id"), lower_end.alias("target"))
-    best = F.min_by("target", F.xxhash64(F.lit(seed), "target"))
-    return offers.groupBy("id").agg(best.alias("component"))
+def _stars(links: DataFrame, seed: int) -> DataFrame:
+    """The same components as links from each `id` to a `centre`, with the centre's `rank`."""
+    proper = links.select(F.col("a").cast("long"), F.col("b").cast("long")).where("a != b")
+    return proper.mapInArrow(partial(_rewire, seed), "id long, centre long, rank long")
 
 
-def _contract(links: DataFrame, targets: DataFrame) -> DataFrame:
-    return _simple(_rename(_rename(links, "a", targets), "b", targets))
+def _rewire(seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    while held := list(islice(batches, _BATCHES_AT_ONCE)):
+        ends = np.concatenate([batch[end].to_numpy() for end in ("a", "b") for batch in held])
+        ranks, first, nodes = np.unique(_rank(ends, seed), return_index=True, return_inverse=True)
+        centre = lowest_reachable(len(ranks), *np.split(nodes, 2))
+        ids = ends[first]
+        yield pa.record_batch({"id": ids, "centre": ids[centre], "rank": ranks[centre]})
 
 
-def _rename(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
-    names = components.select(F.col("id").alias(column), F.col("component").alias("_name"))
-    renamed = match(rows, names, [column], "left")
-    return renamed.withColumn(column, F.coalesce("_name", column)).drop("_name")
+def _rank(ids: np.ndarray, seed: int) -> np.ndarray:
+    """A random order without ties: every step maps 64-bit integers one to one."""
+    mixed = ids.view(np.uint64)
+    for salt in np.random.default_rng(seed).integers(2**64, size=2, dtype=np.uint64):
+        mixed = (mixed + salt) * (salt | np.uint64(1))
+        mixed ^= mixed >> np.uint64(32)
+    return mixed.view(np.int64)
 
 
-def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent: dict[int, int] = {}
+def _contract(stars: DataFrame, targets: DataFrame) -> DataFrame:
+    links = stars.select(F.col("id").alias("a"), F.col("centre").alias("b")).where("a != b")
+    return _rename(_rename(links, "a", targets), "b", targets)
 
-    def root(node: int) -> int:
-        while (above := parent.setdefault(node, node)) != node:
-            parent[node] = parent[above]
-            node = parent[node]
-        return node
 
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            parent[root(a)] = root(b)
-    if parent:
-        yield pa.record_batch({"id": list(parent), "component": [root(node) for node in parent]})
+def _rename(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
+    names = components.select(F.col("id").alias(column), F.col("component").alias("_name"))
+    renamed = match(rows, names, [column], "left")
+    return renamed.withColumn(column, F.coalesce("_name", column)).drop("_name")

@@ -114,8 +114,8 @@ def test_range_slices_split_evenly_and_lose_nothing(lopsided):
     assert tuple(lopsided.agg(*map(F.count_if, slices)).first()) == (150, 150, 150, 150)
 
 
-@pytest.mark.parametrize("small_remainder", [0, 150, 10_000])
-def test_components_of_a_long_chain_a_hub_and_a_ring(spark, small_remainder):
+@pytest.mark.parametrize("n_partitions", [1, 16])
+def test_components_of_a_long_chain_a_hub_and_a_ring(spark, n_partitions):
     ids = random.Random(5).sample(range(-1000, 1000), 330)
     chain, star, ring = ids[:200], ids[200:320], ids[320:]
     links = [
@@ -125,7 +125,7 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark, small_remainder):
         *zip(ring[1:], ring),
     ]
     members = defaultdict(list)
-    graph = frame(spark, "a long, b long", links)
-    for row in connected_components(graph, small_remainder).collect():
+    graph = frame(spark, "a long, b long", links).repartition(n_partitions)
+    for row in connected_components(graph).collect():
         members[row.component].append(row.id)
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, [chain, star, ring]))
