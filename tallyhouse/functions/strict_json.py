@@ -7,12 +7,13 @@ the three gaps while staying in the JVM.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
+from tallyhouse.functions.binding import once
 from tallyhouse.functions.objects import STRICT_JSON
 from tallyhouse.model import ANY_JSON, NUMBER, TEXT, record
 
@@ -47,11 +48,6 @@ def parse_whole(text: Column, schema: StructType) -> Column:
     return once(F.from_json(sealed, envelope, options), unseal)
 
 
-def once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with `value` computed a single time however often `use` refers to it."""
-    return F.get(F.transform(F.array(value), lambda each: use(each)), 0)
-
-
 def _mistyped(column: str, schema: StructType) -> Column:
     """True if a string field holds something else, or a number field holds a string.
 

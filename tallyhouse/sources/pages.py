@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tallyhouse.functions.amounts import or_zero
-from tallyhouse.functions.strict_json import once, parse_strictly
+from tallyhouse.functions.binding import once
+from tallyhouse.functions.strict_json import parse_strictly
 from tallyhouse.model import (
     ANY_JSON,
     ARCHIVE_STATES,

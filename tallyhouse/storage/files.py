@@ -91,6 +91,11 @@ class TaskFiles:
         except FileNotFoundError:
             return None
 
+    def read_range(self, path: str, start: int, length: int) -> bytes:
+        """Up to `length` bytes of the file, from byte `start` on."""
+        with self._system.open_input_file(f"{self._root}/{path}") as file:
+            return file.read_at(length, start)
+
     def write(self, path: str, content: bytes) -> None:
         """Writes a file whole or not at all, so a lost or repeated task leaves no half file."""
         target = f"{self._root}/{path}"
