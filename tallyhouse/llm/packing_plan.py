@@ -14,6 +14,12 @@ from typing import NamedTuple
 
 import numpy as np
 
+_STEPS_PER_LENGTH = 5
+# Far less than one piece, which is what rounding may cost anyway.
+_TOLERANCE = 5e-3
+# This many rows of a matrix fit the processor's cache.
+_ROWS_AT_ONCE = 32
+
 
 class Pack(NamedTuple):
     """`repeats` windows that each hold pieces of these `lengths`."""
@@ -52,78 +58,90 @@ def filling_combinations(histogram: np.ndarray) -> np.ndarray:
 
 
 def solve_repeats(combinations: np.ndarray, histogram: np.ndarray) -> np.ndarray:
-    """The non-negative repeats whose lengths come closest to the histogram, in squared error.
+    """The non-negative repeats that come closest to the histogram, in squared error.
 
+    Errors are weighted by length, so mostly short pieces are left over, which pack well greedily.
     Lawson and Hanson's active-set method uses no more combinations than there are lengths, so
     little is lost in rounding, where gradient methods would spread tiny amounts over all of them.
     """
-    scale = max(histogram[1:].max(initial=0), 1)
-    fit = _LeastSquares(histogram[1:] / scale)
+    weights = np.sqrt(np.arange(len(histogram)) / len(histogram))
+    fit = _LeastSquares(weights * histogram)
     chosen, amounts = np.empty(0, int), np.empty(0)
     columns = np.ascontiguousarray(combinations.T)
-    for _ in range(5 * len(histogram) if len(combinations) else 0):
+    for _ in range(_STEPS_PER_LENGTH * len(histogram) if len(combinations) else 0):
         planned = np.bincount(combinations[chosen].ravel(), amounts.repeat(3), len(histogram))
-        shortfall = np.append(0, fit.target - planned[1:])
-        gains = sum(shortfall.take(lengths) for lengths in columns)
+        slopes = weights**2 * (histogram - planned)
+        gains = slopes.take(columns).sum(axis=0)
         best = gains.argmax()
-        column = np.bincount(combinations[best], minlength=len(histogram))[1:]
-        if gains[best] < 1e-9 or not fit.add(column):
+        column = weights * np.bincount(combinations[best], minlength=len(histogram))
+        if gains[best] < _TOLERANCE or not fit.add(column):
             break
         chosen, amounts = np.append(chosen, best), np.append(amounts, 0)
         # Move towards the free optimum, dropping each combination whose amount reaches 0 first.
-        while (blocked := np.flatnonzero((optimum := fit.solve()) < 0)).size:
-            steps = amounts[blocked] / (amounts[blocked] - optimum[blocked])
+        while (blocked := np.flatnonzero(fit.optimum < 0)).size:
+            steps = amounts[blocked] / (amounts[blocked] - fit.optimum[blocked])
             leaving = blocked[steps.argmin()]
-            amounts += steps.min() * (optimum - amounts)
+            amounts = amounts + steps.min() * (fit.optimum - amounts)
             fit.remove(leaving)
-            chosen[leaving], amounts[leaving] = chosen[-1], amounts[-1]
-            chosen, amounts = chosen[:-1], amounts[:-1]
-        amounts = optimum
-    return np.bincount(chosen, amounts * scale, len(combinations))
+            chosen, amounts = _swap_out(chosen, leaving), _swap_out(amounts, leaving)
+        amounts = fit.optimum
+    return np.bincount(chosen, amounts, len(combinations))
 
 
 class _LeastSquares:
     """Least squares over a changing set of columns, updated in quadratic time per change.
 
-    It keeps an orthonormal basis of the columns, and each basis vector as a mix of the columns.
+    It keeps an orthonormal basis, each vector as a mix of the columns, and the `optimum`: the
+    amount of each column in the closest fit to the target.
     """
 
     def __init__(self, target: np.ndarray):
-        self.target = target
-        self._basis = np.zeros((len(target), len(target)))
+        self.optimum = np.empty(0)
+        self._target = target
+        self._target_in_basis = np.zeros(len(target))
+        self._columns = np.zeros((len(target), len(target)))
         self._mix = np.zeros((len(target), len(target)))
-        self._size = 0
-
-    def solve(self) -> np.ndarray:
-        """The amount of each column in the closest fit."""
-        n = self._size
-        return (self._basis[:n] @ self.target) @ self._mix[:n, :n]
 
     def add(self, column: np.ndarray) -> bool:
         """Appends a column, unless the others already span it."""
-        n, rows = self._size, np.flatnonzero(column)
-        overlap = self._basis[:n, rows] @ column[rows]
-        rest = column - overlap @ self._basis[:n]
-        if (norm := np.linalg.norm(rest)) < 1e-6 or n == len(column):
+        n, rows = len(self.optimum), np.flatnonzero(column)
+        products = self._columns[:n, rows] @ column[rows]
+        related = np.flatnonzero(products)
+        overlap = self._mix[:n, related] @ products[related]
+        if (square := column @ column - overlap @ overlap) < 1e-10 or n == len(column):
             return False
-        self._basis[n] = rest / norm
-        self._mix[n, : n + 1] = np.append(-overlap @ self._mix[:n, :n], 1) / norm
+        unexplained = column @ self._target - overlap @ self._target_in_basis[:n]
+        self._target_in_basis[n] = unexplained / np.sqrt(square)
+        self._mix[n, : n + 1] = np.append(-overlap @ self._mix[:n, :n], 1) / np.sqrt(square)
         self._mix[:n, n] = 0
-        self._size += 1
+        self._columns[n] = column
+        self.optimum = np.append(self.optimum, 0) + self._share(n)
         return True
 
     def remove(self, index: int) -> None:
         """Drops a column; the last one takes its place."""
-        n = self._size
-        basis, mix = self._basis[:n], self._mix[:n, :n]
+        n = len(self.optimum)
+        mix, target = self._mix[:n, :n], self._target_in_basis[:n]
         # A reflection of the basis after which only its last vector involves that column.
         normal = mix[:, index].copy()
         normal[-1] += np.copysign(np.linalg.norm(normal), normal[-1])
         normal *= np.sqrt(2) / np.linalg.norm(normal)
-        basis -= np.outer(normal, normal @ basis)
-        mix -= np.outer(normal, normal @ mix)
-        mix[:, index] = mix[:, -1]
-        self._size -= 1
+        image = normal @ mix
+        for rows in (slice(first, first + _ROWS_AT_ONCE) for first in range(0, n, _ROWS_AT_ONCE)):
+            mix[rows] -= normal[rows, None] * image
+        target -= normal * (normal @ target)
+
+        self.optimum = _swap_out(self.optimum - self._share(n - 1), index)
+        mix[:, index], self._columns[index] = mix[:, -1], self._columns[n - 1]
+
+    def _share(self, last: int) -> np.ndarray:
+        """What the last basis vector adds to the optimum."""
+        return self._target_in_basis[last] * self._mix[last, : last + 1]
+
+
+def _swap_out(values: np.ndarray, index: int) -> np.ndarray:
+    values[index] = values[-1]
+    return values[:-1]
 
 
 def _best_fit(histogram: np.ndarray) -> Iterator[Pack]:

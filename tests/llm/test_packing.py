@@ -45,8 +45,7 @@ def test_repeats_are_optimal_and_plans_use_every_piece_once(counts):
     combinations = filling_combinations(histogram)
     repeats = solve_repeats(combinations, histogram)
     shortfall = histogram - np.bincount(combinations.ravel(), repeats.repeat(3), len(histogram))
-    shortfall[0] = 0
-    gains = shortfall[combinations].sum(axis=1)
+    gains = (shortfall[combinations] * combinations / len(histogram)).sum(axis=1)
     assert (repeats >= 0).all() and (gains < 0.01).all() and (gains[repeats > 0] > -0.01).all()
 
     packs = plan_packs(histogram)
