@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.model import ARCHIVE_STATES, ENTITIES
 from tallyhouse.plans.extract import extract, stored_flat_tables
-from tallyhouse.plans.metrics import LISTED_CATEGORIES
+from tallyhouse.plans.metrics import DAILY_METRICS, LISTED_CATEGORIES, daily_metric
 from tallyhouse.plans.page_store import PageStore
 from tallyhouse.plans.sql import query_tables
 from tallyhouse.plans.sync import sync_dashboard
@@ -24,7 +24,7 @@ from tallyhouse.session import build_session
 from tallyhouse.sources.pages import union_archived
 from tallyhouse.sources.pull import LiveSource, pull_pages
 from tallyhouse.sources.tables import DataFolder, read_pages
-from tallyhouse.storage.files import SessionFiles
+from tallyhouse.storage.tables import CommitLog
 
 _ENTITIES = {entity.name: entity for entity in ENTITIES}
 
@@ -88,6 +88,19 @@ def _sql(options: argparse.Namespace) -> None:
     _present(query_tables(spark, tables, options.statement), options)
 
 
+def _metric(options: argparse.Namespace) -> None:
+    """Compute one daily metric from the tables that a sync or load has stored."""
+    tables = stored_flat_tables(_session(), options.folder)
+    _present(daily_metric(tables, options.name, options.account), options)
+
+
+def _folders(options: argparse.Namespace) -> None:
+    """Print the plain Parquet folders that make up an output table, or those it no longer uses."""
+    log = CommitLog(_session(), options.table)
+    for folder in log.unused() if options.unused else log.live():
+        print(folder)
+
+
 def _query(options: argparse.Namespace) -> None:
     """Run a ready-made query over a data folder."""
     _present(all_queries()[options.name](_session(), options.folder), options)
@@ -106,7 +119,7 @@ def _session() -> SparkSession:
 def _sender(options: argparse.Namespace) -> Sender:
     if options.sender:
         return pkgutil.resolve_name(options.sender)
-    return FolderSender(SessionFiles(_session(), options.deliver_to).qualified(options.deliver_to))
+    return FolderSender(options.deliver_to)
 
 
 def _present(result: DataFrame, options: argparse.Namespace) -> None:
@@ -125,9 +138,8 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    pull, sync, resume, extract_one, load, sql, query, _ = map(
-        command, (_pull, _sync, _resume, _extract, _load, _sql, _query, _list)
-    )
+    pull, sync, resume, extract_one, load = map(command, (_pull, _sync, _resume, _extract, _load))
+    sql, metric, folders, query, _ = map(command, (_sql, _metric, _folders, _query, _list))
     pull.add_argument("accounts", help="Parquet table with the column account_id")
     pull.add_argument("--fetch", required=True, metavar="MODULE:FUNCTION")
     pull.add_argument("--lanes", type=int, default=8, help="requests under way at once")
@@ -149,9 +161,13 @@ def _parser() -> argparse.ArgumentParser:
     extract_one.add_argument("--strict", action="store_true", help="fail on an unsound page")
     load.add_argument("--slices", type=int, default=1, help="commits to split the load into")
     query.add_argument("name", choices=all_queries(), metavar="NAME")
-    for report in (sql, query):
+    metric.add_argument("name", choices=DAILY_METRICS, metavar="NAME")
+    metric.add_argument("--account", type=int, help="only this account")
+    folders.add_argument("table", help="such as OUTPUT/sales")
+    folders.add_argument("--unused", action="store_true", help="for your retention job to remove")
+    for report in (sql, metric, query):
         report.add_argument("folder", help="data folder")
         report.add_argument("--save", metavar="PATH", help="write Parquet instead of a preview")
     sql.add_argument("statement")
-    sql.add_argument("--synced", action="store_true", help="the folder is the output of a sync")
+    sql.add_argument("--synced", action="store_true", help="the folder is a sync's or load's")
     return parser

@@ -1,8 +1,12 @@
-"""JSON parsing that takes a schema literally.
+"""JSON parsing that judges values by their JSON type alone, while staying in the JVM.
 
-`from_json` ignores whatever follows the first value, reads any value into a string field, and
-reads "7" into a number. A response that does any of this is damaged, so these expressions close
-the three gaps while staying in the JVM.
+`from_json` is too lenient in three ways: it ignores whatever follows the first value, reads any
+value into a string field, and reads "7" into a number. It is too strict in two: it gives up on a
+number too large for its field, and on a repeated key within a variant.
+
+Nearly all texts are free of these cases and are parsed once. The others are parsed from a tagged
+copy, in which the string "a" reads "|a" and the number 7 reads "7|". Every value can then be read
+as a string that still shows its JSON type and its exact digits.
 """
 
 from __future__ import annotations
@@ -15,59 +19,107 @@ from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from tallyhouse.functions.binding import once
 from tallyhouse.functions.objects import STRICT_JSON
-from tallyhouse.model import ANY_JSON, NUMBER, TEXT, record
+from tallyhouse.model import ANY_JSON, FLAG, INTEGER, NUMBER, TEXT, record
 
 _SEALED = '{"values":[{"_seal":"%1$s"},%2$s,{"_seal":"%1$s"}]}'
 
+_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
+_NUMERAL = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+# A string that is never closed takes the rest of the text, and a number is never made a key, so
+# tagging cannot mend a broken text.
+_TOKEN = rf'(?s)"({_CHARACTERS})"?|({_NUMERAL})(?!\s*+:)'
+_TAGGED_TOKEN = rf'(?s)"(?:\|({_CHARACTERS})(")|([^"|]++)\|")'
+_TAGGED_FORMS = {TEXT: r"^\|", NUMBER: r"^[-\d]", INTEGER: r"^-?\d+\|"}
+# The JSON type that a tagged value's first character announces; any other begins a number.
+_JSON_TYPES = {"t": "boolean", "f": "boolean", "|": "string", "[": "array", "{": "object"}
+
 
 def parse_strictly(column: str, schema: StructType) -> Column:
-    """The column's text as a struct, or null unless it is one JSON object with the schema's types.
+    """Null unless the column's text is one JSON object whose values have the schema's JSON types.
+
+    Otherwise a struct of the parsed `value` and `too_large`, which lists the `field` and `number`
+    of each number that its type cannot hold and that is therefore null. Absent fields are null,
+    further fields are allowed, and fields that may hold anything become JSON text.
+    """
+    text = F.col(column)
+
+    def parsed(value: str, too_large: str) -> str:
+        return f"named_struct('value', {value}, 'too_large', {too_large})"
+
+    plain = f"if(_value IS NULL, NULL, {parsed(_stored_sql('_value', schema), 'array()')})"
+    large = "transform(_lost, _one -> named_struct('field', _one.field, 'number', _one.number))"
+    careful = _let(
+        "_lost",
+        _lost_sql("_value", schema, "'$'"),
+        f"if(_value IS NULL OR exists(_lost, _one -> NOT _one.fits), NULL, "
+        f"{parsed(_narrowed_sql('_value', schema), large)})",
+    )
+    quickly = _let("_value", _whole_sql(column, schema), plain)
+    carefully = _let("_value", _whole_sql(_tagged_sql(column), _tagged_type(schema)), careful)
+    return F.coalesce(F.when(~_suspect(text, schema), F.expr(quickly)), F.expr(carefully))
+
 
-    Absent fields are null, and further fields are allowed.
+def element_fields(column: str, key: str) -> Column:
+    """For each object in the list under `key`, its fields' `field` names and `json_type`s.
+
+    Null unless the column's text is one well-formed JSON object with such a list. Of a repeated
+    key the last value counts.
     """
-    return F.when(~_mistyped(column, schema), parse_whole(F.col(column), schema))
+    schema = _tagged_type(record(**{key: ArrayType(ANY_JSON)}))
+    elements = F.expr(_whole_sql(_tagged_sql(column), schema))[f"|{key}"]
+    types = F.create_map(*[F.lit(text) for entry in _JSON_TYPES.items() for text in entry])
+
+    def describe(entry: Column) -> Column:
+        json_type = F.coalesce(types[F.left(entry["value"], F.lit(1))], F.lit("number"))
+        json_type = F.when(entry["value"].isNull(), "null").otherwise(json_type)
+        field = F.substr(entry["key"], F.lit(2))
+        return F.struct(field.alias("field"), json_type.alias("json_type"))
+
+    def first_of_each_key(entries: Column) -> Column:
+        keys = entries["key"]
+        return F.filter(entries, lambda entry, i: F.array_position(keys, entry["key"]) == i + 1)
+
+    def fields(element: Column) -> Column:
+        entries = F.reverse(F.map_entries(F.from_json(element, "map<string,string>")))
+        return F.transform(once(entries, first_of_each_key), describe)
 
+    return F.transform(F.filter(elements, lambda element: element.startswith("{")), fields)
 
-def parse_whole(text: Column, schema: StructType) -> Column:
+
+def _let(name: str, value: str, body: str) -> str:
+    """`once` for SQL text, in which these large expressions are much faster to build."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _whole_sql(text: str, schema: StructType) -> str:
     """Like `from_json`, but null unless the text is exactly one object that parses without error.
 
     The text is parsed in a list between two copies of its checksum. That list has three elements
     only if the text is one complete value, and no text can imitate its own checksum.
     """
-    checksum = F.xxhash64(text).cast("string")
-    sealed = F.format_string(_SEALED, checksum, text)
     element = StructType([*schema, StructField("_seal", TEXT)])
     envelope = record(values=ArrayType(element), damaged=TEXT)
-
-    def unseal(parsed: Column) -> Column:
-        values = parsed["values"]
-        intact = F.array(checksum, F.get(values, 1)["_seal"], checksum) == values["_seal"]
-        return F.when(parsed["damaged"].isNull() & intact, F.get(values, 1))
-
     options = {**STRICT_JSON, "columnNameOfCorruptRecord": "damaged"}
-    return once(F.from_json(sealed, envelope, options), unseal)
-
+    settings = ", ".join(f"'{name}', '{value}'" for name, value in options.items())
 
-def _mistyped(column: str, schema: StructType) -> Column:
-    """True if a string field holds something else, or a number field holds a string.
-
-    Settling this takes a second, slower parse, which only texts that look suspect go through:
-    those where such a key precedes the wrong kind of value, or where an escape could hide a key.
-    """
-    text = F.col(column)
-    escaped_letter = text.contains(r"\u006") | text.contains(r"\u007")
-    suspect = escaped_letter | text.rlike(_suspect_pattern(schema))
-    probed = f"array(from_json({column}, '{_probe_type(schema).simpleString()}'))"
-    return F.when(suspect, F.expr(_mistyped_sql(probed, ArrayType(schema)))).eqNullSafe(True)
+    checksum, middle = "string(xxhash64(_text))", "get(_all.values, 1)"
+    sealed = f"format_string('{_SEALED}', {checksum}, _text)"
+    intact = f"_all.values._seal = array({checksum}, {middle}._seal, {checksum})"
+    parsed = f"from_json({sealed}, '{envelope.json()}', map({settings}))"
+    value = _struct_sql(middle, {name: f"{middle}.`{name}`" for name in schema.names})
+    unsealed = f"if(_all.damaged IS NULL AND {intact}, {value}, NULL)"
+    return _let("_text", text, _let("_all", parsed, unsealed))
 
 
-def _suspect_pattern(schema: StructType) -> str:
+def _suspect(text: Column, schema: StructType) -> Column:
+    """True if a key precedes a value that `from_json` would convert, or an escape may hide one."""
     wrong_start = {TEXT: '[^"n]', NUMBER: '"'}
     cases = {(key, wrong_start[leaf]) for leaf in wrong_start for key in _keys_of(schema, leaf)}
     # Most quotes begin none of the keys; the look-ahead dismisses them by their first letter.
     initials = "".join(sorted({key[0] for key, _ in cases}))
     alternatives = "|".join(rf'{key}"\s*+:\s*+{start}' for key, start in sorted(cases))
-    return f'"(?=[{initials}])(?:{alternatives})'
+    escaped_letter = text.contains(r"\u006") | text.contains(r"\u007")
+    return escaped_letter | text.rlike(f'"(?=[{initials}])(?:{alternatives})')
 
 
 def _keys_of(declared: DataType, leaf: DataType) -> Iterator[str]:
@@ -78,22 +130,68 @@ def _keys_of(declared: DataType, leaf: DataType) -> Iterator[str]:
             yield from [field.name] if field.dataType == leaf else _keys_of(field.dataType, leaf)
 
 
-def _probe_type(declared: DataType) -> DataType:
-    """The same shape, with variants where the parser would otherwise convert a value."""
+def _tagged_sql(text: str) -> str:
+    return f"""regexp_replace({text}, r'{_TOKEN}', '"$2|$1"')"""
+
+
+def _tagged_type(declared: DataType) -> DataType:
     if isinstance(declared, ArrayType):
-        return ArrayType(_probe_type(declared.elementType))
+        return ArrayType(_tagged_type(declared.elementType))
     if isinstance(declared, StructType):
-        return record(**{field.name: _probe_type(field.dataType) for field in declared})
-    return ANY_JSON if declared in (TEXT, NUMBER) else declared
+        return record(**{f"|{field.name}": _tagged_type(field.dataType) for field in declared})
+    return FLAG if declared == FLAG else TEXT
+
+
+def _stored_sql(value: str, declared: DataType) -> str:
+    """A value of the declared type, with JSON text in place of its variants."""
+    if declared == ANY_JSON:
+        return f"to_json({value})"
+    if not any(_keys_of(declared, ANY_JSON)):
+        return value
+    if isinstance(declared, ArrayType):
+        return f"transform({value}, _each -> {_stored_sql('_each', declared.elementType)})"
+    fields = {f.name: _stored_sql(f"{value}.{f.name}", f.dataType) for f in declared}
+    return _struct_sql(value, fields)
 
 
-def _mistyped_sql(value: str, declared: DataType) -> str:
+def _narrowed_sql(value: str, declared: DataType) -> str:
+    """The same from a tagged value, with null wherever the declared type cannot hold a part."""
     if isinstance(declared, ArrayType):
-        return f"exists({value}, _each -> {_mistyped_sql('_each', declared.elementType)})"
+        return f"transform({value}, _each -> {_narrowed_sql('_each', declared.elementType)})"
     if isinstance(declared, StructType):
-        return " OR ".join(_mistyped_sql(f"{value}.{f.name}", f.dataType) for f in declared)
+        fields = {f.name: _narrowed_sql(f"{value}.`|{f.name}`", f.dataType) for f in declared}
+        return _struct_sql(value, fields)
+    if declared in (INTEGER, NUMBER):
+        return f"try_cast(substring_index({value}, '|', 1) AS {declared.simpleString()})"
+    if declared == FLAG:
+        return value
+    string = f"if(startswith({value}, '|'), substr({value}, 2), NULL)"
     if declared == TEXT:
-        return f"schema_of_variant({value}) NOT IN ('STRING', 'VOID')"
-    if declared == NUMBER:
-        return f"schema_of_variant({value}) = 'STRING'"
-    return "false"
+        return string
+    untagged = f"regexp_replace(trim(TRAILING '|' FROM {value}), r'{_TAGGED_TOKEN}', '$2$1$2$3')"
+    return f"coalesce(to_json(CAST({string} AS variant)), {untagged})"
+
+
+def _lost_sql(value: str, declared: DataType, path: str, depth: int = 0) -> str:
+    """The parts that narrowing turns into null, and whether each `fits` its JSON type."""
+    if isinstance(declared, ArrayType):
+        index = f"_index{depth}"
+        each = _lost_sql("_each", declared.elementType, f"{path}, '[', {index}, ']'", depth + 1)
+        return f"flatten(transform(coalesce({value}, array()), (_each, {index}) -> {each}))"
+    if isinstance(declared, StructType):
+        parts = [
+            _lost_sql(f"{value}.`|{field.name}`", field.dataType, f"{path}, '.{field.name}'", depth)
+            for field in declared
+            if field.dataType not in (FLAG, ANY_JSON)
+        ]
+        return f"concat({', '.join(parts)})"
+    number = f"substring_index({value}, '|', 1)"
+    fits = f"{value} RLIKE r'{_TAGGED_FORMS[declared]}'"
+    finding = f"named_struct('field', concat({path}), 'number', {number}, 'fits', {fits})"
+    is_lost = f"{value} IS NOT NULL AND {_narrowed_sql(value, declared)} IS NULL"
+    return f"if({is_lost}, array({finding}), array())"
+
+
+def _struct_sql(value: str, fields: dict[str, str]) -> str:
+    arguments = ", ".join(f"'{name}', {field}" for name, field in fields.items())
+    return f"if({value} IS NULL, NULL, named_struct({arguments}))"

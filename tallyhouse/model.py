@@ -43,13 +43,17 @@ def record(**fields: DataType) -> StructType:
 
 @dataclass(frozen=True)
 class Entity:
-    """One kind of document, and the flat table it becomes."""
+    """One kind of document, and the flat table it becomes.
+
+    A stored table also has the `details` that only some metrics and reports ask for.
+    """
 
     name: str
     document: StructType
     lines: str | None
     table: str
     columns: tuple[str, ...]
+    details: tuple[str, ...] = ("archived",)
 
 
 _LINE_ITEM = record(id=INTEGER, name=TEXT)
@@ -62,6 +66,7 @@ BUILD = Entity(
     lines="outputs",
     table="builds",
     columns=("date", "id", "name", "quantity"),
+    details=("document_id", "archived"),
 )
 ITEM = Entity(
     name="item",
@@ -76,6 +81,7 @@ SALES_ORDER = Entity(
     lines="lines",
     table="sales",
     columns=("date", "id", "name", "quantity", "amount", "department", "closed"),
+    details=("document_id", "archived", "shipped", "unitprice"),
 )
 SHIPMENT = Entity(
     name="shipment",
@@ -83,6 +89,7 @@ SHIPMENT = Entity(
     lines="lines",
     table="shipments",
     columns=("date", "id", "name", "quantity"),
+    details=("document_id", "archived"),
 )
 WORK_ORDER = Entity(
     name="workorder",

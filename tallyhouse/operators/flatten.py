@@ -65,6 +65,11 @@ def flatten(documents: DataFrame, entity: Entity, *columns: str, outer: bool = F
     return lines.select(*map(_line_column, names))
 
 
+def flatten_for_storage(documents: DataFrame, entity: Entity, *more: str) -> DataFrame:
+    """The entity's flat table with its details, from which every metric and report can work."""
+    return flatten(documents, entity, *entity.columns, *entity.details, *more)
+
+
 def flatten_builds(documents: DataFrame) -> DataFrame:
     """One row per build output, with the build's day."""
     return flatten(documents, BUILD)
@@ -106,7 +111,8 @@ class FlatTables:
         rows = self.load(entity)
         if self.nested:
             return flatten(rows, entity, *columns)
-        return rows.select(*account_key(rows), *(columns or entity.columns))
+        names = [*account_key(rows), *(columns or entity.columns)]
+        return rows.select([name if name in rows.columns else _line_column(name) for name in names])
 
     def dated(self, entity: Entity, *columns: str) -> DataFrame:
         """`date` and the chosen columns, for the rows that have a valid day."""

@@ -1,4 +1,8 @@
-"""Choices that depend on how large a DataFrame is."""
+"""Broadcasting keys once they have been counted to be few.
+
+Spark cannot foresee that a batch of changes has few keys, and would shuffle the whole large table
+that they are joined with before finding out.
+"""
 
 from __future__ import annotations
 
@@ -6,34 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_KEYS = 2_000_000
-# Spark's defaults: the largest input it broadcasts unasked, and its smallest file split.
-_AUTO_BROADCAST_BYTES = 10 * 2**20
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-
 
-def key_set(rows: DataFrame, *key: str) -> DataFrame:
-    """The distinct values of some short key columns, to semi or anti join a large table with.
 
-    Spark cannot foresee that a batch of changes has few keys, and would shuffle the whole large
-    table before finding out. So the keys are counted, and broadcast if there are at most
-    `MAX_BROADCAST_KEYS`; beyond that the join shuffles as usual.
-    """
-    keys = rows.select(*key).distinct()
-    if _estimated_bytes(keys) > _AUTO_BROADCAST_BYTES and keys.count() <= MAX_BROADCAST_KEYS:
-        return F.broadcast(keys)
-    return keys
+def are_few(keys: DataFrame) -> bool:
+    """Whether these rows of short columns number at most `MAX_BROADCAST_KEYS`."""
+    return keys.count() <= MAX_BROADCAST_KEYS
 
 
-def spread_if_small(rows: DataFrame, key: str, bytes_per_task: int) -> DataFrame:
-    """Shares out rows that are costly to process but too small on disk for Spark to split.
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """The rows, to be broadcast if they `are_few`; beyond that a join shuffles as usual."""
+    return F.broadcast(keys) if are_few(keys) else keys
 
-    Input that fills every core by itself is left where it is.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = _estimated_bytes(rows)
-    tasks = min(cores, size // bytes_per_task)
-    return rows.repartition(tasks, key) if tasks > size // _SMALLEST_SPLIT_BYTES + 1 else rows
 
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def key_set(rows: DataFrame, *key: str) -> DataFrame:
+    """The distinct values of some short key columns, to semi or anti join a large table with."""
+    return broadcast_if_few(rows.select(*key).distinct())

@@ -2,48 +2,63 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.model import Entity
-from tallyhouse.operators.flatten import FlatTables, flatten
+from tallyhouse.operators.flatten import FlatTables, flatten_for_storage
+from tallyhouse.plans.page_store import PageStore
 from tallyhouse.session import run_together
 from tallyhouse.sources.pages import (
     check_pages,
-    last_fetches,
+    large_numbers,
     page_documents,
-    parse_pages,
+    parse_last_fetches,
     unsound_pages,
-    without_sound_bodies,
 )
 from tallyhouse.storage.tables import Table
 from tallyhouse.storage.workspace import staged
 
+log = logging.getLogger(__name__)
+
 
 def extract(pages: DataFrame, entity: Entity, folder: str, strict: bool = False) -> DataFrame:
     """Replaces the entity's flat table in `folder` from each request's last fetch, and returns it.
 
     Unsound pages give no rows and go to `<folder>/quarantine/<entity>`. If `strict`, they also
-    raise `UnsoundPageError`, and the flat table stays as it was.
+    raise `UnsoundPageError`, and the flat table stays as it was. Numbers too large for their
+    column are null, and listed in `<folder>/large_numbers/<entity>`.
     """
     spark = pages.sparkSession
-    fetches = last_fetches(pages.where(F.col("entity") == entity.name))
     quarantine = Table(spark, f"{folder}/quarantine/{entity.name}")
     flat = Table(spark, f"{folder}/{entity.table}")
 
-    with staged(without_sound_bodies(parse_pages(fetches, [entity]))) as parsed:
+    with staged(parse_last_fetches(pages, [entity])) as parsed:
         checks = [
             lambda: quarantine.replace(unsound_pages(parsed)),
+            lambda: report_large_numbers(parsed, f"{folder}/large_numbers/{entity.name}"),
             lambda: check_pages(parsed, strict),
         ]
-        load = [lambda: flat.replace(flatten(page_documents(parsed, entity), entity))]
+        load = [lambda: flat.replace(flatten_for_storage(page_documents(parsed, entity), entity))]
         for actions in [checks, load] if strict else [checks + load]:
             run_together(spark, actions)
-    return flat.read()
+    return flat.read().drop(*entity.details)
+
+
+def report_large_numbers(parsed: DataFrame, path: str) -> DataFrame:
+    """Stores the pages' `large_numbers` at `path`, and warns if there are any."""
+    numbers = Table(parsed.sparkSession, path).replace(large_numbers(parsed))
+    if example := numbers.first():
+        log.warning("Numbers too large, such as %.40s, count as null; see %s", example.number, path)
+    return numbers
 
 
 def stored_flat_tables(spark: SparkSession, folder: str) -> FlatTables:
-    """The flat tables that the extract or sync jobs wrote to `folder`."""
+    """The flat tables that the extract, sync or load jobs wrote to `folder`."""
+    store = PageStore(spark, folder)
+    if store.log.live():
+        return store.tables()
 
     def load(entity: Entity) -> DataFrame:
         return Table(spark, f"{folder}/{entity.table}").read()

@@ -41,10 +41,7 @@ def open_work_orders(tables: FlatTables) -> DataFrame:
 
 
 def closed_sales_amount(tables: FlatTables, measure: str = "ordered_amount") -> DataFrame:
-    """Ordered value of closed orders per day; their `amount`, the value to ship, is always 0.
-
-    The stored sales table has no prices, so this needs tables flattened from documents.
-    """
+    """Ordered value of closed orders per day; their `amount`, the value to ship, is always 0."""
     sales = tables.read(SALES_ORDER, "date", measure, "closed")
     return rounded(daily_sum(filter_closed(sales), measure))
 
@@ -103,6 +100,31 @@ def units_sold_by_item(
     return _by_item(tables, "quantity", categories)
 
 
+DAILY_METRICS = {
+    metric.__name__: metric
+    for metric in (
+        open_sales_amount,
+        open_work_orders,
+        closed_sales_amount,
+        sales_amount_by_department,
+        sales_amount_by_item,
+        units_built,
+        units_built_by_category,
+        units_shipped,
+        units_shipped_by_category,
+        units_sold,
+        units_sold_by_category,
+        units_sold_by_department,
+        units_sold_by_item,
+    )
+}
+
+
+def daily_metric(tables: FlatTables, name: str, account_id: int | None = None) -> DataFrame:
+    """One of the `DAILY_METRICS`, for one account or by default for all that the tables hold."""
+    return DAILY_METRICS[name](tables if account_id is None else tables.of_account(account_id))
+
+
 def category_units(lines: DataFrame, items: DataFrame) -> DataFrame:
     """Unrounded units per day and category.
 

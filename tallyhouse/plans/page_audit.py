@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tallyhouse.functions.amounts import or_zero, sum_or_zero
-from tallyhouse.functions.strict_json import parse_whole
-from tallyhouse.model import ACCOUNT, ANY_JSON, CHAIN, ENTITIES, Entity, record
+from tallyhouse.functions.strict_json import element_fields
+from tallyhouse.model import ACCOUNT, CHAIN, ENTITIES, Entity
 from tallyhouse.operators.joins import stack
 from tallyhouse.session import run_together
 from tallyhouse.sources.chains import check_page_chain
@@ -16,25 +15,14 @@ from tallyhouse.sources.pages import (
     HEADER,
     check_pages,
     is_sound,
-    last_fetches,
     last_page_ids,
+    parse_last_fetches,
     parse_pages,
-    spread_pages,
     unsound_pages,
     without_sound_bodies,
 )
 from tallyhouse.storage.tables import Table
 
-# The JSON type that a value's first character announces; any other begins a number.
-_JSON_TYPES = {
-    "n": "null",
-    "t": "boolean",
-    "f": "boolean",
-    '"': "string",
-    "[": "array",
-    "{": "object",
-}
-
 
 def label_pages(pages: DataFrame, folder: str, strict: bool = False) -> DataFrame:
     """Labels every fetch, and puts the unsound ones with their bodies in `<folder>/quarantine`.
@@ -91,7 +79,7 @@ def account_status(headers: DataFrame) -> DataFrame:
 def document_index(pages: DataFrame) -> DataFrame:
     """Every document on a sound last fetch, with the page and chain position it came from."""
     outlines = F.coalesce(*[_outlines(entity) for entity in ENTITIES])
-    documents = parse_pages(last_fetches(pages)).select(
+    documents = parse_last_fetches(pages).select(
         "page_id", "start", *CHAIN, F.posexplode(outlines).alias("index", "document")
     )
     position = (F.col("start") + F.col("index")).alias("position")
@@ -104,15 +92,11 @@ def field_profile(pages: DataFrame) -> DataFrame:
     It looks at every fetch that is well-formed JSON, since the pages that do not fit the schema
     are the ones that show how the service has drifted.
     """
-    page = parse_whole(F.col("body"), record(data=ArrayType(ANY_JSON)))
-    documents = spread_pages(pages).withColumn("document", F.explode(page["data"]))
-    entries = F.explode(F.col("document").try_cast("map<string,variant>")).alias("field", "value")
-    types = F.create_map(*[F.lit(text) for entry in _JSON_TYPES.items() for text in entry])
-    json_type = F.coalesce(types[F.substring(F.to_json("value"), 1, 1)], F.lit("number"))
+    fields = F.inline(F.flatten(element_fields("body", "data")))
     declared = [f"{entity.name}.{name}" for entity in ENTITIES for name in entity.document.names]
     return (
-        documents.select(ACCOUNT, "entity", entries)
-        .groupBy("entity", "field", json_type.alias("json_type"))
+        pages.select(ACCOUNT, "entity", fields)
+        .groupBy("entity", "field", "json_type")
         .agg(F.count("*").alias("n_documents"), F.count_distinct(ACCOUNT).alias("n_accounts"))
         .withColumn("declared", F.concat_ws(".", "entity", "field").isin(declared))
     )

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.functions.amounts import METRIC_VALUE, sum_or_zero
 from tallyhouse.model import ACCOUNT, ENTITIES, FETCH_ORDER, LINE_ENTITIES, REQUEST, Entity
 from tallyhouse.operators.aggregate import rounded
-from tallyhouse.operators.flatten import FlatTables, flatten
+from tallyhouse.operators.flatten import FlatTables, flatten_for_storage
 from tallyhouse.operators.joins import stack
 from tallyhouse.operators.ordering import range_slices
 from tallyhouse.operators.versions import latest
@@ -25,11 +25,10 @@ from tallyhouse.session import run_together
 from tallyhouse.sources.pages import (
     HEADER,
     is_sound,
+    large_numbers,
     page_documents,
-    parse_pages,
-    pick_pages,
+    parse_picked,
     unsound_pages,
-    without_sound_bodies,
 )
 from tallyhouse.storage.files import write_parquet
 from tallyhouse.storage.tables import CommitLog
@@ -52,8 +51,7 @@ class PageStore:
 
         A newer fetch withdraws the earlier one's rows, even if it is unsound itself.
         """
-        fresh = pick_pages(pages, self._unloaded(pages))
-        with staged(without_sound_bodies(parse_pages(fresh))) as parsed:
+        with staged(self._unloaded(pages)) as fresh, staged(parse_picked(pages, fresh)) as parsed:
             extent = parsed.agg(F.count("*"), F.min("replaces"), F.max("replaces"))
             n_pages, *replaced = extent.first()
             if n_pages or not self.log.live():
@@ -81,6 +79,10 @@ class PageStore:
         """The unsound pages that no later fetch has replaced."""
         return self._current("quarantine")
 
+    def large_numbers(self) -> DataFrame:
+        """The numbers on the loaded pages that are too large for their column, and so null."""
+        return self._current("large_numbers")
+
     def daily_units(self) -> DataFrame:
         """Units built, shipped and sold per account and day."""
         totals = _net(self._stored("unit_changes")).where(F.col("n_lines") > 0)
@@ -107,7 +109,7 @@ class PageStore:
     def _compact(self) -> None:
         """Merges commits when due. The ledger stays whole, as it withdraws older commits' rows."""
         if commits := self.log.to_compact():
-            names = ["quarantine", *(entity.table for entity in ENTITIES)]
+            names = ["quarantine", "large_numbers", *(entity.table for entity in ENTITIES)]
             parts = {name: self._current(name, commits) for name in names}
             parts["ledger"] = self._stored("ledger", commits)
             parts["unit_changes"] = _net(self._stored("unit_changes", commits))
@@ -131,7 +133,7 @@ class PageStore:
         self, parsed: DataFrame, first_replaced: int | None, last_replaced: int | None
     ) -> dict[str, DataFrame]:
         parts = {
-            e.table: flatten(page_documents(parsed, e), e, *e.columns, "page_id") for e in ENTITIES
+            e.table: flatten_for_storage(page_documents(parsed, e), e, "page_id") for e in ENTITIES
         }
         changes = [_unit_changes(parts[entity.table], entity, 1) for entity in LINE_ENTITIES]
         if first_replaced is not None:
@@ -144,6 +146,7 @@ class PageStore:
                 changes.append(_unit_changes(withdrawn, entity, -1))
         parts["unit_changes"] = _net(stack(changes))
         parts["quarantine"] = unsound_pages(parsed)
+        parts["large_numbers"] = large_numbers(parsed)
         parts["ledger"] = parsed.select(*HEADER, "replaces")
         return parts
 

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.model import ACCOUNT, ENTITIES, REQUEST, Entity
-from tallyhouse.operators.flatten import FlatTables, flatten
+from tallyhouse.operators.flatten import FlatTables, flatten_for_storage
 from tallyhouse.operators.joins import match, stack
+from tallyhouse.operators.sizing import key_set
+from tallyhouse.plans.extract import report_large_numbers
 from tallyhouse.plans.feed import write_feed
 from tallyhouse.plans.metrics import LISTED_CATEGORIES
 from tallyhouse.publish.delivery import publish
@@ -20,13 +22,7 @@ from tallyhouse.publish.records import MAX_BODY_BYTES
 from tallyhouse.publish.senders import Sender
 from tallyhouse.session import run_together
 from tallyhouse.sources.chains import check_page_chain
-from tallyhouse.sources.pages import (
-    last_fetches,
-    page_documents,
-    parse_pages,
-    unsound_pages,
-    without_sound_bodies,
-)
+from tallyhouse.sources.pages import page_documents, parse_last_fetches, unsound_pages
 from tallyhouse.storage.tables import Table
 from tallyhouse.storage.workspace import staged
 
@@ -34,16 +30,37 @@ log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class SyncReport:
-    """What a run stored and sent."""
+class SyncedTables:
+    """The flat tables of the accepted accounts, and what was wrong with the pages."""
 
     tables: FlatTables
-    feed: DataFrame
     rejected: DataFrame
     warnings: DataFrame
+    large_numbers: DataFrame
+
+
+@dataclass(frozen=True)
+class SyncReport(SyncedTables):
+    """What a run stored and sent."""
+
+    feed: DataFrame
     n_pushes: int
 
 
+def sync_tables(pages: DataFrame, folder: str) -> SyncedTables:
+    """Writes the five flat tables from each request's last fetch, replacing those in `folder`.
+
+    Numbers from half a pull would look plausible and be wrong, so an account with an unsound
+    last fetch is left out; `<folder>/rejected` has the pages to blame. Empty pages and broken
+    chains only go to `<folder>/warnings`, and numbers too large for their column, which count as
+    null, to `<folder>/large_numbers/all`.
+    """
+    with staged(parse_last_fetches(pages)) as parsed:
+        writes = [partial(write, parsed, folder) for write in (_write_flat_tables, _reject, _warn)]
+        writes.append(partial(report_large_numbers, parsed, f"{folder}/large_numbers/all"))
+        return SyncedTables(*run_together(pages.sparkSession, writes))
+
+
 def sync_dashboard(
     pages: DataFrame,
     folder: str,
@@ -52,34 +69,22 @@ def sync_dashboard(
     max_bytes: int = MAX_BODY_BYTES,
     lanes: int | None = None,
 ) -> SyncReport:
-    """Publishes every account's metrics, replacing the tables of an earlier run in `folder`.
+    """Publishes the metrics of every account that `sync_tables` accepts.
 
-    Numbers from half a pull would look plausible and be wrong, so an account with an unsound
-    last fetch publishes nothing; `<folder>/rejected` has the pages to blame. Empty pages and
-    broken chains only go to `<folder>/warnings`. If a send fails, so does the run, and
-    `Outbox(spark, "<folder>/outbox").push(send)` finishes it.
+    If a send fails, so does the run, and `Outbox(spark, "<folder>/outbox").push(send)` finishes it.
     """
-    spark = pages.sparkSession
-    with staged(without_sound_bodies(parse_pages(last_fetches(pages)))) as parsed:
-
-        def compute() -> tuple[FlatTables, DataFrame]:
-            tables = _write_flat_tables(parsed, folder)
-            return tables, write_feed(tables, f"{folder}/feed", categories)
-
-        (tables, feed), rejected, warnings = run_together(
-            spark,
-            [compute, partial(_reject, parsed, folder), partial(_warn, parsed, folder)],
-        )
+    synced = sync_tables(pages, folder)
+    feed = write_feed(synced.tables, f"{folder}/feed", categories)
     n_pushes = publish(feed, f"{folder}/outbox", send, max_bytes, lanes)
-    return SyncReport(tables, feed, rejected, warnings, n_pushes)
+    return SyncReport(**vars(synced), feed=feed, n_pushes=n_pushes)
 
 
 def _write_flat_tables(parsed: DataFrame, folder: str) -> FlatTables:
     spark = parsed.sparkSession
-    accepted = match(parsed, unsound_pages(parsed).select(ACCOUNT).distinct(), [ACCOUNT], "anti")
+    accepted = match(parsed, key_set(unsound_pages(parsed), ACCOUNT), [ACCOUNT], "anti")
 
     def write(entity: Entity) -> DataFrame:
-        rows = flatten(page_documents(accepted, entity), entity)
+        rows = flatten_for_storage(page_documents(accepted, entity), entity)
         return Table(spark, f"{folder}/{entity.table}").replace(rows)
 
     written = run_together(spark, [partial(write, entity) for entity in ENTITIES])

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.publish.records import decode_bodies
-from tallyhouse.storage.files import SessionFiles, TaskFiles
+from tallyhouse.storage.files import SessionFiles, TaskFiles, shared_path
 
 
 class Push(NamedTuple):
@@ -28,11 +27,11 @@ Sender = Callable[[Push], bool | None]
 _FILE_NAME = r"^(.*?)(?:\.account(-?\d+))?\.json$"
 
 
-@dataclass(frozen=True)
 class FolderSender:
     """Writes each body to a shared folder, named by its id, so a repeated push counts once."""
 
-    folder: str
+    def __init__(self, folder: str):
+        self.folder = shared_path(folder)
 
     def __call__(self, push: Push) -> None:
         account = "" if push.account_id is None else f".account{push.account_id}"

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.model import BUILD, ITEM, SALES_ORDER, SHIPMENT, WORK_ORDER, Entity
 from tallyhouse.operators import flatten
-from tallyhouse.plans.extract import extract
+from tallyhouse.plans.extract import extract, stored_flat_tables
+from tallyhouse.plans.metrics import closed_sales_amount
 from tallyhouse.plans.page_store import PageStore
+from tallyhouse.plans.sync import sync_tables
 from tallyhouse.queries.common import as_doubles
 from tallyhouse.sources.tables import DataFolder
 from tallyhouse.storage.workspace import new_folder
@@ -61,6 +63,15 @@ def extract_resume(spark: SparkSession, data_dir: str, output_dir: str | None =
     return as_doubles(restarted.contents())
 
 
+def synced_closed_sales(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Stores all accounts' flat tables, and sums each one's closed orders per day from them."""
+    folder = output_dir or new_folder(spark, "sync")
+    sync_tables(DataFolder(spark, data_dir).pages(), folder)
+    return as_doubles(closed_sales_amount(stored_flat_tables(spark, folder)))
+
+
 def flatten_builds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build outputs, from the full pull."""
     documents = DataFolder(spark, data_dir).documents(BUILD)

@@ -1,5 +1,5 @@
 SELECT page_id, account_id, entity, archived, start + place - 1 AS position,
-       (d ->> '$.id')::BIGINT AS id, d ->> '$.name' AS name,
+       TRY_CAST(d ->> '$.id' AS BIGINT) AS id, d ->> '$.name' AS name,
        CASE WHEN entity <> 'item' THEN d ->> '$.date' END AS date_text,
        CASE WHEN regexp_matches(date_text, '^[0-9]{4}-[0-9]{2}-[0-9]{2}')
             AND date_text NOT LIKE '0000%'

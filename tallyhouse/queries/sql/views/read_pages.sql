@@ -28,7 +28,7 @@ checked AS (
 SELECT * EXCLUDE (lists),
        CASE WHEN readable THEN j ->> '$.status' END AS status,
        CASE WHEN readable THEN j ->> '$.message' END AS message,
-       CASE WHEN readable THEN (j ->> '$.count')::BIGINT END AS stated_count,
+       CASE WHEN readable THEN TRY_CAST(j ->> '$.count' AS BIGINT) END AS stated_count,
        CASE WHEN readable THEN coalesce(json_array_length(j, '$.data'), 0)::BIGINT END
            AS n_documents,
        status IS NOT DISTINCT FROM 'ok' AS sound,

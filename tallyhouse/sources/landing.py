@@ -19,7 +19,7 @@ from tallyhouse.model import ARCHIVE_STATES, ENTITIES, Entity
 from tallyhouse.session import ship_task_code
 from tallyhouse.sources.pages import parse_pages
 from tallyhouse.sources.tables import with_fetch_identity
-from tallyhouse.storage.files import SessionFiles, TaskFiles
+from tallyhouse.storage.files import TaskFiles, shared_path
 
 PAGE_FILE = "page.json"
 _FOLDER_FORMAT = "%s/account_id=%d/archived=%s/start=%d"
@@ -35,7 +35,7 @@ def land_pages(pages: DataFrame, root: str) -> None:
     ship_task_code()
     folder = F.format_string(_FOLDER_FORMAT, "entity", "account_id", "archived", "start")
     files = pages.select(folder, F.coalesce("body", F.lit("")).cast("binary"))
-    files.foreachPartition(partial(_write, SessionFiles(pages.sparkSession, root).qualified(root)))
+    files.foreachPartition(partial(_write, shared_path(root)))
 
 
 def scan_pages(
@@ -56,10 +56,11 @@ def read_landed_pages(
 ) -> DataFrame:
     """One raw page per landed file, with its `n_bytes`, as input for the extract and sync jobs.
 
-    Folders of other entities and archive states are never opened.
+    `fetched_at` is when the file was written, so a page that lands again is a later fetch. Folders
+    of other entities and archive states are never opened, nor are files unless a body is needed.
     """
     ship_task_code()
-    root = SessionFiles(spark, root).qualified(root)
+    root = shared_path(root)
     tasks = spark.sparkContext.defaultParallelism
 
     def children(folders: DataFrame) -> DataFrame:
@@ -73,14 +74,21 @@ def read_landed_pages(
         F.concat("folder", F.lit("/archived="), "state").alias("folder")
     )
     requests = children(chains).where(F.col("folder").rlike(_FOLDER_PATTERN))
-    files = requests.mapInArrow(partial(_read, root), "folder string, content binary")
+    files = requests.mapInArrow(partial(_date, root), "folder string, fetched_at timestamp_ntz")
+
+    @F.arrow_udf("binary")
+    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        shared = TaskFiles(root)
+        for folders in _few_at_a_time(batches):
+            yield pa.array([shared.read(f"{name}/{PAGE_FILE}") for name in folders], pa.binary())
 
     part = partial(F.regexp_extract, "folder", _FOLDER_PATTERN)
-    pages = files.where(F.col("content").isNotNull()).select(
+    pages = files.dropna().withColumn("content", read("folder")).select(
         part(2).cast("long").alias("account_id"),
         part(1).alias("entity"),
         part(3).alias("archived"),
         part(4).cast("long").alias("start"),
+        "fetched_at",
         F.octet_length("content").cast("long").alias("n_bytes"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
     )
@@ -95,19 +103,19 @@ def _write(root: str, rows: Iterator[Row]) -> None:
 
 def _list(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files = TaskFiles(root)
-    for folders in _few_at_a_time(batches):
+    for folders in _few_at_a_time(batch["folder"] for batch in batches):
         found = [f"{folder}/{name}" for folder in folders for name in files.names(folder)]
         yield pa.record_batch({"folder": pa.array(found, pa.string())})
 
 
-def _read(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _date(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files = TaskFiles(root)
-    for folders in _few_at_a_time(batches):
-        contents = [files.read(f"{folder}/{PAGE_FILE}") for folder in folders]
-        yield pa.record_batch({"folder": folders, "content": pa.array(contents, pa.binary())})
+    for batch in batches:
+        times = [files.modified(f"{folder}/{PAGE_FILE}") for folder in batch["folder"].to_pylist()]
+        yield batch.append_column("fetched_at", pa.array(times, pa.timestamp("us")))
 
 
-def _few_at_a_time(batches: Iterator[pa.RecordBatch]) -> Iterator[list[str]]:
-    for batch in batches:
-        for first in range(0, batch.num_rows, _FILES_PER_BATCH):
-            yield batch["folder"].slice(first, _FILES_PER_BATCH).to_pylist()
+def _few_at_a_time(batches: Iterator[pa.Array]) -> Iterator[list[str]]:
+    for folders in batches:
+        for first in range(0, len(folders), _FILES_PER_BATCH):
+            yield folders.slice(first, _FILES_PER_BATCH).to_pylist()

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -14,7 +13,6 @@ from tallyhouse.functions.amounts import or_zero
 from tallyhouse.functions.binding import once
 from tallyhouse.functions.strict_json import parse_strictly
 from tallyhouse.model import (
-    ANY_JSON,
     ARCHIVE_STATES,
     ENTITIES,
     FETCH_ORDER,
@@ -24,15 +22,13 @@ from tallyhouse.model import (
     Entity,
     record,
 )
-from tallyhouse.operators.sizing import spread_if_small
+from tallyhouse.operators.sizing import are_few, broadcast_if_few
 from tallyhouse.operators.versions import latest
 
 log = logging.getLogger(__name__)
 
 HEADER = (*REQUEST, *FETCH_ORDER, "label", "count", "n_documents")
 CORRUPT_REASON = "the body is not one JSON object that fits the page schema"
-# Bodies compress tenfold, so even this little is worth a task of its own.
-_STORED_BYTES_PER_TASK = 300_000
 
 
 class UnsoundPageError(RuntimeError):
@@ -56,21 +52,7 @@ def last_page_ids(pages: DataFrame) -> DataFrame:
 
 def last_fetches(pages: DataFrame) -> DataFrame:
     """Only the last fetch of each request."""
-    return pick_pages(pages, last_page_ids(pages))
-
-
-def pick_pages(pages: DataFrame, picked: DataFrame) -> DataFrame:
-    """The pages that have a row in `picked`, with that row's columns.
-
-    A hash join on the unique page id spares sorting the bodies, and deals a large account's heavy
-    pages, which tend to be stored side by side, out evenly for parsing.
-    """
-    return pages.join(picked.hint("shuffle_hash"), "page_id")
-
-
-def spread_pages(pages: DataFrame) -> DataFrame:
-    """The pages, shared among the cores for parsing if Spark would give them to too few."""
-    return spread_if_small(pages, "page_id", _STORED_BYTES_PER_TASK)
+    return pages.join(broadcast_if_few(_superseded_ids(pages)), "page_id", "anti")
 
 
 def parse_pages(pages: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
@@ -78,14 +60,40 @@ def parse_pages(pages: DataFrame, entities: Sequence[Entity] = ENTITIES) -> Data
 
     Adds `label`, the first that applies of corrupt, error, empty and ok; the last two are sound.
     Unless the page is corrupt it also gets its `status`, `count`, `message` and `n_documents`.
-    A sound page has its documents in the column named after its entity.
+    A sound page has its documents in the column named after its entity, and in `too_large` the
+    numbers that are null there because their type cannot hold them.
     """
-    chosen = spread_pages(pages.where(F.col("entity").isin([e.name for e in entities])))
+    chosen = pages.where(F.col("entity").isin([e.name for e in entities]))
     readings = [F.when(F.col("entity") == e.name, _reading(e, entities)) for e in entities]
     # Behind a generator, later filters use the parsed value instead of parsing again.
     return chosen.select("*", F.inline(F.array(F.coalesce(*readings))))
 
 
+def parse_last_fetches(pages: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
+    """Each request's last fetch, parsed and `without_sound_bodies`. No sound body is shuffled."""
+    chosen = pages.where(F.col("entity").isin([entity.name for entity in entities]))
+    superseded = _superseded_ids(chosen)
+    if not are_few(superseded):
+        return parse_picked(chosen, last_page_ids(chosen), entities)
+    last = chosen.join(F.broadcast(superseded), "page_id", "anti")
+    return without_sound_bodies(parse_pages(last, entities))
+
+
+def parse_picked(
+    pages: DataFrame, picked: DataFrame, entities: Sequence[Entity] = ENTITIES
+) -> DataFrame:
+    """The same for the pages whose `page_id` has a row in `picked`, with that row's columns.
+
+    A few ids travel to the pages. If there are many, all pages are parsed where they are stored,
+    and only what was read from them takes part in the join.
+    """
+    if are_few(picked):
+        wanted = pages.join(F.broadcast(picked), "page_id")
+        return without_sound_bodies(parse_pages(wanted, entities))
+    parsed = without_sound_bodies(parse_pages(pages, entities))
+    return parsed.join(picked.hint("shuffle_hash"), "page_id")
+
+
 def is_sound() -> Column:
     """True for a parsed page whose documents may be used."""
     return F.col("label").isin("ok", "empty")
@@ -107,16 +115,21 @@ def page_documents(parsed: DataFrame, entity: Entity) -> DataFrame:
     return own.select("account_id", "archived", "page_id", F.inline(entity.name))
 
 
-def unsound_pages(parsed: DataFrame) -> DataFrame:
-    """The pages to quarantine, each with its request, `reason` and body."""
+def unsound_pages(parsed: DataFrame, *more: str) -> DataFrame:
+    """The pages to quarantine, each with its request, `reason`, body and any `more` columns."""
     reason = F.when(F.col("label") == "corrupt", CORRUPT_REASON).otherwise(
         F.coalesce("message", F.lit("the status is not ok"))
     )
     return parsed.where(~is_sound()).select(
-        *REQUEST, *FETCH_ORDER, "label", reason.alias("reason"), "body"
+        *REQUEST, *FETCH_ORDER, "label", reason.alias("reason"), "body", *more
     )
 
 
+def large_numbers(parsed: DataFrame) -> DataFrame:
+    """Each `number` on a sound page that counts as null, with its request and JSON path `field`."""
+    return parsed.select(*REQUEST, "page_id", F.inline("too_large"))
+
+
 def check_pages(parsed: DataFrame, strict: bool = True) -> None:
     """Warns of empty pages. Unsound ones raise `UnsoundPageError` if `strict`, and else warn."""
     example = F.min(F.struct(*REQUEST, "message")).alias("example")
@@ -132,6 +145,10 @@ def check_pages(parsed: DataFrame, strict: bool = True) -> None:
         raise UnsoundPageError("; ".join(failures))
 
 
+def _superseded_ids(pages: DataFrame) -> DataFrame:
+    return pages.select("page_id").join(last_page_ids(pages), "page_id", "anti")
+
+
 def _describe_request(page: Row) -> str:
     return f"account {page.account_id}, {page.entity}, archived={page.archived}, start={page.start}"
 
@@ -139,7 +156,8 @@ def _describe_request(page: Row) -> str:
 def _reading(entity: Entity, entities: Sequence[Entity]) -> Column:
     """The columns that `parse_pages` adds to a page of this entity, as one struct."""
 
-    def describe(page: Column) -> Column:
+    def describe(parsed: Column) -> Column:
+        page = parsed["value"]
         stated = {name: page[name] for name in ("status", "count", "message")}
         accepted = stated["status"].eqNullSafe("ok")
         label = (
@@ -150,18 +168,9 @@ def _reading(entity: Entity, entities: Sequence[Entity]) -> Column:
         )
         n_documents = F.when(page.isNotNull(), or_zero(F.array_size(page["data"])).cast("long"))
         documents = dict.fromkeys((other.name for other in entities), F.lit(None))
-        documents[entity.name] = F.when(accepted, _stored_form(page["data"], entity))
+        documents[entity.name] = F.when(accepted, page["data"])
         columns = {"label": label, **stated, "n_documents": n_documents, **documents}
+        columns["too_large"] = F.when(accepted, parsed["too_large"])
         return F.struct(*[column.alias(name) for name, column in columns.items()])
 
     return once(parse_strictly("body", page_schema(entity)), describe)
-
-
-def _stored_form(documents: Column, entity: Entity) -> Column:
-    """Parsed documents with JSON text in place of variants, as in the stored tables."""
-    loose = [field.name for field in entity.document if field.dataType == ANY_JSON]
-
-    def stored(document: Column) -> Column:
-        return reduce(lambda d, name: d.withField(name, F.to_json(d[name])), loose, document)
-
-    return F.transform(documents, stored) if loose else documents

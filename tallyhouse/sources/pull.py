@@ -33,15 +33,18 @@ from tallyhouse.model import (
     TEXT,
     record,
 )
+from tallyhouse.operators.joins import stack
+from tallyhouse.operators.sizing import are_few
 from tallyhouse.operators.versions import latest
 from tallyhouse.session import ship_task_code
 from tallyhouse.sources.chains import PAGES_PER_BLOCK, PULL_ORDER, chain_progress, expected_chains
 from tallyhouse.sources.pages import page_headers, page_schema, parse_pages, unsound_pages
 from tallyhouse.storage.tables import Table
+from tallyhouse.storage.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
-RESPONSE_COLUMNS = (*REQUEST, "step", "outcome", *FETCH_ORDER, "body")
+RESPONSE_COLUMNS = (*REQUEST, "step", "outcome", *FETCH_ORDER, "body", "error")
 
 
 class Request(NamedTuple):
@@ -63,6 +66,7 @@ class PageSource(Protocol):
         """`RESPONSE_COLUMNS` for each request made; `page_id` is null if nothing came back.
 
         `outcome` is more after a full page, end after any other sound page, and otherwise failed.
+        `error` says why a request could not be made.
         """
 
 
@@ -84,8 +88,8 @@ def pull_pages(accounts: DataFrame, source: PageSource, folder: str) -> Pull:
     made = source.responses(accounts).select(*RESPONSE_COLUMNS)
     responses = Table(spark, f"{folder}/responses").replace(made)
 
-    failed = unsound_pages(parse_pages(responses.where(F.col("outcome") == "failed")))
-    reason = F.when(F.col("page_id").isNull(), "no response").otherwise(F.col("reason"))
+    failed = unsound_pages(parse_pages(responses.where(F.col("outcome") == "failed")), "error")
+    reason = F.coalesce("error", F.when(F.col("page_id").isNull(), "no response"), "reason")
     failures = Table(spark, f"{folder}/failures").replace(
         failed.select(*REQUEST, "page_id", reason.alias("reason"))
     )
@@ -106,8 +110,14 @@ class RecordedSource:
     block_pages: int = PAGES_PER_BLOCK
 
     def responses(self, accounts: DataFrame) -> DataFrame:
-        answers = latest(self.pages, REQUEST, FETCH_ORDER)
-        return self._requests(self._chains_walked(accounts)).join(answers, list(REQUEST), "left")
+        answers = latest(self.pages, REQUEST, FETCH_ORDER).select(*REQUEST, *FETCH_ORDER)
+        requests = self._requests(self._chains_walked(accounts))
+        made = checkpoint(requests.join(answers, list(REQUEST), "left"))
+        # The requests travel to the bodies while they are few; a hash join spares sorting them.
+        asked = F.broadcast(made) if are_few(made) else made.hint("shuffle_hash")
+        answered = self.pages.select("page_id", "body").join(asked, "page_id")
+        responses = stack([answered, made.where(F.col("page_id").isNull())])
+        return responses.withColumn("error", F.lit(None).cast(TEXT))
 
     def _chains_walked(self, accounts: DataFrame) -> DataFrame:
         progress = chain_progress(page_headers(self.pages), self.block_pages)
@@ -155,6 +165,7 @@ _LIVE_RESPONSE = record(
     outcome=TEXT,
     fetched_at=TimestampNTZType(),
     body=TEXT,
+    error=TEXT,
 )
 _PAGE_SCHEMAS = {entity.name: page_schema(entity) for entity in ENTITIES}
 _PYTHON_TYPES = {INTEGER: (int,), NUMBER: (int, float), TEXT: (str,), FLAG: (bool,)}
@@ -165,7 +176,8 @@ class LiveSource:
     """Asks `fetch` for each body, or None if there is no answer, from `lanes` tasks at once.
 
     Each response decides the next request, so an account is walked by one task, which passes
-    pages on as they come. Credentials, retries and pacing belong to `fetch`.
+    pages on as they come. Credentials, retries and pacing belong to `fetch`. If it raises, that
+    request fails with the error's message, and the other accounts go on.
     """
 
     fetch: Fetch
@@ -191,16 +203,23 @@ def _walk(fetch: Fetch, account_id: int) -> Iterator[dict[str, Any]]:
     for entity, state in PULL_ORDER:
         for start in count(FIRST_START, PAGE_SIZE):
             request = Request(account_id, entity, state, start)
-            body = fetch(request)
+            answer = _ask(fetch, request)
             now = datetime.now(timezone.utc).replace(tzinfo=None)
-            outcome = _outcome(body, _PAGE_SCHEMAS[entity])
-            yield {**request._asdict(), "outcome": outcome, "fetched_at": now, "body": body}
+            outcome = _outcome(answer.get("body"), _PAGE_SCHEMAS[entity])
+            yield {**request._asdict(), **answer, "outcome": outcome, "fetched_at": now}
             if outcome == "failed":
                 return
             if outcome == "end":
                 break
 
 
+def _ask(fetch: Fetch, request: Request) -> dict[str, str | None]:
+    try:
+        return {"body": fetch(request)}
+    except Exception as failure:
+        return {"error": f"{type(failure).__name__}: {failure}"}
+
+
 def _outcome(body: str | None, schema: StructType) -> str:
     """Judges a body as `parse_pages` does, for the task that must decide on its next request."""
     try:
@@ -215,8 +234,9 @@ def _outcome(body: str | None, schema: StructType) -> str:
 
 
 def _fits(value: Any, declared: DataType, overridden: bool = False) -> bool:
-    """Whether a value has its declared type. Only text that a repeated key overrides is exempt."""
-    if value is None or declared == ANY_JSON or (overridden and declared == TEXT):
+    """Whether a value has its declared type. Overridden text and numbers are exempt."""
+    exempt = overridden and declared in (TEXT, INTEGER, NUMBER)
+    if value is None or declared == ANY_JSON or exempt:
         return True
     if isinstance(declared, StructType):
         return type(value) is tuple and all(

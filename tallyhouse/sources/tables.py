@@ -64,17 +64,14 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def with_fetch_identity(pages: DataFrame) -> DataFrame:
-    """Fills in `page_id` and `fetched_at` for pages that are the only fetch of their request."""
-    defaults = {
-        "page_id": F.xxhash64(*REQUEST),
-        "fetched_at": F.lit("1970-01-01").cast("timestamp_ntz"),
-    }
-    return pages.withColumns(
-        {
-            name: F.coalesce(name, default) if name in pages.columns else default
-            for name, default in defaults.items()
-        }
-    )
+    """Gives each page without a `page_id` one that depends on its request and `fetched_at`.
+
+    A page without a time counts as older than any other.
+    """
+    fetched_at = F.coalesce("fetched_at", F.lit("1970-01-01").cast("timestamp_ntz"))
+    known = F.col("page_id") if "page_id" in pages.columns else F.lit(None)
+    page_id = F.coalesce(known, F.xxhash64(*REQUEST, fetched_at))
+    return pages.withColumns({"page_id": page_id, "fetched_at": fetched_at})
 
 
 class DataFolder:

@@ -7,12 +7,14 @@ import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from datetime import datetime
 from urllib.parse import quote
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
 _BODY_ROW_GROUP_BYTES = 8 * 2**20
+_SCHEME = re.compile(r"[a-z][a-z0-9]*:/")
 
 
 def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
@@ -25,6 +27,21 @@ def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()
     rows.write.options(**options).parquet(folder, partitionBy=list(partition_by) or None)
 
 
+def shared_path(path: str) -> str:
+    """The path with a scheme, for tasks to use.
+
+    Without one it lies on the active session's default file system. On a cluster that must not be
+    the local one, where each executor would see its own disk; a shared mount needs `file:` stated.
+    """
+    if _SCHEME.match(path):
+        return path
+    spark = SparkSession.active()
+    qualified = SessionFiles(spark, path).qualified(path)
+    if qualified.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"{path} would be on each executor's own disk; give it a scheme")
+    return qualified
+
+
 class SessionFiles:
     """The session's view of any file system that Spark itself can read."""
 
@@ -72,17 +89,20 @@ class TaskFiles:
     """A task's view of a shared folder. Paths are relative to that folder."""
 
     def __init__(self, root: str):
-        if re.match(r"[a-z][a-z0-9]*:/", root):
-            root = quote(re.sub(r"^s3[an]:", "s3:", root), safe=":/@")
-        else:
-            root = posixpath.abspath(root)
-        self._system, self._root = arrow_fs.FileSystem.from_uri(root)
+        if not _SCHEME.match(root):
+            raise ValueError(f"{root} would be on this executor's own disk; see shared_path")
+        uri = quote(re.sub(r"^s3[an]:", "s3:", root), safe=":/@")
+        self._system, self._root = arrow_fs.FileSystem.from_uri(uri)
 
     def names(self, folder: str) -> list[str]:
         """The names in a folder; none if it is absent."""
         selector = arrow_fs.FileSelector(f"{self._root}/{folder}", allow_not_found=True)
         return [entry.base_name for entry in self._system.get_file_info(selector)]
 
+    def modified(self, path: str) -> datetime | None:
+        """When the file was last written, or None if there is no such file."""
+        return self._system.get_file_info(f"{self._root}/{path}").mtime
+
     def read(self, path: str) -> bytes | None:
         """The file's content, or None if there is no such file."""
         try:

@@ -33,6 +33,10 @@ def test_pull_sync_resume_and_sql(spark, run, folder, monkeypatch):
     assert "Sent 1 bodies" in run("resume", folder, "--deliver-to", f"{folder}/delivered")
     assert '"$Units_Sold":42.000000' in next(Path(folder, "delivered").iterdir()).read_text()
     assert "42.0" in run("sql", folder, "SELECT sum(quantity) FROM builds", "--synced")
+    assert "42.0" in run("metric", "units_shipped", folder, "--account", "0")
+    assert "42.0" not in run("metric", "units_shipped", folder, "--account", "1")
+    assert spark.read.parquet(*run("folders", f"{folder}/sales").split()).count() == 2
+    assert run("folders", f"{folder}/sales", "--unused") == ""
 
 
 def test_extract_load_and_query(spark, run, data_dirs, folder):
@@ -45,6 +49,7 @@ def test_extract_load_and_query(spark, run, data_dirs, folder):
     assert written == f"Wrote {n_archived} rows\n"
     assert "Loaded 0" not in run("load", pages, f"{folder}/store")
     assert "Loaded 0" in run("load", pages, f"{folder}/store")
+    assert "true" in run("sql", f"{folder}/store", "SELECT count(*) > 0 FROM sales", "--synced")
     assert "units_built: Units built per day." in run("list")
     run("query", "units_built", data_dir, "--save", f"{folder}/built")
     assert spark.read.parquet(f"{folder}/built").columns == ["date", "value"]

@@ -10,12 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.model import ITEM, SALES_ORDER
-from tallyhouse.operators.flatten import flatten
+from tallyhouse.operators.flatten import flatten, flatten_for_storage
 from tallyhouse.plans.extract import extract, stored_flat_tables
-from tallyhouse.plans.page_audit import label_pages
+from tallyhouse.plans.page_audit import field_profile, label_pages
+from tallyhouse.plans.page_store import PageStore
 from tallyhouse.queries.statements import statement
 from tallyhouse.sources.chains import PULL_ORDER, chain_progress, check_page_chain
-from tallyhouse.sources.landing import land_pages, scan_pages
+from tallyhouse.sources.landing import land_pages, read_landed_pages, scan_pages
 from tallyhouse.sources.pages import (
     UnsoundPageError,
     is_sound,
@@ -54,6 +55,10 @@ LABELS = {
         with_order('"d\\u0061te":"2023-01-01"'),
         with_line('"quantity":1.5e2,"shipped":-0,"unitprice":7.0000001,"item":null'),
         '{"status":"ok","count":1,"damaged":"no","_seal":1,"values":2}',
+        with_line('"unitprice":1000000000000'),
+        with_line('"quantity":-1e400'),
+        with_order('"id":9223372036854775808'),
+        with_order('"department":{"id":1,"id":1,"name":"E"}'),
     ],
     "empty": [body(), body([{}], count=None), '{"status":"ok"}'],
     "error": [REFUSED, "{}", body([{}], status="OK"), body(status=None)],
@@ -98,6 +103,11 @@ LABELS = {
         with_line('"item":""'),
         with_line('"item":{"name":false}'),
         with_line('"item":{"id":1.5}'),
+        with_line('"unitprice":1000000000000,"quantity":"7"'),
+        with_order('"id":1e2'),
+        with_order('"date":{"a":1,"a":2}'),
+        with_order("7:1"),
+        '{"status":"ok","message":"\\1}',
     ],
 }
 CASES = [(text, label) for label, texts in LABELS.items() for text in texts]
@@ -136,6 +146,48 @@ def test_the_live_pulls_python_check_agrees_with_the_parser(spark):
     assert [row for row in verdicts if row.sound == (row.outcome == "failed")] == []
 
 
+def test_a_number_too_large_is_null_and_reported_and_spoils_nothing_else(spark, folder, caplog):
+    wide = '{"quantity":2,"unitprice":1e12,"item":{"name":"7|"}}'
+    lines = '[{"quantity":999999999999.999999},' + wide + "]"
+    department = '{"id":1,"id":[1.5],"name":"|\\"E\\" 7|"}'
+    text = with_order(f'"id":9223372036854775808,"department":{department},"lines":{lines}')
+    flat = extract(frame(spark, "api_pages", [page(1, text)]), SALES_ORDER, folder, strict=True)
+    assert_same_rows(
+        flat.select("name", "quantity", "amount", "department"),
+        [(None, Decimal("999999999999.999999"), None, '|"E" 7|'), ("7|", 2, None, '|"E" 7|')],
+    )
+    assert_same_rows(
+        Table(spark, f"{folder}/large_numbers/salesorder").read().select("field", "number"),
+        [("$.data[0].id", "9223372036854775808"), ("$.data[0].lines[1].unitprice", "1e12")],
+    )
+    assert "Numbers too large" in caplog.text
+
+
+@pytest.mark.parametrize("entity", [ITEM, SALES_ORDER])
+def test_the_careful_parse_gives_the_same_rows_as_the_quick_one(awkward_pages, entity):
+    # An escaped letter in an unknown key sends a page down the careful path.
+    suspect = F.regexp_replace("body", r'^\{"', r'{"\\u0061":0,"')
+    pages = (awkward_pages, awkward_pages.withColumn("body", suspect))
+    documents = [page_documents(parse_pages(rows, [entity]), entity) for rows in pages]
+    assert_same_rows(*[flatten_for_storage(rows, entity) for rows in documents])
+
+
+def test_the_field_profile_takes_repeated_keys_and_huge_numbers(spark):
+    first = '{"data":[{"x":1,"x":2,"y":1e400,"id":"1"},7,{"x":[],"x":null,"y":{},"":true}]}'
+    fetches = [page(1, first), page(2, with_order('"x":0'), account_id=2), page(3, first[:-1])]
+    assert_same_rows(
+        field_profile(frame(spark, "api_pages", fetches)).drop("entity"),
+        [
+            ("x", "number", 2, 2, False),
+            ("x", "null", 1, 1, False),
+            ("y", "number", 1, 1, False),
+            ("y", "object", 1, 1, False),
+            ("id", "string", 1, 1, True),
+            ("", "boolean", 1, 1, False),
+        ],
+    )
+
+
 def test_a_string_that_looks_like_an_object_is_no_department(spark):
     text = body([document(1, lines=[line(1, 1)], department='{"name":"East"}')])
     orders = page_documents(parse_pages(frame(spark, "api_pages", [page(1, text)])), SALES_ORDER)
@@ -229,6 +281,37 @@ def test_a_pull_reports_what_stopped_each_account(spark, folder):
     assert_same_rows(landed.groupBy("account_id").count(), [(1, 4), (2, 1), (3, len(PULL_ORDER))])
 
 
+def test_a_fetch_that_raises_stops_only_its_account(spark, folder):
+    empty = body()
+
+    def fetch(request):
+        if request.account_id == 2:
+            raise ConnectionError("no route")
+        return empty
+
+    pull = pull_pages(spark.range(1, 4).toDF("account_id"), LiveSource(fetch, lanes=1), folder)
+    failures = pull.failures.select("account_id", "reason")
+    assert_same_rows(failures, [(2, "ConnectionError: no route")])
+    assert_same_rows(pull.responses.groupBy("account_id").count(), [(1, 10), (2, 1), (3, 10)])
+
+
+def test_a_request_unanswered_twice_stays_in_quarantine(spark, folder):
+    store = PageStore(spark, f"{folder}/store")
+    for _ in range(2):
+        pull_pages(spark.range(1).toDF("account_id"), LiveSource(lambda request: None), folder)
+        assert store.load(read_pages(spark, f"{folder}/responses")) == 1
+    assert store.quarantine().count() == store.ledger().count() == 1
+
+
+def test_a_page_that_lands_again_replaces_its_rows(spark, folder):
+    store = PageStore(spark, f"{folder}/store")
+    for quantity in (5, 9):
+        text = body([document(1, 1, [line(1, quantity)])])
+        land_pages(frame(spark, "api_pages", [page(1, text)]), f"{folder}/landed")
+        assert store.load(read_landed_pages(spark, f"{folder}/landed", [SALES_ORDER])) == 1
+    assert_same_rows(store.daily_units().select("value"), [(9,)])
+
+
 def test_landed_files_are_exact_and_none_is_overlooked(spark, tmp_path):
     root, text = str(tmp_path / "landing zone 100%"), '{\n "status": "ok", "message": "Café"\n}\n'
     fetches = [page(1, text), page(2, None, start=201), page(3, "<", "item", 1, "yes", -4)]

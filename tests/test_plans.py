@@ -13,7 +13,13 @@ from tallyhouse.operators.versions import latest
 from tallyhouse.plans import backlog, items, metrics
 from tallyhouse.plans.feed import metric_feed
 from tallyhouse.publish.batches import chunk_by_size, wrap_batches
-from tallyhouse.sources.pages import is_sound, page_documents, parse_pages
+from tallyhouse.sources.pages import (
+    is_sound,
+    last_page_ids,
+    page_documents,
+    parse_last_fetches,
+    parse_pages,
+)
 from tallyhouse.sources.tables import DataFolder
 from tests.comparing import assert_same_rows, executed_plan
 
@@ -60,6 +66,17 @@ def test_filters_do_not_parse_a_page_again(data):
     assert executed_plan(filtered).count("from_json") == executed_plan(parsed).count("from_json")
 
 
+@pytest.mark.parametrize("max_keys", [0, sizing.MAX_BROADCAST_KEYS])
+def test_bodies_are_parsed_before_any_shuffle(data, settings, monkeypatch, max_keys):
+    settings(NO_BROADCASTS)
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_KEYS", max_keys)
+    parsed = parse_last_fetches(data.pages())
+    below_parse = re.search(r"from_json.*?FileScan[^\n]*", executed_plan(parsed), re.DOTALL)[0]
+    assert "body:string" in below_parse and "Exchange" not in below_parse
+    assert parsed.where(is_sound() & F.col("body").isNotNull()).isEmpty()
+    assert_same_rows(parsed.select("page_id"), last_page_ids(data.pages()))
+
+
 def test_rankings_are_trimmed_before_their_shuffle(data):
     for ranked in (latest(data.updates(SALES_ORDER)), items.top_items_by_month(data.flat())):
         assert re.search(r"WindowGroupLimit .* Partial", executed_plan(ranked))
@@ -84,7 +101,7 @@ def test_a_hot_key_is_split_when_joined_with_its_own_aggregate(spark, settings):
 
 
 def test_keys_are_broadcast_only_when_counted_to_be_few(spark, monkeypatch):
-    keys = spark.range(3_000_000).select(F.least("id", F.lit(9)).alias("id"))
+    keys = spark.range(3000).select(F.least("id", F.lit(9)).alias("id"))
 
     def hinted():
         return "broadcast" in sizing.key_set(keys, "id")._jdf.queryExecution().analyzed().toString()

@@ -72,7 +72,7 @@ def test_a_feed_survives_the_round_trip_exactly(spark, folder):
     dashboard = FolderSender(f"{folder}/delivered")
     publish(feed, folder, dashboard, max_bytes=5000)
     assert_same_rows(dashboard.received(spark).select(*METRIC_KEY, "value"), feed)
-    bodies = [path.read_bytes() for path in Path(dashboard.folder).iterdir()]
+    bodies = [path.read_bytes() for path in Path(folder, "delivered").iterdir()]
     assert max(map(len, bodies)) <= 5000
     records = [record for text in bodies for record in json.loads(text)["data"]]
     members = [record.get("Item", "total") for record in records]

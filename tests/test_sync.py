@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.aggregate import METRIC_KEY, metric_rows
 from tallyhouse.operators.flatten import FlatTables
 from tallyhouse.operators.joins import stack
-from tallyhouse.plans import metrics
+from tallyhouse.plans import backlog, metrics, quality
 from tallyhouse.plans.extract import stored_flat_tables
-from tallyhouse.plans.quality import unknown_items
+from tallyhouse.plans.items import abc_classes
 from tallyhouse.plans.sql import query_tables
-from tallyhouse.plans.sync import sync_dashboard
+from tallyhouse.plans.sync import sync_dashboard, sync_tables
 from tallyhouse.publish.delivery import DeliveryError, Outbox
 from tallyhouse.publish.senders import FolderSender
 from tallyhouse.sources.landing import land_pages, read_landed_pages
@@ -167,8 +167,9 @@ def test_sync_rejects_warns_and_is_replaced_by_a_rerun(spark, folder, caplog):
     assert "1 account(s) rejected" in caplog.text and "missing_head" in caplog.text
 
     with pytest.raises(ValueError, match="one company"):
-        unknown_items(report.tables)
-    assert_same_rows(unknown_items(report.tables.of_account(3)).select("n_lines"), [(1,)] * 3)
+        quality.unknown_items(report.tables)
+    unknown = quality.unknown_items(report.tables.of_account(3))
+    assert_same_rows(unknown.select("n_lines"), [(1,)] * 3)
 
     dashboard = FolderSender(f"{folder}/second")
     rerun = sync_dashboard(pages.where("account_id = 3"), folder, dashboard, ["PODS"])
@@ -179,6 +180,23 @@ def test_sync_rejects_warns_and_is_replaced_by_a_rerun(spark, folder, caplog):
     assert_same_rows(amounts, [(3, Decimal("214.125"))])
 
 
+def test_stored_tables_serve_the_reports_that_need_prices_and_orders(spark, folder):
+    mistyped = page(99, body([document(6, 2, [line(2, 1, 1, 500)])]), start=201)
+    sync_tables(frame(spark, "api_pages", [*account_pages(1), mistyped]), folder)
+    tables = stored_flat_tables(spark, folder).of_account(1)
+
+    assert_same_rows(metrics.closed_sales_amount(tables), [(day(1), 100)])
+    filled = backlog.fill_rate_by_department(tables).select("department", "n_lines", "n_over")
+    assert_same_rows(filled, [("East", 2, 0), ("Not set", 5, 1), (None, 1, 0)])
+    served = backlog.backlog_allocation(tables).where("allocated > 0")
+    assert_same_rows(served, [(1, day(1), 1, 2, 2, 0), (3, day(1), 1, 1, 1, 0)])
+    classes = abc_classes(tables).select("item_id", "abc_class")
+    assert_same_rows(classes, [(2, "A"), (1, "A"), (99, "B"), (4, "C"), (5, "C"), (3, "C")])
+    assert_same_rows(quality.price_outliers(tables), [(6, 2, 500, 50, 1, 0)])
+    sold = quality.totals_by_archive_state(tables).where("metric = 'Units_Sold'").drop("metric")
+    assert_same_rows(sold, [(day(1), 6, 1, 7), (day(2), 7.5, 0, 7.5)])
+
+
 def test_failed_sync_from_landed_files_is_finished_from_its_outbox(spark, folder):
     land_pages(frame(spark, "api_pages", account_pages(1)), f"{folder}/landed")
     with pytest.raises(DeliveryError):
