@@ -36,6 +36,14 @@ def supersede(
     return stack([untouched, latest(updates, key, version)])
 
 
+def current_versions(
+    stored: DataFrame, key: Sequence[str] = ("id",), version: Sequence[str] = UPDATE_ORDER
+) -> DataFrame:
+    """`supersede` for one table, in which the rows with a null version are the original ones."""
+    versioned = F.col(version[0]).isNotNull()
+    return supersede(stored.where(~versioned), stored.where(versioned), key, version)
+
+
 def apply_updates(documents: DataFrame, updates: DataFrame) -> DataFrame:
     """The documents after each id's latest update has replaced, added or removed it."""
     return not_deleted(supersede(documents, updates)).select(*documents.columns)

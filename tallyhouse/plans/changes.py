@@ -13,7 +13,6 @@ from tallyhouse.operators.joins import stack
 from tallyhouse.operators.ordering import range_slices
 from tallyhouse.operators.versions import as_first_versions
 from tallyhouse.plans.items import monthly_units
-from tallyhouse.plans.rollup import Rollup
 from tallyhouse.storage.tables import KeyedTable, VersionedTable
 
 
@@ -34,23 +33,6 @@ class DocumentTable(VersionedTable):
             self.compact()
 
 
-def refresh_metric(metric: Rollup, updates: DataFrame) -> DataFrame:
-    """Applies updates to a stored metric, and lists the records that must be pushed again."""
-    metric.apply(updates)
-    change = (
-        F.when(~F.col("existed"), "inserted")
-        .when(~F.col("exists"), "removed")
-        .when(~F.col("old").eqNullSafe(F.col("new")), "changed")
-    )
-    changes = metric.summary.last_change("value").select(
-        *metric.summary.key,
-        change.alias("change"),
-        F.col("old").alias("old_value"),
-        F.col("new").alias("new_value"),
-    )
-    return changes.where(F.col("change").isNotNull())
-
-
 def upsert_dashboard(feed: DataFrame, path: str) -> DataFrame:
     """Upserts a feed into the stored dashboard values, and tells each stored key's `state`.
 

@@ -8,27 +8,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.amounts import open_flag, order_backlog
-from tallyhouse.functions.dates import day_key
-from tallyhouse.functions.objects import category_name, department_name
-from tallyhouse.model import CHAIN, FETCH_ORDER, REQUEST, UPDATE_ORDER
-from tallyhouse.operators.aggregate import (
-    OPEN_SCALE,
-    USUAL_SCALE,
-    daily_flag_count,
-    daily_sum_by,
-    rounded,
-)
-from tallyhouse.operators.joins import match
+from tallyhouse.functions.objects import category_name
+from tallyhouse.model import ACCOUNT, CHAIN, FETCH_ORDER, REQUEST
 from tallyhouse.operators.ordering import with_neighbours
 from tallyhouse.operators.sizing import key_set
 from tallyhouse.operators.versions import as_first_versions, latest
 from tallyhouse.sources.chains import chain_progress
 from tallyhouse.sources.pages import HEADER, parse_pages
+from tallyhouse.storage.buckets import IdBuckets
 from tallyhouse.storage.tables import KeyedTable, VersionedTable
-from tallyhouse.storage.workspace import staged
-
-_VERSION_COLUMNS = ("id", *UPDATE_ORDER, "deleted")
 
 
 @dataclass(frozen=True)
@@ -37,10 +25,12 @@ class Rollup:
 
     `digest` reduces input to the rows kept in `facts`. `summarise` turns current facts into
     summary rows, and must give the same rows for a value of `scope` whatever else it is given.
+    The scope is part of both tables' keys, and both have the same `layout`.
     """
 
     facts: VersionedTable
     summary: KeyedTable
+    layout: IdBuckets
     scope: Sequence[str]
     digest: Callable[[DataFrame], DataFrame]
     summarise: Callable[[DataFrame], DataFrame]
@@ -51,59 +41,21 @@ class Rollup:
         self.summary.replace(self.summarise(facts))
 
     def apply(self, updates: DataFrame) -> None:
-        """Restates the part of the summary that the updated keys belong, or belonged, to.
-
-        Replaced facts are kept until the summary is committed, so a stopped call can be repeated.
-        """
-        key = self.facts.key
+        """Restates the updates' scope, reading only its buckets. A stopped call can be repeated."""
         merged = self.facts.merge(self.digest(updates))
-        versions = match(self.facts.all_versions(), key_set(merged, *key), key, "semi")
-        with staged(versions.select(*self.scope).dropna().distinct()) as touched:
-            affected = match(self.facts.read(), touched, self.scope, "semi")
-            self.summary.restate(touched, self.summarise(affected))
+        touched, buckets = key_set(merged, *self.scope), self.layout.touched_by(merged)
+        affected = self.facts.read_within(touched, buckets)
+        self.summary.restate(touched, self.summarise(affected), buckets)
         self.facts.compact()
 
 
-def daily_backlog(spark: SparkSession, folder: str, by_department: bool = False) -> Rollup:
-    """`open_sales_amount`, or else `sales_amount_by_department`, following order updates."""
-    by, scale = (["department"], USUAL_SCALE) if by_department else ([], OPEN_SCALE)
-
-    def digest(orders: DataFrame) -> DataFrame:
-        # An order without lines belongs to no day.
-        day = F.when(F.size("lines") > 0, day_key("date"))
-        return orders.select(
-            *_VERSION_COLUMNS,
-            day.alias("date"),
-            *[department_name(name).alias(name) for name in by],
-            order_backlog("lines", "closed").alias("amount"),
-        )
-
-    return Rollup(
-        VersionedTable(spark, f"{folder}/orders", ["id"], UPDATE_ORDER),
-        KeyedTable(spark, f"{folder}/backlog", ["date", *by]),
-        ["date"],
-        digest,
-        lambda orders: rounded(daily_sum_by(orders, "amount", *by), scale),
-    )
-
-
-def daily_open_work_orders(spark: SparkSession, folder: str) -> Rollup:
-    """`open_work_orders`, following work order updates."""
-    day, is_open = day_key("date").alias("date"), open_flag("closed").alias("is_open")
-    return Rollup(
-        VersionedTable(spark, f"{folder}/work_orders", ["id"], UPDATE_ORDER),
-        KeyedTable(spark, f"{folder}/open_work_orders", ["date"]),
-        ["date"],
-        lambda work_orders: work_orders.select(*_VERSION_COLUMNS, day, is_open),
-        lambda work_orders: daily_flag_count(work_orders, "is_open"),
-    )
-
-
 def pull_progress(spark: SparkSession, folder: str) -> Rollup:
     """`chain_progress`, following raw pages. It starts empty and needs no `load`."""
+    layout = IdBuckets(ACCOUNT, width=1024)
     return Rollup(
-        VersionedTable(spark, f"{folder}/headers", REQUEST, FETCH_ORDER),
-        KeyedTable(spark, f"{folder}/progress", CHAIN),
+        VersionedTable(spark, f"{folder}/headers", REQUEST, FETCH_ORDER, layout),
+        KeyedTable(spark, f"{folder}/progress", CHAIN, layout),
+        layout,
         CHAIN,
         lambda pages: parse_pages(pages).select(*HEADER),
         chain_progress,
@@ -115,10 +67,11 @@ def item_history(spark: SparkSession, folder: str) -> Rollup:
 
     Every version is kept, so an update that arrives late still lands in its place in time.
     """
-    key = ["id", "valid_from"]
+    key, layout = ["id", "valid_from"], IdBuckets("id")
     return Rollup(
-        VersionedTable(spark, f"{folder}/versions", key, ["update_id"]),
-        KeyedTable(spark, f"{folder}/history", key),
+        VersionedTable(spark, f"{folder}/versions", key, ["update_id"], layout),
+        KeyedTable(spark, f"{folder}/history", key, layout),
+        layout,
         ["id"],
         _item_versions,
         _validity_periods,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.amounts import or_zero, order_backlog
 from tallyhouse.model import ITEM, SALES_ORDER, WORK_ORDER
 from tallyhouse.plans import backlog, changes, rollup, work_orders
+from tallyhouse.plans.daily_totals import daily_backlog
 from tallyhouse.plans.feed import metric_feed
 from tallyhouse.queries.common import as_doubles
 from tallyhouse.sources.tables import DataFolder
@@ -50,9 +51,10 @@ def incremental_backlog_refresh(
 ) -> DataFrame:
     """The department backlog records that the updates insert, remove or change."""
     data, folder = DataFolder(spark, data_dir), output_dir or new_folder(spark, "refresh")
-    metric = rollup.daily_backlog(spark, folder, by_department=True)
+    metric = daily_backlog(spark, folder, by_department=True)
     metric.load(data.documents(SALES_ORDER))
-    return as_doubles(changes.refresh_metric(metric, data.updates(SALES_ORDER)))
+    metric.apply(data.updates(SALES_ORDER))
+    return as_doubles(metric.last_changes())
 
 
 def item_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -48,6 +48,7 @@ class SessionFiles:
     def __init__(self, spark: SparkSession, root: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._touched: set[str] = set()
 
     def qualified(self, path: str) -> str:
         """The path with its scheme, so that it means the same place on every machine."""
@@ -70,6 +71,13 @@ class SessionFiles:
     def touch(self, path: str) -> None:
         """Creates an empty file, and fails if there is one already."""
         self._system.create(self._path(path), False).close()
+        self._touched.add(path)
+
+    def remove_if_touched(self, path: str) -> None:
+        """Removes a file that this very object made with `touch`, and leaves any other alone."""
+        if path in self._touched:
+            self._touched.remove(path)
+            self._system.delete(self._path(path), False)
 
     def move(self, source: str, target: str) -> None:
         if not self._system.rename(self._path(source), self._path(target)):

@@ -2,7 +2,7 @@
 
 Spark's overwrite mode deletes the old data before the new is ready. Here every write goes to a
 new subfolder and counts only once its marker exists, so a stopped job leaves the table as it was
-and a DataFrame that was read earlier stays valid. Nothing is deleted; `CommitLog.unused` lists
+and a DataFrame that was read earlier stays valid. No data is deleted; `CommitLog.unused` lists
 what a retention job may remove. A table has one writer at a time.
 """
 
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.joins import match, stack
-from tallyhouse.operators.versions import latest, not_deleted, supersede
+from tallyhouse.operators.versions import current_versions, latest, not_deleted
+from tallyhouse.storage.buckets import IdBuckets
 from tallyhouse.storage.files import SessionFiles, write_parquet
 
 MAX_LIVE_COMMITS = 24
@@ -29,6 +30,8 @@ class CommitLog:
     """The finished writes to a folder.
 
     A commit is named `<number>-<first>-<random>`, and stands in for the commits from `first` on.
+    A log removes the markers that it made itself once they are replaced, so that a long-running
+    stream always has only a few to list.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -75,27 +78,39 @@ class CommitLog:
         first = _first(replacing[0]) if replacing else number
         name = f"{number:010d}-{first:010d}-{uuid.uuid4().hex[:12]}"
         yield f"{self._path}/{name}"
-        self._files.touch(f"{self._path}/{_MARKERS}/{name}")
+        self._files.touch(self._marker(name))
+        for replaced in replacing:
+            self._files.remove_if_touched(self._marker(replaced))
 
+    def _marker(self, commit: str) -> str:
+        return f"{self._path}/{_MARKERS}/{posixpath.basename(commit)}"
 
-class Table:
-    """A table that is replaced or appended to as a whole."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
+class Table:
+    """A table that is replaced or appended to as a whole, optionally with a `layout` by id."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str | None = None,
+        layout: IdBuckets | None = None,
+    ):
         self.path = path
         self.log = CommitLog(spark, path)
         self._spark = spark
         self._schema = schema
+        self._layout = layout
 
     def exists(self) -> bool:
         return bool(self.log.live())
 
-    def read(self) -> DataFrame:
-        """The table as it is now; later writes do not change the result."""
+    def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
+        """The table, or some `buckets` of its layout; later writes do not change the result."""
         folders = self.log.live()
         if not folders:
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        return self._read(folders)
+        return self._read(folders, buckets)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Makes `rows` the table's content, and returns them as stored."""
@@ -114,13 +129,18 @@ class Table:
         self, rows: DataFrame, replacing: Sequence[str] = (), partition_by: Sequence[str] = ()
     ) -> DataFrame:
         with self.log.commit(replacing) as folder:
-            write_parquet(rows, folder, partition_by)
+            if self._layout:
+                self._layout.write(rows, folder)
+            else:
+                write_parquet(rows, folder, partition_by)
         self._schema = rows.schema
         return self._read([folder])
 
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        reader = self._spark.read
-        return (reader.schema(self._schema) if self._schema else reader).parquet(*folders)
+    def _read(self, folders: Sequence[str], buckets: Sequence[int] | None = None) -> DataFrame:
+        reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
+        if self._layout:
+            return self._layout.read(reader, folders, buckets)
+        return reader.parquet(*folders)
 
 
 class VersionedTable:
@@ -130,10 +150,17 @@ class VersionedTable:
     however large the table is, and neither the order of batches nor their repetition matters.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], version: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        version: Sequence[str],
+        layout: IdBuckets | None = None,
+    ):
         self.key = tuple(key)
         self._version = tuple(version)
-        self._table = Table(spark, path)
+        self._table = Table(spark, path, layout=layout)
         self.log = self._table.log
 
     def exists(self) -> bool:
@@ -149,11 +176,12 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return not_deleted(self._winners(self.all_versions()))
+        return not_deleted(self._winners(self._table.read()))
 
-    def all_versions(self) -> DataFrame:
-        """Every stored row, including those replaced since the last compaction."""
-        return self._table.read()
+    def read_within(self, scope: DataFrame, buckets: Sequence[int] | None = None) -> DataFrame:
+        """The current rows for the values of key columns in `scope`, which lie in `buckets`."""
+        stored = match(self._table.read(buckets), scope, scope.columns, "semi")
+        return not_deleted(self._winners(stored))
 
     def compact(self) -> None:
         """Merges commits and drops their replaced rows when due, to keep reads short.
@@ -163,8 +191,7 @@ class VersionedTable:
         self._table.compact(self._winners)
 
     def _winners(self, stored: DataFrame) -> DataFrame:
-        versioned = F.col(self._version[0]).isNotNull()
-        return supersede(stored.where(~versioned), stored.where(versioned), self.key, self._version)
+        return current_versions(stored, self.key, self._version)
 
 
 class KeyedTable:
@@ -172,9 +199,11 @@ class KeyedTable:
 
     _VERSION = ("_commit", "_present")
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], layout: IdBuckets | None = None
+    ):
         self.key = tuple(key)
-        self._table = Table(spark, path)
+        self._table = Table(spark, path, layout=layout)
         self.log = self._table.log
 
     def exists(self) -> bool:
@@ -192,12 +221,14 @@ class KeyedTable:
         """Adds or overwrites the rows' keys, leaving all others, and returns the rows as stored."""
         return self._commit(_marked(rows, present=True)).drop(*self._VERSION)
 
-    def restate(self, scope: DataFrame, rows: DataFrame) -> None:
-        """Makes `rows` the only rows within `scope`, which lists values of some key columns."""
+    def restate(
+        self, scope: DataFrame, rows: DataFrame, buckets: Sequence[int] | None = None
+    ) -> None:
+        """Makes `rows` the only rows for the key values in `scope`, which lie in `buckets`."""
         changes = [_marked(rows, present=True)]
         if self.exists():
-            whole_keys = set(scope.columns) == set(self.key)
-            former = scope if whole_keys else match(self.read(), scope, scope.columns, "semi")
+            stored = match(self._table.read(buckets), scope, scope.columns, "semi")
+            former = self._winners(stored).where("_present")
             changes.append(_marked(former.select(*self.key), present=False))
         self._commit(stack(changes))
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_key
-from tallyhouse.plans.rollup import Rollup, daily_backlog, daily_open_work_orders
+from tallyhouse.plans.daily_totals import DailyTotals, daily_backlog, daily_open_work_orders
 from tallyhouse.streaming.job import StreamJob
 from tallyhouse.streaming.totals import StoredTotals, first_seen
 
@@ -46,7 +46,7 @@ def restated_days(updates: DataFrame, folder: str, backdated_after_days: int = 7
     return StreamJob(first_seen(lags), folder, add, totals.read)
 
 
-def _follow(metric: Rollup, pull: DataFrame, updates: DataFrame, folder: str) -> StreamJob:
-    if not metric.summary.exists():
+def _follow(metric: DailyTotals, pull: DataFrame, updates: DataFrame, folder: str) -> StreamJob:
+    if not metric.exists():
         metric.load(pull)
-    return StreamJob(updates, folder, lambda batch, _: metric.apply(batch), metric.summary.read)
+    return StreamJob(updates, folder, lambda batch, _: metric.apply(batch), metric.read)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.model import ITEM, SALES_ORDER
 from tallyhouse.plans import rollup
-from tallyhouse.plans.changes import DocumentTable, refresh_metric, upsert_dashboard
+from tallyhouse.plans.changes import DocumentTable, upsert_dashboard
+from tallyhouse.plans.daily_totals import daily_backlog
 from tallyhouse.plans.page_store import PageStore
 from tallyhouse.plans.quality import screen_documents
 from tallyhouse.queries.statements import statement
@@ -116,18 +117,60 @@ def test_a_stopped_dashboard_upsert_can_be_repeated(spark, folder):
     assert upsert(second) == {**states, 2: (5, "unchanged"), 4: (4, "unchanged")}
 
 
-def test_a_refresh_restates_only_touched_days_and_survives_a_stop(spark, folder):
-    metric = rollup.daily_backlog(spark, folder)
+def test_a_log_prunes_its_own_replaced_markers_and_no_others(spark, folder):
+    Table(spark, folder).replace(spark.range(1))
+    table = Table(spark, folder)
+    for n_rows in (2, 3, 4):
+        table.replace(spark.range(n_rows))
+    assert [name.name[:10] for name in sorted(Path(folder).glob("_commits/0*"))] == [
+        "0000000000",
+        "0000000003",
+    ]
+    assert Table(spark, folder).read().count() == 4
+
+
+def test_a_refresh_restates_only_touched_days_and_survives_a_stop(spark, folder, eager_compaction):
+    metric = daily_backlog(spark, folder)
     metric.load(frame(spark, "salesorder_docs", [document(n, n, [line(1, n)]) for n in (1, 2, 3)]))
     moved = frame(spark, "salesorder_updates", [update(1, 0, document(1, 2, [line(1, 10)]))])
     with stop_before_commit("/backlog/"), pytest.raises(Stopped):
         metric.apply(moved)
 
-    changes = refresh_metric(rollup.daily_backlog(spark, folder), moved)
-    assert_same_rows(changes, [(day(1), "removed", 1, None), (day(2), "changed", 2, 12)])
-    assert_same_rows(metric.summary.read(), [(day(2), 12), (day(3), 3)])
-    untouched = metric.summary.last_change("value").where("NOT written")
-    assert_same_rows(untouched.select("date"), [(day(3),)])
+    daily_backlog(spark, folder).apply(moved)
+    changes = [(day(1), "removed", 1, None), (day(2), "changed", 2, 12)]
+    assert_same_rows(metric.last_changes(), changes)
+    written = spark.read.parquet(f"{metric.log.live()[-1]}/days")
+    assert_same_rows(written.select("date"), [(day(1),), (day(2),)])
+
+    metric.apply(moved)
+    assert metric.last_changes().isEmpty() and len(metric.log.live()) == 2
+    assert_same_rows(metric.read(), [(day(2), 12), (day(3), 3)])
+
+
+def ruin_all_buckets_but_one(folder):
+    """Deliberately corrupts 19 of 20 buckets, so that a job fails if it opens one of them."""
+    others = [path for path in Path(folder).rglob("id_bucket=*") if path.name != "id_bucket=7"]
+    assert len({path.name for path in others}) == 19
+    for file in (file for path in others for file in path.glob("*.parquet")):
+        file.write_bytes(b"ruined for the test")
+
+
+def test_one_changed_order_reads_one_bucket(spark, folder):
+    metric = daily_backlog(spark, folder)
+    orders = [document(n << 16, 1, [line(1, 1)]) for n in range(20)]
+    metric.load(frame(spark, "salesorder_docs", orders))
+    ruin_all_buckets_but_one(folder)
+    metric.apply(frame(spark, "salesorder_updates", [deletion(1, 0, 7 << 16)]))
+    assert_same_rows(metric.read(), [(day(1), 19)])
+
+
+def test_one_changed_item_reads_one_bucket(spark, folder):
+    history = rollup.item_history(spark, folder)
+    history.load(frame(spark, "item_docs", [item(n << 16, "old") for n in range(20)]))
+    ruin_all_buckets_but_one(folder)
+    history.apply(frame(spark, "item_updates", [update(1, 0, item(7 << 16, "new"))]))
+    written = spark.read.parquet(history.summary.log.live()[-1]).where("_present")
+    assert_same_rows(written.select("name"), [("old",), ("new",)])
 
 
 def test_item_history_is_the_same_in_any_order_of_loading(spark, data_dirs, folder):
