@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import times
 from tallyhouse.model import account_key
+from tallyhouse.operators.sizing import key_set
 
 
 def catalog_copies(items: DataFrame, *columns: str) -> DataFrame:
@@ -43,6 +44,12 @@ def join_listed_items(facts: DataFrame, items: DataFrame, categories: Sequence[s
     return facts.join(listed, [*account_key(facts), "id"])
 
 
+def only_listed_items(facts: DataFrame, items: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """Drops the facts of all other items, where they are read while the listed ones are few."""
+    key = [*account_key(facts), "id"]
+    return facts.join(key_set(filter_categories(items, categories), *key), key, "semi")
+
+
 def per_copy(measure: str) -> Column:
     """A measure of a joined fact, counted once for each catalog row that it matched."""
     return times(F.col(measure), F.col("copies"))

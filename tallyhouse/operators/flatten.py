@@ -1,7 +1,7 @@
 """Nested documents to flat tables.
 
-Spark reads every field of a list that is exploded whole. These operators therefore take the
-wanted columns and unnest only the fields behind them, which lets the Parquet scan skip the rest.
+Spark reads every field of a list that is exploded whole. These operators therefore explode one
+field and look up the others by position, which lets the Parquet scan skip all that a query ignores.
 """
 
 from __future__ import annotations
@@ -144,8 +144,11 @@ def _unnest(documents: DataFrame, lines: str, names: Sequence[str], outer: bool)
     if "date" in header:
         # Behind a generator, a filter on the day uses the parsed value instead of parsing again.
         per_document = per_document.withColumn("date", F.explode(F.array("date")))
-    inline = F.inline_outer if outer else F.inline
-    return per_document.select(*header, inline(F.arrays_zip(*fields)))
+    leading = "quantity" if "quantity" in fields else fields[0]
+    posexplode = F.posexplode_outer if outer else F.posexplode
+    per_line = per_document.select("*", posexplode(leading).alias("_line", "_leading"))
+    values = {name: F.get(name, "_line") for name in fields} | {leading: F.col("_leading")}
+    return per_line.select(*header, *[value.alias(name) for name, value in values.items()])
 
 
 def _inputs_of(name: str) -> tuple[str, ...]:

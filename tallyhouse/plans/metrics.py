@@ -22,7 +22,12 @@ from tallyhouse.operators.aggregate import (
     filter_closed,
     rounded,
 )
-from tallyhouse.operators.catalog import join_category, join_listed_items, per_copy
+from tallyhouse.operators.catalog import (
+    join_category,
+    join_listed_items,
+    only_listed_items,
+    per_copy,
+)
 from tallyhouse.operators.flatten import FlatTables
 
 # The categories whose items get a series of their own, unless the caller names others.
@@ -149,7 +154,8 @@ def _by_department(tables: FlatTables, measure: str) -> DataFrame:
 
 def _by_item(tables: FlatTables, measure: str, categories: Sequence[str]) -> DataFrame:
     """Groups by the name on the line: items sharing a name merge, and a renamed item splits."""
-    sales = tables.read(SALES_ORDER, "date", "id", "name", measure)
+    items, lines = tables.read(ITEM), tables.read(SALES_ORDER, "date", "id", "name", measure)
+    sales = only_listed_items(lines, items, categories)
     per_item = daily_sum_by(sales.withColumnRenamed("name", "item"), measure, "id", "item")
-    listed = join_listed_items(per_item, tables.read(ITEM), categories)
+    listed = join_listed_items(per_item, items, categories)
     return rounded(daily_sum_by(listed, per_copy("value"), "item"))

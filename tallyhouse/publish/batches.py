@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.amounts import sum_or_zero
 from tallyhouse.model import account_key
 from tallyhouse.operators.joins import match
-from tallyhouse.operators.ordering import number_rows
+from tallyhouse.operators.ordering import number_rows, running_totals
 from tallyhouse.publish.records import BODY_END, BODY_START, MAX_BODY_BYTES
 
 FEED_ORDER = ("metric", "dimension", "date", "member")
@@ -114,17 +114,43 @@ def chunk_length_search(
 ) -> DataFrame:
     """The attempts, with ever lower target sizes, up to the first whose equal chunks all fit.
 
-    All candidate lengths are measured in one pass over the record sizes; no body is built.
+    A chunk's size is the difference of a running byte total at its two ends. So all candidate
+    lengths are measured from the records at chunk boundaries, and no body is built.
     """
-    numbered = number_rows(records.select(*FEED_ORDER, "n_bytes"), FEED_ORDER)
-    n_records, size = _measure(numbered)
+    return _search(_laid_end_to_end(records.select(*FEED_ORDER, "n_bytes")), max_bytes, step_bytes)
+
+
+def chunk_to_fit(
+    records: DataFrame, max_bytes: int = MAX_BODY_BYTES, step_bytes: int = SEARCH_STEP_BYTES
+) -> DataFrame:
+    """`chunk_by_count` with the length of the last attempt of `chunk_length_search`."""
+    laid_out = _laid_end_to_end(records)
+    last = _search(laid_out, max_bytes, step_bytes).agg(F.max_by("chunk_length", "attempt"))
+    numbered = laid_out.select(*records.columns, (F.col("n_so_far") - 1).alias("position"))
+    return numbered.withColumn("batch_id", F.expr(f"position div {last.first()[0] or 1}"))
+
+
+def _laid_end_to_end(records: DataFrame) -> DataFrame:
+    measures = {"n_so_far": F.lit(1), "bytes_so_far": F.col("n_bytes") + 1}
+    return running_totals(records, FEED_ORDER, measures)
+
+
+def _search(laid_out: DataFrame, max_bytes: int, step_bytes: int) -> DataFrame:
+    n_records, size = _measure(laid_out)
     targets = range(max_bytes, 0, -step_bytes)
     lengths = [_even_length(n_records, size, target) for target in targets]
 
+    n_so_far, bytes_so_far = F.col("n_so_far"), F.col("bytes_so_far")
+    is_last = n_so_far == n_records
+    ended = F.filter(_longs(sorted(set(lengths))), lambda n: is_last | (n_so_far % n == 0))
+    # A boundary adds its total to the chunk that it ends, and takes it from the next one.
+    sides = F.when(is_last, F.lit([0])).otherwise(F.lit([0, 1]))
+    signed = F.when(F.col("is_next") == 1, -bytes_so_far).otherwise(bytes_so_far)
     chunks = (
-        numbered.withColumn("chunk_length", F.explode(_longs(sorted(set(lengths)))))
-        .groupBy("chunk_length", F.expr("position div chunk_length"))
-        .agg((F.sum(F.col("n_bytes") + 1) + _ENVELOPE_BYTES).alias("body_bytes"))
+        laid_out.withColumn("chunk_length", F.explode(ended))
+        .withColumn("is_next", F.explode(sides))
+        .groupBy("chunk_length", F.expr("(n_so_far - 1) div chunk_length + is_next"))
+        .agg((F.sum(signed) + _ENVELOPE_BYTES).alias("body_bytes"))
     )
     trials = chunks.groupBy("chunk_length").agg(
         F.count("*").alias("n_chunks"), F.max("body_bytes").alias("max_body_bytes")

@@ -37,6 +37,14 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def tune(spark: SparkSession) -> SparkSession:
+    """Gives a running session those `SETTINGS` that can still change and that it has not set."""
+    for name, value in SETTINGS.items():
+        if spark.conf.isModifiable(name) and spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Runs independent Spark actions at once, so that one's last tasks do not idle the cluster.
 

@@ -1,4 +1,7 @@
-"""The Parquet tables that hold raw pages, a company's full pull, and its later updates."""
+"""The Parquet tables that hold raw pages, a company's full pull, and its later updates.
+
+Opening them also tunes the caller's session, so that hot join keys are split there too.
+"""
 
 from __future__ import annotations
 
@@ -22,6 +25,7 @@ from tallyhouse.model import (
 )
 from tallyhouse.operators.flatten import FlatTables
 from tallyhouse.operators.versions import apply_updates
+from tallyhouse.session import tune
 from tallyhouse.storage.tables import Table
 
 PAGES_SCHEMA = record(
@@ -57,7 +61,7 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
 
     An unanswered request becomes a page without a body, so its account is not published.
     """
-    pulled = Table(spark, path, PAGES_SCHEMA)
+    pulled = Table(tune(spark), path, PAGES_SCHEMA)
     if not pulled.exists():
         return spark.read.schema(PAGES_SCHEMA).parquet(path)
     return with_fetch_identity(pulled.read())
@@ -78,7 +82,7 @@ class DataFolder:
     """A folder with `api_pages`, `<entity>_docs` and `<entity>_updates`, each as `.parquet`."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
+        self._spark = tune(spark)
         self._path = path
 
     def pages(self) -> DataFrame:

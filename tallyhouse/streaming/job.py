@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -12,6 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+# Some jobs remember every document they have seen, so their state must live on disk, and a batch
+# must upload only what it changed. These apply unless the session has made its own choice.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 _STARTING = threading.Lock()
 
 
@@ -39,17 +47,24 @@ class StreamJob:
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self.on_batch)
         )
-        with _shuffle_partitions(self.rows.sparkSession, partitions):
+        spark = self.rows.sparkSession
+        settings = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
+        with _overridden(spark, settings | ({_PARTITIONS: str(partitions)} if partitions else {})):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
 
 @contextmanager
-def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Overrides the setting for the moment in which a starting stream copies the session."""
+def _overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Changes settings for the moment in which a starting stream copies the session."""
     with _STARTING:
-        usual = spark.conf.get(_PARTITIONS)
-        spark.conf.set(_PARTITIONS, partitions or usual)
+        usual = {name: spark.conf.get(name, None) for name in settings}
         try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
             yield
         finally:
-            spark.conf.set(_PARTITIONS, usual)
+            for name, value in usual.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

@@ -12,7 +12,9 @@ from tallyhouse.operators.joins import match
 from tallyhouse.operators.versions import latest
 from tallyhouse.plans import backlog, items, metrics
 from tallyhouse.plans.feed import metric_feed
-from tallyhouse.publish.batches import chunk_by_size, wrap_batches
+from tallyhouse.plans.sql import TABLE_PROFILE, query_tables
+from tallyhouse.publish.batches import chunk_by_size, chunk_length_search, wrap_batches
+from tallyhouse.publish.records import encode_records
 from tallyhouse.sources.pages import (
     is_sound,
     last_page_ids,
@@ -45,6 +47,30 @@ def test_scans_skip_the_line_fields_that_a_query_does_not_use(data):
     assert not any("item" in schema for schema in scanned(history))
 
 
+def test_sql_reads_only_the_line_fields_that_its_statement_uses(spark, data):
+    schemas = " ".join(scanned(query_tables(spark, data.flat(), TABLE_PROFILE)))
+    assert "quantity" in schemas and not re.search("name|shipped|unitprice|department", schemas)
+
+
+def test_unlisted_items_are_dropped_before_lines_are_shuffled(data):
+    above_scan = executed_plan(metrics.units_sold_by_item(data.flat())).split("salesorder_docs")[0]
+    assert "LeftSemi" in above_scan.rpartition("Exchange hashpartitioning")[2]
+
+
+def test_the_length_search_explodes_only_chunk_boundaries(data):
+    plan = executed_plan(chunk_length_search(encode_records(metric_feed(data.flat())), 9000, 900))
+    assert re.search(r"Generate explode\(filter\(.*\[chunk_length", plan)
+
+
+def test_a_callers_session_is_tuned_but_keeps_its_own_choices(spark):
+    own = spark.newSession()
+    own.conf.unset("spark.sql.adaptive.forceOptimizeSkewedJoin")
+    own.conf.set("spark.sql.parquet.columnarReaderBatchSize", "77")
+    DataFolder(own, "anywhere")
+    assert own.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+    assert own.conf.get("spark.sql.parquet.columnarReaderBatchSize") == "77"
+
+
 def test_the_feed_shares_scans_among_its_series_and_stays_in_the_jvm(data):
     plan = executed_plan(metric_feed(data.flat()))
     scans = Counter(re.findall(r"FileScan .*/(\w+)_docs", plan))

@@ -67,13 +67,16 @@ def test_replay_delivers_every_row_once_in_three_batches(spark, folder):
     assert sorted(sum(batches.values(), [])) == list(range(60))
 
 
-def test_state_is_sized_without_changing_the_session(spark, tmp_path, folder):
+def test_state_is_sized_and_kept_on_disk_without_changing_the_session(spark, tmp_path, folder):
     inbox = Inbox(spark, tmp_path, "salesorder_updates")
     inbox.add(deletion(1, 0, 1))
     query = updates.restated_days(inbox.stream, folder).start(partitions=2, availableNow=True)
     query.awaitTermination()
     assert query.lastProgress.stateOperators[0].numShufflePartitions == 2
+    assert "rocksdbSstFileSize" in query.lastProgress.stateOperators[0].customMetrics
+    assert list(tmp_path.rglob("*.changelog"))
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
 def test_a_repeated_batch_of_shipments_adds_nothing(spark, tmp_path, folder):
