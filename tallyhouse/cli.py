@@ -16,7 +16,7 @@ from tallyhouse.plans.metrics import DAILY_METRICS, LISTED_CATEGORIES, daily_met
 from tallyhouse.plans.page_store import PageStore
 from tallyhouse.plans.sql import query_tables
 from tallyhouse.plans.sync import sync_dashboard
-from tallyhouse.publish.delivery import Outbox
+from tallyhouse.publish.delivery import LANES, Outbox
 from tallyhouse.publish.records import MAX_BODY_BYTES
 from tallyhouse.publish.senders import FolderSender, Sender
 from tallyhouse.queries.registry import all_queries
@@ -152,7 +152,7 @@ def _parser() -> argparse.ArgumentParser:
         target.add_argument("--sender", metavar="MODULE:FUNCTION", help="called with each body")
         target.add_argument("--deliver-to", metavar="FOLDER", help="write the bodies here instead")
         job.add_argument("--max-bytes", type=int, default=MAX_BODY_BYTES, help="largest body")
-        job.add_argument("--lanes", type=int, help="most pushes under way at once")
+        job.add_argument("--lanes", type=int, default=LANES, help="most pushes under way at once")
     sync.add_argument("--category", action="append", help="gets a series per item; repeatable")
     extract_one.add_argument("--entity", required=True, choices=_ENTITIES)
     extract_one.add_argument(

@@ -17,7 +17,7 @@ from tallyhouse.operators.sizing import key_set
 from tallyhouse.plans.extract import report_large_numbers
 from tallyhouse.plans.feed import write_feed
 from tallyhouse.plans.metrics import LISTED_CATEGORIES
-from tallyhouse.publish.delivery import publish
+from tallyhouse.publish.delivery import LANES, publish
 from tallyhouse.publish.records import MAX_BODY_BYTES
 from tallyhouse.publish.senders import Sender
 from tallyhouse.session import run_together
@@ -67,7 +67,7 @@ def sync_dashboard(
     send: Sender,
     categories: Sequence[str] = LISTED_CATEGORIES,
     max_bytes: int = MAX_BODY_BYTES,
-    lanes: int | None = None,
+    lanes: int = LANES,
 ) -> SyncReport:
     """Publishes the metrics of every account that `sync_tables` accepts.
 

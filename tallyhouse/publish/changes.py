@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.amounts import or_zero
 from tallyhouse.model import account_key
 from tallyhouse.operators.aggregate import METRIC_KEY
-from tallyhouse.publish.delivery import publish
+from tallyhouse.publish.delivery import LANES, publish
 from tallyhouse.publish.records import MAX_BODY_BYTES
 from tallyhouse.publish.senders import Sender
 from tallyhouse.storage.tables import Table
@@ -20,7 +20,7 @@ def publish_changes(
     folder: str,
     send: Sender,
     max_bytes: int = MAX_BODY_BYTES,
-    lanes: int | None = None,
+    lanes: int = LANES,
 ) -> int:
     """Sends the records that are new or changed since the last call, and returns the bodies sent.
 

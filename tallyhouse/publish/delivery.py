@@ -1,47 +1,41 @@
 """Delivering a feed so that an aborted push can be finished later.
 
-Bodies are stored before any is sent, and each accepted body leaves a receipt. They go out in
-waves: receipts are committed after each wave, and no wave starts after a failure.
+Bodies are stored before any is sent, and each accepted body leaves a receipt. A refusal stops all
+sending at once. Receipts are committed wave by wave, which bounds what a killed job sends again.
 """
 
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Iterator
-from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import sum_or_zero
 from tallyhouse.model import ACCOUNT, account_key
 from tallyhouse.publish.batches import chunk_by_size, is_oversized, wrap_batches
+from tallyhouse.publish.lanes import RECEIPTS, DeliveryError, deliver_batches
 from tallyhouse.publish.records import MAX_BODY_BYTES, encode_records
-from tallyhouse.publish.senders import Push, Sender
-from tallyhouse.session import ship_task_code
+from tallyhouse.publish.senders import Sender
 from tallyhouse.storage.tables import Table
 
+# Bodies under way at once, unless the caller knows that the receiver takes more or fewer.
+LANES = 8
 WAVE_BYTES = 16_000_000_000
 
 _BODIES = "batch_id string, account_id long, body string, body_bytes long, wave int"
-_RECEIPTS = "batch_id string, error string"
 
 
 class RecordTooLargeError(ValueError):
     """A record cannot be sent, because it exceeds the size cap even alone."""
 
 
-class DeliveryError(RuntimeError):
-    """The sender refused a body. What was accepted before stays delivered."""
-
-
 def publish(
     feed: DataFrame,
     folder: str,
     send: Sender,
     max_bytes: int = MAX_BODY_BYTES,
-    lanes: int | None = None,
+    lanes: int = LANES,
 ) -> int:
     """Delivers a stored feed through an outbox in `folder`, and returns the bodies sent."""
     outbox = Outbox(feed.sparkSession, folder, max_bytes)
@@ -88,27 +82,19 @@ class Outbox:
             return bodies
         return bodies.join(receipts.read().where(F.col("error").isNull()), "batch_id", "anti")
 
-    def push(self, send: Sender, lanes: int | None = None) -> int:
-        """Sends the pending bodies and returns their number, or raises `DeliveryError`."""
+    def push(self, send: Sender, lanes: int = LANES, pause_ms: int = 0) -> int:
+        """Sends the pending bodies from at most `lanes` tasks; see `deliver_batches`."""
         pending, receipts = self.pending(), self._receipts()
         largest = dict(pending.groupBy("wave").agg(F.max("body_bytes")).collect())
         if max(largest.values(), default=0) > self._max_bytes:
             raise DeliveryError(f"A stored body exceeds {self._max_bytes} bytes; nothing was sent")
 
-        sent = 0
-        for wave in sorted(largest):
-            due = pending.where(F.col("wave") == wave)
-            tried = receipts.append(deliver_batches(due, send, lanes))
-            refusal = F.min(F.concat("batch_id", F.lit(" was not accepted: "), "error"))
-            n_tried, failure = tried.agg(F.count("*"), refusal).first()
-            if failure:
-                raise DeliveryError(f"Push aborted; body {failure}")
-            sent += n_tried
-        return sent
+        waves = (pending.where(F.col("wave") == wave) for wave in sorted(largest))
+        return sum(deliver_batches(due.coalesce(lanes), send, receipts, pause_ms) for due in waves)
 
     def _receipts(self) -> Table:
         fill = posixpath.basename(self._bodies.log.live()[-1])
-        return Table(self._spark, f"{self._folder}/receipts/{fill}", _RECEIPTS)
+        return Table(self._spark, f"{self._folder}/receipts/{fill}", RECEIPTS)
 
     def _checked_size(self, records: DataFrame) -> int:
         any_oversized = F.bool_or(is_oversized(self._max_bytes))
@@ -118,32 +104,3 @@ class Outbox:
             about = ", ".join(f"{name}={value}" for name, value in example.asDict().items())
             raise RecordTooLargeError(f"No body of {self._max_bytes} bytes can hold: {about}")
         return total_bytes
-
-
-def deliver_batches(bodies: DataFrame, send: Sender, lanes: int | None = None) -> DataFrame:
-    """Sends bodies when evaluated, from at most `lanes` tasks, giving a receipt for each try.
-
-    A lane stops at its first failure. It reports that as a receipt with an `error` rather than
-    by raising, because a failed task would lose the receipts of the bodies it had delivered.
-    """
-    ship_task_code()
-    pushes = bodies.select(*Push._fields)
-    return (pushes.coalesce(lanes) if lanes else pushes).mapInArrow(partial(_send, send), _RECEIPTS)
-
-
-def _send(send: Sender, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    error = None
-    for batch in batches:
-        for row in range(batch.num_rows):
-            if error is None:
-                push = Push(*(column[row].as_py() for column in batch.columns))
-                error = _attempt(send, push)
-                receipt = {"batch_id": [push.batch_id], "error": pa.array([error], pa.string())}
-                yield pa.record_batch(receipt)
-
-
-def _attempt(send: Sender, push: Push) -> str | None:
-    try:
-        return "the sender returned False" if send(push) is False else None
-    except Exception as failure:
-        return f"{type(failure).__name__}: {failure}"

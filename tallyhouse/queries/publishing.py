@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,9 @@ from tallyhouse.plans import sync
 from tallyhouse.plans.feed import UNITS, metric_feed, write_feed
 from tallyhouse.plans.metrics import LISTED_CATEGORIES
 from tallyhouse.publish import batches, changes, records
-from tallyhouse.publish.delivery import DeliveryError, Outbox, publish
+from tallyhouse.publish.delivery import Outbox, RecordTooLargeError, publish
+from tallyhouse.publish.lanes import DeliveryError
+from tallyhouse.publish.paced import PacedPush
 from tallyhouse.publish.senders import FolderSender, Push, Sender
 from tallyhouse.queries.common import as_doubles
 from tallyhouse.session import run_together
@@ -54,10 +56,14 @@ def publish_resume(spark: SparkSession, data_dir: str, output_dir: str | None =
     feed = write_feed(DataFolder(spark, data_dir).flat(), f"{folder}/feed")
     outbox = Outbox(spark, f"{folder}/outbox")
     outbox.fill(feed)
+    refused = _latest_sales_record(feed)
     try:
-        outbox.push(_refusing_latest_sales(feed, dashboard))
+        outbox.push(_refusing(lambda push: bool(refused) and refused in push.body, dashboard))
     except DeliveryError as refusal:
         log.warning("%s. Resuming.", refusal)
+    else:
+        if refused:
+            raise RuntimeError("The first push went through although a body was refused")
 
     restarted = Outbox(spark, f"{folder}/outbox")
     restarted.push(dashboard)
@@ -72,6 +78,26 @@ def publish_resume(spark: SparkSession, data_dir: str, output_dir: str | None =
     return as_doubles(summary)
 
 
+def publish_abort(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    lanes: int = 4,
+    pause_ms: int = 500,
+    refused_batch: int = 5,
+) -> DataFrame:
+    """Rehearses a paced push of which one body is refused, and tells what became of each body."""
+    folder = output_dir or new_folder(spark, "publish")
+    dashboard = _new_dashboard(spark, folder)
+    sender = _refusing(lambda push: push.batch_id == str(refused_batch), dashboard)
+    paced = PacedPush(metric_feed(DataFolder(spark, data_dir).flat()), folder)
+    try:
+        paced.send(sender, lanes, pause_ms)
+    except (DeliveryError, RecordTooLargeError) as failure:
+        log.error("%s", failure)
+    return paced.log()
+
+
 def publish_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Brings a dashboard from the full pull's values up to date, and returns what that took."""
     data, folder = DataFolder(spark, data_dir), output_dir or new_folder(spark, "publish")
@@ -139,12 +165,10 @@ def _new_dashboard(spark: SparkSession, folder: str) -> FolderSender:
     return FolderSender(new_folder(spark, "delivered", parent=folder))
 
 
-def _refusing_latest_sales(feed: DataFrame, send: Sender) -> Sender:
-    """A sender that refuses just the body with the latest total of units sold."""
+def _latest_sales_record(feed: DataFrame) -> str | None:
     totals = feed.where((F.col("metric") == UNITS[SALES_ORDER]) & F.col("dimension").isNull())
-    refused = records.encode_records(totals).agg(F.max_by("record", "date")).first()[0]
+    return records.encode_records(totals).agg(F.max_by("record", "date")).first()[0]
 
-    def choosy(push: Push) -> bool | None:
-        return False if refused and refused in push.body else send(push)
 
-    return choosy
+def _refusing(is_refused: Callable[[Push], bool], send: Sender) -> Sender:
+    return lambda push: False if is_refused(push) else send(push)

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from tallyhouse.cli import main
-from tallyhouse.publish.delivery import DeliveryError
+from tallyhouse.publish.lanes import DeliveryError
 from tests.building import body, document, line
 from tests.comparing import duck_rows
 

@@ -6,6 +6,7 @@ import os
 import random
 from collections import Counter, defaultdict
 from decimal import Decimal
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -20,7 +21,9 @@ from tallyhouse.publish.batches import (
     wrap_batches,
 )
 from tallyhouse.publish.changes import publish_changes
-from tallyhouse.publish.delivery import DeliveryError, Outbox, RecordTooLargeError, publish
+from tallyhouse.publish.delivery import Outbox, RecordTooLargeError, publish
+from tallyhouse.publish.lanes import RECEIPTS, DeliveryError, deliver_batches
+from tallyhouse.publish.paced import PacedPush
 from tallyhouse.publish.records import encode_records
 from tallyhouse.publish.senders import FolderSender
 from tallyhouse.queries import publishing
@@ -182,6 +185,49 @@ def test_no_wave_starts_after_a_failure(spark, folder, tmp_path, settings):
     assert sent[0] == Counter(waves.values())[0] and sent[2] == 0
 
 
+def test_a_refusal_stops_every_task(spark, folder):
+    bodies = spark.range(3000, numPartitions=30).selectExpr(
+        "string(id) AS batch_id", "id AS account_id", "'{}' AS body"
+    )
+    receipts = Table(spark, folder, RECEIPTS)
+    with pytest.raises(DeliveryError, match="body 3 was not accepted"):
+        deliver_batches(bodies, lambda push: push.batch_id != "3", receipts, pause_ms=200)
+    offers = receipts.read().collect()
+    [refusal] = [offer for offer in offers if offer.error]
+    later = Counter(offer.lane for offer in offers if offer.offered_ms > refusal.offered_ms)
+    assert refusal.lane not in later and set(later.values()) <= {1} and len(offers) < 300
+
+
+def test_a_paced_push_keeps_order_and_pace_and_logs_every_body(spark, folder):
+    paced = PacedPush(feed_of(spark, ["a"] * 120), folder, max_bytes=260, step_bytes=10)
+    with pytest.raises(DeliveryError, match="body 5 was not accepted"):
+        paced.send(lambda push: push.batch_id != "5", lanes=2, pause_ms=300)
+    log = sorted(paced.log().collect())
+    assert [(row.batch_id, row.n_records) for row in log] == [(n, 4) for n in range(30)]
+    assert [row.state for row in log[1::2]] == ["accepted"] * 2 + ["refused"] + ["unsent"] * 12
+    assert all((row.state == "unsent") == (row.offered_ms is None) for row in log)
+    for lane in (0, 1):
+        times = [row.offered_ms for row in log if row.lane == lane]
+        assert all(later - earlier >= 300 for earlier, later in pairwise(times))
+        assert sum(time > log[5].offered_ms for time in times) <= 1
+
+
+def test_a_paced_push_sends_nothing_if_a_body_is_too_large(spark, folder, tmp_path):
+    paced = PacedPush(feed_of(spark, ["a", "b" * 300]), folder, max_bytes=200)
+    with pytest.raises(RecordTooLargeError, match="Body 1 .* nothing was sent"):
+        paced.send(logging_sender(tmp_path / "log"))
+    assert_same_rows(paced.log().select("state", "lane"), [("unsent", None)] * 2)
+    assert (tmp_path / "log").read_text() == ""
+
+
+def test_a_folder_sender_never_uses_executors_own_disks_by_accident(spark, monkeypatch):
+    assert FolderSender("/out").folder == "file:/out"
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    assert FolderSender("file:/mount/out").folder == "file:/mount/out"
+    with pytest.raises(ValueError, match="own disk"):
+        FolderSender("/out")
+
+
 def test_changes_are_sent_even_when_a_failed_push_is_undone(spark, folder):
     def push(name, values, send=None):
         rows = [("Units_Sold", day(1), "Item", k, Decimal(v)) for k, v in values.items()]

@@ -13,7 +13,8 @@ from tallyhouse.plans.extract import stored_flat_tables
 from tallyhouse.plans.items import abc_classes
 from tallyhouse.plans.sql import query_tables
 from tallyhouse.plans.sync import sync_dashboard, sync_tables
-from tallyhouse.publish.delivery import DeliveryError, Outbox
+from tallyhouse.publish.delivery import Outbox
+from tallyhouse.publish.lanes import DeliveryError
 from tallyhouse.publish.senders import FolderSender
 from tallyhouse.sources.landing import land_pages, read_landed_pages
 from tallyhouse.sources.pages import page_documents, parse_pages, union_archived
