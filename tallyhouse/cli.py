@@ -14,6 +14,7 @@ from tallyhouse.model import ARCHIVE_STATES, ENTITIES
 from tallyhouse.plans.extract import extract, stored_flat_tables
 from tallyhouse.plans.metrics import DAILY_METRICS, LISTED_CATEGORIES, daily_metric
 from tallyhouse.plans.page_store import PageStore
+from tallyhouse.plans.pull_diff import diff_pulls
 from tallyhouse.plans.sql import query_tables
 from tallyhouse.plans.sync import sync_dashboard
 from tallyhouse.publish.delivery import LANES, Outbox
@@ -78,6 +79,13 @@ def _load(options: argparse.Namespace) -> None:
     print(f"Loaded {loaded} pages")
 
 
+def _diff(options: argparse.Namespace) -> None:
+    """Compare one entity's documents in two full pulls, and write those that differ."""
+    entity = _ENTITIES[options.entity]
+    old, new = (DataFolder(_session(), pull).documents(entity) for pull in options.pulls)
+    print(f"{diff_pulls(old, new, options.output).count()} documents differ")
+
+
 def _sql(options: argparse.Namespace) -> None:
     """Run SQL over builds, items, sales, shipments and work_orders."""
     spark, folder = _session(), options.folder
@@ -139,13 +147,15 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     pull, sync, resume, extract_one, load = map(command, (_pull, _sync, _resume, _extract, _load))
-    sql, metric, folders, query, _ = map(command, (_sql, _metric, _folders, _query, _list))
+    diff, sql, metric, folders, query = map(command, (_diff, _sql, _metric, _folders, _query))
+    command(_list)
     pull.add_argument("accounts", help="Parquet table with the column account_id")
     pull.add_argument("--fetch", required=True, metavar="MODULE:FUNCTION")
     pull.add_argument("--lanes", type=int, default=8, help="requests under way at once")
     for job in (sync, extract_one, load):
         job.add_argument("pages", help="Parquet table of raw pages, or the responses of a pull")
-    for job in (pull, sync, resume, extract_one, load):
+    diff.add_argument("pulls", nargs=2, metavar="PULL", help="the old and the new data folder")
+    for job in (pull, sync, resume, extract_one, load, diff):
         job.add_argument("output", help="folder for the job's tables")
     for job in (sync, resume):
         target = job.add_mutually_exclusive_group(required=True)
@@ -154,7 +164,8 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--max-bytes", type=int, default=MAX_BODY_BYTES, help="largest body")
         job.add_argument("--lanes", type=int, default=LANES, help="most pushes under way at once")
     sync.add_argument("--category", action="append", help="gets a series per item; repeatable")
-    extract_one.add_argument("--entity", required=True, choices=_ENTITIES)
+    for job in (extract_one, diff):
+        job.add_argument("--entity", required=True, choices=_ENTITIES)
     extract_one.add_argument(
         "--archived", nargs="+", choices=ARCHIVE_STATES, default=ARCHIVE_STATES
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.amounts import is_open, or_zero, sum_or_zero
 from tallyhouse.functions.dates import day_key
 from tallyhouse.functions.objects import fingerprint
-from tallyhouse.model import ITEM, LINE_ENTITIES, SALES_ORDER, Entity
+from tallyhouse.model import ITEM, LINE_ENTITIES, SALES_ORDER, SHIPMENT, Entity
 from tallyhouse.operators.catalog import catalog_copies
 from tallyhouse.operators.flatten import FlatTables, single_company
 from tallyhouse.operators.joins import match, stack
@@ -150,6 +150,31 @@ def price_outliers(tables: FlatTables, factor: int = 10) -> DataFrame:
     )
 
 
+@single_company
+def shipped_reconciliation(tables: FlatTables) -> DataFrame:
+    """Per item, the units that orders call shipped against those on shipments.
+
+    The backlog rests on the first and units shipped on the second. Lines without an item id form
+    one row, and null numbers count 0.
+    """
+    orders = tables.read(SALES_ORDER, "id", "shipped").withColumn("is_order", F.lit(True))
+    shipments = tables.read(SHIPMENT, "id", "quantity").withColumn("is_order", F.lit(False))
+    on_orders, on_shipments = sum_or_zero("shipped"), sum_or_zero("quantity")
+    state = (
+        F.when(F.bool_and("is_order"), "orders_only")
+        .when(~F.bool_or("is_order"), "shipments_only")
+        .when(on_orders == on_shipments, "equal")
+        .otherwise("differs")
+    )
+    by_item = stack([orders, shipments]).groupBy(F.col("id").alias("item_id"))
+    return by_item.agg(
+        on_orders.alias("on_orders"),
+        on_shipments.alias("on_shipments"),
+        (on_orders - on_shipments).alias("difference"),
+        state.alias("state"),
+    )
+
+
 @single_company
 def totals_by_archive_state(tables: FlatTables) -> DataFrame:
     """How much of each daily unit total comes from active and from archived documents."""

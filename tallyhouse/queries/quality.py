@@ -54,3 +54,8 @@ def totals_by_archive_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def breakdown_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why a day's category breakdown does not add up to its total."""
     return as_doubles(quality.breakdown_reconciliation(DataFolder(spark, data_dir).flat()))
+
+
+def shipped_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the units that orders call shipped agree with the shipments, per item."""
+    return as_doubles(quality.shipped_reconciliation(DataFolder(spark, data_dir).flat()))

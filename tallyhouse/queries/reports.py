@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.model import DATED_ENTITIES, SALES_ORDER
-from tallyhouse.plans import backlog, items, trends
+from tallyhouse.plans import backlog, baskets, items, trends
 from tallyhouse.plans.feed import metric_feed
 from tallyhouse.queries.common import as_doubles
 from tallyhouse.sources.tables import DataFolder
@@ -76,3 +76,8 @@ def build_to_ship_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item ids grouped by the names they share or hand on."""
     return items.alias_groups(DataFolder(spark, data_dir).flat())
+
+
+def items_ordered_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of items that are often on one order, and how far above chance that is."""
+    return baskets.items_ordered_together(DataFolder(spark, data_dir).flat())

@@ -50,6 +50,8 @@ def test_extract_load_and_query(spark, run, data_dirs, folder):
     assert "Loaded 0" not in run("load", pages, f"{folder}/store")
     assert "Loaded 0" in run("load", pages, f"{folder}/store")
     assert "true" in run("sql", f"{folder}/store", "SELECT count(*) > 0 FROM sales", "--synced")
+    compared = run("diff", data_dir, data_dir, f"{folder}/diff", "--entity", "build")
+    assert compared == "0 documents differ\n"
     assert "units_built: Units built per day." in run("list")
     run("query", "units_built", data_dir, "--save", f"{folder}/built")
     assert spark.read.parquet(f"{folder}/built").columns == ["date", "value"]
