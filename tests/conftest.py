@@ -20,6 +20,13 @@ class Outcome(NamedTuple):
     rows: list
 
 
+class DataDirs(dict):
+    """Looks for the sample only when a test asks for it, so that the others run without one."""
+
+    def __missing__(self, kind):
+        return str(Path(os.environ["TEST_DATA_DIR"]) / {"sample": "sf0.01"}[kind])
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
@@ -62,11 +69,10 @@ def settings(spark):
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory) -> dict[str, str]:
     """Data folders by kind: a realistic sample, awkward rows, and no rows at all."""
-    return {
-        "sample": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
-        "awkward": write_folder(tmp_path_factory.mktemp("awkward"), **AwkwardCompany(1).tables()),
-        "empty": write_folder(tmp_path_factory.mktemp("empty")),
-    }
+    return DataDirs(
+        awkward=write_folder(tmp_path_factory.mktemp("awkward"), **AwkwardCompany(1).tables()),
+        empty=write_folder(tmp_path_factory.mktemp("empty")),
+    )
 
 
 @pytest.fixture
