@@ -58,6 +58,9 @@ _WORD_BREAK = r"[@$!]*(?:[^\p{L}\p{M}\p{N}@$!][@$!]*)*[^\p{L}\p{M}\p{N}@$!][@!]*
 # very short text would outweigh anything that a long text can contain.
 _EXTRA_WORDS = 100
 _STEM_LENGTHS = (4, 5, 6, 7, 8)
+# A stem must begin this many different words, or one insult would taint all that start like it.
+_MIN_WORDS_PER_STEM = 3
+_MIN_TOXIC_SHARE = 0.6
 
 
 @dataclass(frozen=True)
@@ -163,9 +166,12 @@ def _typical_terms(sample: DataFrame, max_terms: int) -> list[str]:
     ]
     terms = words.withColumn("term", F.explode(F.array("unit", *stems))).dropna(subset=["term"])
     n_all, n_toxic = F.sum("count"), F.sum(F.col("count") * F.col("label"))
-    shares = terms.groupBy("term").agg(((n_toxic - F.sqrt(n_all) / 2) / n_all).alias("share"))
-    typical = shares.where(F.col("share") >= 0.6).orderBy(F.desc("share"), "term").limit(max_terms)
-    return [row.term for row in typical.collect()]
+    shares = terms.groupBy("term").agg(
+        ((n_toxic - F.sqrt(n_all) / 2) / n_all).alias("share"), F.sum("label").alias("n_words")
+    )
+    supported = ~F.col("term").endswith("*") | (F.col("n_words") >= _MIN_WORDS_PER_STEM)
+    typical = shares.where(supported & (F.col("share") >= _MIN_TOXIC_SHARE))
+    return [row.term for row in typical.orderBy(F.desc("share"), "term").take(max_terms)]
 
 
 def _distinct_words(texts: pa.Array) -> Units:

@@ -69,8 +69,7 @@ def test_hits_are_weighed_against_the_whole_length(spark):
 def test_the_lexicon_is_learned_despite_clashing_columns(spark):
     docs = frame(spark, DOCS).withColumns({"label": F.lit("own"), "toxic": F.lit(1)})
     weights = fit_lexicon(docs, frame(spark, LABELS, "labels")).weights
-    heavy = {term.rstrip("*")[:3] for term, weight in weights.items() if weight > 0.5}
-    assert heavy == {insult[:3] for insult in INSULTS}
+    assert {term for term, weight in weights.items() if weight > 0.5} == set(INSULTS)
 
 
 def test_held_out_labels_have_no_influence_and_odd_rows_get_scores(spark, tmp_path):
