@@ -13,6 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,7 +41,7 @@ def pack_documents(docs: DataFrame, encoder: DocumentEncoder, window: int = WIND
     """
     ship_task_code()
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long"), "text", F.spark_partition_id().alias("block"))
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
     folder = new_folder(spark, "pieces")
     cut = texts.mapInArrow(partial(_cut, encoder, window), _PIECES)
     cut.write.option("parquet.block.size", 2**24).parquet(folder, compression="zstd")
@@ -87,7 +88,7 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = WINDOW) ->
 def _cut(
     encoder: DocumentEncoder, window: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """A partition's pieces, each with its `rank` among the partition's pieces of that length."""
+    """The pieces of one `block` of input, each with its `rank` among those of its length there."""
     seen: Counter[int] = Counter()
 
     def next_rank(length: int) -> int:
@@ -109,7 +110,7 @@ def _cut(
                 "start": start,
                 "length": length,
                 "ids": content.cast(pa.binary()),
-                "block": rows["block"].take(doc),
+                "block": np.full(len(doc), TaskContext.get().partitionId(), np.int32),
                 "rank": list(map(next_rank, length.tolist())),
             }
         )

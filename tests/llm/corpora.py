@@ -79,8 +79,7 @@ def table(name: str, rows) -> pa.Table:
 
 
 def frame(spark, rows, name="documents"):
-    """The rows as a DataFrame of several partitions."""
-    return spark.createDataFrame(table(name, rows)).coalesce(3)
+    return spark.createDataFrame(table(name, rows))
 
 
 def write_corpus(folder: Path, documents=(), labels=(), benchmark=()) -> str:
