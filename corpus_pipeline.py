@@ -7,6 +7,8 @@ Empty input gives empty output; the operators say what becomes of nulls, ties an
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from tallyhouse.llm.queries import END_ID, TOKENIZER_FILE
 from tallyhouse.llm.repeats import remove_repeats
 from tallyhouse.llm.simhash import drop_near_duplicates
 from tallyhouse.llm.tokenizing import DocumentEncoder, tokenizer_path
+from tallyhouse.session import build_session
 from tallyhouse.storage.workspace import new_folder
 
 # Spark splits files between row groups, so small ones keep the next stage's tasks small.
@@ -74,3 +77,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         writer.parquet(folder, compression="zstd")
         docs = spark.read.schema(result.schema).parquet(folder)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents, labels and benchmark as .parquet")
+    parser.add_argument("output", help="new folder for the stages' results")
+    options = parser.parse_args()
+    print(f"Packed {run(build_session(), options.data, options.output).count()} pieces")
