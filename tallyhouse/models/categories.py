@@ -37,10 +37,10 @@ def suggest_categories(items: DataFrame) -> DataFrame:
         (F.max("n") / (F.sum("n") + SMOOTHING)).alias("confidence"),
         F.max(F.struct("n", "category"))["category"].alias("suggested"),
     )
-    verdict, is_word = F.struct("confidence", "suggested"), F.col("word") != _ANY_NAME
+    answer, is_word = F.struct("confidence", "suggested"), F.col("word") != _ANY_NAME
     by_word = match(mentions.where(is_word), rules, ["word", "fold"])
     # One row per fold. Joined like any other word, it would send all items to that few tasks.
     last_resort = F.broadcast(rules.where(~is_word).drop("word"))
     by_default = named.withColumn("fold", fold_of("id")).join(last_resort, "fold", "left")
-    best = stack([by_word, by_default]).groupBy(*identity).agg(F.max(verdict).alias("best"))
+    best = stack([by_word, by_default]).groupBy(*identity).agg(F.max(answer).alias("best"))
     return best.select(*identity, "best.suggested", "best.confidence")
