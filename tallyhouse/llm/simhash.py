@@ -31,6 +31,7 @@ from tallyhouse.storage.workspace import checkpoint, staged
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
+SHARD_SIZE = 512
 
 _HASH_SEED = 42
 _PIVOTS = np.random.default_rng(0).integers(2**64, size=32, dtype=np.uint64)
@@ -79,16 +80,17 @@ def drop_near_duplicates(
 
 
 def fingerprint_components(
-    fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, shard_size: int = 512
+    fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, shard_size: int = SHARD_SIZE
 ) -> DataFrame:
     """The `component` of each distinct `fingerprint` that is within `max_distance` of another.
 
     `shard_size` bounds the rows of one pivot table. It does not change the result.
     """
-    if not 0 <= max_distance < 64 or shard_size < 2**max_distance:
-        raise ValueError("max_distance must be from 0 to 63, and shard_size at least 2 ** that")
+    if not 0 <= max_distance < 32:
+        raise ValueError("max_distance must be from 0 to 31")
     ship_task_code()
-    with _shards(fingerprints, max_distance + 1, shard_size) as shards:
+    # Fingerprints that can differ in only max_distance bits cannot be dealt any further.
+    with _shards(fingerprints, max_distance + 1, max(shard_size, 2**max_distance)) as shards:
         links = shards.mapInArrow(partial(_search, max_distance), "a long, b long")
         return connected_components(links).withColumnRenamed("id", "fingerprint")
 
@@ -100,7 +102,7 @@ def _group(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[Data
     precedence = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
     distinct = checkpoint(rows.groupBy("fingerprint").agg(F.min(precedence).alias("keeper")))
 
-    components = fingerprint_components(distinct, max_distance, max(512, 2**max_distance))
+    components = fingerprint_components(distinct, max_distance)
     members = distinct.join(components, "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint")
     )
@@ -124,7 +126,7 @@ def _shards(fingerprints: DataFrame, n_parts: int, shard_size: int) -> Iterator[
             sizes = members.groupBy(*shard).count().where(F.col("count") > 1)
             sized = stages.enter_context(staged(match(members, sizes, shard)))
             settled.append(sized.where(F.col("count") <= shard_size))
-            crowded = sized.where(F.col("count") > shard_size)
+            crowded = sized.where(F.col("count") > shard_size).distinct()
             # There are at most n_parts ** depth masks, however many fingerprints there are.
             masks = [row.mask for row in crowded.select("mask").distinct().collect()]
         lists = stack(settled).groupBy(*shard).agg(F.collect_set("fingerprint").alias("members"))

@@ -69,6 +69,12 @@ def test_no_link_is_lost_in_a_dense_cluster_or_a_chain(spark, max_distance, shar
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
 
 
+def test_a_fingerprint_repeated_beyond_the_shard_size_still_settles(spark):
+    repeated = spark.createDataFrame([(0,)] * 50 + [(7,), (-1,)], "fingerprint long")
+    linked = fingerprint_components(repeated, shard_size=8).collect()
+    assert sorted(row.fingerprint for row in linked) == [0, 7]
+
+
 def test_one_row_of_each_group_stays_with_its_own_columns(spark):
     clashing = {name: F.lit("own") for name in ("key", "copy", "fingerprint", "keeper")}
     docs = frame(spark, DOCS).withColumns(clashing)
