@@ -26,12 +26,14 @@ class Units(NamedTuple):
     owners: np.ndarray
 
 
-def map_texts(text: Column, apply: Callable[[pa.Array], pa.Array], returns: str) -> Column:
+def map_texts(
+    text: Column, apply: Callable[[pa.Array], pa.Array], returns: str, n_bytes: int = SLICE_BYTES
+) -> Column:
     """A column computed from `text` by `apply`, which gets one slice of whole texts at a time."""
 
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for part in text_slices(texts):
+            for part in text_slices(texts, n_bytes):
                 yield apply(texts[part])
 
     ship_task_code()

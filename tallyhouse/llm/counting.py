@@ -48,6 +48,8 @@ def _count(
                 held = []
     if held:
         yield from _merge(held, key)
+    # The worker is reused, and Arrow would keep this memory while later tasks need their own.
+    pa.default_memory_pool().release_unused()
 
 
 def _merge(counts: Sequence[pa.Table], key: Sequence[str]) -> list[pa.RecordBatch]:

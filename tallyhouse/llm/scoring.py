@@ -24,6 +24,9 @@ from tallyhouse.storage.workspace import checkpoint
 
 # Longer units are left to the join, so that a bound on a table's rows also bounds its bytes.
 _MAX_SHIPPED_UNIT_BYTES = 64
+# A model may have a unit per byte, and each unit takes about fifty bytes while it is looked up.
+_SLICE_BYTES = 2**19
+_SUMS = "n_units:long,n_seen:long,log_prob:double"
 
 
 @dataclass(frozen=True)
@@ -48,9 +51,9 @@ def score_documents(
     whole text, null counting as empty. Ids may be null or repeated, and other columns are ignored.
     At most `max_shipped` units of each model are sent to the tasks; that does not change results.
     """
-    looked_up = [_look_up(model, max_shipped).alias(name) for name, model in models.items()]
-    numbered = docs.select("doc_id", *looked_up).withColumn("_row", F.monotonically_increasing_id())
-    partial = checkpoint(numbered)
+    looked_up = docs.select("doc_id", _look_up(models, max_shipped).alias("models"))
+    row = F.monotonically_increasing_id().alias("_row")
+    partial = checkpoint(looked_up.select("doc_id", "models.*", row))
 
     scores = partial.withColumns({name: F.col(name).dropFields("rest") for name in models})
     for name, model in models.items():
@@ -72,11 +75,18 @@ def _price(model: CountModel, rows: DataFrame) -> DataFrame:
     return match(rows, prices, ["unit"])
 
 
-def _look_up(model: CountModel, max_shipped: int) -> Column:
-    unit = model.seen.schema["unit"].dataType.simpleString()
-    returns = f"struct<n_units:long,n_seen:long,log_prob:double,rest:array<{unit}>>"
-    frequent = _FrequentUnits(model.split, _most_frequent(model.seen, max_shipped))
-    return map_texts(F.col("text"), frequent.look_up, returns)
+def _look_up(models: Mapping[str, CountModel], max_shipped: int) -> Column:
+    """One function for all models, since each further one would need its own Python process."""
+    frequent, fields = {}, []
+    for name, model in models.items():
+        frequent[name] = _FrequentUnits(model.split, _most_frequent(model.seen, max_shipped))
+        unit = model.seen.schema["unit"].dataType.simpleString()
+        fields.append(f"`{name}`:struct<{_SUMS},rest:array<{unit}>>")
+
+    def look_up(texts: pa.Array) -> pa.Array:
+        return structs(**{name: units.look_up(texts) for name, units in frequent.items()})
+
+    return map_texts(F.col("text"), look_up, f"struct<{','.join(fields)}>", _SLICE_BYTES)
 
 
 def _most_frequent(seen: DataFrame, max_rows: int) -> pa.Table:
