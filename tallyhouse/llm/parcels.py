@@ -1,0 +1,67 @@
+"""Shuffling many short texts as compressed parcels.
+
+Spark's own shuffle stores rows one by one and compresses them lightly. Rows that are bound for the
+same task take about half as much room as one parcel, compressed by column. That only pays while
+parcels are large, so no task fills more than `fan_out` of them at a time: with more tasks than
+that, rows first go to any task near their own and are passed on from there.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+
+from tallyhouse.llm.arrays import run_starts
+from tallyhouse.session import ship_task_code
+
+FAN_OUT = 4096
+
+Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def exchange(
+    rows: DataFrame, deal: Step, finish: Step, schema: str, n_tasks: int, fan_out: int = FAN_OUT
+) -> DataFrame:
+    """Applies `deal` to the rows, and `finish` to all that it has dealt to the same task.
+
+    `deal` gives batches of bounded size with a column `task`, from 0 to below `n_tasks`. `finish`
+    gets a task's rows as a single batch, or no batch, and gives batches of `schema`.
+    """
+    ship_task_code()
+    strides = [1]
+    while strides[-1] * fan_out < n_tasks:
+        strides.append(strides[-1] * fan_out)
+    for stride in reversed(strides):
+        parcels = rows.mapInArrow(partial(_pack, deal, stride, n_tasks), "task int, parcel binary")
+        rows, deal = parcels.repartitionById(n_tasks, "task").select("parcel"), _unpack
+    return rows.mapInArrow(lambda parcels: finish(_unpack(parcels)), schema)
+
+
+def _pack(
+    deal: Step, stride: int, n_tasks: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """One parcel per dealt batch and run of `stride` tasks, which take turns to receive it."""
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
+    for turn, dealt in enumerate(deal(batches), TaskContext.get().partitionId()):
+        firsts = dealt["task"].to_numpy() // stride * stride
+        order = np.argsort(firsts, kind="stable")
+        for chosen in np.split(order, np.flatnonzero(run_starts(firsts[order])))[1:]:
+            sink, first = pa.BufferOutputStream(), firsts[chosen[0]]
+            with pa.ipc.new_stream(sink, dealt.schema, options=options) as writer:
+                writer.write_batch(dealt.take(chosen))
+            task = np.int32([first + turn % min(stride, n_tasks - first)])
+            yield pa.record_batch({"task": task, "parcel": [sink.getvalue().to_pybytes()]})
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    parcels = (parcel.as_buffer() for batch in batches for parcel in batch["parcel"])
+    if parts := [pa.ipc.open_stream(one, options=options).read_next_batch() for one in parcels]:
+        whole = pa.concat_batches(parts)
+        parts.clear()
+        yield whole

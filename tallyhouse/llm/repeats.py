@@ -14,10 +14,11 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ from tallyhouse.functions.binding import once
 from tallyhouse.llm.arrays import portions, ranges, run_starts, text_bytes, text_slices
 from tallyhouse.llm.corpus import or_empty, row_key, shuffle_partitions, unused_name
 from tallyhouse.llm.excerpts import Excerpts, Texts, join_runs
+from tallyhouse.llm.parcels import exchange
 from tallyhouse.llm.spans import gaps, merge_spans, span
 from tallyhouse.llm.suffix_sort import tied_suffixes
 from tallyhouse.operators.joins import match
@@ -114,9 +116,9 @@ def _repeated_runs(texts: DataFrame, window: int, task_bytes: int) -> DataFrame:
     crowded = loads.groupBy("anchor").agg(F.sum("n_windows").alias("n")).where(F.col("n") > limit)
     anchors = crowded.toArrow()["anchor"].to_numpy()
 
-    parcels = texts.mapInArrow(lambda rows: sort.deal(rows, anchors), "task int, parcel binary")
-    dealt = parcels.repartitionById(n_tasks, "task").select("parcel")
-    return dealt.mapInArrow(sort.finish, _RUNS)
+    # In a fixed order, a task that is run again deals exactly what it dealt the first time.
+    ordered = texts.sortWithinPartitions("key.id", "key.checksum")
+    return exchange(ordered, partial(sort.deal, anchors), sort.finish, _RUNS, n_tasks)
 
 
 @dataclass(frozen=True)
@@ -133,86 +135,63 @@ class _SuffixSort:
             yield pa.record_batch({"anchor": distinct.anchor, "n_windows": distinct.n_windows})
 
     def deal(
-        self, batches: Iterator[pa.RecordBatch], crowded: np.ndarray
+        self, crowded: np.ndarray, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         for rows, texts in self._slices(batches):
             distinct, copies = texts.split_copies(texts.excerpts())
             is_crowded = np.isin(distinct.anchor, crowded)
-            yield from self._parcels(rows["key"], texts, distinct.take(~is_crowded), copies)
+            yield self._address(rows["key"], texts, distinct.take(~is_crowded), copies)
             rest = distinct.take(is_crowded)
             for part in portions(rest.n_windows * self.window, 2 * self.task_bytes):
                 windows = texts.single_windows(rest.take(part))
-                yield from self._parcels(rows["key"], texts, *texts.split_copies(windows))
+                yield self._address(rows["key"], texts, *texts.split_copies(windows))
 
     def finish(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unsorted = []
-        for parcel in (_unpack(packed) for batch in batches for packed in batch["parcel"]):
-            if "content" in parcel.schema.names:
-                unsorted.append(parcel)
-            else:
-                yield parcel
-        if unsorted:
-            excerpts = pa.concat_batches(unsorted)
-            unsorted.clear()
-            yield from self._sort(excerpts)
+        for rows in batches:
+            is_copy = np.array(rows["content"].is_null())
+            yield rows.select(["key", "start", "n_windows"]).filter(is_copy)
+            yield from self._sort(rows, np.flatnonzero(~is_copy))
 
     def _slices(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Texts]]:
         for batch in batches:
             for part in text_slices(batch["text"], self.task_bytes):
                 yield batch[part], Texts(batch["text"][part], self.window)
 
-    def _parcels(
+    def _address(
         self, keys: pa.Array, texts: Texts, distinct: Excerpts, copies: Excerpts
-    ) -> Iterator[pa.RecordBatch]:
-        """One parcel of excerpts per task, and one of the copies, which need no sorting."""
-
-        def place(start: np.ndarray) -> dict:
-            owners = texts.owners(start)
-            return {"key": keys.take(owners), "start": start - texts.offsets[owners]}
-
-        if len(copies.start):
-            start, n_windows = join_runs(copies.start, copies.n_windows)
-            yield _pack(keys[0]["id"].as_py() % self.n_tasks, **place(start), n_windows=n_windows)
-
-        tasks = distinct.anchor % self.n_tasks
-        order = np.argsort(tasks, kind="stable")
-        for chosen in np.split(order, np.flatnonzero(run_starts(tasks[order])))[1:]:
-            excerpts = distinct.take(chosen)
-            yield _pack(
-                tasks[chosen[0]],
-                **place(excerpts.start),
-                bucket=(excerpts.anchor // self.n_tasks).astype(np.uint32),
-                content=pa.array(list(texts.contents(excerpts)), pa.large_binary()),
-            )
-
-    def _sort(self, excerpts: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    ) -> pa.RecordBatch:
+        """Each excerpt with its anchor's task. Copies are known to repeat, and need no content."""
+        copy_start, copy_windows = join_runs(copies.start, copies.n_windows)
+        start = np.append(distinct.start, copy_start)
+        owners = texts.owners(start)
+        anywhere = keys.field("checksum").to_numpy()[texts.owners(copy_start)] + copy_start
+        bucket, task = np.divmod(np.append(distinct.anchor, anywhere), self.n_tasks)
+        contents = chain(texts.contents(distinct), repeat(None, len(copy_start)))
+        return pa.record_batch(
+            {
+                "task": task.astype(np.int32),
+                "bucket": bucket.astype(np.uint32),
+                "key": keys.take(owners),
+                "start": start - texts.offsets[owners],
+                "n_windows": np.append(distinct.n_windows, copy_windows),
+                "content": pa.array(contents, pa.large_binary()),
+            }
+        )
+
+    def _sort(self, rows: pa.RecordBatch, excerpts: np.ndarray) -> Iterator[pa.RecordBatch]:
         """Sorts a few whole buckets at a time, which keeps the working arrays in the cache."""
-        order = np.argsort(excerpts["bucket"].to_numpy())
-        opens_bucket = run_starts(excerpts["bucket"].to_numpy()[order])
-        n_windows = pc.binary_length(excerpts["content"]).to_numpy()[order] - self.window + 1
-        edges = np.append(np.flatnonzero(opens_bucket), len(order))
+        bucket = rows["bucket"].to_numpy()
+        order = excerpts[np.argsort(bucket[excerpts])]
+        n_windows = rows["n_windows"].to_numpy()[order]
+        edges = np.append(np.flatnonzero(run_starts(bucket[order])), len(order))
         for buckets in portions(np.add.reduceat(n_windows, edges[:-1]), _SUFFIXES_AT_ONCE):
             part = slice(edges[buckets.start], edges[buckets.stop])
-            chosen = excerpts.take(order[part])
+            chosen = rows.take(order[part])
             data, offsets = text_bytes(chosen["content"])
-            is_first = run_starts(np.repeat(np.cumsum(opens_bucket[part]), n_windows[part]))
+            is_first = run_starts(np.repeat(bucket[order[part]], n_windows[part]))
             tied = tied_suffixes(data, ranges(offsets[:-1], n_windows[part]), is_first, self.window)
             start, n_tied = join_runs(np.sort(tied), np.ones_like(tied))
             owners = np.searchsorted(offsets, start, "right") - 1
             start += chosen["start"].to_numpy()[owners] - offsets[owners]
             keys = chosen["key"].take(owners)
             yield pa.record_batch({"key": keys, "start": start, "n_windows": n_tied})
-
-
-def _pack(task: int, **columns: pa.Array | np.ndarray) -> pa.RecordBatch:
-    """Columns for one task as a single row. Compressed by column, they take half as much room."""
-    batch, sink = pa.record_batch(columns), pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
-        writer.write_batch(batch)
-    return pa.record_batch({"task": np.int32([task]), "parcel": [sink.getvalue().to_pybytes()]})
-
-
-def _unpack(parcel: pa.Scalar) -> pa.RecordBatch:
-    options = pa.ipc.IpcReadOptions(use_threads=False)
-    return pa.ipc.open_stream(parcel.as_buffer(), options=options).read_next_batch()

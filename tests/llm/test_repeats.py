@@ -4,14 +4,17 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.parcels import exchange
 from tallyhouse.llm.queries import repeated_passages
 from tallyhouse.llm.repeats import find_repeats, remove_repeats
 from tallyhouse.llm.suffix_sort import tied_suffixes
+from tests.comparing import executed_plan
 from tests.llm.corpora import ODD_ROWS, frame, prose, write_corpus
 
 
@@ -36,6 +39,18 @@ def test_tied_suffixes_come_in_sorted_order(data, depth):
     assert [data[at : at + depth] for at in tied] == expected
 
 
+@pytest.mark.parametrize("fan_out, n_shuffles", [(3, 3), (20, 1)])
+def test_parcels_reach_their_task_through_any_number_of_relays(spark, fan_out, n_shuffles):
+    def tally(batches):
+        for rows in batches:
+            yield pa.record_batch({"tasks": [np.unique(rows["task"])], "n_rows": [len(rows)]})
+
+    rows = spark.range(2000).selectExpr("id % 20 AS task")
+    tallies = exchange(rows, iter, tally, "tasks array<long>, n_rows long", 20, fan_out)
+    assert sorted(tallies.collect()) == [([task], 100) for task in range(20)]
+    assert executed_plan(tallies).count("Exchange") == n_shuffles
+
+
 def test_the_query_equals_brute_force(spark, tmp_path):
     passage, exact = prose("passage", 70, "fr"), prose("exact", 80)
     rows = [
