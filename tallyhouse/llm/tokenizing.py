@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import string
 from array import array
 from collections.abc import Sequence
@@ -18,7 +19,9 @@ from tallyhouse.llm.arrays import WHITESPACE, cut_strings, is_among, ranges, tex
 
 _MAX_REMEMBERED_CHUNKS = 600_000
 _MAX_REMEMBERED_LENGTH = 64
-_CHUNKS_AT_ONCE = 4096
+# Latin and Cyrillic letters after at most one space: byte-level splitting leaves that whole.
+_PLAIN_WORD = re.compile(" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f\u0400-\u045f]+")
+_LAST_PLAIN_LETTER = 0x45F
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -33,7 +36,7 @@ class DocumentEncoder:
     token in a text is encoded as ordinary text.
 
     Byte-level BPE never merges across words, so for such a tokenizer texts are cut at word edges
-    and each distinct chunk is encoded only once. The ids are the same, at a fifth of the cost.
+    and each distinct chunk is encoded only once. The ids are the same, at a fraction of the cost.
     """
 
     def __init__(self, path: str, end_id: int, plain_text: bool = False):
@@ -70,18 +73,26 @@ class DocumentEncoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _byte_level(self) -> dict[int, str]:
+        """The tokenizer's own spelling of each character that a plain word can have."""
+        spell = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        return {code: spell(chr(code))[0][0] for code in range(_LAST_PLAIN_LETTER + 1)}
+
     def _encode_chunks(self, chunks: Sequence[str]) -> list[bytes]:
         encoded = list(map(self._remembered.get, chunks))
-        new = [index for index, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(new), _CHUNKS_AT_ONCE):
-            some = new[first : first + _CHUNKS_AT_ONCE]
-            texts = [chunks[index] for index in some]
-            results = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            has_room = len(self._remembered) < _MAX_REMEMBERED_CHUNKS
-            for index, text, result in zip(some, texts, results):
-                encoded[index] = array("I", result.ids).tobytes()
-                if has_room and len(text) <= _MAX_REMEMBERED_LENGTH:
-                    self._remembered[text] = encoded[index]
+        has_room = len(self._remembered) < _MAX_REMEMBERED_CHUNKS
+        merge, encode = self._tokenizer.model.tokenize, self._tokenizer.encode_batch_fast
+        for index in [index for index, ids in enumerate(encoded) if ids is None]:
+            chunk = chunks[index]
+            if self._cuts_words and _PLAIN_WORD.fullmatch(chunk):
+                # Most of the tokenizer's time goes into splitting, which this does not need.
+                ids = [token.id for token in merge(chunk.translate(self._byte_level))]
+            else:
+                ids = encode([chunk], add_special_tokens=False)[0].ids
+            encoded[index] = array("I", ids).tobytes()
+            if has_room and len(chunk) <= _MAX_REMEMBERED_LENGTH:
+                self._remembered[chunk] = encoded[index]
         return encoded
 
 
@@ -95,6 +106,7 @@ def _splits_at_words(definition: dict) -> bool:
         token["lstrip"]
         or token["rstrip"]
         or token["single_word"]
+        or _PLAIN_WORD.fullmatch(f"{token['content']}a")
         or _word_edges(np.frombuffer(f"a{token['content']}a".encode(), np.uint8))[2:-2].any()
         for token in definition["added_tokens"]
     )

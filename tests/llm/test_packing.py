@@ -17,7 +17,7 @@ from tallyhouse.llm.tokenizing import DocumentEncoder, tokenizer_path
 from tests.llm.corpora import ODD_ROWS, frame, prose, write_corpus
 
 SPACES = [*" \n\t\r\v\x1c\x85\xa0\u2003\u3000", "  "]
-FRAGMENTS = [*SPACES, *".,!'\"-aZ7é×日🙂", "'s", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*SPACES, *".,!'\"-aZ7éŁж×÷日🙂", "'s", "'ll", "the", "<|endoftext|>"]
 
 
 @cache
