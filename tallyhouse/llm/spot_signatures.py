@@ -33,13 +33,20 @@ _ROUNDING = 1e-9
 
 
 def spot_signatures(
-    text: Column, anchors: Sequence[str] = ANCHORS, distance: int = 1, chain: int = 2
+    text: Column,
+    anchors: Sequence[str] = ANCHORS,
+    distance: int = 1,
+    chain: int = 2,
+    max_gap: int = 20,
 ) -> Column:
     """A whole text's fingerprint: the sorted, distinct 32-bit hashes of its spot signatures.
 
     A signature is an anchor with every `distance`-th content word after it, `chain` of them or as
-    many as are left. Words are runs of letters and digits, in lower case. In a text without any
-    anchor every word starts a chain. A null text, or one without words, has no signatures.
+    many as are left. Words are runs of letters and digits, in lower case. A null text, or one
+    without words, has no signatures.
+
+    Lists and other languages lack anchors, and would all look alike. So in a text without any, and
+    in a stretch of more than `max_gap` words without one, every word starts a chain.
     """
 
     def signatures(words: Column) -> Column:
@@ -56,9 +63,15 @@ def spot_signatures(
             return F.hash(head, *[F.get(content, n_passed + step) for step in steps])
 
         # Before the i-th anchor stand i other anchors; all the rest are content words.
+        def stretch_before(place: Column, i: Column) -> Column:
+            length = place - F.coalesce(F.get(places, i - 1), F.lit(-1)) - 1
+            is_bare = (length > max_gap) | (length == F.greatest(F.size(words), F.lit(1)))
+            return F.when(is_bare, F.sequence(place - i - length, place - i - 1))
+
         anchored = F.transform(places, lambda place, i: signature(F.get(words, place), place - i))
-        unanchored = F.transform(content, lambda word, i: signature(word, i + 1))
-        return F.when(F.size(places) > 0, anchored).otherwise(unanchored)
+        stretches = F.transform(F.array_append(places, F.size(words)), stretch_before)
+        bare = F.flatten(F.array_compact(stretches))
+        return F.concat(anchored, F.transform(bare, lambda i: signature(F.get(content, i), i + 1)))
 
     words = F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     return F.sort_array(F.array_distinct(once(words, signatures)))
@@ -88,10 +101,15 @@ def likeness(first: Column, second: Column, threshold: float = THRESHOLD) -> Col
     It is 0, without a look at the signatures, if the partitions show that `threshold` is out of
     reach, and otherwise exact. Two empty fingerprints have likeness 1.
     """
-    apart = F.abs(length_partition(first, threshold) - length_partition(second, threshold)) > 1
-    n_all = F.size(first) + F.size(second)
-    jaccard = once(F.size(F.array_intersect(first, second)), lambda n: n / (n_all - n))
-    return F.when(apart, 0.0).when(n_all == 0, 1.0).otherwise(jaccard)
+
+    def compare(pair: Column) -> Column:
+        a, b = pair[0], pair[1]
+        apart = F.abs(length_partition(a, threshold) - length_partition(b, threshold)) > 1
+        n_all = F.size(a) + F.size(b)
+        jaccard = once(F.size(F.array_intersect(a, b)), lambda n: n / (n_all - n))
+        return F.when(apart, 0.0).when(n_all == 0, 1.0).otherwise(jaccard)
+
+    return once(F.array(first, second), compare)
 
 
 def search_fingerprints(

@@ -1,4 +1,5 @@
 import random
+from itertools import groupby
 
 import pytest
 import regex
@@ -16,7 +17,10 @@ from tests.llm.corpora import ODD_ROWS, frame, prose
 
 def plain_signatures(text, distance=1, chain=2):
     words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
-    heads = [at for at, word in enumerate(words) if word in ANCHORS] or range(len(words))
+    heads = []
+    for is_anchor, run in groupby(range(len(words)), lambda at: words[at] in ANCHORS):
+        run = list(run)
+        heads += run if is_anchor or len(run) > 20 or len(run) == len(words) else []
     following = {at: [word for word in words[at + 1 :] if word not in ANCHORS] for at in heads}
     return {(words[at], *following[at][distance - 1 :: distance][:chain]) for at in heads}
 
@@ -29,9 +33,11 @@ def jaccard(first, second):
 def test_likeness_is_the_jaccard_of_plain_signatures(spark, distance, chain):
     texts = [prose(1), prose(1).upper(), prose(1)[:400] + prose(2)[:300], "Home News Shop", "the"]
     texts += [prose(1, lang="de"), "home, news; shop help", *[text for _, text in ODD_ROWS]]
+    lists = [" ".join(f"item{n}" for n in range(length)) for length in (20, 21)]
+    texts += [form.format(one) for one in lists for form in ("{}", "{} the end", "a b the {}")]
     pairs = spark.createDataFrame([(a, b) for a in texts for b in texts], "a string, b string")
-    signed = pairs.select("*", *[spot_signatures(F.col(c), ANCHORS, distance, chain) for c in "ab"])
-    for a, b, found in signed.select("a", "b", likeness(signed[2], signed[3], 0.001)).collect():
+    both = [spot_signatures(F.col(column), ANCHORS, distance, chain) for column in "ab"]
+    for a, b, found in pairs.select("a", "b", likeness(*both, 0.001)).collect():
         assert found == jaccard(*[plain_signatures(text, distance, chain) for text in (a, b)])
 
 
