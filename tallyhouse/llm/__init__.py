@@ -1,5 +1,6 @@
 """Preparing a text corpus for language-model training.
 
-Operators take documents with a `doc_id` and a `text`, or just a text column. The rest of the
-library does not depend on this package.
+Operators take documents with a `doc_id` and a `text`, or just a text column. All of them read a
+text whole however long it is, and none is disturbed by further columns, whatever their names. The
+rest of the library does not depend on this package.
 """

@@ -54,7 +54,7 @@ def find_benchmark_overlap(
 
     Null texts have no words, and each row is judged by itself. An item with a null `item_id` hits
     words but is not listed. No more than `shard_bytes` of items, plus one item, are held at once;
-    that does not change the result.
+    that does not change the result. An empty benchmark hits nothing, and no documents give no rows.
     """
     name = unused_name(docs, f"{output}_matches")
     for index, shard in enumerate(_shards(benchmark, shard_bytes)):

@@ -81,6 +81,7 @@ def fit_languages(
     A language knows the features that make up `min_frequency` or more of its features of their
     size, so profiles do not grow with the corpus. Lacking a feature counts as having it a tenth as
     often as that. Profiles of more than `max_entries` in all raise a `ValueError`.
+    Null texts and other columns add nothing, and an empty table gives no languages.
     """
     labelled = docs.where(F.col("lang").isNotNull())
     with staged(count_units(labelled, _letter_words, StringType(), ["lang"])) as words:
@@ -102,6 +103,7 @@ def identify_language(text: Column, profiles: LanguageProfiles) -> Column:
 
     A null text, one without letters, or any text if no language was learned, is `und` with score
     0. A tie, as when nothing in the text is known, goes to the first language in sort order.
+    Equal texts get equal answers, and every word counts however long the text is.
     """
     return map_texts(text, partial(_identify, profiles), "struct<lang:string,score:double>")
 

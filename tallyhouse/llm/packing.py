@@ -36,6 +36,7 @@ def pack_documents(docs: DataFrame, encoder: DocumentEncoder, window: int = WIND
     little-endian unsigned 32-bit integers, `sequence_id` from 0, and `offset` in that sequence.
     A null or empty text is just the end id. Every row is packed, also if its id is null or repeats.
     Other columns are ignored, and pieces of equal length fill their slots in input order.
+    A long text fills as many sequences as it needs, and an empty table gives no pieces.
 
     The pieces are kept in a new folder under `spark.checkpoint.dir`, from which the result reads.
     """

@@ -67,12 +67,18 @@ def fit_quality(
 
 
 def quality_score(text: Column, model: RuleEnsemble) -> Column:
-    """The probability that a text is good. Null scores as empty, and equal texts score alike."""
+    """The probability that a whole text is good, however long it is.
+
+    Null scores as empty, which the rules judge like any other text. Equal texts score alike.
+    """
     return model.score(text_statistics(text))
 
 
 def keep_good(docs: DataFrame, model: RuleEnsemble, threshold: float = 0.5) -> DataFrame:
-    """The rows, repeats included and with all their columns, that score `threshold` or more."""
+    """The rows, repeats included and with all their columns, that score `threshold` or more.
+
+    Only `text` matters, so other columns may be null. An empty table stays empty.
+    """
     return docs.where(quality_score(F.col("text"), model) >= threshold)
 
 

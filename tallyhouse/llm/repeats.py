@@ -50,6 +50,7 @@ def find_repeats(
     another row, and all its occurrences count. Spans are in bytes. Null and short texts have none,
     and a repeated row is a repeat like any other. Ids may be null. `task_bytes` is the text that a
     task handles at once; it needs about ten times as much memory, and does not change the result.
+    An empty table stays empty.
     """
     if window < 2:
         raise ValueError("A window has at least two bytes")

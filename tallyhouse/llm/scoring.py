@@ -50,6 +50,7 @@ def score_documents(
     The struct has `n_units`, `n_seen` (those that occurred in training) and `log_prob` for the
     whole text, null counting as empty. Ids may be null or repeated, and other columns are ignored.
     At most `max_shipped` units of each model are sent to the tasks; that does not change results.
+    An empty table gives no rows.
     """
     looked_up = docs.select("doc_id", _look_up(models, max_shipped).alias("models"))
     row = F.monotonically_increasing_id().alias("_row")

@@ -57,7 +57,8 @@ def near_duplicate_groups(
 
     Fingerprints link if they differ in at most `max_distance` bits, and `component_id` is the
     smallest id that links lead to. So all texts without words form one group. Rows with a null id
-    link like any other; a group made only of them has a null `component_id`.
+    link like any other; a group made only of them has a null `component_id`. Repeated rows get
+    equal results, and an empty table gives none.
     """
     rows, keepers = _group(docs, shingle_words, max_distance)
     named = keepers.select("fingerprint", F.col("keeper.doc_id").alias("component_id"))

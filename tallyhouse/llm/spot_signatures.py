@@ -120,7 +120,8 @@ def search_fingerprints(
     Both tables have `doc_id` and `signatures`. Equal fingerprints form a class named after its
     smallest id, and the result pairs classes: `query_id`, `doc_id`, `likeness`. Null ids and empty
     fingerprints match nothing. Only classes that share one of their lowest signatures within
-    adjacent length partitions are compared, which loses no match.
+    adjacent length partitions are compared, which loses no match. Repeated rows and other columns
+    change nothing, and an empty table gives no pairs.
     """
     asked, known = _classes(queries).toDF("asked", "query_id"), _classes(corpus)
 

@@ -121,7 +121,10 @@ class TermMatcher:
 
 
 def toxicity_score(text: Column, lexicon: Lexicon) -> Column:
-    """The probability that a whole text is toxic. A null or empty text has no hits."""
+    """The probability that a whole text is toxic, however long it is.
+
+    A null or empty text has no hits and gets the intercept's score. Equal texts score alike.
+    """
     matcher = TermMatcher(lexicon.weights, lexicon.exceptions)
     weigh = partial(_weigh, matcher, list(lexicon.weights.values()))
     return logistic(lexicon.intercept + map_texts(text, weigh, "double"))

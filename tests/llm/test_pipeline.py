@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -52,5 +54,12 @@ def test_stages_take_odd_rows_and_keep_extra_columns(spark, tmp_path, name, n_ro
     assert [set(row) for row in kept.select(*extras).collect()] == [{"own"}] * n_rows
 
 
+def test_packing_takes_odd_rows_and_ignores_extra_columns(spark, tmp_path):
+    docs = frame(spark, ODD_ROWS).withColumns(dict.fromkeys(("start", "ids_crc32"), F.lit("own")))
+    pieces = corpus_pipeline.pack(spark, docs, write_corpus(tmp_path)).collect()
+    assert Counter(p.doc_id for p in pieces if p.start == 0) == Counter(i for i, _ in ODD_ROWS)
+    assert len({(piece.sequence_id, piece.offset) for piece in pieces}) == len(pieces)
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).isEmpty()
