@@ -2,7 +2,7 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data folder with the `labels` and
 the `benchmark`. All but the last return the columns that they were given, extra ones included.
-Empty input gives empty output; the operators say what becomes of nulls, ties and repeated rows.
+Texts are read whole however long they are, and empty input gives empty output.
 """
 
 from __future__ import annotations
@@ -28,28 +28,43 @@ _ROW_GROUP_BYTES = 16 * 2**20
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops the documents that the quality classifier rejects. Without labels, all stay."""
+    """Drops the documents that the quality classifier rejects. Without labels, all stay.
+
+    A score of exactly 0.5 passes, a null text is judged as empty, and repeated rows share a fate.
+    """
     labels = read_table(spark, sf_dir, "labels").where(~held_out(3, 1))
     return keep_good(docs, fit_quality(docs, labels))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the first document of each group of near copies. Texts without words are one group."""
+    """Keeps the first document of each group of near copies. Texts without words are one group.
+
+    Null texts are among those, null ids come last, and one of a repeated row stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts out repeats of 200 bytes, drops documents that were nothing else, and recounts."""
+    """Cuts out repeats of 200 bytes, drops documents that were nothing else, and recounts.
+
+    Null and short texts stay as they are. A repeated row is a repeat like any other.
+    """
     return remove_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops the documents of which a twentieth or more is benchmark text. Empty ones stay."""
+    """Drops the documents of which a twentieth or more is benchmark text. Empty ones stay.
+
+    So do null texts, and all if the benchmark is empty. Repeated rows share a fate.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Places every document's tokens in sequences of 1024, one row per piece with its checksum."""
+    """Places every document's tokens in sequences of 1024, one row per piece with its checksum.
+
+    Every row is packed, also with a null or repeated id. A null or empty text is just the end id.
+    """
     pieces = pack_documents(docs, DocumentEncoder(tokenizer_path(TOKENIZER_FILE), END_ID))
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
