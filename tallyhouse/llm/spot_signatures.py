@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.binding import once
@@ -119,28 +119,43 @@ def search_fingerprints(
 
     Both tables have `doc_id` and `signatures`. Equal fingerprints form a class named after its
     smallest id, and the result pairs classes: `query_id`, `doc_id`, `likeness`. Null ids and empty
-    fingerprints match nothing. Only classes that share one of their lowest signatures within
-    adjacent length partitions are compared, which loses no match. Repeated rows and other columns
-    change nothing, and an empty table gives no pairs.
+    fingerprints match nothing. Only `candidate_pairs` are compared, which loses no match. Repeated
+    rows and other columns change nothing, and an empty table gives no pairs.
     """
-    asked, known = _classes(queries).toDF("asked", "query_id"), _classes(corpus)
-
-    def index(classes: DataFrame, signatures: str, name: str) -> DataFrame:
-        size = F.size(signatures)
-        n_needed = F.ceil(size * threshold - _ROUNDING).cast("int")
-        return classes.select(
-            name,
-            length_partition(F.col(signatures), threshold).alias("partition"),
-            F.explode(F.slice(signatures, 1, size - n_needed + 1)).alias("signature"),
+    asked, known = _classes(queries), _classes(corpus)
+    pairs = candidate_pairs(asked, known, threshold)
+    pairs = match(match(pairs, asked.toDF("asked", "query_id"), ["query_id"]), known, ["doc_id"])
+    score = likeness(F.col("asked"), F.col("signatures"), threshold).alias("likeness")
+    return pairs.select("query_id", "doc_id", score).where(F.col("likeness") >= threshold)
+
+
+def candidate_pairs(asked: DataFrame, known: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """The `query_id` and `doc_id` of the pairs that may reach `threshold`. Ids must be distinct.
+
+    Such a pair lies in the same or adjacent length partitions. It also has so much in common that
+    it shares one of either side's first signatures, in any fixed order. The rarest are taken
+    first, so that a footer on a third of all pages does not make candidates of them all.
+    """
+    counts = known.select(F.explode("signatures").alias("signature")).groupBy("signature").count()
+    rarest_first = Window.partitionBy("doc_id").orderBy("count", "signature")
+
+    def index(classes: DataFrame) -> DataFrame:
+        size = F.size("signatures")
+        sized = classes.select(
+            "doc_id",
+            "signatures",
+            length_partition(F.col("signatures"), threshold).alias("partition"),
+            (size - F.ceil(size * threshold - _ROUNDING) + 1).alias("n_first"),
         )
+        listed = sized.withColumn("signature", F.explode("signatures")).drop("signatures")
+        counted = match(listed, counts, ["signature"], "left")
+        ranked = counted.withColumn("rank", F.row_number().over(rarest_first))
+        return ranked.where("rank <= n_first").select("doc_id", "partition", "signature")
 
     adjacent = F.explode(F.sequence(F.col("partition") - 1, F.col("partition") + 1))
-    probes = index(asked, "asked", "query_id").withColumn("partition", adjacent)
-    met = match(index(known, "signatures", "doc_id"), probes, ["partition", "signature"])
-    candidates = met.select("query_id", "doc_id").distinct()
-    pairs = match(match(candidates, asked, ["query_id"]), known, ["doc_id"])
-    score = likeness(F.col("asked"), F.col("signatures"), threshold).alias("likeness")
-    return pairs.select("query_id", "doc_id", score).where(F.col("likeness") >= threshold)
+    probes = index(asked).withColumnRenamed("doc_id", "query_id").withColumn("partition", adjacent)
+    met = match(index(known), probes, ["partition", "signature"])
+    return met.select("query_id", "doc_id").distinct()
 
 
 def _classes(fingerprinted: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.spot_signatures import (
     ANCHORS,
+    candidate_pairs,
     fingerprint_text,
     likeness,
     search_fingerprints,
@@ -76,3 +77,11 @@ def test_search_finds_what_brute_force_finds(spark, threshold, n_rows):
         for known in set(sets)
         if asked and jaccard(asked, known) >= threshold
     )
+
+
+def test_a_footer_on_every_page_makes_no_candidates(spark):
+    footer = [-3, -2, -1]
+    rows = [(i, [*footer, *range(20 * i, 20 * i + 20)]) for i in range(600)]
+    corpus = spark.createDataFrame(rows, "doc_id long, signatures array<int>")
+    found = candidate_pairs(corpus.where("doc_id % 20 = 0"), corpus)
+    assert sorted(map(tuple, found.collect())) == [(i, i) for i in range(0, 600, 20)]
