@@ -1,11 +1,13 @@
 """Finding benchmark items in documents, by Wu-Manber search for their word windows.
 
 The search tables travel to the documents, which are read once and not shuffled. A benchmark too
-large for one set of tables is searched shard by shard.
+large for one set of tables is searched shard by shard. Only the hits are stored in between, and one
+join brings them all back to their documents.
 """
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Iterator
 
@@ -25,9 +27,10 @@ from tallyhouse.llm.arrays import (
     split_words,
     structs,
 )
-from tallyhouse.llm.corpus import or_empty, unused_name
+from tallyhouse.llm.corpus import or_empty, row_key, unused_name
 from tallyhouse.llm.spans import SPANS, covered, merge_spans
 from tallyhouse.llm.wu_manber import PatternSet
+from tallyhouse.operators.joins import match, stack
 from tallyhouse.storage.workspace import checkpoint
 
 WINDOW_WORDS = 13
@@ -36,6 +39,7 @@ SHARD_BYTES = 8 * 2**20
 _WORD_CHARACTERS = string.ascii_letters + string.digits
 _SEPARATORS = bytes(code for code in range(128) if chr(code) not in _WORD_CHARACTERS)
 _MATCHES = f"struct<n_words:long,spans:{SPANS},items:array<string>>"
+_HIT_LISTS = ("spans", "items")
 
 
 def find_benchmark_overlap(
@@ -53,16 +57,20 @@ def find_benchmark_overlap(
     the distinct `items` whose windows occur, as sorted strings.
 
     Null texts have no words, and each row is judged by itself. An item with a null `item_id` hits
-    words but is not listed. No more than `shard_bytes` of items, plus one item, are held at once;
+    words but is not listed. One set of tables holds at most `shard_bytes` of items plus one item;
     that does not change the result. An empty benchmark hits nothing, and no documents give no rows.
     """
+    shards, earlier = _shards(benchmark, shard_bytes), []
+    last = next(shards)
+    for shard in shards:
+        earlier.append(_stored_hits(docs, _matches(last, window)))
+        last = shard
+
     name = unused_name(docs, f"{output}_matches")
-    for index, shard in enumerate(_shards(benchmark, shard_bytes)):
-        matches = map_texts(F.col("text"), _Shard(shard, window).search, _MATCHES)
-        if index:
-            docs, matches = checkpoint(docs), _combine(F.col(name), matches)
-        docs = docs.withColumn(name, matches)
-    return docs.withColumn(output, once(F.col(name), _summarise)).drop(name)
+    found = docs.withColumn(name, _matches(last, window))
+    if earlier:
+        found = _add_hits(found, name, stack(earlier))
+    return found.withColumn(output, once(F.col(name), _summarise)).drop(name)
 
 
 def is_contaminated(overlap: Column, min_percent: int = 5) -> Column:
@@ -81,9 +89,11 @@ def drop_contaminated(
 
 def _shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[list[tuple[str, str]]]:
     """The items' ids and texts in one or more lists of bounded size."""
-    items = benchmark.select(F.col("item_id").cast("string"), or_empty("text"))
+    items = benchmark.select(F.col("item_id").cast("string"), or_empty("text").alias("text"))
+    n_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     shard, size = [], 0
-    for item_id, text in items.toLocalIterator():
+    # The iterator fetches a whole partition at a time, so each is made about one shard large.
+    for item_id, text in items.repartition(math.ceil(n_bytes / shard_bytes)).toLocalIterator():
         if size >= shard_bytes:
             yield shard
             shard, size = [], 0
@@ -92,9 +102,31 @@ def _shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[list[tuple[str,
     yield shard
 
 
-def _combine(earlier: Column, later: Column) -> Column:
-    lists = [F.concat(earlier[field], later[field]).alias(field) for field in ("spans", "items")]
-    return F.struct(earlier["n_words"].alias("n_words"), *lists)
+def _matches(items: list[tuple[str, str]], window: int) -> Column:
+    return map_texts(F.col("text"), _Shard(items, window).search, _MATCHES)
+
+
+def _stored_hits(docs: DataFrame, matches: Column) -> DataFrame:
+    """The `key`, `spans` and `items` of the rows that have any, without their texts."""
+    # Behind a generator, the filter uses the search's result instead of searching again.
+    found = docs.select(row_key().alias("key"), F.inline(F.array(matches)))
+    spans = merge_spans(F.col("spans")).alias("spans")
+    return checkpoint(found.where(F.size("spans") > 0).select("key", spans, "items"))
+
+
+def _add_hits(found: DataFrame, name: str, hits: DataFrame) -> DataFrame:
+    """Extends the matches in column `name` by the stored hits, at most one list per shard."""
+    key, stored = unused_name(found, "key"), unused_name(found, "stored")
+    lists = [F.flatten(F.collect_set(field)).alias(field) for field in _HIT_LISTS]
+    by_row = hits.groupBy("key").agg(F.struct(*lists)).toDF(key, stored)
+    # A hash join spares sorting the texts.
+    joined = match(found.withColumn(key, row_key()), by_row.hint("shuffle_hash"), [key], "left")
+
+    matches = F.col(name)
+    for field in _HIT_LISTS:
+        more = F.coalesce(F.col(stored)[field], F.array())
+        matches = matches.withField(field, F.concat(F.col(name)[field], more))
+    return joined.withColumn(name, matches).drop(key, stored)
 
 
 def _summarise(matches: Column) -> Column:

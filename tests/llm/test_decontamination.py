@@ -1,6 +1,6 @@
 import hashlib
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -8,9 +8,11 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tallyhouse.llm import decontamination
 from tallyhouse.llm.decontamination import drop_contaminated, find_benchmark_overlap
 from tallyhouse.llm.queries import benchmark_contamination
 from tallyhouse.llm.wu_manber import PatternSet
+from tallyhouse.storage.workspace import checkpoint
 from tests.llm.corpora import ODD_ROWS, ascii_words, frame, prose, write_corpus
 
 WORD = rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -85,6 +87,27 @@ def test_a_benchmark_in_several_shards_gives_the_same(spark):
         assert (overlap.n_words, overlap.n_hit, overlap["items"]) == plain_overlap(text, items, 5)
 
 
+def test_only_hits_are_stored_between_shards(spark, monkeypatch):
+    stored = []
+
+    def recording(rows):
+        stored.append(checkpoint(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(decontamination, "checkpoint", recording)
+    clashing = dict.fromkeys(("key", "stored", "spans", "items"), F.lit("own"))
+    docs = frame(spark, DOCS).withColumns(clashing)
+    found = find_benchmark_overlap(docs, frame(spark, ITEMS, "benchmark"), shard_bytes=40).collect()
+    assert Counter(row[:-1] for row in found) == Counter(map(tuple, docs.collect()))
+    for row in found:
+        n_words, _, n_hit, items = row.overlap
+        assert (n_words, n_hit, items) == plain_overlap(row.text, ITEMS, 13)
+
+    n_hit_rows = sum(row.overlap.n_hit > 0 for row in found)
+    assert len(stored) > 1
+    assert all("text" not in rows.columns and rows.count() <= n_hit_rows for rows in stored)
+
+
 def test_contaminated_rows_go_from_exactly_a_twentieth_on(spark):
     docs = frame(spark, DOCS).withColumns({"overlap": F.lit("own"), "matches": F.lit("own")})
     kept = drop_contaminated(docs, frame(spark, ITEMS[:2], "benchmark"))
