@@ -5,10 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.session import tune
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet table `documents`, `labels` or `benchmark` of a data folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """The Parquet table `documents`, `labels` or `benchmark` of a data folder.
+
+    A caller's own session is tuned first, so that it splits hot join partitions and reads long
+    texts in small batches.
+    """
+    return tune(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def or_empty(text: Column | str) -> Column:
