@@ -3,6 +3,7 @@
 A document is cut into full windows and one remainder, so it is never split more than it must be.
 Only the histogram of piece lengths leaves the executors. The plan made from it (see `packing_plan`)
 has a slot for the n-th piece of each length, so a piece only needs its rank to find its sequence.
+Full windows learn theirs where they lie, and only the remainders are shuffled.
 """
 
 from __future__ import annotations
@@ -20,8 +21,9 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import cut_strings, ranges, text_slices
 from tallyhouse.llm.packing_plan import Pack, plan_packs
 from tallyhouse.llm.tokenizing import DocumentEncoder
+from tallyhouse.operators.sizing import broadcast_if_few
 from tallyhouse.session import ship_task_code
-from tallyhouse.storage.workspace import new_folder
+from tallyhouse.storage.workspace import checkpoint, new_folder
 
 WINDOW = 1024
 
@@ -48,21 +50,15 @@ def pack_documents(docs: DataFrame, encoder: DocumentEncoder, window: int = WIND
     cut.write.option("parquet.block.size", 2**24).parquet(folder, compression="zstd")
     pieces = spark.read.schema(_PIECES).parquet(folder)
 
-    counts = pieces.groupBy("length", "block").count()
+    counts = checkpoint(pieces.groupBy("length", "block").count())
     histogram = np.zeros(window + 1, np.int64)
     for length, count in counts.groupBy("length").sum("count").collect():
         histogram[length] = count
 
-    # Ranks were counted within input partitions, so the most common length crowds no task.
-    by_block = Window.partitionBy("length").orderBy("block")
-    earlier = by_block.rowsBetween(Window.unboundedPreceding, -1)
-    shifts = counts.select("length", "block", F.sum("count").over(earlier).alias("shift"))
-    ranked = pieces.join(shifts.hint("shuffle_hash"), ["length", "block"])
-
     slots = F.broadcast(_slots(spark, plan_packs(histogram)))
     rank = F.col("rank") + F.zeroifnull("shift")
     in_slot = (rank >= F.col("first_rank")) & (rank < F.col("end_rank"))
-    placed = ranked.join(slots, "length").where(in_slot)
+    placed = _with_shifts(pieces, counts, window).join(slots, "length").where(in_slot)
     return placed.withColumn("nth", rank - F.col("first_rank")).select(
         "doc_id",
         "doc_tokens",
@@ -117,6 +113,20 @@ def _cut(
         )
 
 
+def _with_shifts(pieces: DataFrame, counts: DataFrame, window: int) -> DataFrame:
+    """Adds `shift`: how many pieces of the same length lie in earlier blocks, or null if none."""
+    key, is_full = ["length", "block"], F.col("length") == window
+    # Ranks were counted within input partitions, so the most common length crowds no task.
+    by_block = Window.partitionBy("length").orderBy("block")
+    earlier = by_block.rowsBetween(Window.unboundedPreceding, -1)
+    shifts = counts.select(*key, F.sum("count").over(earlier).alias("shift"))
+
+    # Full windows need one row per block, where remainders need one per block and length.
+    full = pieces.where(is_full).join(broadcast_if_few(shifts.where(is_full)), key)
+    remainders = pieces.where(~is_full).join(shifts.hint("shuffle_hash"), key)
+    return full.unionByName(remainders)
+
+
 def _slots(spark: SparkSession, packs: Sequence[Pack]) -> DataFrame:
     """For each length in each pack, the ranks that fill it: a few rows per possible length."""
     rows, taken, sequence = [], Counter(), 0

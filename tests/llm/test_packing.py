@@ -29,6 +29,14 @@ def plain_ids(text, name=TOKENIZER_FILE):
     return [*loaded(name)[0].encode(text or "", add_special_tokens=False).ids, 0]
 
 
+def shuffled_rows(plan, column):
+    """How many rows with this column the shuffles of an executed plan have written."""
+    children = [plan.children().apply(i) for i in range(plan.children().size())]
+    moves_column = plan.nodeName() == "Exchange" and column in list(plan.schema().fieldNames())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if moves_column else 0
+    return own + sum(shuffled_rows(child, column) for child in children)
+
+
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "word_bpe_49k.json"])
 @settings(deadline=None, max_examples=300)
 @given(texts=st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join)))
@@ -89,5 +97,13 @@ def test_the_sample_packs_without_gaps_and_with_little_padding(spark, sample_dir
     assert max(filled.values()) == 1024
 
 
+def test_full_windows_are_not_shuffled(spark, request):
+    request.getfixturevalue("settings")({"spark.sql.adaptive.enabled": "false"})
+    docs = frame(spark, [(i, prose(i, 300)) for i in range(20)])
+    pieces = pack_documents(docs, DocumentEncoder(tokenizer_path(TOKENIZER_FILE), 0), window=16)
+    n_remainders = sum(piece.length < 16 for piece in pieces.collect())
+    assert 0 < shuffled_rows(pieces._jdf.queryExecution().executedPlan(), "ids") <= n_remainders
+
+
 def test_an_empty_table_has_no_pieces(spark, tmp_path):
     assert packed_pieces(spark, write_corpus(tmp_path)).isEmpty()
