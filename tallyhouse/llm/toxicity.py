@@ -12,6 +12,7 @@ from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -135,19 +136,18 @@ def fit_lexicon(
     labels: DataFrame,
     label: str = "toxic",
     max_rows: int = 20_000,
-    max_terms: int = 2_000,
     exceptions: Sequence[str] = EXCEPTIONS,
     l1: float = 0.1,
     l2: float = 0.01,
 ) -> Lexicon:
     """Learns a lexicon from at most `max_rows` of the documents that `labels` marks 0 or 1.
 
-    Spark picks the `max_terms` words and stems most typical of toxic documents, and their weights
-    are then fitted together. See `labelled_sample` for nulls and repeats. With only one label the
-    lexicon is empty, and with none at all every text scores 0.5.
+    Spark finds the words and stems typical of toxic texts, counting copies of a text once, and the
+    weights of all of them are then fitted together. See `labelled_sample` for nulls and repeats.
+    With only one label the lexicon is empty, and with none at all every text scores 0.5.
     """
     with staged(labelled_sample(docs, labels, label, max_rows)) as sample:
-        terms = _typical_terms(sample, max_terms)
+        terms = _typical_terms(sample)
         list_rates = partial(_list_rates, TermMatcher(terms, exceptions))
         rates = map_texts(F.col("text"), list_rates, "map<int,double>").alias("rates")
         table = sample.select("doc_id", "label", rates).toArrow().sort_by("doc_id")
@@ -155,14 +155,19 @@ def fit_lexicon(
     found = table["rates"].combine_chunks()
     rows = np.repeat(np.arange(len(found)), np.diff(found.offsets))
     term, rate = found.keys.to_numpy(), found.items.to_numpy()
-    features = [Feature(rows[term == index], rate[term == index]) for index in range(len(terms))]
+    by_term = np.argsort(term, kind="stable")
+    rows, rate = rows[by_term], rate[by_term]
+    edges = np.append(0, np.bincount(term, minlength=len(terms)).cumsum())
+    features = [Feature(rows[first:last], rate[first:last]) for first, last in pairwise(edges)]
     intercept, weights = fit_lasso(features, table["label"].to_numpy(), l1, l2, lowest=0)
     return Lexicon({t: w for t, w in zip(terms, weights.tolist()) if w}, intercept, exceptions)
 
 
-def _typical_terms(sample: DataFrame, max_terms: int) -> list[str]:
-    """The terms most surely confined to toxic documents, by a lower bound on their share there."""
-    words = count_units(sample, _distinct_words, StringType(), ["label"])
+def _typical_terms(sample: DataFrame) -> list[str]:
+    """All terms mostly confined to toxic texts, ordered by a lower bound on their share there."""
+    # Copies are no further evidence, and would make every rare word of a toxic text look typical.
+    texts = sample.select("text", "label").distinct()
+    words = count_units(texts, _distinct_words, StringType(), ["label"])
     stems = [
         F.when(F.length("unit") >= length, F.concat(F.left("unit", F.lit(length)), F.lit("*")))
         for length in _STEM_LENGTHS
@@ -174,7 +179,8 @@ def _typical_terms(sample: DataFrame, max_terms: int) -> list[str]:
     )
     supported = ~F.col("term").endswith("*") | (F.col("n_words") >= _MIN_WORDS_PER_STEM)
     typical = shares.where(supported & (F.col("share") >= _MIN_TOXIC_SHARE))
-    return [row.term for row in typical.orderBy(F.desc("share"), "term").take(max_terms)]
+    ranked = typical.toArrow().sort_by([("share", "descending"), ("term", "ascending")])
+    return ranked["term"].to_pylist()
 
 
 def _distinct_words(texts: pa.Array) -> Units:

@@ -2,6 +2,7 @@
 
 import math
 import random
+import string
 
 import pyarrow as pa
 import pytest
@@ -72,6 +73,23 @@ def test_the_lexicon_is_learned_despite_clashing_columns(spark):
     assert {term for term, weight in weights.items() if weight > 0.5} == set(INSULTS)
 
 
+@pytest.mark.parametrize("exact", [True, False])
+def test_copies_of_a_long_toxic_text_displace_no_insult(spark, exact):
+    rng = random.Random(5)
+    harmless = ["".join(rng.choices(string.ascii_lowercase, k=9)) for _ in range(2500)]
+    long_text = " ".join([*harmless, "dolt"])
+    copies = [(i, long_text if exact else f"{long_text} {i}") for i in range(1000, 1150)]
+    labels = frame(spark, LABELS + [(i, 1, 1) for i, _ in copies], "labels")
+    lexicon = fit_lexicon(frame(spark, DOCS + copies), labels)
+    assert set(INSULTS) <= set(lexicon.weights)
+    if exact:
+        assert set(harmless).isdisjoint(lexicon.weights)
+
+    fresh = frame(spark, [(i, prose(i) if i % 2 else insulting(i)) for i in range(2000, 2040)])
+    scores = fresh.orderBy("doc_id").select(toxicity_score(F.col("text"), lexicon)).collect()
+    assert [score >= 0.5 for (score,) in scores] == [True, False] * 20
+
+
 def test_held_out_labels_have_no_influence_and_odd_rows_get_scores(spark, tmp_path):
     flipped = [(i, 1, toxic if fold_of(i, 5) else 1 - toxic) for i, _, toxic in LABELS]
     odd_labels = [(i, 1, 0) for i, _ in ODD_ROWS] + [(3, 1, None)]
