@@ -2,6 +2,9 @@
 
 A word that some language knows is scored by its log frequency in each language. Any other word is
 scored by its longest character n-grams of which some language knows one, down to single letters.
+
+Tasks look up the frequent words in a bounded table that travels with them. All other words, and the
+n-grams of unseen ones, are joined with the whole model, so no feature is pruned.
 """
 
 from __future__ import annotations
@@ -18,17 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tallyhouse.llm.arrays import (
-    Units,
-    cut_strings,
-    map_texts,
-    ranges,
-    split_words,
-    structs,
-    text_bytes,
-)
+from tallyhouse.llm.arrays import Units, lists_by_owner, map_texts, ranges, split_words, structs
 from tallyhouse.llm.counting import count_units
-from tallyhouse.storage.workspace import staged
+from tallyhouse.operators.joins import match
+from tallyhouse.storage.workspace import checkpoint, staged
 
 UNDETERMINED = "und"
 
@@ -36,38 +32,42 @@ _ASCII_NON_LETTERS = bytes(code for code in range(128) if chr(code) not in strin
 _OTHER_NON_LETTERS = r"[^\p{L}\p{M}\x00-\x7f]+"
 # Features are told apart by `size`: the length of an n-gram, or this for a whole word.
 _WORD = 0
+# Sums of multiples of this are exact, so they do not depend on the order in which rows arrive.
+_SCORE_STEP = 2.0**-28
+_LOOKED_UP = "struct<lettered:boolean,n_words:long,totals:array<double>,rest:array<string>>"
 
 
 @dataclass(frozen=True)
-class FeatureScores:
-    """For each feature, its score in the languages that know it; it scores 0 in the others."""
+class WordScores:
+    """For each word, its score in the languages that know it; it scores 0 in the others."""
 
-    features: pa.Array
+    words: pa.Array
     offsets: np.ndarray
     languages: np.ndarray
     scores: np.ndarray
 
-    def mean_scores(self, units: Units, n_languages: int) -> tuple[np.ndarray, np.ndarray]:
-        """The owners that have a known unit, and their known units' mean score per language."""
-        found = pc.index_in(units.values, self.features).fill_null(-1).to_numpy()
-        owners, row, n_known = np.unique(
-            units.owners[found >= 0], return_inverse=True, return_counts=True
-        )
-        found = found[found >= 0]
-        widths = self.offsets[found + 1] - self.offsets[found]
-        entries = ranges(self.offsets[found], widths)
-        cells = np.repeat(row, widths) * n_languages + self.languages[entries]
-        totals = np.bincount(cells, self.scores[entries], len(owners) * n_languages)
-        return owners, totals.reshape(-1, n_languages) / n_known[:, None]
+    def look_up(self, words: pa.Array, n_languages: int) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each word is listed, and one row of the words' scores per language."""
+        found = pc.index_in(words, self.words).fill_null(-1).to_numpy()
+        listed = np.flatnonzero(found >= 0)
+        widths = self.offsets[found[listed] + 1] - self.offsets[found[listed]]
+        entries = ranges(self.offsets[found[listed]], widths)
+        scores = np.zeros((n_languages, len(words)))
+        scores[self.languages[entries], np.repeat(listed, widths)] = self.scores[entries]
+        return found >= 0, scores
 
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """The learned languages in sort order, with scores of words and of 1-grams, 2-grams, etc."""
+    """The learned languages in sort order, all their features, and their frequent words.
+
+    `features` has a map of `scores` by language for each `size` and `feature` seen in training.
+    """
 
     languages: Sequence[str]
-    words: FeatureScores
-    grams: Sequence[FeatureScores]
+    max_gram: int
+    features: DataFrame
+    frequent: WordScores
 
 
 def fit_languages(
@@ -78,34 +78,69 @@ def fit_languages(
 ) -> LanguageProfiles:
     """Learns from the whole `text` of every row whose `lang` is not null, repeats included.
 
-    A language knows the features that make up `min_frequency` or more of its features of their
-    size, so profiles do not grow with the corpus. Lacking a feature counts as having it a tenth as
-    often as that. Profiles of more than `max_entries` in all raise a `ValueError`.
+    A language knows all its features, however rare. Lacking one counts as having it a tenth as
+    often as the rarest feature of its size, or as `min_frequency` if that is lower. Words that make
+    up `min_frequency` of some language's words are sent to the tasks; more than `max_entries`
+    scores of such words raise a `ValueError`.
     Null texts and other columns add nothing, and an empty table gives no languages.
     """
     labelled = docs.where(F.col("lang").isNotNull())
-    with staged(count_units(labelled, _letter_words, StringType(), ["lang"])) as words:
-        entries = _frequencies(words, max_gram).where(F.col("frequency") >= min_frequency)
-        score = F.log10(F.col("frequency") / (min_frequency / 10)).alias("score")
-        with staged(entries.select("lang", "size", "feature", score)) as kept:
-            if (n_entries := kept.count()) > max_entries:
-                raise ValueError(f"The profiles have {n_entries} entries; raise min_frequency")
-            table = kept.toArrow().sort_by("feature")
-
-    languages = sorted(table["lang"].unique().to_pylist())
-    levels = [table.filter(pc.field("size") == size) for size in range(max_gram + 1)]
-    word_scores, *gram_scores = [_feature_scores(level, languages) for level in levels]
-    return LanguageProfiles(languages, word_scores, gram_scores)
-
-
-def identify_language(text: Column, profiles: LanguageProfiles) -> Column:
-    """A struct of the whole text's likeliest `lang` and a confidence `score` from 0 to 1.
+    with (
+        staged(count_units(labelled, _letter_words, StringType(), ["lang"])) as words,
+        staged(_frequencies(words, max_gram)) as entries,
+    ):
+        languages = sorted(row.lang for row in words.select("lang").distinct().collect())
+        rarest = entries.groupBy("size").agg(F.min("frequency").alias("rarest"))
+        score = F.log10(F.col("frequency") / (F.least("rarest", F.lit(min_frequency)) / 10))
+        by_feature = entries.join(F.broadcast(rarest), "size").groupBy("size", "feature")
+        scores = F.map_from_entries(F.collect_list(F.struct("lang", _in_steps(score))))
+        top = F.max("frequency").alias("top")
+        features = checkpoint(by_feature.agg(scores.alias("scores"), top))
+
+    frequent = features.where((F.col("size") == _WORD) & (F.col("top") >= min_frequency))
+    shipped = frequent.select("feature", F.explode("scores").alias("lang", "score"))
+    if (n_entries := shipped.count()) > max_entries:
+        raise ValueError(f"The frequent words have {n_entries} entries; raise min_frequency")
+    word_scores = _word_scores(shipped.toArrow().sort_by("feature"), languages)
+    return LanguageProfiles(languages, max_gram, features.drop("top"), word_scores)
+
+
+def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
+    """For each row, in order: `doc_id`, the likeliest `lang` and a confidence `score` from 0 to 1.
 
     A null text, one without letters, or any text if no language was learned, is `und` with score
     0. A tie, as when nothing in the text is known, goes to the first language in sort order.
-    Equal texts get equal answers, and every word counts however long the text is.
+    Equal texts get equal answers, and every word counts however long the text is. Ids may be null
+    or repeated, and other columns are ignored.
     """
-    return map_texts(text, partial(_identify, profiles), "struct<lang:string,score:double>")
+    languages, undetermined = profiles.languages, F.lit(UNDETERMINED)
+    if not languages:
+        return docs.select("doc_id", undetermined.alias("lang"), F.lit(0.0).alias("score"))
+
+    found = map_texts(F.col("text"), partial(_look_up, profiles.frequent, languages), _LOOKED_UP)
+    looked_up = docs.select("doc_id", found.alias("found"))
+    row = F.monotonically_increasing_id().alias("row")
+    begun = checkpoint(looked_up.select("doc_id", "found.*", row))
+
+    rest = begun.select("row", F.explode("rest").alias("unit"))
+    scored = match(rest, _score_words(rest.select("unit").distinct(), profiles), ["unit"])
+    sums = F.array(*[F.sum(F.col("scores")[index]) for index in range(len(languages))])
+    whole = begun.drop("rest").join(scored.groupBy("row").agg(sums.alias("more")), "row", "left")
+
+    # Words are far from independent, so evidence grows only with the root of their number.
+    root = F.sqrt(F.greatest("n_words", F.lit(1)))
+    evidence = F.zip_with(
+        "totals", F.coalesce("more", F.array()), lambda own, more: (own + F.zeroifnull(more)) / root
+    )
+    weighed = whole.withColumn("evidence", evidence).withColumn("most", F.array_max("evidence"))
+    most, lettered = F.col("most"), F.col("lettered")
+    best = F.element_at(F.lit(list(languages)), F.array_position("evidence", most).cast("int"))
+    odds = F.aggregate("evidence", F.lit(0.0), lambda total, one: total + F.pow(10.0, one - most))
+    return weighed.orderBy("row").select(
+        "doc_id",
+        F.when(lettered, best).otherwise(undetermined).alias("lang"),
+        F.when(lettered, 1 / odds).otherwise(0.0).alias("score"),
+    )
 
 
 def _letter_words(texts: pa.Array) -> Units:
@@ -115,67 +150,75 @@ def _letter_words(texts: pa.Array) -> Units:
 
 def _frequencies(words: DataFrame, max_gram: int) -> DataFrame:
     """Each word's and n-gram's share among those of its language and size."""
+    sized = _sized(words, _WORD, max_gram)
+    # One row per language and size.
+    total = F.sum(F.col("n_features") * F.col("count"))
+    totals = sized.groupBy("lang", "size").agg(total.alias("total"))
+    counts = _features(sized).groupBy("lang", "size", "feature").agg(F.sum("count").alias("count"))
+    frequency = (F.col("count") / F.col("total")).alias("frequency")
+    return counts.join(totals, ["lang", "size"]).select("lang", "size", "feature", frequency)
+
+
+def _sized(words: DataFrame, smallest: int, largest: int) -> DataFrame:
+    """Each word once for every `size` of which it has features, with `n_features` of them."""
     size = F.col("size")
     sized = words.select(
         "*",
         F.split(F.concat(F.lit(" "), "unit", F.lit(" ")), "").alias("letters"),
-    ).withColumn("size", F.explode(F.sequence(F.lit(_WORD), F.lit(max_gram))))
+    ).withColumn("size", F.explode(F.lit(list(range(smallest, largest + 1))).cast("array<int>")))
     n_features = F.when(size == _WORD, 1).otherwise(F.size("letters") - size + 1)
-    sized = sized.where(n_features > 0)
+    return sized.withColumn("n_features", n_features).where(F.col("n_features") > 0)
 
-    # One row per language and size.
-    totals = sized.groupBy("lang", "size").agg(F.sum(n_features * F.col("count")).alias("total"))
+
+def _features(sized: DataFrame) -> DataFrame:
+    """A row per `feature`: the word itself, or its character n-grams with a space at either end."""
+    placed = sized.withColumn("first", F.explode(F.sequence(F.lit(1), "n_features")))
     gram = F.concat_ws("", F.slice("letters", "first", "size"))
-    feature = F.when(size == _WORD, F.col("unit")).otherwise(gram).alias("feature")
-    placed = sized.withColumn("first", F.explode(F.sequence(F.lit(1), n_features)))
-    counts = placed.groupBy("lang", "size", feature).agg(F.sum("count").alias("count"))
-    joined = counts.join(totals, ["lang", "size"])
-    return joined.withColumn("frequency", F.col("count") / F.col("total"))
+    feature = F.when(F.col("size") == _WORD, F.col("unit")).otherwise(gram)
+    return placed.withColumn("feature", feature)
+
+
+def _in_steps(score: Column) -> Column:
+    return F.rint(score / _SCORE_STEP) * _SCORE_STEP
 
 
-def _feature_scores(entries: pa.Table, languages: Sequence[str]) -> FeatureScores:
-    features = entries["feature"].combine_chunks().dictionary_encode()
-    offsets = np.append(0, np.bincount(features.indices.to_numpy()).cumsum())
+def _word_scores(entries: pa.Table, languages: Sequence[str]) -> WordScores:
+    words = entries["feature"].combine_chunks().dictionary_encode()
+    offsets = np.append(0, np.bincount(words.indices.to_numpy()).cumsum())
     columns = pc.index_in(entries["lang"], pa.array(languages, pa.string())).to_numpy()
-    return FeatureScores(features.dictionary, offsets, columns, entries["score"].to_numpy())
-
-
-def _identify(profiles: LanguageProfiles, texts: pa.Array) -> pa.Array:
-    names = pa.array([*profiles.languages, UNDETERMINED])
-    best, confidence = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
-    if profiles.languages:
-        words = _letter_words(texts)
-        distinct = words.values.dictionary_encode()
-        by_word, which = _word_scores(profiles, distinct.dictionary), distinct.indices.to_numpy()
-        totals = np.array([np.bincount(words.owners, s[which], len(texts)) for s in by_word.T])
-        # Words are far from independent, so evidence grows only with the root of their number.
-        evidence = totals / np.sqrt(np.bincount(words.owners, minlength=len(texts)).clip(1))
-        lettered = np.array(pc.match_substring_regex(texts, r"\p{L}").fill_null(False))
-        best[lettered] = evidence.argmax(axis=0)[lettered]
-        confidence = lettered / (10 ** (evidence - evidence.max(axis=0))).sum(axis=0)
-    return structs(lang=names.take(best), score=confidence)
-
-
-def _word_scores(profiles: LanguageProfiles, words: pa.Array) -> np.ndarray:
-    """One row per word and one column per language, backing off as far as each word needs."""
-    scores = np.zeros((len(words), len(profiles.languages)))
-    waiting = np.arange(len(words))
-    for size, level in [(_WORD, profiles.words), *reversed(list(enumerate(profiles.grams, 1)))]:
-        settled, means = level.mean_scores(_features(words.take(waiting), size), scores.shape[1])
-        scores[waiting[settled]] = means
-        waiting = np.delete(waiting, settled)
-    return scores
-
-
-def _features(words: pa.Array, size: int) -> Units:
-    """The words themselves, or their character n-grams with a space at either end."""
-    if size == _WORD or not len(words):
-        return Units(words, np.arange(len(words)))
-    data, offsets = text_bytes(pc.binary_join_element_wise("", words, "", " "))
-    letters = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
-    first_letter = np.searchsorted(letters, offsets)
-    n_grams = (np.diff(first_letter) - size + 1).clip(0)
-    first = ranges(first_letter[:-1], n_grams)
-    n_bytes = letters[first + size] - letters[first]
-    grams = cut_strings(data[ranges(letters[first], n_bytes)], n_bytes.cumsum() - n_bytes)
-    return Units(grams.cast(pa.string()), np.repeat(np.arange(len(words)), n_grams))
+    return WordScores(words.dictionary, offsets, columns, entries["score"].to_numpy())
+
+
+def _look_up(frequent: WordScores, languages: Sequence[str], texts: pa.Array) -> pa.Array:
+    """Each text's `totals` per language over its frequent words, and the `rest` of its words."""
+    words, owners = _letter_words(texts)
+    distinct = words.dictionary_encode()
+    is_listed, scores = frequent.look_up(distinct.dictionary, len(languages))
+    which = distinct.indices.to_numpy()
+    totals = np.array([np.bincount(owners, one[which], len(texts)) for one in scores], float)
+    missing = np.flatnonzero(~is_listed[which])
+    return structs(
+        lettered=pc.match_substring_regex(texts, r"\p{L}").fill_null(False),
+        n_words=np.bincount(owners, minlength=len(texts)),
+        totals=pa.array(list(totals.T), pa.list_(pa.float64())),
+        rest=lists_by_owner(words.take(missing), owners[missing], len(texts)),
+    )
+
+
+def _score_words(words: DataFrame, profiles: LanguageProfiles) -> DataFrame:
+    """Each distinct `unit` with an array of `scores`, backing off as far as the word needs."""
+    scores = [F.zeroifnull(F.try_element_at("scores", F.lit(lang))) for lang in profiles.languages]
+    is_word = F.col("size") == _WORD
+    seen = profiles.features.where(is_word).select(F.col("feature").alias("unit"), "scores")
+    # N-grams carry their word's number, since a very long word would be copied once per letter.
+    number = F.monotonically_increasing_id()
+    found = checkpoint(words.join(seen, "unit", "left").withColumn("word", number))
+
+    grams = _features(_sized(found.where(F.col("scores").isNull()), 1, profiles.max_gram))
+    key = ["size", "feature"]
+    known = match(grams.select("word", *key), profiles.features.where(~is_word), key)
+    means = F.array(*[_in_steps(F.avg(score)) for score in scores])
+    by_size = known.groupBy("word", "size").agg(means.alias("means"))
+    longest = by_size.groupBy("word").agg(F.max_by("means", "size").alias("means"))
+    settled = F.coalesce("means", F.array(*scores)).alias("scores")
+    return found.join(longest, "word", "left").select("unit", settled)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import held_out, or_empty, read_table
 from tallyhouse.llm.decontamination import find_benchmark_overlap, is_contaminated
-from tallyhouse.llm.language import fit_languages, identify_language
+from tallyhouse.llm.language import fit_languages, identify_languages
 from tallyhouse.llm.packing import pack_documents
 from tallyhouse.llm.ppm import fit_ppm
 from tallyhouse.llm.quality import fit_quality, quality_score
@@ -37,9 +37,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, learned from four fifths of them."""
     docs, is_held_out = read_table(spark, data_dir, "documents"), held_out(5, 0)
-    guess = identify_language(F.col("text"), fit_languages(docs.where(~is_held_out)))
-    guessed = docs.select("doc_id", is_held_out.alias("held_out"), guess.alias("guess"))
-    return guessed.selectExpr("doc_id", "held_out", "guess.lang AS lang_pred", "guess.score")
+    guessed = identify_languages(docs, fit_languages(docs.where(~is_held_out)))
+    guess = F.col("lang").alias("lang_pred")
+    return guessed.select("doc_id", is_held_out.alias("held_out"), guess, "score")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import regex
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import read_table
-from tallyhouse.llm.language import fit_languages, identify_language
+from tallyhouse.llm.language import fit_languages, identify_languages
 from tallyhouse.llm.queries import document_languages
 from tests.llm.corpora import ODD_ROWS, SYLLABLES, fold_of, frame, prose, write_corpus
 
@@ -26,9 +26,13 @@ def plain_guess(text, floor):
             for size in range(5):
                 counts[lang, size].update(features(word, size))
 
+    lowest = dict.fromkeys(range(5), floor)
+    for (_, size), seen in counts.items():
+        lowest[size] = min(lowest[size], min(seen.values()) / seen.total())
+
     def score(lang, size, feature):
         frequency = counts[lang, size][feature] / counts[lang, size].total()
-        return math.log10(frequency / (floor / 10)) if frequency >= floor else 0
+        return math.log10(frequency / (lowest[size] / 10)) if frequency else 0
 
     words, totals = regex.findall(r"\p{L}+", text.lower()), dict.fromkeys(LANGUAGES, 0)
     for word in words:
@@ -47,8 +51,17 @@ def test_backoff_equals_a_plain_version(spark, floor):
     texts = ["THE", "der und the", "Keitüschpfung", "zzqè", "an ein—ai", "qqq", "日本", "ré42ch’ie"]
     profiles = fit_languages(frame(spark, DOCS), min_frequency=floor)
     docs = frame(spark, enumerate(texts))
-    for text, guess in docs.select("text", identify_language(F.col("text"), profiles)).collect():
-        assert tuple(guess) == pytest.approx(plain_guess(text, floor)), text
+    for text, guess in zip(texts, identify_languages(docs, profiles).collect(), strict=True):
+        assert (guess.lang, guess.score) == pytest.approx(plain_guess(text, floor)), text
+
+
+def test_rare_words_and_letters_stay_known_in_a_large_corpus(spark):
+    rows = [(i, "the " * 120_000, "en") for i in range(10)]
+    rows += [(10, "schung ø", "en"), (11, "schungen beschung", "de")]
+    profiles = fit_languages(frame(spark, rows))
+    guessed = identify_languages(frame(spark, enumerate(["schung", "øøø", "schunge"])), profiles)
+    assert [row.lang for row in guessed.collect()] == ["en", "en", "de"]
+    assert "schung" not in profiles.frequent.words.to_pylist()
 
 
 def test_held_out_languages_have_no_influence_and_odd_rows_get_answers(spark, tmp_path):
