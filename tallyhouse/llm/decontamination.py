@@ -1,20 +1,25 @@
 """Finding benchmark items in documents, by Wu-Manber search for their word windows.
 
-The search tables travel to the documents, which are read once and not shuffled. A benchmark too
-large for one set of tables is searched shard by shard. Only the hits are stored in between, and one
-join brings them all back to their documents.
+Tasks build the search tables and write them to the shared folder, from where they travel to the
+documents, which are read once and not shuffled. A benchmark too large for one set of tables is
+searched shard by shard. Only the hits are stored in between, and one join brings them all back to
+their documents.
 """
 
 from __future__ import annotations
 
 import math
 import string
+import uuid
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,11 +36,15 @@ from tallyhouse.llm.corpus import or_empty, row_key, unused_name
 from tallyhouse.llm.spans import SPANS, covered, merge_spans
 from tallyhouse.llm.wu_manber import PatternSet
 from tallyhouse.operators.joins import match, stack
-from tallyhouse.storage.workspace import checkpoint
+from tallyhouse.session import ship_task_code
+from tallyhouse.storage.files import TaskFiles
+from tallyhouse.storage.workspace import checkpoint, new_folder
 
 WINDOW_WORDS = 13
 SHARD_BYTES = 8 * 2**20
 
+# Tasks get a little less than a shard each, so that few have a remainder that needs its own search.
+_SHARD_FILL = 0.9
 _WORD_CHARACTERS = string.ascii_letters + string.digits
 _SEPARATORS = bytes(code for code in range(128) if chr(code) not in _WORD_CHARACTERS)
 _MATCHES = f"struct<n_words:long,spans:{SPANS},items:array<string>>"
@@ -59,15 +68,13 @@ def find_benchmark_overlap(
     Null texts have no words, and each row is judged by itself. An item with a null `item_id` hits
     words but is not listed. One set of tables holds at most `shard_bytes` of items plus one item;
     that does not change the result. An empty benchmark hits nothing, and no documents give no rows.
+    The tables stay in the shared folder, because the result reads from them.
     """
-    shards, earlier = _shards(benchmark, shard_bytes), []
-    last = next(shards)
-    for shard in shards:
-        earlier.append(_stored_hits(docs, _matches(last, window)))
-        last = shard
+    *others, last = _store_shards(benchmark, window, shard_bytes) or [_Shard([], window)]
+    earlier = [_stored_hits(docs, _matches(shard)) for shard in others]
 
     name = unused_name(docs, f"{output}_matches")
-    found = docs.withColumn(name, _matches(last, window))
+    found = docs.withColumn(name, _matches(last))
     if earlier:
         found = _add_hits(found, name, stack(earlier))
     return found.withColumn(output, once(F.col(name), _summarise)).drop(name)
@@ -87,23 +94,45 @@ def drop_contaminated(
     return found.where(~once(F.col(name), lambda one: is_contaminated(one, min_percent))).drop(name)
 
 
-def _shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[list[tuple[str, str]]]:
-    """The items' ids and texts in one or more lists of bounded size."""
+def _store_shards(benchmark: DataFrame, window: int, shard_bytes: int) -> list[_StoredShard]:
+    """Has tasks build and write the tables of all items. Only the files' names come back."""
+    ship_task_code()
     items = benchmark.select(F.col("item_id").cast("string"), or_empty("text").alias("text"))
-    n_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    n_bytes = items.agg(F.sum(F.octet_length(F.concat_ws("", "item_id", "text")))).first()[0] or 1
+    dealt = items.repartition(math.ceil(n_bytes / (shard_bytes * _SHARD_FILL)))
+    folder = new_folder(benchmark.sparkSession, "benchmark")
+    names = dealt.mapInArrow(partial(_write_shards, folder, window, shard_bytes), "name string")
+    return [_StoredShard(folder, row.name) for row in names.collect()]
+
+
+def _write_shards(
+    folder: str, window: int, shard_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for items in _bounded_lists(batches, shard_bytes):
+        # A repeated task may group its items differently, so it must not reuse a name.
+        name = uuid.uuid4().hex
+        TaskFiles(folder).write(name, cloudpickle.dumps(_Shard(items, window)))
+        yield pa.record_batch({"name": [name]})
+
+
+def _bounded_lists(
+    batches: Iterator[pa.RecordBatch], shard_bytes: int
+) -> Iterator[list[tuple[str, str]]]:
+    """The items' ids and texts in lists of bounded size."""
     shard, size = [], 0
-    # The iterator fetches a whole partition at a time, so each is made about one shard large.
-    for item_id, text in items.repartition(math.ceil(n_bytes / shard_bytes)).toLocalIterator():
-        if size >= shard_bytes:
-            yield shard
-            shard, size = [], 0
-        shard.append((item_id, text))
-        size += len(f"{item_id}{text}".encode())
-    yield shard
+    for batch in batches:
+        for item_id, text in zip(batch["item_id"].to_pylist(), batch["text"].to_pylist()):
+            if size >= shard_bytes:
+                yield shard
+                shard, size = [], 0
+            shard.append((item_id, text))
+            size += len(f"{item_id}{text}".encode())
+    if shard:
+        yield shard
 
 
-def _matches(items: list[tuple[str, str]], window: int) -> Column:
-    return map_texts(F.col("text"), _Shard(items, window).search, _MATCHES)
+def _matches(shard: _Shard | _StoredShard) -> Column:
+    return map_texts(F.col("text"), shard.search, _MATCHES)
 
 
 def _stored_hits(docs: DataFrame, matches: Column) -> DataFrame:
@@ -201,6 +230,23 @@ class _Shard:
         )
 
 
+@dataclass
+class _StoredShard:
+    """A shard's tables in the shared folder, which each task loads once."""
+
+    folder: str
+    name: str
+
+    @cached_property
+    def _tables(self) -> _Shard:
+        if (content := TaskFiles(self.folder).read(self.name)) is None:
+            raise FileNotFoundError(f"{self.folder}/{self.name}")
+        return cloudpickle.loads(content)
+
+    def search(self, texts: pa.Array) -> pa.Array:
+        return self._tables.search(texts)
+
+
 def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of two arrays of indexes, in order."""
     packed = np.sort(first << 32 | second)

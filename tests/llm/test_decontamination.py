@@ -1,4 +1,5 @@
 import hashlib
+import os
 import random
 from collections import Counter, defaultdict
 
@@ -87,6 +88,24 @@ def test_a_benchmark_in_several_shards_gives_the_same(spark):
         assert (overlap.n_words, overlap.n_hit, overlap["items"]) == plain_overlap(text, items, 5)
 
 
+@pytest.mark.parametrize("shard_bytes", [300, 2**20])
+def test_search_tables_are_built_in_tasks(spark, monkeypatch, shard_bytes):
+    caller = os.getpid()
+
+    def only_in_tasks(*arguments):
+        if os.getpid() == caller:
+            raise RuntimeError("Search tables were built outside a task")
+        return PatternSet(*arguments)
+
+    monkeypatch.setattr(decontamination, "PatternSet", only_in_tasks)
+    docs, items = frame(spark, DOCS), frame(spark, ITEMS, "benchmark")
+    found = find_benchmark_overlap(docs, items, shard_bytes=shard_bytes).collect()
+    assert len(found) == len(DOCS)
+    for row in found:
+        n_words, _, n_hit, items = row.overlap
+        assert (n_words, n_hit, items) == plain_overlap(row.text, ITEMS, 13)
+
+
 def test_only_hits_are_stored_between_shards(spark, monkeypatch):
     stored = []
 
