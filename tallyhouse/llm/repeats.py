@@ -26,7 +26,6 @@ from tallyhouse.functions.binding import once
 from tallyhouse.llm.arrays import portions, ranges, run_starts, text_bytes, text_slices
 from tallyhouse.llm.corpus import or_empty, row_key, shuffle_partitions, unused_name
 from tallyhouse.llm.excerpts import Excerpts, Texts, join_runs
-from tallyhouse.llm.parcels import exchange
 from tallyhouse.llm.spans import gaps, merge_spans, span
 from tallyhouse.llm.suffix_sort import tied_suffixes
 from tallyhouse.operators.joins import match
@@ -39,6 +38,7 @@ TASK_BYTES = 16 * 2**20
 _CROWDED_SHARE = 1 / 16
 _SUFFIXES_AT_ONCE = 2**16
 _RUNS = "key struct<id:long,checksum:long>, start long, n_windows long"
+_EXCERPTS = f"task int, bucket int, {_RUNS}, content binary"
 
 
 def find_repeats(
@@ -119,7 +119,9 @@ def _repeated_runs(texts: DataFrame, window: int, task_bytes: int) -> DataFrame:
 
     # In a fixed order, a task that is run again deals exactly what it dealt the first time.
     ordered = texts.sortWithinPartitions("key.id", "key.checksum")
-    return exchange(ordered, partial(sort.deal, anchors), sort.finish, _RUNS, n_tasks)
+    dealt = ordered.mapInArrow(partial(sort.deal, anchors), _EXCERPTS)
+    by_bucket = dealt.repartitionById(n_tasks, "task").drop("task").sortWithinPartitions("bucket")
+    return by_bucket.mapInArrow(sort.finish, _RUNS)
 
 
 @dataclass(frozen=True)
@@ -148,10 +150,22 @@ class _SuffixSort:
                 yield self._address(rows["key"], texts, *texts.split_copies(windows))
 
     def finish(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Takes excerpts in bucket order, and holds back only the bucket that may go on."""
+        held = []
         for rows in batches:
             is_copy = np.array(rows["content"].is_null())
             yield rows.select(["key", "start", "n_windows"]).filter(is_copy)
-            yield from self._sort(rows, np.flatnonzero(~is_copy))
+            excerpts = rows.filter(~is_copy)
+            if not len(excerpts):
+                continue
+            bucket = excerpts["bucket"].to_numpy()
+            n_whole = int(np.searchsorted(bucket, bucket[-1]))
+            if n_whole or (held and held[0]["bucket"][0].as_py() != bucket[-1]):
+                yield from self._sort(pa.concat_batches([*held, excerpts[:n_whole]]))
+                held = []
+            held.append(excerpts[n_whole:])
+        if held:
+            yield from self._sort(pa.concat_batches(held))
 
     def _slices(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Texts]]:
         for batch in batches:
@@ -171,7 +185,7 @@ class _SuffixSort:
         return pa.record_batch(
             {
                 "task": task.astype(np.int32),
-                "bucket": bucket.astype(np.uint32),
+                "bucket": bucket.astype(np.int32),
                 "key": keys.take(owners),
                 "start": start - texts.offsets[owners],
                 "n_windows": np.append(distinct.n_windows, copy_windows),
@@ -179,17 +193,15 @@ class _SuffixSort:
             }
         )
 
-    def _sort(self, rows: pa.RecordBatch, excerpts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def _sort(self, excerpts: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """Sorts a few whole buckets at a time, which keeps the working arrays in the cache."""
-        bucket = rows["bucket"].to_numpy()
-        order = excerpts[np.argsort(bucket[excerpts])]
-        n_windows = rows["n_windows"].to_numpy()[order]
-        edges = np.append(np.flatnonzero(run_starts(bucket[order])), len(order))
+        bucket, n_windows = excerpts["bucket"].to_numpy(), excerpts["n_windows"].to_numpy()
+        edges = np.append(np.flatnonzero(run_starts(bucket)), len(bucket))
         for buckets in portions(np.add.reduceat(n_windows, edges[:-1]), _SUFFIXES_AT_ONCE):
             part = slice(edges[buckets.start], edges[buckets.stop])
-            chosen = rows.take(order[part])
+            chosen = excerpts[part]
             data, offsets = text_bytes(chosen["content"])
-            is_first = run_starts(np.repeat(bucket[order[part]], n_windows[part]))
+            is_first = run_starts(np.repeat(bucket[part], n_windows[part]))
             tied = tied_suffixes(data, ranges(offsets[:-1], n_windows[part]), is_first, self.window)
             start, n_tied = join_runs(np.sort(tied), np.ones_like(tied))
             owners = np.searchsorted(offsets, start, "right") - 1

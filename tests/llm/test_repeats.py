@@ -10,9 +10,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.parcels import exchange
 from tallyhouse.llm.queries import repeated_passages
-from tallyhouse.llm.repeats import find_repeats, remove_repeats
+from tallyhouse.llm.repeats import _SuffixSort, find_repeats, remove_repeats
 from tallyhouse.llm.suffix_sort import tied_suffixes
 from tests.comparing import executed_plan
 from tests.llm.corpora import ODD_ROWS, frame, prose, write_corpus
@@ -39,16 +38,22 @@ def test_tied_suffixes_come_in_sorted_order(data, depth):
     assert [data[at : at + depth] for at in tied] == expected
 
 
-@pytest.mark.parametrize("fan_out, n_shuffles", [(3, 3), (20, 1)])
-def test_parcels_reach_their_task_through_any_number_of_relays(spark, fan_out, n_shuffles):
-    def tally(batches):
-        for rows in batches:
-            yield pa.record_batch({"tasks": [np.unique(rows["task"])], "n_rows": [len(rows)]})
+@pytest.mark.parametrize("batch_rows", [1, 7])
+def test_spark_sorts_the_buckets_and_batches_may_split_them(spark, settings, batch_rows):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)})
+    rows = [(i, f"{prose(i, 10)} {prose(i % 9, 15, 'fr')} {prose(-i, 10)}") for i in range(30)]
+    found = find_repeats(frame(spark, rows), window=40)
+    spans = {row.doc_id: list(map(tuple, row.spans)) for row in found.collect()}
+    assert spans == dict(enumerate(plain_spans(rows, 40)))
+    assert "Sort [bucket" in executed_plan(found)
 
-    rows = spark.range(2000).selectExpr("id % 20 AS task")
-    tallies = exchange(rows, iter, tally, "tasks array<long>, n_rows long", 20, fan_out)
-    assert sorted(tallies.collect()) == [([task], 100) for task in range(20)]
-    assert executed_plan(tallies).count("Exchange") == n_shuffles
+
+def test_a_bucket_is_finished_before_later_ones_are_read():
+    excerpt = {"start": [0], "n_windows": [1], "content": [b"same"]}
+    batches = (pa.record_batch({"bucket": [i // 2], "key": [i], **excerpt}) for i in range(10))
+    runs = _SuffixSort(window=4, task_bytes=100, n_tasks=1).finish(batches)
+    assert next(filter(len, runs))["key"].to_pylist() == [0, 1]
+    assert len(list(batches)) == 7
 
 
 def test_the_query_equals_brute_force(spark, tmp_path):
