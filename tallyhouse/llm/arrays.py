@@ -35,11 +35,19 @@ def map_texts(
         for texts in batches:
             for part in text_slices(texts, n_bytes):
                 yield apply(texts[part])
+        release_memory()
 
     ship_task_code()
     return F.arrow_udf(in_slices, returns)(text)
 
 
+def release_memory() -> None:
+    """Gives back what a task has freed. Its worker is reused, and would keep it even while idle."""
+    pa.default_memory_pool().release_unused()
+    # This is the C library's allocator, which also serves NumPy and the tokenizers.
+    pa.system_memory_pool().release_unused()
+
+
 def text_slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> list[slice]:
     """Cuts texts into slices of about `n_bytes`, but never within a text."""
     return portions(pc.binary_length(texts).fill_null(0).to_numpy(), n_bytes)

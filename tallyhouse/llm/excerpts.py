@@ -62,9 +62,13 @@ class Texts:
 
     def split_copies(self, excerpts: Excerpts) -> tuple[Excerpts, Excerpts]:
         """One excerpt of each content, and all excerpts whose content occurs more than once."""
+        # Equal contents have equal anchors, so most excerpts need not be held and compared.
+        _, which, n_sharing = np.unique(excerpts.anchor, return_inverse=True, return_counts=True)
+        shared = np.flatnonzero(n_sharing[which] > 1)
         seen: dict[bytes, int] = {}
-        firsts = (seen.setdefault(content, i) for i, content in enumerate(self.contents(excerpts)))
-        first = np.fromiter(firsts, np.int64)
+        firsts = map(seen.setdefault, self.contents(excerpts.take(shared)), shared.tolist())
+        first = np.arange(len(which))
+        first[shared] = np.fromiter(firsts, np.int64)
         n_copies = np.bincount(first, minlength=len(first))
         return excerpts.take(n_copies > 0), excerpts.take(n_copies[first] > 1)
 

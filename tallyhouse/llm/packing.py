@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import cut_strings, ranges, text_slices
+from tallyhouse.llm.arrays import cut_strings, ranges, release_memory, text_slices
 from tallyhouse.llm.packing_plan import Pack, plan_packs
 from tallyhouse.llm.tokenizing import DocumentEncoder
 from tallyhouse.operators.sizing import broadcast_if_few
@@ -46,7 +46,7 @@ def pack_documents(docs: DataFrame, encoder: DocumentEncoder, window: int = WIND
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     folder = new_folder(spark, "pieces")
-    cut = texts.mapInArrow(partial(_cut, encoder, window), _PIECES)
+    cut = texts.mapInArrow(partial(_cut_block, encoder, window), _PIECES)
     cut.write.option("parquet.block.size", 2**24).parquet(folder, compression="zstd")
     pieces = spark.read.schema(_PIECES).parquet(folder)
 
@@ -82,6 +82,15 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = WINDOW) ->
     return sequences.withColumns({"ids": padded, "lengths": F.col("pieces.length")}).drop("pieces")
 
 
+def _cut_block(
+    encoder: DocumentEncoder, window: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Cuts one block, and then leaves the executor's memory to the steps that place the pieces."""
+    yield from _cut(encoder, window, batches)
+    encoder.unload()
+    release_memory()
+
+
 def _cut(
     encoder: DocumentEncoder, window: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -7,15 +7,17 @@ run within tasks (see `suffix_sort`). Hashes only choose the task, and never dec
 
 A passage in a third of all documents overloads no task. Equal excerpts are merged before the
 shuffle, and the windows of an anchor that is still crowded are dealt out one by one.
+
+Excerpts overlap, and add up to about three times the text. So the anchors are split into waves,
+which are sorted one after another, and only one wave's excerpts lie on disk at a time.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,19 +25,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.binding import once
-from tallyhouse.llm.arrays import portions, ranges, run_starts, text_bytes, text_slices
+from tallyhouse.llm.arrays import (
+    SLICE_BYTES,
+    portions,
+    ranges,
+    release_memory,
+    run_starts,
+    text_bytes,
+    text_slices,
+)
 from tallyhouse.llm.corpus import or_empty, row_key, shuffle_partitions, unused_name
 from tallyhouse.llm.excerpts import Excerpts, Texts, join_runs
 from tallyhouse.llm.spans import gaps, merge_spans, span
 from tallyhouse.llm.suffix_sort import tied_suffixes
-from tallyhouse.operators.joins import match
+from tallyhouse.operators.joins import match, stack
 from tallyhouse.session import ship_task_code
+from tallyhouse.storage.workspace import settle
 
 WINDOW = 200
 TASK_BYTES = 16 * 2**20
 
 # An anchor is crowded if it has more windows than this share of `task_bytes`.
 _CROWDED_SHARE = 1 / 16
+# With this many, the excerpts of one wave are about as large as the text.
+_WAVES = 3
 _SUFFIXES_AT_ONCE = 2**16
 _RUNS = "key struct<id:long,checksum:long>, start long, n_windows long"
 _EXCERPTS = f"task int, bucket int, {_RUNS}, content binary"
@@ -108,20 +121,35 @@ def _repeated_runs(texts: DataFrame, window: int, task_bytes: int) -> DataFrame:
     """Runs of `n_windows` repeated windows from byte `start` of the text with `key`."""
     ship_task_code()
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_tasks = max(shuffle_partitions(texts), math.ceil(n_bytes / task_bytes))
+    n_tasks = max(shuffle_partitions(texts), math.ceil(n_bytes / _WAVES / task_bytes))
     sort = _SuffixSort(window, task_bytes, n_tasks)
 
-    # A text has no more windows than bytes, so at most 16 anchors per task are crowded.
-    limit = min(n_bytes / n_tasks, task_bytes * _CROWDED_SHARE)
-    loads = texts.select("text").mapInArrow(sort.weigh, "anchor long, n_windows long")
+    # A text has no more windows than bytes, so at most 16 anchors per task and wave are crowded.
+    limit = min(n_bytes / _WAVES / n_tasks, task_bytes * _CROWDED_SHARE)
+    loads = _in_tasks(texts.select("text"), sort.weigh, "anchor long, n_windows long")
     crowded = loads.groupBy("anchor").agg(F.sum("n_windows").alias("n")).where(F.col("n") > limit)
-    anchors = crowded.toArrow()["anchor"].to_numpy()
+    anchors = settle(crowded).toArrow()["anchor"].to_numpy()
 
     # In a fixed order, a task that is run again deals exactly what it dealt the first time.
     ordered = texts.sortWithinPartitions("key.id", "key.checksum")
-    dealt = ordered.mapInArrow(partial(sort.deal, anchors), _EXCERPTS)
-    by_bucket = dealt.repartitionById(n_tasks, "task").drop("task").sortWithinPartitions("bucket")
-    return by_bucket.mapInArrow(sort.finish, _RUNS)
+
+    def runs(wave: int) -> DataFrame:
+        dealt = _in_tasks(ordered, partial(sort.deal, anchors, wave), _EXCERPTS)
+        by_task = dealt.repartitionById(n_tasks, "task").drop("task")
+        return _in_tasks(by_task.sortWithinPartitions("bucket"), sort.finish, _RUNS)
+
+    *earlier, last = range(_WAVES)
+    return stack([*[settle(runs(wave)) for wave in earlier], runs(last)])
+
+
+def _in_tasks(rows: DataFrame, step: Callable, returns: str) -> DataFrame:
+    """Maps each task's batches by `step`, and gives back its memory afterwards."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from step(batches)
+        release_memory()
+
+    return rows.mapInArrow(run, returns)
 
 
 @dataclass(frozen=True)
@@ -138,16 +166,19 @@ class _SuffixSort:
             yield pa.record_batch({"anchor": distinct.anchor, "n_windows": distinct.n_windows})
 
     def deal(
-        self, crowded: np.ndarray, batches: Iterator[pa.RecordBatch]
+        self, crowded: np.ndarray, wave: int, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
+        """Deals the excerpts of one wave. Equal windows share their anchor, and so their wave."""
         for rows, texts in self._slices(batches):
-            distinct, copies = texts.split_copies(texts.excerpts())
+            excerpts = texts.excerpts()
+            in_wave = excerpts.anchor // self.n_tasks % _WAVES == wave
+            distinct, copies = texts.split_copies(excerpts.take(in_wave))
             is_crowded = np.isin(distinct.anchor, crowded)
-            yield self._address(rows["key"], texts, distinct.take(~is_crowded), copies)
+            yield from self._batches(rows["key"], texts, distinct.take(~is_crowded), copies)
             rest = distinct.take(is_crowded)
             for part in portions(rest.n_windows * self.window, 2 * self.task_bytes):
                 windows = texts.single_windows(rest.take(part))
-                yield self._address(rows["key"], texts, *texts.split_copies(windows))
+                yield from self._batches(rows["key"], texts, *texts.split_copies(windows))
 
     def finish(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Takes excerpts in bucket order, and holds back only the bucket that may go on."""
@@ -172,24 +203,33 @@ class _SuffixSort:
             for part in text_slices(batch["text"], self.task_bytes):
                 yield batch[part], Texts(batch["text"][part], self.window)
 
-    def _address(
+    def _batches(
         self, keys: pa.Array, texts: Texts, distinct: Excerpts, copies: Excerpts
+    ) -> Iterator[pa.RecordBatch]:
+        """The excerpts in small batches. Copies are known to repeat, and need no content."""
+        for part in portions(distinct.n_windows + self.window, SLICE_BYTES):
+            some = distinct.take(part)
+            contents = pa.array(texts.contents(some), pa.large_binary())
+            yield self._address(keys, texts, some, contents)
+        start, n_windows = join_runs(copies.start, copies.n_windows)
+        anywhere = keys.field("checksum").to_numpy()[texts.owners(start)] + start
+        runs = Excerpts(start, n_windows, anywhere)
+        yield self._address(keys, texts, runs, pa.nulls(len(start), pa.large_binary()))
+
+    def _address(
+        self, keys: pa.Array, texts: Texts, excerpts: Excerpts, contents: pa.Array
     ) -> pa.RecordBatch:
-        """Each excerpt with its anchor's task. Copies are known to repeat, and need no content."""
-        copy_start, copy_windows = join_runs(copies.start, copies.n_windows)
-        start = np.append(distinct.start, copy_start)
-        owners = texts.owners(start)
-        anywhere = keys.field("checksum").to_numpy()[texts.owners(copy_start)] + copy_start
-        bucket, task = np.divmod(np.append(distinct.anchor, anywhere), self.n_tasks)
-        contents = chain(texts.contents(distinct), repeat(None, len(copy_start)))
+        """Each excerpt with its anchor's task."""
+        owners = texts.owners(excerpts.start)
+        bucket, task = np.divmod(excerpts.anchor, self.n_tasks)
         return pa.record_batch(
             {
                 "task": task.astype(np.int32),
                 "bucket": bucket.astype(np.int32),
                 "key": keys.take(owners),
-                "start": start - texts.offsets[owners],
-                "n_windows": np.append(distinct.n_windows, copy_windows),
-                "content": pa.array(contents, pa.large_binary()),
+                "start": excerpts.start - texts.offsets[owners],
+                "n_windows": excerpts.n_windows,
+                "content": contents,
             }
         )
 

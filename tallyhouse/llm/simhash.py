@@ -93,7 +93,10 @@ def fingerprint_components(
     # Fingerprints that can differ in only max_distance bits cannot be dealt any further.
     with _shards(fingerprints, max_distance + 1, max(shard_size, 2**max_distance)) as shards:
         links = shards.mapInArrow(partial(_search, max_distance), "a long, b long")
-        return connected_components(links).withColumnRenamed("id", "fingerprint")
+        # Searching and rewiring in one task would take two Python workers per core, and an
+        # executor keeps its workers and their memory for all later jobs.
+        with staged(links) as found:
+            return connected_components(found).withColumnRenamed("id", "fingerprint")
 
 
 def _group(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:

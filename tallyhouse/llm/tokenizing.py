@@ -63,6 +63,11 @@ class DocumentEncoder:
         bounds = np.append(0, sizes[which].cumsum())[np.searchsorted(starts, offsets)]
         return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
+    def unload(self) -> None:
+        """Frees the parsed tokenizer and the remembered chunks. The next text rebuilds them."""
+        self._remembered.clear()
+        vars(self).pop("_tokenizer", None)
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # Spark already runs one task per core.

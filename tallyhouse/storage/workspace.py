@@ -40,6 +40,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def settle(rows: DataFrame) -> DataFrame:
+    """A `checkpoint`, after which Spark at once frees the shuffle files that led to it.
+
+    Otherwise they stay until a garbage collection, and the steps of a job add up on disk.
+    """
+    saved, lineage = checkpoint(rows), rows.rdd
+    # Spark cleans only dependencies that it has looked up, and describing them looks up all.
+    lineage.toDebugString()
+    lineage.cleanShuffleDependencies(blocking=True)
+    return saved
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Computes the rows once for the jobs in the block, each of which reads only its columns."""

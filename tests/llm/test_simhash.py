@@ -7,7 +7,9 @@ from xxhash import xxh64_intdigest
 
 from tallyhouse.llm.queries import near_duplicates
 from tallyhouse.llm.simhash import drop_near_duplicates, fingerprint_components
+from tallyhouse.storage import files, workspace
 from tests.llm.corpora import ODD_ROWS, ascii_words, frame, prose, write_corpus
+from tests.llm.resources import most_python_steps
 
 DOCS = [
     *[(i, prose(i % 15, 900) + " more" * (i // 15)) for i in range(60)],
@@ -85,3 +87,16 @@ def test_one_row_of_each_group_stays_with_its_own_columns(spark):
 
 def test_an_empty_table_has_no_groups(spark, tmp_path):
     assert near_duplicates(spark, write_corpus(tmp_path)).isEmpty()
+
+
+def test_no_task_needs_a_second_python_worker(spark, monkeypatch):
+    steps = []
+
+    def write_parquet(rows, folder):
+        steps.append(most_python_steps(rows._jdf.queryExecution().executedPlan()))
+        files.write_parquet(rows, folder)
+
+    monkeypatch.setattr(workspace, "write_parquet", write_parquet)
+    components = fingerprint_components(spark.range(4).toDF("fingerprint")).collect()
+    assert list(Counter(row.component for row in components).values()) == [4]
+    assert max(steps) == 1
