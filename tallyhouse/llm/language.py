@@ -24,7 +24,7 @@ from pyspark.sql.types import StringType
 from tallyhouse.llm.arrays import Units, lists_by_owner, map_texts, ranges, split_words, structs
 from tallyhouse.llm.counting import count_units
 from tallyhouse.operators.joins import match
-from tallyhouse.storage.workspace import checkpoint, staged
+from tallyhouse.storage.workspace import checkpoint, settle
 
 UNDETERMINED = "und"
 
@@ -85,17 +85,14 @@ def fit_languages(
     Null texts and other columns add nothing, and an empty table gives no languages.
     """
     labelled = docs.where(F.col("lang").isNotNull())
-    with (
-        staged(count_units(labelled, _letter_words, StringType(), ["lang"])) as words,
-        staged(_frequencies(words, max_gram)) as entries,
-    ):
-        languages = sorted(row.lang for row in words.select("lang").distinct().collect())
-        rarest = entries.groupBy("size").agg(F.min("frequency").alias("rarest"))
-        score = F.log10(F.col("frequency") / (F.least("rarest", F.lit(min_frequency)) / 10))
-        by_feature = entries.join(F.broadcast(rarest), "size").groupBy("size", "feature")
-        scores = F.map_from_entries(F.collect_list(F.struct("lang", _in_steps(score))))
-        top = F.max("frequency").alias("top")
-        features = checkpoint(by_feature.agg(scores.alias("scores"), top))
+    words = count_units(labelled, _letter_words, StringType(), ["lang"])
+    counted = settle(_feature_counts(words, max_gram))
+    entries = counted.select("size", F.explode("counts").alias("lang", "count"))
+    # One row per language and size.
+    measures = F.sum("count").alias("total"), F.min("count").alias("fewest")
+    totals = checkpoint(entries.groupBy("lang", "size").agg(*measures))
+    languages = sorted(row.lang for row in totals.select("lang").distinct().collect())
+    features = _scored(counted, totals, min_frequency)
 
     frequent = features.where((F.col("size") == _WORD) & (F.col("top") >= min_frequency))
     shipped = frequent.select("feature", F.explode("scores").alias("lang", "score"))
@@ -148,15 +145,27 @@ def _letter_words(texts: pa.Array) -> Units:
     return split_words(spaced, _ASCII_NON_LETTERS)
 
 
-def _frequencies(words: DataFrame, max_gram: int) -> DataFrame:
-    """Each word's and n-gram's share among those of its language and size."""
-    sized = _sized(words, _WORD, max_gram)
-    # One row per language and size.
-    total = F.sum(F.col("n_features") * F.col("count"))
-    totals = sized.groupBy("lang", "size").agg(total.alias("total"))
-    counts = _features(sized).groupBy("lang", "size", "feature").agg(F.sum("count").alias("count"))
-    frequency = (F.col("count") / F.col("total")).alias("frequency")
-    return counts.join(totals, ["lang", "size"]).select("lang", "size", "feature", frequency)
+def _feature_counts(words: DataFrame, max_gram: int) -> DataFrame:
+    """Each word and n-gram, with a map of its `counts` by language."""
+    features = _features(_sized(words, _WORD, max_gram))
+    entries = features.groupBy("lang", "size", "feature").agg(F.sum("count").alias("count"))
+    return entries.groupBy("size", "feature").agg(_by_language("count").alias("counts"))
+
+
+def _scored(counted: DataFrame, totals: DataFrame, min_frequency: float) -> DataFrame:
+    """Each feature's `scores`, and its `top` share among those of one language and its size."""
+    rarest = F.min(F.col("fewest") / F.col("total"))
+    lacking = (F.least(rarest, F.lit(min_frequency)) / 10).alias("lacking")
+    sizes = totals.groupBy("size").agg(_by_language("total").alias("totals"), lacking)
+    shares = F.transform_values("counts", lambda lang, n: n / F.element_at("totals", lang))
+    scores = F.transform_values(shares, lambda _, one: _in_steps(F.log10(one / F.col("lacking"))))
+    top = F.array_max(F.map_values(shares)).alias("top")
+    sized = counted.join(F.broadcast(sizes), "size")
+    return sized.select("size", "feature", scores.alias("scores"), top)
+
+
+def _by_language(value: str) -> Column:
+    return F.map_from_entries(F.collect_list(F.struct("lang", value)))
 
 
 def _sized(words: DataFrame, smallest: int, largest: int) -> DataFrame:
@@ -208,17 +217,20 @@ def _look_up(frequent: WordScores, languages: Sequence[str], texts: pa.Array) ->
 def _score_words(words: DataFrame, profiles: LanguageProfiles) -> DataFrame:
     """Each distinct `unit` with an array of `scores`, backing off as far as the word needs."""
     scores = [F.zeroifnull(F.try_element_at("scores", F.lit(lang))) for lang in profiles.languages]
-    is_word = F.col("size") == _WORD
+    is_word, is_unseen = F.col("size") == _WORD, F.col("scores").isNull()
     seen = profiles.features.where(is_word).select(F.col("feature").alias("unit"), "scores")
     # N-grams carry their word's number, since a very long word would be copied once per letter.
-    number = F.monotonically_increasing_id()
-    found = checkpoint(words.join(seen, "unit", "left").withColumn("word", number))
+    number = F.when(is_unseen, F.monotonically_increasing_id())
+    found = settle(words.join(seen, "unit", "left").withColumn("word", number))
 
-    grams = _features(_sized(found.where(F.col("scores").isNull()), 1, profiles.max_gram))
+    unseen = found.where(is_unseen)
+    grams = _features(_sized(unseen, 1, profiles.max_gram))
     key = ["size", "feature"]
     known = match(grams.select("word", *key), profiles.features.where(~is_word), key)
     means = F.array(*[_in_steps(F.avg(score)) for score in scores])
     by_size = known.groupBy("word", "size").agg(means.alias("means"))
     longest = by_size.groupBy("word").agg(F.max_by("means", "size").alias("means"))
-    settled = F.coalesce("means", F.array(*scores)).alias("scores")
-    return found.join(longest, "word", "left").select("unit", settled)
+    guessed = F.coalesce("means", F.array(*scores)).alias("scores")
+    backed_off = settle(unseen.join(longest, "word", "left").select("unit", guessed))
+    listed = found.where(~is_unseen).select("unit", F.array(*scores).alias("scores"))
+    return listed.unionByName(backed_off)

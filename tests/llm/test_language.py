@@ -1,4 +1,6 @@
 import math
+import random
+import string
 from collections import Counter, defaultdict
 
 import pytest
@@ -9,6 +11,7 @@ from tallyhouse.llm.corpus import read_table
 from tallyhouse.llm.language import fit_languages, identify_languages
 from tallyhouse.llm.queries import document_languages
 from tests.llm.corpora import ODD_ROWS, SYLLABLES, fold_of, frame, prose, write_corpus
+from tests.llm.resources import peak_shuffle_share
 
 LANGUAGES = sorted(SYLLABLES)
 DOCS = [(i, prose(i, 40, LANGUAGES[i % 3]), LANGUAGES[i % 3]) for i in range(90)]
@@ -64,6 +67,17 @@ def test_rare_words_and_letters_stay_known_in_a_large_corpus(spark):
     assert "schung" not in profiles.frequent.words.to_pylist()
 
 
+def test_the_shuffles_of_learning_and_backing_off_do_not_add_up_on_disk(spark):
+    rng = random.Random(2)
+    words = ["".join(rng.choices(string.ascii_lowercase, k=7)) for _ in range(12_000)]
+    rows = [(i, " ".join(words[i::60]), LANGUAGES[i % 3]) for i in range(60)]
+
+    def job():
+        identify_languages(frame(spark, rows), fit_languages(frame(spark, rows[:12]))).collect()
+
+    assert peak_shuffle_share(spark, job) < 0.75
+
+
 def test_held_out_languages_have_no_influence_and_odd_rows_get_answers(spark, tmp_path):
     docs = [(i, text, lang if fold_of(i, 5) else "xx") for i, text, lang in DOCS]
     unlettered = [(8001, "12 + 3 = 15 … 🙂"), (8002, "\u0301")]
