@@ -10,11 +10,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.arrays import SLICE_BYTES
 from tallyhouse.llm.queries import repeated_passages
-from tallyhouse.llm.repeats import _SuffixSort, find_repeats, remove_repeats
+from tallyhouse.llm.repeats import _WAVES, _SuffixSort, find_repeats, remove_repeats
 from tallyhouse.llm.suffix_sort import tied_suffixes
 from tests.comparing import executed_plan
 from tests.llm.corpora import ODD_ROWS, frame, prose, write_corpus
+from tests.llm.resources import peak_shuffle_share
 
 
 def plain_spans(rows, window):
@@ -56,6 +58,27 @@ def test_a_bucket_is_finished_before_later_ones_are_read():
     assert len(list(batches)) == 7
 
 
+def test_only_a_part_of_the_excerpts_lies_on_disk_at_a_time(spark):
+    rows = [(i, f"{prose(i, 500)} {prose(i % 100, 60, 'fr')}") for i in range(200)]
+    spans = {}
+
+    def job():
+        for row in find_repeats(frame(spark, rows)).collect():
+            spans[row.doc_id] = list(map(tuple, row.spans))
+
+    assert peak_shuffle_share(spark, job) < 0.65
+    assert spans == dict(enumerate(plain_spans(rows, 200)))
+
+
+def test_excerpts_leave_a_task_in_small_batches():
+    text = random.Random(1).randbytes(2 * SLICE_BYTES)
+    batch = pa.record_batch({"key": [{"id": 1, "checksum": 2}], "text": [text]})
+    sort = _SuffixSort(window=200, task_bytes=2**24, n_tasks=4)
+    dealt = [one for wave in range(_WAVES) for one in sort.deal(np.empty(0), wave, [batch])]
+    assert sum(one["n_windows"].to_numpy().sum() for one in dealt) == len(text) - 199
+    assert max(one["content"].nbytes for one in dealt) < 1.1 * SLICE_BYTES
+
+
 def test_the_query_equals_brute_force(spark, tmp_path):
     passage, exact = prose("passage", 70, "fr"), prose("exact", 80)
     rows = [
